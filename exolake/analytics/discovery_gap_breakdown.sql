@@ -9,3 +9,4 @@ SELECT ['method,facility,year', 'method,facility', 'method,year', 'method', 'fac
        count(*) FILTER (temperature_missing) AS missing_temperature
 FROM planet_gaps
 GROUP BY CUBE (method_name, facility_name, discovery_year)
+HAVING count(*) > 0

@@ -5,7 +5,8 @@ WITH deletes AS (
     SELECT source, system_key AS key FROM deletes JOIN stored_systems ON name = system_key
     WHERE source = 'systems'
     UNION
-    SELECT source, star_name FROM deletes JOIN stored_stars ON name = star_name WHERE source = 'stars'
+    SELECT source, star_name
+    FROM deletes JOIN stored_stars ON name = star_name WHERE source = 'stars'
     UNION
     SELECT source, name FROM deletes WHERE source = 'planets'
     UNION
@@ -23,5 +24,6 @@ SELECT 'planets' AS table_name, pl_name AS row_key,
        if('facilities/' || facility_id IN (FROM marks), NULL, facility_id) AS facility_id
 FROM stored_planets WHERE 'planets/' || pl_name NOT IN (FROM marks)
 UNION ALL
-SELECT 'stars', star_name, if('systems/' || system_key IN (FROM marks), NULL, system_key), NULL, NULL
+SELECT 'stars', star_name, if('systems/' || system_key
+    IN (FROM marks), NULL, system_key), NULL, NULL
 FROM stored_stars WHERE 'stars/' || star_name NOT IN (FROM marks)

@@ -10,7 +10,7 @@ from exolake.operators.joins import join_summary
 from exolake.operators.keys import distinct_keys
 from exolake.sources.tables import read_table
 from exolake.storage.scratch import output_path
-from exolake.warehouse.catalog import FOREIGN_KEYS, TABLES, Catalog, stored_catalog
+from exolake.warehouse.catalog import FOREIGN_KEYS, TABLES, Catalog, conform_table, stored_catalog
 from exolake.warehouse.dimensions import DIMENSIONS
 from exolake.warehouse.load import outline
 from exolake.warehouse.publishing import Warehouse
@@ -41,7 +41,7 @@ def delete_rows(catalog: Catalog, deleted_keys: Mapping[str, DataFrame]) -> Cata
     for key in FOREIGN_KEYS.values():
         if key.parent in deleted_keys:
             tables[key.child] = _cleared(tables[key.child], key.column, deleted_keys[key.parent])
-    return Catalog(**{name: rows.select(*TABLES[name].schema.names) for name, rows in tables.items()})
+    return Catalog(**{name: conform_table(name, rows) for name, rows in tables.items()})
 
 
 def delete_set_null(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -5,7 +5,8 @@ WITH winners AS (
     WHERE reason IS NULL
     QUALIFY edit_id = max(edit_id) OVER (PARTITION BY pl_name, target_column)
 ), changes AS (
-    SELECT pl_name, map(list(target_column), list([new_value])) AS cell FROM winners GROUP BY pl_name
+    SELECT pl_name, map(list(target_column), list([new_value])) AS cell
+    FROM winners GROUP BY pl_name
 )
 SELECT pl_name,
        coalesce(cell['planet_type'], [planet_type])[1] AS planet_type,

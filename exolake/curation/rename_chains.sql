@@ -10,4 +10,5 @@ WITH RECURSIVE links AS (
     UNION ALL
     SELECT links.old_name, final_name, hops + 1 FROM links JOIN ended ON new_name = ended.old_name
 )
-SELECT old_name, final_name, hops, hops IS NULL AS endless FROM links LEFT JOIN ended USING (old_name)
+SELECT old_name, final_name, hops, hops IS NULL AS endless
+FROM links LEFT JOIN ended USING (old_name)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from exolake.warehouse.catalog import stored_tables
+from exolake.warehouse.catalog import stored_table, stored_tables
 
 # Kinds of facility and the words that name them. The first kind that fits is taken.
 FACILITY_KINDS = {
@@ -33,31 +33,28 @@ def describe_facilities(facilities: DataFrame) -> DataFrame:
 
 def discovery_records(planets: DataFrame, methods: DataFrame) -> DataFrame:
     """Per `facility_id`: its planets, its first and last year, and the method it used most."""
-    per_method = planets.groupBy("facility_id", "method_id").agg(
+    named = planets.join(methods, "method_id", "left")
+    per_method = named.groupBy("facility_id", "method_name").agg(
         F.count("*").alias("planets"),
         F.min("discovery_year").alias("first_year"),
         F.max("discovery_year").alias("last_year"),
     )
     most_used = F.when(F.isnotnull("method_name"), F.struct(-F.col("planets"), "method_name"))
-    return (
-        per_method.join(methods, "method_id", "left")
-        .groupBy("facility_id")
-        .agg(
-            F.sum("planets").alias("planet_count"),
-            F.min("first_year").alias("first_discovery_year"),
-            F.max("last_year").alias("last_discovery_year"),
-            F.count("method_name").alias("methods_used"),
-            F.min(most_used)["method_name"].alias("main_method"),
-        )
+    return per_method.groupBy("facility_id").agg(
+        F.sum("planets").alias("planet_count"),
+        F.min("first_year").alias("first_discovery_year"),
+        F.max("last_year").alias("last_discovery_year"),
+        F.count("method_name").alias("methods_used"),
+        F.min(most_used)["method_name"].alias("main_method"),
     )
 
 
 def facility_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored facility with its kind, base, site and record of discoveries."""
-    facilities, planets, methods = stored_tables(spark, data_dir, "facilities", "planets", "methods")
+    records = discovery_records(*stored_tables(spark, data_dir, "planets", "methods"))
     return (
-        describe_facilities(facilities)
-        .join(discovery_records(planets, methods), "facility_id", "left")
+        describe_facilities(stored_table(spark, data_dir, "facilities"))
+        .join(records, "facility_id", "left")
         .fillna(0, ["planet_count", "methods_used"])
     )
 

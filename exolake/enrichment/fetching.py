@@ -52,9 +52,10 @@ class PageFetcher:
         spark = names.sparkSession
         stored = self.stored_answers(spark)
         unanswered = names.join(stored, "pl_name", "left_anti")
+        requests = materialize(with_page_url(unanswered, self.site.base_url), "page-requests")
 
         new_parts = []
-        for instalment in self.site.fetch(with_page_url(unanswered, self.site.base_url)):
+        for instalment in () if requests.isEmpty() else self.site.fetch(requests):
             version = self._store(spark).draft()
             version.write({"answers": instalment})
             version.publish()

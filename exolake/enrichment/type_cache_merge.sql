@@ -6,4 +6,5 @@ WITH latest AS (
 )
 SELECT pl_name, planet_type, false AS is_new FROM type_cache_compact
 UNION ALL
-SELECT pl_name, coalesce(planet_type, 'Unknown'), true FROM fetch_worklist LEFT JOIN latest USING (url)
+SELECT pl_name, coalesce(planet_type, 'Unknown'), true
+FROM fetch_worklist LEFT JOIN latest USING (url)

@@ -17,7 +17,7 @@ USABLE = "ok"
 
 def audit_replies(replies: DataFrame) -> DataFrame:
     """Per reply: its `outcome`, its number of `data_lines` and the columns that it lacks."""
-    outcome = F.col("outcome")
+    data_lines = F.when(F.col("outcome") == USABLE, F.size("lines")).otherwise(0)
     absent = F.array_join(F.array_except(F.lit(PLANET_ANSWER.names), "header"), ",")
     # Copies of a reply are dropped after the audit, so that their text is never shuffled.
     return (
@@ -25,7 +25,7 @@ def audit_replies(replies: DataFrame) -> DataFrame:
         .select(
             "reply_id",
             "outcome",
-            F.when(outcome == USABLE, F.size("lines")).otherwise(0).cast("long").alias("data_lines"),
+            data_lines.cast("long").alias("data_lines"),
             F.when(is_answered(F.col("http_status")), absent).alias("missing_columns"),
         )
         .distinct()

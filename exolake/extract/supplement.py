@@ -12,7 +12,7 @@ from exolake.sources.tables import table_path
 NUMERIC_COLUMNS = ("esi", "distance_pc", *ZONE_BOUNDS)
 
 
-def read_supplement_cells(spark: SparkSession, path: str) -> DataFrame:
+def read_supplement_cells(spark: SparkSession, path: str | None) -> DataFrame:
     """The ten needed columns as text. An absent, broken or incomplete file warns and is empty."""
     return read_optional(spark, "supplement", path, SUPPLEMENT_ROWS)
 

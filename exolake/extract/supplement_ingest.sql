@@ -4,7 +4,8 @@ WITH typed AS (
     SELECT line_no,
            if(p_name IN (FROM missing_markers), NULL, p_name) AS p_name,
            if(p_detection IN (FROM missing_markers), NULL, p_detection) AS p_detection,
-           if(p_discovery_facility IN (FROM missing_markers), NULL, p_discovery_facility) AS facility,
+           if(p_discovery_facility IN (FROM missing_markers), NULL, p_discovery_facility)
+               AS facility,
            if(s_constellation_eng IN (FROM missing_markers), NULL, s_constellation_eng) AS sky_area,
            TRY_CAST(regexp_extract(
                COLUMNS('^(?:p_esi|s_distance|s_hz_.*)$'),

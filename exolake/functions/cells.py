@@ -32,7 +32,7 @@ _NUMBER = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
 
 def is_present(cell: Column) -> Column:
     """True unless the cell is a missing marker; null for a null cell."""
-    return ~cell.isin(*MISSING_MARKERS)
+    return ~F.array_contains(F.expr(f"array{MISSING_MARKERS}"), cell)
 
 
 def text_value(cell: Column) -> Column:

@@ -5,6 +5,7 @@ is scanned once, without building a tree, and only until the wanted element ends
 """
 
 import re
+from collections import defaultdict
 from dataclasses import dataclass
 from html import unescape
 
@@ -26,7 +27,9 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 
 # The HTML elements that never have content or an end tag.
-_VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+_VOID_TAGS = frozenset(
+    "area base br col embed hr img input link meta param source track wbr".split()
+)
 
 
 @dataclass(frozen=True)
@@ -57,6 +60,7 @@ def element_text(html: str, selector: Selector) -> str | None:
     """
     outer_tag, inner_tag = selector.outer_tag.lower(), selector.inner_tag.lower()
     open_tags: list[str] = []
+    open_counts: dict[str, int] = defaultdict(int)
     outer_depth = inner_depth = text_start = 0
     pieces: list[str] = []
     for markup in _MARKUP.finditer(html):
@@ -69,14 +73,17 @@ def element_text(html: str, selector: Selector) -> str | None:
         tag = tag.lower()
         if not slash:
             open_tags.append(tag)
+            open_counts[tag] += 1
             if not outer_depth:
                 if tag == outer_tag and _has_class(attributes, selector.outer_class):
                     outer_depth = len(open_tags)
             elif not inner_depth and tag == inner_tag:
                 inner_depth, text_start = len(open_tags), markup.end()
-        if (slash or tag in _VOID_TAGS or attributes.endswith("/")) and tag in open_tags:
-            while open_tags.pop() != tag:
-                pass
+        if (slash or tag in _VOID_TAGS or attributes.endswith("/")) and open_counts[tag]:
+            closed = None
+            while closed != tag:
+                closed = open_tags.pop()
+                open_counts[closed] -= 1
             if len(open_tags) < inner_depth:
                 return _joined(pieces)
             if len(open_tags) < outer_depth:

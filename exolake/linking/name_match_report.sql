@@ -7,7 +7,8 @@ WITH archive AS (
     SELECT match_key, count(*) AS lines FROM keyed_lines GROUP BY match_key
 )
 SELECT match_key, coalesce(planet_rows, 0) AS archive_rows, coalesce(lines, 0) AS supplement_lines,
-       coalesce(spellings, 0) AS archive_spellings, archive_rows * coalesce(lines, 1) AS merged_rows,
+       coalesce(spellings, 0) AS archive_spellings,
+       archive_rows * coalesce(lines, 1) AS merged_rows,
        CASE WHEN lines IS NULL THEN 'archive_only'
             WHEN planet_rows IS NULL THEN 'supplement_only'
             WHEN merged_rows = 1 THEN 'one_to_one'

@@ -15,4 +15,5 @@ WITH RECURSIVE links(name, other) AS (
     FROM members LEFT JOIN archive_planets ON hostname = member_name
     GROUP BY group_name
 )
-SELECT member_name, group_name, group_size, group_planets FROM members JOIN hosted USING (group_name)
+SELECT member_name, group_name, group_size, group_planets
+FROM members JOIN hosted USING (group_name)

@@ -39,7 +39,8 @@ def classify_by_other_folds(
     Rows whose label is none of `classes` are not learned from. With `balanced`, all classes weigh
     the same however rare. A fold with nothing to learn from gets the first class.
     """
-    class_number = F.coalesce(*(F.when(F.col(label) == name, at) for at, name in enumerate(classes)))
+    numbers = [F.when(F.col(label) == name, number) for number, name in enumerate(classes)]
+    class_number = F.coalesce(*numbers)
     values = F.array(*(F.coalesce(value, F.lit(_MISSING)) for value in inputs))
     table = materialize(
         rows.select("pl_name", "fold", label, class_number.alias("label"), values.alias("inputs")),
@@ -56,11 +57,11 @@ def classify_by_other_folds(
             sizes[number] += size if other_fold != fold else 0
         if not sizes.total():
             return held_out.withColumn("prediction", F.lit(0.0))
-        weights = [sizes.total() / max(sizes[at], 1) if balanced else 1.0 for at in range(len(classes))]
+        rarity = F.lit([sizes.total() / max(sizes[number], 1) for number in range(len(classes))])
         training = labelled.where(F.col("fold") != fold).select(
             "features",
             F.col("label").alias("label", metadata=_nominal(len(classes))),
-            F.get(F.lit(weights), "label").alias("weight"),
+            (F.get(rarity, "label") if balanced else F.lit(1.0)).alias("weight"),
         )
         return tree.fit(training, {tree.weightCol: "weight"}).transform(held_out)
 
@@ -87,9 +88,8 @@ def predict_types(planets: DataFrame) -> DataFrame:
         KNOWN_TYPES,
         DecisionTreeClassifier(maxDepth=6, maxBins=128, minInstancesPerNode=8, seed=0),
     )
-    return classified.withColumn("final_type", F.coalesce("known_type", "predicted")).withColumnRenamed(
-        "predicted", "predicted_type"
-    )
+    typed = classified.withColumnRenamed("predicted", "predicted_type")
+    return typed.withColumn("final_type", F.coalesce("known_type", "predicted_type"))
 
 
 def predict_zone_status(hosted_planets: DataFrame) -> DataFrame:
@@ -99,7 +99,8 @@ def predict_zone_status(hosted_planets: DataFrame) -> DataFrame:
     Few planets lie in a zone, which is why the verdicts are balanced.
     """
     by_axis, *by_others = features.first_guesses("insolation")
-    best_flux = F.coalesce(by_axis, "log_insolation", *by_others, features.rough_guess("insolation"))
+    roughly = features.rough_guess("insolation")
+    best_flux = F.coalesce(by_axis, "log_insolation", *by_others, roughly)
     labelled = hosted_planets.withColumnRenamed("hz_status_from_csv", "catalog_status")
     classified = classify_by_other_folds(
         features.with_features(labelled),

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from exolake.analytics.hosts import with_hosts
 from exolake.functions.zones import calculated_zone_status, catalog_zone_status
-from exolake.models.estimator import Estimator, examples_of, in_own_unit
-from exolake.models.features import ORBIT_LAWS, PARAMETERS, with_features
+from exolake.models.estimator import Estimator, in_own_unit
+from exolake.models.features import ORBIT_LAWS, PARAMETERS, first_guesses, with_features
 from exolake.operators.keys import keep_last
 from exolake.schemas import ZONE_BOUNDS
+from exolake.storage.scratch import materialize
 from exolake.warehouse.catalog import stored_tables
 
 # The median absolute error times this is the standard deviation, if errors are normal.
@@ -36,39 +37,29 @@ def propose_corrections(
     size and one for its orbit: the value that most `relations` contradict. With a single relation,
     its partner may be the wrong one instead.
     """
-    examples = examples_of(with_features(hosted_planets), list(PARAMETERS), [*ZONE_BOUNDS, "st_lum"])
-    label, estimate = F.col("label"), F.col("log_estimate")
-    error = F.abs(label - estimate)
-    observed = Estimator(examples).from_other_folds().where(label.isNotNull())
-    usual_error = F.greatest(
-        F.percentile_approx(error, 0.5, 1000) * _MEDIAN_TO_DEVIATION, F.lit(_SMALLEST_DEVIATION)
-    )
-    # One row per model.
-    usual_errors = observed.groupBy("model").agg(usual_error.alias("usual_error"))
-
-    deviation = error / F.col("usual_error")
-    relations = F.array_compact("guesses")
+    outliers = materialize(_outliers(hosted_planets, min(deviations, zone_deviations)), "outliers")
+    label, estimate, deviation = F.col("label"), F.col("log_estimate"), F.col("deviations")
+    guesses = [
+        F.when(F.col("parameter") == name, F.array(*first_guesses(name))) for name in PARAMETERS
+    ]
+    relations = F.array_compact(F.coalesce(*guesses))
     is_backed = F.exists(relations, lambda guess: F.abs(guess - label) < F.abs(guess - estimate))
-    is_far = (deviation > deviations) & (F.pow(10.0, error) > _SMALLEST_FACTOR)
-    settles_zone = ~_verdicts_agree(F.col("observed")) & _verdicts_agree(in_own_unit(estimate))
+    is_far = (deviation > deviations) & (F.pow(10.0, F.abs(label - estimate)) > _SMALLEST_FACTOR)
+    is_odd_axis = (F.col("parameter") == "axis") & (deviation > zone_deviations)
+    settles_zone = ~_verdicts_agree(F.col("observed")) & _verdicts_agree(F.col("proposed"))
     evidence = F.when(is_far & ~is_backed, "measures").when(
-        (F.col("parameter") == "axis") & (deviation > zone_deviations) & settles_zone, "zone_verdicts"
-    )
-    suspects = (
-        observed.join(F.broadcast(usual_errors), "model")
-        .select(
-            "pl_name",
-            "parameter",
-            "observed",
-            in_own_unit(estimate).alias("proposed"),
-            deviation.alias("deviations"),
-            F.size(relations).alias("relations"),
-            evidence.alias("evidence"),
-            F.col("parameter").isin(*ORBIT_LAWS).alias("concerns_orbit"),
-        )
-        .where(F.col("deviations") > min(deviations, zone_deviations))
-        .where(F.isnotnull("evidence") & (F.col("relations") > 0))
+        is_odd_axis & settles_zone, "zone_verdicts"
     )
+    suspects = outliers.select(
+        "pl_name",
+        "parameter",
+        "observed",
+        "proposed",
+        "deviations",
+        F.size(relations).alias("relations"),
+        evidence.alias("evidence"),
+        F.col("parameter").isin(*ORBIT_LAWS).alias("concerns_orbit"),
+    ).where(F.isnotnull("evidence") & (F.col("relations") > 0))
     most_suspect = keep_last(suspects, ["pl_name", "concerns_orbit"], ["relations", "deviations"])
     return most_suspect.drop("concerns_orbit")
 
@@ -79,6 +70,24 @@ def inconsistent_value_correction(spark: SparkSession, data_dir: str) -> DataFra
     return propose_corrections(with_hosts(*tables))
 
 
+def _outliers(hosted_planets: DataFrame, beyond: float) -> DataFrame:
+    """The observed values that are over `beyond` usual errors from their held-out estimate."""
+    estimator = Estimator(with_features(hosted_planets), list(PARAMETERS), [*ZONE_BOUNDS, "st_lum"])
+    observed = estimator.by_parameter(estimator.from_other_folds()).where(F.isnotnull("label"))
+    error = F.abs(F.col("label") - F.col("log_estimate"))
+    usual_error = F.greatest(
+        F.percentile_approx(error, 0.5, 1000) * _MEDIAN_TO_DEVIATION, F.lit(_SMALLEST_DEVIATION)
+    )
+    # One row per model.
+    usual_errors = observed.groupBy("model").agg(usual_error.alias("usual_error"))
+    return (
+        observed.join(F.broadcast(usual_errors), "model")
+        .withColumn("deviations", error / F.col("usual_error"))
+        .where(F.col("deviations") > beyond)
+        .withColumn("proposed", in_own_unit(F.col("log_estimate")))
+    )
+
+
 def _verdicts_agree(axis: Column) -> Column:
     """Whether both zone verdicts on an axis are equal. Unknown verdicts never are."""
     orbit = axis.cast("float")

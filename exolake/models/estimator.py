@@ -5,8 +5,9 @@ regression per parameter and per source of the guess, and each learns what the g
 from the planet's other measures, its star, its method, its facility and its year.
 """
 
-from collections.abc import Collection, Iterator, Sequence
-from itertools import permutations
+from collections.abc import Callable, Iterator, Sequence
+from functools import cache, partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -16,125 +17,163 @@ from pyspark.sql import functions as F
 from exolake.functions.physics import positive
 from exolake.models import features
 from exolake.models.features import CATEGORY_SLOTS, FOLDS, PARAMETERS
-from exolake.operators.least_squares import cross_products, ridge_weights
+from exolake.operators.least_squares import as_lists, as_matrix, cross_products, ridge_weights
+from exolake.storage.scratch import materialize
 
 # Where the correction may bend, as values of the guess. Mass and radius follow a broken power law.
 _BENDS = {"radius": (0.1, 0.35, 0.6, 0.85, 1.0), "mass": (0.3, 0.8, 1.3, 1.6, 1.85)}
 _DEFAULT_BENDS = (-1.5, -0.5, 0.0, 0.5, 1.5)
 
-# A parameter has up to three first guesses, a rough one, or none at all.
+# A parameter has up to three first guesses, then a rough one, and at last Earth's value.
 _GUESS_SOURCES = 5
 
 _INPUTS = (*features.PLANET_FEATURES, *features.STAR_FEATURES)
-_TERMS = (
-    "1D",
-    "guess",
-    *(f"greatest(guess - bends[{index}], 0D)" for index in range(len(_DEFAULT_BENDS))),
-    *(f"coalesce({name}, 0D)" for name in _INPUTS),
-    *(f"double({name} IS NULL)" for name in _INPUTS),
-)
-_SLOT_STARTS = len(_TERMS) + np.cumsum([0, *(slots + 1 for slots in CATEGORY_SLOTS.values())])
+_METHOD_SLOTS, _FACILITY_SLOTS = (slots + 1 for slots in CATEGORY_SLOTS.values())
+_TASK_COLUMNS = ("fold", "inputs", "slots", "guesses")
 
 # The level is almost free, the shape of the relation cheap, and a category has to earn its offset.
-_PENALTIES = np.concatenate(
-    [
-        [0.001],
-        np.full(1 + len(_DEFAULT_BENDS), 0.1),
-        np.full(2 * len(_INPUTS), 10.0),
-        np.full(_SLOT_STARTS[-1] - len(_TERMS), 30.0),
-    ]
+_PENALTIES = np.repeat(
+    [0.001, 0.1, 10.0, 30.0],
+    [1, 1 + len(_DEFAULT_BENDS), 2 * len(_INPUTS), _METHOD_SLOTS + _FACILITY_SLOTS],
 )
 
 
-def examples_of(
-    featured: DataFrame, parameters: Sequence[str], carry: Sequence[str] = ()
-) -> DataFrame:
-    """One row per planet and parameter, in which that parameter is hidden from the inputs.
+class _Group(NamedTuple):
+    """The rows of a batch that share a model and a fold, with their regression terms."""
 
-    `observed` is its value where positive and `label` the logarithm of that. `guesses` are the
-    physical guesses, `guess` is the best one at hand, and `model` numbers the regression for it.
-    """
-    hidden = F.concat(F.lit("log_"), "parameter")
-    candidates = [*(F.get("guesses", at) for at in range(3)), F.col("rough_guess"), F.lit(0.0)]
-    source = F.coalesce(*(F.when(guess.isNotNull(), at) for at, guess in enumerate(candidates)))
-    columns = ["pl_name", "fold", *carry, *_INPUTS, *CATEGORY_SLOTS]
-    return (
-        featured.select(*columns, F.inline(F.array(*map(_example, parameters))))
-        .withColumns({name: F.when(hidden != name, F.col(name)) for name in _INPUTS})
-        .withColumns({"guess": F.coalesce(*candidates), "model": F.col("first_model") + source})
-    )
+    number: int
+    rows: np.ndarray
+    labels: np.ndarray
+    guesses: np.ndarray
+    terms: np.ndarray
 
 
 class Estimator:
-    """Learns from the observed `examples` in one pass, and then estimates for all of them.
+    """Learns some parameters from the planets that have them, in one pass for all folds.
 
-    Each method adds `log_estimate` to the examples, and differs in which folds it learns from.
+    The three ways to estimate differ in which folds they learn from. Each returns the planets with
+    a column per parameter that holds its observed, positive value, and with `fits.<parameter>`: the
+    number of the `model` used, and its `estimates` as an array of logarithms.
     """
 
-    def __init__(self, examples: DataFrame):
-        self.examples = examples
-        training = examples.where(F.isnotnull("label")).select(
-            (F.col("model") * FOLDS + F.col("fold")).alias("group"),
-            (F.col("label") - F.col("guess")).alias("target"),
-            F.expr(f"array({', '.join(_TERMS)})").alias("numbers"),
-            F.array(*_category_places()).alias("ones"),
+    def __init__(self, featured: DataFrame, parameters: Sequence[str], carry: Sequence[str] = ()):
+        self.parameters = list(parameters)
+        self._carried = ["pl_name", "fold", "method_id", *carry]
+        self._planets = materialize(self._prepare(featured), "estimator-inputs")
+        self._products = cross_products(
+            self._planets.select(*_TASK_COLUMNS), partial(_observed_examples, self.parameters)
         )
-        self._products = cross_products(training, len(_PENALTIES))
 
     def from_all_folds(self) -> DataFrame:
-        """Estimates learned from every observed value."""
-        return self._estimate([({"fold": fold}, ()) for fold in range(FOLDS)])
+        """One estimate, learned from every observed value."""
+        return self._estimate(lambda fold: [frozenset()])
 
     def from_other_folds(self) -> DataFrame:
-        """Estimates learned without the planet's own fold."""
-        return self._estimate([({"fold": fold}, [fold]) for fold in range(FOLDS)])
+        """One estimate, learned without the planet's own fold."""
+        return self._estimate(lambda fold: [frozenset({fold})])
 
     def without_two_folds(self) -> DataFrame:
-        """Per example and other fold, as `outer_fold`, an estimate learned without either fold."""
-        pairs = permutations(range(FOLDS), 2)
-        return self._estimate([({"fold": a, "outer_fold": b}, (a, b)) for a, b in pairs])
-
-    def _estimate(self, fits: Sequence[tuple[dict[str, int], Collection[int]]]) -> DataFrame:
-        """`fits` pairs the columns that select a fit with the folds that it must not learn from."""
-        weights = [
-            {"model": model, **keys, "weights": ridge_weights(self._sums(model, without), _PENALTIES)}
-            for model in range(len(PARAMETERS) * _GUESS_SOURCES)
-            for keys, without in fits
+        """One estimate for each fold, learned without that fold and without the planet's own."""
+        return self._estimate(lambda fold: [frozenset({fold, other}) for other in range(FOLDS)])
+
+    def by_parameter(self, estimated: DataFrame) -> DataFrame:
+        """One row per planet and `parameter`.
+
+        It has the planet's features, the `observed` value and its logarithm `label`, the `model`
+        and its `estimates`, and the first of those as `log_estimate`.
+        """
+        examples = [
+            f"struct('{name}' AS parameter, {name} AS observed, log_{name} AS label,"
+            f" fits.{name}.model, fits.{name}.estimates, fits.{name}.estimates[0] AS log_estimate,"
+            f" {PARAMETERS[name][1]}D AS earth_value)"
+            for name in self.parameters
         ]
-        # The number of rows follows from the constants above and not from the data.
-        table = F.broadcast(self.examples.sparkSession.createDataFrame(pa.Table.from_pylist(weights)))
-        numeric = F.expr(" + ".join(f"weights[{at}] * {term}" for at, term in enumerate(_TERMS)))
-        categorical = sum(F.get("weights", place) for place in _category_places())
-        return (
-            self.examples.join(table, ["model", "fold"], "left")
-            .withColumn("log_estimate", F.col("guess") + numeric + categorical)
-            .drop("weights")
+        unpivoted = f"inline(array({', '.join(examples)}))"
+        return estimated.selectExpr(*self._carried, *_INPUTS, unpivoted)
+
+    def _prepare(self, featured: DataFrame) -> DataFrame:
+        method, facility = map(features.category_slot, CATEGORY_SLOTS)
+        narrow = featured.select(
+            *self._carried,
+            *(positive(F.col(PARAMETERS[name][0])).alias(name) for name in self.parameters),
+            *_INPUTS,
+            F.array(method, facility + _METHOD_SLOTS).alias("slots"),
+        )
+        guesses = [
+            F.array(*features.first_guesses(name), features.rough_guess(name)).alias(name)
+            for name in self.parameters
+        ]
+        return materialize(narrow, "estimator-inputs").withColumns(
+            {"inputs": F.array(*_INPUTS), "guesses": F.struct(*guesses)}
         )
 
-    def _sums(self, model: int, without: Collection[int]) -> Iterator[np.ndarray]:
-        groups = (model * FOLDS + fold for fold in range(FOLDS) if fold not in without)
-        return (self._products[group] for group in groups if group in self._products)
+    def _estimate(self, left_out: Callable[[int], list[frozenset[int]]]) -> DataFrame:
+        """`left_out` gives, for a planet's fold, the folds that each estimate must not see."""
 
+        @cache
+        def fit(model: int, without: frozenset[int]) -> np.ndarray:
+            groups = [model * FOLDS + fold for fold in range(FOLDS) if fold not in without]
+            return ridge_weights((self._products.get(group, 0) for group in groups), _PENALTIES)
 
-def in_own_unit(log_value: Column) -> Column:
-    """An example's logarithm as a value in the unit of its parameter."""
-    return features.from_log(log_value, F.col("earth_value"))
+        names = self.parameters
+        weights = {
+            model * FOLDS + fold: np.column_stack([fit(model, folds) for folds in left_out(fold)])
+            for name in names
+            for model in range(_first_model(name), _first_model(name) + _GUESS_SOURCES)
+            for fold in range(FOLDS)
+        }
+        fit_type = "struct<model: bigint, estimates: array<double>>"
+
+        @F.arrow_udf(", ".join(f"{name} {fit_type}" for name in names))
+        def fits(planets: pa.Array) -> pa.Array:
+            batch = pa.RecordBatch.from_struct_array(planets)
+            applied = [_apply(weights, name, batch) for name in names]
+            return pa.StructArray.from_arrays(applied, names)
+
+        return self._planets.withColumn("fits", fits(F.struct(*_TASK_COLUMNS)))
 
 
-def _example(parameter: str) -> Column:
-    column, earth_value = PARAMETERS[parameter]
-    return F.struct(
-        F.lit(parameter).alias("parameter"),
-        positive(F.col(column)).alias("observed"),
-        F.col(f"log_{parameter}").alias("label"),
-        F.lit(earth_value).alias("earth_value"),
-        F.array(*features.first_guesses(parameter)).alias("guesses"),
-        features.rough_guess(parameter).alias("rough_guess"),
-        F.lit(list(_BENDS.get(parameter, _DEFAULT_BENDS))).alias("bends"),
-        F.lit(list(PARAMETERS).index(parameter) * _GUESS_SOURCES).alias("first_model"),
-    )
+def in_own_unit(log_value: Column) -> Column:
+    """A logarithm in a row of `Estimator.by_parameter` as a value in that parameter's unit."""
+    return features.from_log(log_value, F.col("earth_value"))
 
 
-def _category_places() -> list[Column]:
-    starts = zip(CATEGORY_SLOTS, _SLOT_STARTS[:-1].tolist(), strict=True)
-    return [features.category_slot(id_column) + start for id_column, start in starts]
+def _first_model(parameter: str) -> int:
+    return list(PARAMETERS).index(parameter) * _GUESS_SOURCES
+
+
+def _groups(parameter: str, batch: pa.RecordBatch) -> Iterator[_Group]:
+    inputs, slots = as_matrix(batch["inputs"]).copy(), as_matrix(batch["slots"])
+    own_input = _INPUTS.index(f"log_{parameter}")
+    labels = inputs[:, own_input].copy()
+    inputs[:, own_input] = np.nan
+    guesses = np.column_stack([as_matrix(batch["guesses"].field(parameter)), np.zeros(len(inputs))])
+    sources = np.isnan(guesses).argmin(axis=1)
+    numbers = (_first_model(parameter) + sources) * FOLDS + batch["fold"].to_numpy()
+    for number in np.unique(numbers):
+        rows = np.flatnonzero(numbers == number)
+        shown, guess = inputs[rows], guesses[rows, sources[rows], None]
+        bent = np.maximum(guess - _BENDS.get(parameter, _DEFAULT_BENDS), 0)
+        categories = np.zeros((len(rows), _METHOD_SLOTS + _FACILITY_SLOTS))
+        np.put_along_axis(categories, slots[rows], 1.0, axis=1)
+        terms = [np.ones_like(guess), guess, bent, np.nan_to_num(shown), np.isnan(shown)]
+        yield _Group(number, rows, labels[rows, None], guess, np.hstack([*terms, categories]))
+
+
+def _observed_examples(
+    parameters: Sequence[str], batch: pa.RecordBatch
+) -> Iterator[tuple[int, np.ndarray]]:
+    """The terms of the observed values, followed by what their guess is off by."""
+    for parameter in parameters:
+        for group in _groups(parameter, batch):
+            examples = np.hstack([group.terms, group.labels - group.guesses])
+            yield group.number, examples[~np.isnan(examples[:, -1])]
+
+
+def _apply(weights: dict[int, np.ndarray], parameter: str, batch: pa.RecordBatch) -> pa.Array:
+    models = np.empty(batch.num_rows, dtype=np.int64)
+    estimates = np.empty((batch.num_rows, next(iter(weights.values())).shape[1]))
+    for group in _groups(parameter, batch):
+        models[group.rows] = group.number // FOLDS
+        estimates[group.rows] = group.guesses + group.terms @ weights[group.number]
+    return pa.StructArray.from_arrays([models, as_lists(estimates)], ["model", "estimates"])

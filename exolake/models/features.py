@@ -4,6 +4,8 @@ Parameters enter as base-10 logarithms relative to Earth. Earth is then 0 in eac
 relations between them are linear.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -135,6 +137,16 @@ def from_log(log_value: Column, earth_value: Column | float) -> Column:
     return F.pow(10.0, bounded) * earth_value
 
 
+def fill_gaps(planets: DataFrame, log_estimates: Sequence[Column]) -> DataFrame:
+    """Complete the observed `radius`, `mass` and `temperature` by flagged estimates of each."""
+    values = [
+        F.coalesce(name, from_log(estimate, PARAMETERS[name][1])).alias(name)
+        for name, estimate in zip(SIMILARITY_INPUTS, log_estimates, strict=True)
+    ]
+    flags = [F.isnull(name).alias(f"{name}_imputed") for name in SIMILARITY_INPUTS]
+    return with_derived_physics(planets.select("pl_name", *values, *flags))
+
+
 def with_derived_physics(completed: DataFrame) -> DataFrame:
     """Add what follows from the columns `radius`, `mass` and `temperature`."""
     radius, mass, temperature = map(F.col, SIMILARITY_INPUTS)

@@ -5,8 +5,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from exolake.models.estimator import Estimator, examples_of, in_own_unit
-from exolake.models.features import with_derived_physics, with_features
+from exolake.models.estimator import Estimator, in_own_unit
+from exolake.models.features import fill_gaps, with_features
 from exolake.schemas import SIMILARITY_INPUTS
 from exolake.storage.scratch import output_path
 from exolake.storage.versions import VersionedFolder
@@ -22,29 +22,20 @@ _DEFAULT_LOG_MARGIN = 1.0
 def train_estimator(planets: DataFrame, stars: DataFrame) -> Estimator:
     """Learn radius, mass and temperature from the planets that have them."""
     featured = with_features(planets.join(stars, "star_name", "left"))
-    return Estimator(examples_of(featured, list(SIMILARITY_INPUTS)))
+    return Estimator(featured, list(SIMILARITY_INPUTS))
 
 
 def complete_planets(estimator: Estimator) -> DataFrame:
-    """Per planet: observed values where there are any, else flagged estimates, and their physics."""
-    value = F.coalesce("observed", in_own_unit(F.col("log_estimate")))
-    is_of = {name: F.col("parameter") == name for name in SIMILARITY_INPUTS}
-    completed = (
-        estimator.from_all_folds()
-        .groupBy("pl_name")
-        .agg(
-            *(F.max(F.when(is_of[name], value)).alias(name) for name in is_of),
-            *(F.max(is_of[name] & F.isnull("observed")).alias(f"{name}_imputed") for name in is_of),
-        )
-    )
-    return with_derived_physics(completed)
+    """Every planet with a radius, a mass and a temperature, in the form of `fill_gaps`."""
+    estimates = [F.get(f"fits.{name}.estimates", 0) for name in SIMILARITY_INPUTS]
+    return fill_gaps(estimator.from_all_folds(), estimates)
 
 
 def held_out_predictions(estimator: Estimator) -> DataFrame:
     """Every observed value beside its estimate from the planets of the other folds."""
     predicted = in_own_unit(F.col("log_estimate")).alias("predicted")
     return (
-        estimator.from_other_folds()
+        estimator.by_parameter(estimator.from_other_folds())
         .where(F.isnotnull("observed"))
         .select("pl_name", "parameter", "fold", "observed", predicted, "method_id")
     )
@@ -57,7 +48,8 @@ def error_report(predictions: DataFrame) -> DataFrame:
     """
     logs = predictions.withColumn("truth", F.log10("observed"))
     same_parameter = Window.partitionBy("parameter")
-    other_total, other_count = (F.sum(c).over(same_parameter) - F.col(c) for c in ("total", "count"))
+    other_total = F.sum("total").over(same_parameter) - F.col("total")
+    other_count = F.sum("count").over(same_parameter) - F.col("count")
     # One row per parameter and fold.
     means = (
         logs.groupBy("parameter", "fold")
@@ -84,21 +76,26 @@ def estimate_intervals(estimator: Estimator, coverage: float = 0.9) -> DataFrame
     """
     tail = (1 - coverage) / 2
     estimate = F.col("log_estimate")
+    errors = (
+        estimator.by_parameter(estimator.without_two_folds())
+        .where(F.isnotnull("label"))
+        .selectExpr("model", "label", "fold AS own_fold", "posexplode(estimates) AS (fold, unseen)")
+        .where(F.col("fold") != F.col("own_fold"))
+        .withColumn("error", F.col("label") - F.col("unseen"))
+    )
     # One row per model and fold.
     margins = (
-        estimator.without_two_folds()
-        .where(F.isnotnull("label"))
-        .groupBy("model", F.col("outer_fold").alias("fold"))
+        errors.groupBy("model", "fold")
         .agg(
             F.count("*").alias("errors"),
-            F.percentile_approx(F.col("label") - estimate, [tail, 1 - tail], 1000).alias("margins"),
+            F.percentile_approx("error", [tail, 1 - tail], 1000).alias("margins"),
         )
         .where(F.col("errors") >= _MIN_ERRORS)
     )
     below = F.least(F.coalesce(F.get("margins", 0), F.lit(-_DEFAULT_LOG_MARGIN)), F.lit(0.0))
     above = F.greatest(F.coalesce(F.get("margins", 1), F.lit(_DEFAULT_LOG_MARGIN)), F.lit(0.0))
     return (
-        estimator.from_other_folds()
+        estimator.by_parameter(estimator.from_other_folds())
         .join(F.broadcast(margins), ["model", "fold"], "left")
         .select(
             "pl_name",

@@ -20,106 +20,50 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from exolake.analytics.hosts import with_hosts
-from exolake.functions.physics import SIMILARITY_WEIGHTS, positive
-from exolake.models import features
+from exolake.functions.physics import positive
+from exolake.models import features, network
 from exolake.models.consistency import EQUAL_WEIGHTS, PenaltyWeights
-from exolake.operators.least_squares import as_matrix
+from exolake.operators.least_squares import as_lists, as_matrix
 from exolake.schemas import SIMILARITY_INPUTS
 from exolake.storage.scratch import materialize
 from exolake.warehouse.catalog import stored_tables
 
-# An input row starts with the three estimated parameters, and ends with the published index.
 _NUMBERS = (*features.PLANET_FEATURES, *features.STAR_FEATURES, "warmth", "log_zone", "index")
-_OUTPUTS = len(SIMILARITY_INPUTS)
-_METHOD_SLOTS = features.CATEGORY_SLOTS["method_id"] + 1
-_WIDTH = 2 * len(_NUMBERS) + _METHOD_SLOTS
-_HIDDEN = 32
-
-# The logarithms of radius, density, escape velocity and temperature from those of the outputs.
-_RELATIONS = np.array([[1, -3, -0.5, 0], [0, 1, 0.5, 0], [0, 0, 0, 1]])
-_EXPONENTS = np.array(list(SIMILARITY_WEIGHTS.values())) / len(SIMILARITY_WEIGHTS)
 
+# One pass over the data for each rate.
 _LEARNING_RATES = (0.01, 0.01, 0.005, 0.002, 0.0005)
-_STEPS_PER_BATCH = 300
-_ROWS_PER_STEP = 128
-_HIDDEN_SHARE = 0.35
 
 
-def impute_jointly(hosted_planets: DataFrame, penalties: PenaltyWeights = EQUAL_WEIGHTS) -> DataFrame:
-    """Per planet: observed values where there are any, else flagged estimates, and their physics."""
+def impute_jointly(
+    hosted_planets: DataFrame, penalties: PenaltyWeights = EQUAL_WEIGHTS
+) -> DataFrame:
+    """Every planet with a radius, a mass and a temperature, in the form of `fill_gaps`."""
     table = materialize(_network_inputs(hosted_planets), "network-inputs")
-    weights = train_network(table, penalties)
+    weights = train_network(table.select("numbers", "method"), penalties)
 
     @F.arrow_udf("array<double>")
-    def estimates(numbers: pa.Array, methods: pa.Array) -> pa.Array:
-        _, outputs = _forward(weights, _encode(as_matrix(numbers), methods.to_numpy()))
-        return pa.ListArray.from_arrays(np.arange(len(outputs) + 1) * _OUTPUTS, outputs.ravel())
+    def estimate(numbers: pa.Array, methods: pa.Array) -> pa.Array:
+        return as_lists(network.predict(weights, as_matrix(numbers), methods.to_numpy()))
 
-    estimated = table.withColumn("estimates", estimates("numbers", "method"))
-    values = [
-        F.coalesce(name, features.from_log(F.get("estimates", at), features.PARAMETERS[name][1]))
-        .alias(name)
-        for at, name in enumerate(SIMILARITY_INPUTS)
-    ]
-    flags = [F.isnull(name).alias(f"{name}_imputed") for name in SIMILARITY_INPUTS]
-    return features.with_derived_physics(estimated.select("pl_name", *values, *flags))
+    estimated = table.withColumn("estimates", estimate("numbers", "method"))
+    return features.fill_gaps(estimated, [F.get("estimates", at) for at in range(network.OUTPUTS)])
 
 
 def train_network(table: DataFrame, penalties: PenaltyWeights) -> np.ndarray:
     """The network's weights after a fixed number of passes over all rows."""
-    weights = initial_weights()
+    weights = network.initial_weights(len(_NUMBERS))
+    mixed = Summarizer.mean(array_to_vector(F.col("weights")), F.col("rows"))
     for seed, rate in enumerate(() if table.isEmpty() else _LEARNING_RATES):
         train = partial(_train_in_task, start=weights, rate=rate, penalties=penalties, seed=seed)
-        trained = table.select("numbers", "method").mapInArrow(train, "weights array<double>, rows long")
-        mixed = Summarizer.mean(array_to_vector(F.col("weights")), F.col("rows"))
-        weights = trained.agg(mixed).first()[0].toArray()
+        per_task = table.mapInArrow(train, "weights array<double>, rows long")
+        weights = per_task.agg(mixed).first()[0].toArray()
     return weights
 
 
-def initial_weights() -> np.ndarray:
-    """Small random weights, the same in every run."""
-    return np.random.default_rng(0).normal(0, 0.1, _WIDTH * _HIDDEN + (_HIDDEN + _WIDTH) * _OUTPUTS)
-
-
-def loss_and_gradient(
-    weights: np.ndarray,
-    numbers: np.ndarray,
-    methods: np.ndarray,
-    hidden: np.ndarray,
-    penalties: PenaltyWeights,
-) -> tuple[float, np.ndarray]:
-    """The mean loss over some planets, of which the network does not see the `hidden` values."""
-    truth, shown = numbers[:, :_OUTPUTS], np.where(hidden, np.nan, numbers)
-    inputs = _encode(shown, methods)
-    layer, outputs = _forward(weights, inputs)
-    is_estimated = np.isnan(shown[:, :_OUTPUTS])
-    completed = np.where(is_estimated, outputs, truth)
-
-    implied = completed @ _RELATIONS
-    closeness = 2 / (1 + 10 ** np.abs(implied))
-    index = np.prod(closeness**_EXPONENTS, axis=1, keepdims=True)
-    # A comparison with a missing observation is NaN, and counts as no error.
-    data_error = np.nan_to_num(completed - truth)
-    relation_error = np.nan_to_num((completed - truth)[:, :2] @ _RELATIONS[:2])
-    index_error = np.nan_to_num(index - numbers[:, -1:])
-    relation_weights = np.array([0, penalties.density, penalties.escape, 0])
-    loss = (
-        np.sum(data_error**2)
-        + np.sum(relation_weights * relation_error**2)
-        + penalties.esi * np.sum(index_error**2)
-    )
-
-    index_slope = -np.log(10) * index * _EXPONENTS * np.sign(implied) * (1 - closeness / 2)
-    by_implied = relation_weights * relation_error + penalties.esi * index_error * index_slope
-    by_output = 2 * is_estimated * (data_error + by_implied @ _RELATIONS.T)
-    by_hidden = (by_output @ _layers(weights)[1][:_HIDDEN].T) * (1 - layer[:, :_HIDDEN] ** 2)
-    gradient = np.concatenate([(inputs.T @ by_hidden).ravel(), (layer.T @ by_output).ravel()])
-    return loss / len(numbers), gradient / len(numbers)
-
-
 def physics_informed_imputer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored planet with a jointly estimated radius, mass and temperature."""
-    return impute_jointly(with_hosts(*stored_tables(spark, data_dir, "planets", "stars", "systems")))
+    tables = stored_tables(spark, data_dir, "planets", "stars", "systems")
+    return impute_jointly(with_hosts(*tables))
 
 
 def _network_inputs(hosted_planets: DataFrame) -> DataFrame:
@@ -148,37 +92,7 @@ def _train_in_task(
     penalties: PenaltyWeights,
     seed: int,
 ) -> Iterator[pa.RecordBatch]:
-    """Adam steps over one partition, holding one Arrow batch at a time."""
-    random = np.random.default_rng(seed)
-    weights, momentum, scale, step, rows = start, 0.0, 0.0, 0, 0
-    for batch in batches:
-        numbers, methods = as_matrix(batch["numbers"]), batch["method"].to_numpy()
-        rows += len(numbers)
-        # Every row is used, and those of a short batch several times.
-        steps = max(_STEPS_PER_BATCH, -(-len(numbers) // _ROWS_PER_STEP))
-        for chosen in np.resize(random.permutation(len(numbers)), (steps, _ROWS_PER_STEP)):
-            hidden = np.zeros((_ROWS_PER_STEP, len(_NUMBERS)), dtype=bool)
-            hidden[:, :_OUTPUTS] = random.random((_ROWS_PER_STEP, _OUTPUTS)) < _HIDDEN_SHARE
-            _, slope = loss_and_gradient(weights, numbers[chosen], methods[chosen], hidden, penalties)
-            momentum, scale, step = 0.9 * momentum + 0.1 * slope, 0.99 * scale + 0.01 * slope**2, step + 1
-            correction = np.sqrt(1 - 0.99**step) / (1 - 0.9**step)
-            weights = weights - rate * correction * momentum / (np.sqrt(scale) + 1e-8)
+    arrays = ((as_matrix(batch["numbers"]), batch["method"].to_numpy()) for batch in batches)
+    weights, rows = network.improve(start, arrays, rate, penalties, seed)
     if rows:
         yield pa.record_batch({"weights": [weights], "rows": [rows]})
-
-
-def _encode(numbers: np.ndarray, methods: np.ndarray) -> np.ndarray:
-    """Values, flags for missing ones, and the method's slot, which also serves as the bias."""
-    return np.hstack([np.nan_to_num(numbers), np.isnan(numbers), np.eye(_METHOD_SLOTS)[methods]])
-
-
-def _layers(weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    first, second = np.split(weights, [_WIDTH * _HIDDEN])
-    return first.reshape(_WIDTH, _HIDDEN), second.reshape(-1, _OUTPUTS)
-
-
-def _forward(weights: np.ndarray, inputs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """One hidden layer, with the inputs passed on beside it for the relations that are linear."""
-    first, second = _layers(weights)
-    layer = np.hstack([np.tanh(inputs @ first), inputs])
-    return layer, layer @ second

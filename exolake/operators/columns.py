@@ -23,10 +23,12 @@ def require_columns(rows: DataFrame, required: Iterable[str], source: str) -> No
         raise MissingColumnsError(source, missing)
 
 
-def select_renamed(rows: DataFrame, names: Mapping[str, str], keep: Iterable[str] = ()) -> DataFrame:
+def select_renamed(
+    rows: DataFrame, names: Mapping[str, str], keep: Iterable[str] = ()
+) -> DataFrame:
     """The columns in `keep`, then those in `names` under their new names."""
-    renamed = [f"{_quoted(old)} AS {_quoted(new)}" for old, new in names.items()]
-    return rows.selectExpr(*map(_quoted, keep), *renamed)
+    renamed = [f"{quoted(old)} AS {quoted(new)}" for old, new in names.items()]
+    return rows.selectExpr(*map(quoted, keep), *renamed)
 
 
 def new_columns(left: DataFrame, right: DataFrame) -> list[str]:
@@ -37,7 +39,7 @@ def new_columns(left: DataFrame, right: DataFrame) -> list[str]:
 def nan_to_null(rows: DataFrame) -> DataFrame:
     """Replace NaN by null in all floating-point columns, so that there is one kind of missing."""
     return rows.selectExpr(
-        *(f"{_without_nan(name, kind)} AS {_quoted(name)}" for name, kind in rows.dtypes)
+        *(f"{_without_nan(name, kind)} AS {quoted(name)}" for name, kind in rows.dtypes)
     )
 
 
@@ -47,7 +49,7 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     return rows.selectExpr(
         *(
             f"CAST({values.get(field.name, 'NULL')} AS {field.dataType.simpleString()})"
-            f" AS {_quoted(field.name)}"
+            f" AS {quoted(field.name)}"
             for field in schema
         )
     )
@@ -63,11 +65,12 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     return conform(spark.range(0).select(), schema).limit(0)
 
 
-def _quoted(name: str) -> str:
+def quoted(name: str) -> str:
+    """A column name as it is written in a SQL expression."""
     return "`" + name.replace("`", "``") + "`"
 
 
 def _without_nan(name: str, kind: str) -> str:
     if kind in ("float", "double"):
-        return f"nanvl({_quoted(name)}, CAST(NULL AS {kind}))"
-    return _quoted(name)
+        return f"nanvl({quoted(name)}, CAST(NULL AS {kind}))"
+    return quoted(name)

@@ -1,6 +1,6 @@
 """Turn blocks of CSV lines, each with its own header, into typed rows."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -16,17 +16,18 @@ def parse_blocks(blocks: DataFrame, schema: StructType) -> DataFrame:
     missing from a short line and unreadable cells are null.
     """
     carried = [name for name in blocks.columns if name not in ("header", "lines")]
-    places = F.transform(
-        F.lit(schema.names), lambda name: (F.array_position("header", name) - 1).cast("int")
-    )
-    lines = (
-        blocks.withColumn("_places", places)
-        .select(*carried, "_places", F.posexplode("lines").alias("_index", "_line"))
-        .withColumns({"line_no": F.col("_index") + 1, "_fields": raw_fields(F.col("_line"))})
-        .withColumn("_cells", F.transform("_places", lambda at: unquote(F.get("_fields", at))))
-    )
+
+    def wanted_cells(fields: Column) -> Column:
+        def cell(name: Column) -> Column:
+            return F.get(fields, F.array_position("header", name).cast("int") - 1)
+
+        return F.transform(F.transform(F.lit(schema.names), cell), unquote)
+
+    # Lines are split before they are exploded, so that later filters cannot repeat the split.
+    cells = F.transform(F.transform("lines", raw_fields), wanted_cells)
+    lines = blocks.select(*carried, F.posexplode(cells).alias("_index", "_cells"))
     values = [
-        typed_value(F.get("_cells", index), field.dataType).alias(field.name)
+        typed_value(F.expr(f"_cells[{index}]"), field.dataType).alias(field.name)
         for index, field in enumerate(schema)
     ]
-    return lines.select(*carried, "line_no", *values)
+    return lines.select(*carried, (F.col("_index") + 1).alias("line_no"), *values)

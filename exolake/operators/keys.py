@@ -4,11 +4,13 @@ These are aggregations and not windows: every task reduces its own rows to one p
 shuffle, so a key that holds most of the table costs no more than any other.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from exolake.operators.columns import quoted
+
 
 def drop_null_keys(rows: DataFrame, key: str) -> DataFrame:
     """The rows that have a value in `key`."""
@@ -22,12 +24,12 @@ def distinct_keys(rows: DataFrame, key: str) -> DataFrame:
 
 def keep_first(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     """Per key, the whole row that sorts first, nulls included."""
-    return _keep_one(rows, keys, order_by, F.min_by)
+    return _keep_one(rows, keys, order_by, "min_by")
 
 
 def keep_last(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     """Per key, the whole row that sorts last, nulls included."""
-    return _keep_one(rows, keys, order_by, F.max_by)
+    return _keep_one(rows, keys, order_by, "max_by")
 
 
 def insert_absent(target: DataFrame, batch: DataFrame, key: str) -> DataFrame:
@@ -36,12 +38,10 @@ def insert_absent(target: DataFrame, batch: DataFrame, key: str) -> DataFrame:
 
 
 def _keep_one(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order_by: Sequence[str],
-    choose: Callable[[Column, Column], Column],
+    rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], choose: str
 ) -> DataFrame:
-    values = [name for name in rows.columns if name not in keys]
-    chosen = choose(F.struct(*values), F.struct(*order_by)).alias("_chosen")
-    columns = [name if name in keys else f"_chosen.{name}" for name in rows.columns]
-    return rows.groupBy(*keys).agg(chosen).select(*columns)
+    values = ", ".join(quoted(name) for name in rows.columns if name not in keys)
+    ordering = ", ".join(map(quoted, order_by))
+    chosen = F.expr(f"{choose}(struct({values}), struct({ordering})) AS _row")
+    columns = [quoted(name) if name in keys else f"_row.{quoted(name)}" for name in rows.columns]
+    return rows.groupBy(*keys).agg(chosen).selectExpr(*columns)

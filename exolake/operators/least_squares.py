@@ -5,30 +5,42 @@ tasks sum them per group, and any union of groups, such as all folds but one, is
 sums without reading the table again.
 """
 
+import math
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
-from functools import partial
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+type Design = Callable[[pa.RecordBatch], Iterable[tuple[int, np.ndarray]]]
 
-def cross_products(examples: DataFrame, width: int) -> dict[int, np.ndarray]:
-    """Per group, the matrix of summed cross products of `width` inputs followed by the target.
 
-    An example has its `group`, one of a fixed few integers; its `target`; the array `numbers` of
-    its first inputs; and the array `ones` of the places of those further inputs that are 1.
+def cross_products(table: DataFrame, design: Design) -> dict[int, np.ndarray]:
+    """Per group, the summed cross products of its examples.
+
+    `design` turns a batch of rows into matrices of examples, whose last column is the target, each
+    with the number of its group. There must be a fixed, small number of groups.
     """
-    task_sums = examples.select("group", "target", "numbers", "ones").mapInArrow(
-        partial(_sum_in_task, width=width), "group int, sums array<double>"
+
+    def sum_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = defaultdict(float)
+        for batch in batches:
+            for group, examples in design(batch):
+                sums[group] += examples.T @ examples
+        for group, matrix in sums.items():
+            yield pa.record_batch({"group": [int(group)], "sums": [matrix.ravel()]})
+
+    totals = (
+        table.mapInArrow(sum_in_task, "group long, sums array<double>")
+        .groupBy("group")
+        .agg(Summarizer.sum(array_to_vector(F.col("sums"))))
+        .collect()
     )
-    total = vector_to_array(Summarizer.sum(array_to_vector(F.col("sums"))))
-    totals = task_sums.groupBy("group").agg(total).collect()
-    return {group: np.reshape(sums, (width + 1, width + 1)) for group, sums in totals}
+    return {group: sums.toArray().reshape(math.isqrt(len(sums)), -1) for group, sums in totals}
 
 
 def ridge_weights(products: Iterable[np.ndarray], penalties: np.ndarray) -> np.ndarray:
@@ -42,16 +54,6 @@ def as_matrix(lists: pa.Array) -> np.ndarray:
     return lists.flatten().to_numpy(zero_copy_only=False).reshape(len(lists), -1)
 
 
-def _sum_in_task(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    sums = defaultdict(float)
-    for batch in batches:
-        numbers, groups = as_matrix(batch["numbers"]), batch["group"].to_numpy()
-        rows = np.zeros((batch.num_rows, width + 1))
-        rows[:, : numbers.shape[1]] = numbers
-        np.put_along_axis(rows, as_matrix(batch["ones"]), 1.0, axis=1)
-        rows[:, -1] = batch["target"].to_numpy()
-        for group in np.unique(groups):
-            members = rows[groups == group]
-            sums[group] += members.T @ members
-    for group, matrix in sums.items():
-        yield pa.record_batch({"group": pa.array([group], pa.int32()), "sums": [matrix.ravel()]})
+def as_lists(matrix: np.ndarray) -> pa.Array:
+    """A matrix as an Arrow column with one list per row."""
+    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())

@@ -31,7 +31,7 @@ def one_edit_pairs(left: DataFrame, right: DataFrame) -> DataFrame:
 
 
 def _outlines(texts: DataFrame, id_name: str, longer: str, shorter: str) -> DataFrame:
-    """An outline is tagged with the side that is longer in the pairs it finds, or with 'neither'."""
+    """Each outline is tagged with the longer side of the pairs it finds, or with 'neither'."""
     place = F.col("place")
     before = F.left("text", place)
 

@@ -37,15 +37,14 @@ def with_position(
     # At most two rows per cut, so no more than 2 * MAX_SLICES rows are broadcast.
     offsets = (
         sliced.where(F.isnotnull("_slice"))
-        .groupBy("_group", "_slice")
-        .count()
-        .withColumn("_offset", F.sum("count").over(earlier_slices) - F.col("count"))
-        .drop("count")
+        .groupBy("_slice")
+        .agg(F.first("_group").alias("_group"), F.count("*").alias("size"))
+        .select("_slice", (F.sum("size").over(earlier_slices) - F.col("size")).alias("_offset"))
     )
     own_slice = Window.partitionBy(*within, "_slice").orderBy(*order_by)
     return (
         sliced.withColumn(name, F.row_number().over(own_slice))
-        .join(F.broadcast(offsets), ["_group", "_slice"], "left")
+        .join(F.broadcast(offsets), "_slice", "left")
         .select(*rows.columns, (F.col(name) + F.coalesce("_offset", F.lit(0))).alias(name))
     )
 
@@ -91,7 +90,7 @@ def _cuts_in_large_groups(keyed: DataFrame) -> list[Row]:
 
 
 def _slice_number(keyed: DataFrame, cuts: list[Row]) -> Column:
-    """How many cuts a row has reached, by binary search; null in groups that stay whole."""
+    """A number that rises with each large group and each cut; null in groups that stay whole."""
     key_type = keyed.select("_group", "_order").schema
     large_groups = _sorted_literal({cut.group for cut in cuts}, key_type["_group"].dataType)
     bounds = _sorted_literal({cut.key for cut in cuts}, key_type)
@@ -100,9 +99,10 @@ def _slice_number(keyed: DataFrame, cuts: list[Row]) -> Column:
     def advance(reached: Column, step: Column) -> Column:
         return F.when(F.get(bounds, reached + step - 1) <= key, reached + step).otherwise(reached)
 
+    # Halving steps make a binary search for the number of cuts that a row has reached.
     steps = F.lit([2**power for power in reversed(range(len(cuts).bit_length()))])
-    is_large = F.array_contains(large_groups, F.col("_group"))
-    return F.when(is_large, F.aggregate(steps, F.lit(0), advance))
+    group_number = F.array_position(large_groups, F.col("_group"))
+    return F.when(group_number > 0, group_number + F.aggregate(steps, F.lit(0), advance))
 
 
 def _sorted_literal(json_values: set[str], kind: DataType) -> Column:

@@ -1,7 +1,7 @@
 """The refresh: extract, merge, add planet types and replace the five warehouse tables.
 
-The output folder holds the warehouse, the type cache and the fetched pages. Each changes only by the
-publication of a complete version, so a run that stops anywhere can simply be started again.
+The output folder holds the warehouse, the type cache and the fetched pages. Each changes only by
+the publication of a complete version, so a run that stops anywhere can simply be started again.
 """
 
 import logging
@@ -43,16 +43,22 @@ class Sources:
 
     @classmethod
     def from_folder(
-        cls, spark: SparkSession, data_dir: str, supplement_path: str | None = None
+        cls,
+        spark: SparkSession,
+        data_dir: str,
+        supplement_path: str | None = None,
+        cache_seed: str | None = None,
     ) -> Self:
-        """The saved tables of a data folder, optionally with a supplement from elsewhere."""
-        return cls(
-            read_table(spark, data_dir, "archive_planets"),
-            read_table(spark, data_dir, "host_measurements"),
-            read_supplement_cells(spark, supplement_path or table_path(data_dir, "supplement_rows")),
-            StoredCrawl(read_table(spark, data_dir, "catalog_pages")),
-            table_path(data_dir, "type_cache"),
+        """The saved tables of a data folder, or a supplement and a cache file from elsewhere."""
+        supplement_path = supplement_path or table_path(data_dir, "supplement_rows")
+        opened = concurrently(
+            spark,
+            lambda: read_table(spark, data_dir, "archive_planets"),
+            lambda: read_table(spark, data_dir, "host_measurements"),
+            lambda: read_supplement_cells(spark, supplement_path),
+            lambda: StoredCrawl(read_table(spark, data_dir, "catalog_pages")),
         )
+        return cls(*opened, cache_seed or table_path(data_dir, "type_cache"))
 
     @classmethod
     def from_services(
@@ -60,7 +66,7 @@ class Sources:
         spark: SparkSession,
         archive: ArchiveService,
         site: PageSource,
-        supplement_path: str,
+        supplement_path: str | None = None,
         cache_seed: str | None = None,
         limit: int | None = None,
     ) -> Self:

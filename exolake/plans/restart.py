@@ -42,7 +42,7 @@ def refresh_restart(spark: SparkSession, data_dir: str, output_dir: str | None =
         requests_by_run[2] = restarted.stages.types.requested
 
     requests = union_all(
-        answers.select("pl_name", F.lit(run).alias("run")) for run, answers in requests_by_run.items()
+        pages.select("pl_name", F.lit(run).alias("run")) for run, pages in requests_by_run.items()
     )
     last_requests = requests.groupBy("pl_name").agg(F.max("run").alias("fetched_in_run"))
     return (

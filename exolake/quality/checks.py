@@ -11,13 +11,13 @@ from exolake.operators.constraints import key_problems, missing_parents
 from exolake.schemas import TYPE_CACHE
 from exolake.sources.csv_files import read_optional
 from exolake.sources.tables import read_table, table_path
-from exolake.warehouse.catalog import foreign_key_columns, stored_catalog, stored_table
+from exolake.warehouse.catalog import FOREIGN_KEYS, stored_catalog, stored_table
 
 
 def invalid_labels(**sources: DataFrame) -> DataFrame:
     """Per source of `pl_name` and `planet_type`: each invalid label, how often, and an example."""
     labels = union_all(
-        rows.select(F.lit(name).alias("source_table"), "pl_name", F.col("planet_type").alias("label"))
+        rows.selectExpr("pl_name", "planet_type AS label").withColumn("source_table", F.lit(name))
         for name, rows in sources.items()
     )
     return (
@@ -44,12 +44,18 @@ def foreign_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The foreign keys without a parent, between the extracts and in the stored warehouse."""
     archive_rows = read_table(spark, data_dir, "archive_planets")
     measurements = read_table(spark, data_dir, "host_measurements")
+    stored = stored_catalog(spark, data_dir).tables
     return missing_parents(
-        {
-            "staged_planet_star": ((archive_rows, "hostname"), (measurements, "hostname")),
-            "staged_star_system": ((measurements, "sy_name"), (archive_rows, "hostname")),
-            **foreign_key_columns(stored_catalog(spark, data_dir)),
-        }
+        keys={
+            "staged_planet_star": (measurements, "hostname"),
+            "staged_star_system": (archive_rows, "hostname"),
+            **{name: (stored[key.parent], key.column) for name, key in FOREIGN_KEYS.items()},
+        },
+        foreign_keys={
+            "staged_planet_star": (archive_rows, "hostname"),
+            "staged_star_system": (measurements, "sy_name"),
+            **{name: (stored[key.child], key.column) for name, key in FOREIGN_KEYS.items()},
+        },
     )
 
 

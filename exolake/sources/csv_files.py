@@ -74,15 +74,15 @@ def read_numbered_lines(spark: SparkSession, path: str, schema: StructType) -> D
 def read_optional(
     spark: SparkSession,
     what: str,
-    path: str,
+    path: str | None,
     schema: StructType,
     read: Callable[[SparkSession, str, StructType], DataFrame] = read_numbered_lines,
 ) -> DataFrame:
     """Read a file that a job can do without; an unusable one gives a warning and no rows."""
     try:
-        if files.exists(spark, path):
+        if path and files.exists(spark, path):
             return read(spark, path, schema)
-        reason = f"{path} does not exist"
+        reason = f"{path} does not exist" if path else "no file was named"
     except (MissingColumnsError, MalformedCsvError, PySparkException) as error:
         reason = str(error).splitlines()[0]
     except Py4JJavaError as error:

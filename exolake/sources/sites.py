@@ -41,6 +41,15 @@ class PageSource(Protocol):
         """Answer every row of `pl_name` and `url` once, in instalments of ANSWERS to be stored."""
 
 
+def latest_fetches(fetches: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The latest fetch of each `url` in `wanted`.
+
+    Where `wanted` is known to be small, Spark moves the join before the aggregation, and shuffles
+    only the wanted pages instead of the whole crawl.
+    """
+    return keep_last(fetches, ["url"], FETCH_RECENCY).join(wanted, "url", "left_semi")
+
+
 @dataclass(frozen=True)
 class StoredCrawl:
     """A crawl log that answers with the latest fetch of an address, or with 404 if it has none."""
@@ -51,7 +60,7 @@ class StoredCrawl:
     def fetch(self, requests: DataFrame) -> Iterator[DataFrame]:
         """Answer all requests with one join, without pauses."""
         body = F.when(is_answered(F.col("http_status")), F.col("html"))
-        latest = keep_last(self.fetches.withColumn("html", body), ["url"], FETCH_RECENCY)
+        latest = latest_fetches(self.fetches.withColumn("html", body), requests)
         status = F.when(F.isnull("fetch_id"), NOT_FOUND_STATUS).otherwise(F.col("http_status"))
         answers = requests.join(latest, "url", "left").withColumn("http_status", status)
         yield answers.select(*ANSWERS.names)
@@ -87,8 +96,7 @@ class LiveSite:
 
     def fetch(self, requests: DataFrame) -> Iterator[DataFrame]:
         """Answer the requests, `instalment_size` at a time."""
-        numbered = with_position(materialize(requests, "requests"), "turn", ["pl_name"])
-        queue = materialize(numbered, "queue")
+        queue = materialize(with_position(requests, "turn", ["pl_name"]), "page-queue")
         for first in range(1, queue.count() + 1, self.instalment_size):
             yield (
                 queue.where(F.col("turn").between(first, first + self.instalment_size - 1))

@@ -53,13 +53,13 @@ def start_fetch_health(
     state store, as `build_session` does, to hold them on disk.
     """
     hours = (
-        fetches.select("fetch_id", "fetched_at", fetch_outcome(F.col("http_status")).alias("outcome"))
+        fetches.select("fetch_id", "fetched_at", "http_status")
         .dropDuplicates(["fetch_id"])
         .groupBy(F.window("fetched_at", "1 hour"))
         .agg(
             F.count("*").alias("fetches"),
             *(
-                F.count_if(F.col("outcome") == outcome).alias(name)
+                F.count_if(fetch_outcome(F.col("http_status")) == outcome).alias(name)
                 for name, outcome in _OUTCOME_COUNTS.items()
             ),
         )

@@ -13,8 +13,8 @@ from pyspark.sql.types import StructType
 from exolake import schemas
 from exolake.functions.labels import is_invalid_type
 from exolake.functions.names import visualization_url
-from exolake.operators.columns import conform, union_all
-from exolake.operators.constraints import TableColumn, key_problems, missing_parents
+from exolake.operators.columns import conform
+from exolake.operators.constraints import key_usage
 from exolake.sources.tables import read_table
 
 
@@ -89,30 +89,37 @@ def stored_catalog(spark: SparkSession, data_dir: str) -> Catalog:
     return Catalog(*stored_tables(spark, data_dir, *TABLES))
 
 
-def foreign_key_columns(catalog: Catalog) -> dict[str, tuple[TableColumn, TableColumn]]:
-    """The child and parent column of each foreign key."""
-    tables = catalog.tables
-    return {
-        name: ((tables[key.child], key.column), (tables[key.parent], key.column))
-        for name, key in FOREIGN_KEYS.items()
-    }
+def key_audit(catalog: Catalog) -> DataFrame:
+    """Per `table_name` and key `value`: its `key_rows`, and any `violations` of a `rule`.
 
+    A null or repeated primary key is one violation. A missing parent is one for every row that
+    points to it, and so is an invalid planet type, which is listed under 'planet_types'.
+    """
+    invalid_type = F.when(is_invalid_type(F.col("planet_type")), F.col("planet_type"))
+    tables = catalog.tables | {"planets": catalog.planets.withColumn("invalid_type", invalid_type)}
+    usage = key_usage(
+        keys={name: (rows, TABLES[name].key) for name, rows in tables.items()},
+        foreign_keys={
+            **{key.parent: (tables[key.child], key.column) for key in FOREIGN_KEYS.values()},
+            "planet_types": (tables["planets"], "invalid_type"),
+        },
+    )
+    return usage.selectExpr(
+        "check_name AS table_name",
+        "value",
+        "key_rows",
+        """CASE WHEN key_rows > 0 THEN 'primary_key'
+                WHEN check_name = 'planet_types' THEN 'type_label'
+                ELSE 'foreign_key' END AS rule""",
+        """CASE WHEN key_rows > 1 OR (key_rows = 1 AND value IS NULL) THEN 1
+                WHEN key_rows = 0 AND value IS NOT NULL THEN child_rows
+                ELSE 0 END AS violations""",
+    )
 
-def violations(catalog: Catalog) -> DataFrame:
-    """Every breach of a primary key, a foreign key or the list of planet types.
 
-    One row per `rule`, `check_name` and offending `value`. In `violations`, a bad key counts once,
-    while a missing parent or an invalid type counts for every row that has it.
-    """
-    keys = key_problems({name: (rows, TABLES[name].key) for name, rows in catalog.tables.items()})
-    orphans = missing_parents(foreign_key_columns(catalog))
-    labels = catalog.planets.where(is_invalid_type(F.col("planet_type"))).groupBy("planet_type")
-    breaches = [
-        keys.selectExpr("'primary_key'", "check_name", "key_value", "1L"),
-        orphans.selectExpr("'foreign_key'", "check_name", "missing_value", "child_rows"),
-        labels.count().selectExpr("'type_label'", "'planets'", "planet_type", "count"),
-    ]
-    return union_all(rows.toDF("rule", "check_name", "value", "violations") for rows in breaches)
+def violations(catalog: Catalog) -> DataFrame:
+    """The values that break a primary key, a foreign key or the list of planet types."""
+    return key_audit(catalog).where("violations > 0").drop("key_rows")
 
 
 def _with_generated_columns(table: str, rows: DataFrame) -> DataFrame:

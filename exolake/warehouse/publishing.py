@@ -5,12 +5,10 @@ from dataclasses import dataclass, field
 from enum import StrEnum
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from exolake.operators.columns import union_all
 from exolake.session import concurrently
 from exolake.storage.versions import Version, VersionedFolder
-from exolake.warehouse.catalog import TABLES, Catalog, conform_table, violations
+from exolake.warehouse.catalog import TABLES, Catalog, conform_table, key_audit, violations
 
 log = logging.getLogger(__name__)
 
@@ -73,7 +71,7 @@ class Warehouse:
         details = None
         if violation_count:
             details = version.write({"violations": violations(written)})["violations"]
-            log.warning("%d violations are listed in %s", violation_count, version.path("violations"))
+            log.warning("%d violations, listed in %s", violation_count, version.path("violations"))
             if enforce:
                 return PublishReport(Outcome.REJECTED, row_counts, violation_count, details)
         version.publish()
@@ -92,12 +90,6 @@ def skip_load(reason: str) -> PublishReport:
 
 def _audit(catalog: Catalog) -> tuple[dict[str, int], int]:
     """The number of rows per table and the number of violations, from one query."""
-    amounts = [
-        violations(catalog).selectExpr("'violations' AS subject", "violations AS amount"),
-        *(
-            rows.selectExpr(f"'{name}' AS subject", "1L AS amount")
-            for name, rows in catalog.tables.items()
-        ),
-    ]
-    totals = dict(union_all(amounts).groupBy("subject").agg(F.sum("amount")).collect())
-    return {name: totals.get(name, 0) for name in TABLES}, totals.get("violations", 0)
+    totals = key_audit(catalog).groupBy("table_name").sum("key_rows", "violations").collect()
+    row_counts = {table: rows for table, rows, _ in totals}
+    return {name: row_counts.get(name, 0) for name in TABLES}, sum(found for *_, found in totals)

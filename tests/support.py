@@ -3,6 +3,8 @@
 import math
 import os
 from collections.abc import Iterable, Mapping
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -11,6 +13,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
+from pytest import approx
 
 from exolake import schemas
 from exolake.sources.tables import INPUT_TABLES
@@ -60,6 +63,18 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, selected.collect()), key=_sort_key)
 
 
+def nearly(*values: object) -> tuple:
+    """A row to compare with, in which floats need to match to five digits only."""
+    return tuple(approx(value, rel=1e-5) if isinstance(value, float) else value for value in values)
+
+
+def final_plan(result: DataFrame) -> str:
+    """The physical plan; after an action, as adaptive execution has left it."""
+    with redirect_stdout(StringIO()) as printed:
+        result.explain()
+    return printed.getvalue().partition("== Initial Plan ==")[0]
+
+
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """The result of DuckDB SQL over the tables of a data folder."""
     with duckdb.connect() as connection:
@@ -75,7 +90,9 @@ def assert_same_table(result: DataFrame | pa.Table, expected: DataFrame | pa.Tab
     assert result.column_names == expected.column_names
     assert result.schema.types == expected.schema.types
     assert result.num_rows == expected.num_rows
-    tolerances = [{pa.float32(): 3e-7, pa.float64(): 1e-9}.get(kind) for kind in result.schema.types]
+    tolerances = [
+        {pa.float32(): 3e-7, pa.float64(): 1e-9}.get(kind) for kind in result.schema.types
+    ]
     for row, expected_row in zip(_sorted_rows(result), _sorted_rows(expected), strict=True):
         same = map(_is_close, row, expected_row, tolerances)
         assert all(same), f"{row} differs from {expected_row}"

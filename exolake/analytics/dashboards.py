@@ -114,5 +114,7 @@ def esi_discrepancy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _with_share(groups: DataFrame) -> DataFrame:
-    """Add each group's `share` of all planets. The total reuses the shuffle behind the groups."""
-    return groups.withColumn("share", F.col("planets") / groups.agg(F.sum("planets")).scalar())
+    """Add each group's `share` of all planets. The labels allow at most sixteen groups."""
+    rows = F.collect_list(F.struct("*")).alias("rows")
+    with_total = groups.agg(F.sum("planets").alias("total"), rows).select("total", F.inline("rows"))
+    return with_total.select(*groups.columns, (F.col("planets") / F.col("total")).alias("share"))

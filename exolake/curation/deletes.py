@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from exolake.curation.edits import edits_of
-from exolake.operators.joins import join_summary
+from exolake.operators.joins import splittable_join
 from exolake.operators.keys import distinct_keys
 from exolake.sources.tables import read_table
 from exolake.storage.scratch import output_path
@@ -54,5 +54,5 @@ def delete_set_null(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def _cleared(children: DataFrame, column: str, deleted_keys: DataFrame) -> DataFrame:
-    marked = join_summary(children, deleted_keys.withColumn("_deleted", F.lit(True)), column)
+    marked = splittable_join(children, deleted_keys.withColumn("_deleted", F.lit(True)), column)
     return marked.withColumn(column, F.when(F.isnull("_deleted"), F.col(column))).drop("_deleted")

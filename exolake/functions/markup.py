@@ -1,12 +1,13 @@
 """Extract the text of one element from web pages, however broken their markup.
 
 Spark's XPath functions need well-formed XML, so this step runs in Python, on Arrow batches. A page
-is scanned once, without building a tree, and only until the wanted element ends.
+is scanned without building a tree, from the first possible container to the wanted element's end.
 """
 
 import re
 from collections import defaultdict
 from dataclasses import dataclass
+from functools import cached_property
 from html import unescape
 
 import pyarrow as pa
@@ -14,16 +15,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?+)*+"""
-_MARKUP = re.compile(
-    rf"""<(?:
-        (?P<raw>script|style)(?=[\s/>]){_ATTRIBUTES}>.*?(?:</(?P=raw)(?=[\s/>])[^>]*+>|\Z)
-      | (?P<slash>/?)(?P<tag>[a-z][^\s/>]*+)(?P<attributes>{_ATTRIBUTES})>
-      | !--.*?(?:-->|\Z)
-      | /?[a-z].*+          # a tag that the end of the page cuts off
-      | [!?/][^>]*+>?       # a declaration or an instruction
-    )""",
-    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+_TAG_NAME = r"[a-z][^\s/>]*+"
+_RAW_TEXT = "|".join(
+    rf"{tag}(?=[\s/>]){_ATTRIBUTES}>.*?(?:</{tag}(?=[\s/>])[^>]*+>?|\Z)"
+    for tag in ("script", "style")
 )
+# A comment, a tag that the end of the page cuts off, or a declaration.
+_NO_ELEMENT = r"!--.*?(?:-->|\Z)|/?[a-z].*+|[!?/][^>]*+>?"
+_FLAGS = re.ASCII | re.DOTALL | re.IGNORECASE
+_MARKUP = re.compile(rf"<(?:{_RAW_TEXT}|(/?)({_TAG_NAME})({_ATTRIBUTES})>|{_NO_ELEMENT})", _FLAGS)
 _ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 
 # The HTML elements that never have content or an end tag.
@@ -40,6 +40,13 @@ class Selector:
     outer_class: str | None
     inner_tag: str
 
+    @cached_property
+    def lead_in(self) -> re.Pattern:
+        """Matches the start of a page, up to the first element with the outer tag."""
+        markup = rf"<(?:{_RAW_TEXT}|/?{_TAG_NAME}{_ATTRIBUTES}>|{_NO_ELEMENT})?"
+        outer = rf"<{re.escape(self.outer_tag)}[\s/>]"
+        return re.compile(rf"(?:[^<]++|(?!{outer}){markup})*+", _FLAGS)
+
 
 def selected_text(html: Column, selector: Selector) -> Column:
     """`element_text` of every page in a column."""
@@ -58,16 +65,20 @@ def element_text(html: str, selector: Selector) -> str | None:
     Tags and comments cut the text into pieces, which are decoded, trimmed and joined with nothing
     between. An unclosed element ends with its parent or with the page.
     """
+    return _scan(html, selector, start=selector.lead_in.match(html).end())
+
+
+def _scan(html: str, selector: Selector, start: int) -> str | None:
     outer_tag, inner_tag = selector.outer_tag.lower(), selector.inner_tag.lower()
     open_tags: list[str] = []
     open_counts: dict[str, int] = defaultdict(int)
     outer_depth = inner_depth = text_start = 0
     pieces: list[str] = []
-    for markup in _MARKUP.finditer(html):
+    for markup in _MARKUP.finditer(html, start):
         if inner_depth:
             pieces.append(html[text_start : markup.start()])
             text_start = markup.end()
-        _, slash, tag, attributes = markup.groups()
+        slash, tag, attributes = markup.groups()
         if not tag:
             continue
         tag = tag.lower()
@@ -79,6 +90,9 @@ def element_text(html: str, selector: Selector) -> str | None:
                     outer_depth = len(open_tags)
             elif not inner_depth and tag == inner_tag:
                 inner_depth, text_start = len(open_tags), markup.end()
+        elif start and open_tags and not open_counts[tag]:
+            # This may end an element of the skipped lead-in, and all open ones with it.
+            return _scan(html, selector, start=0)
         if (slash or tag in _VOID_TAGS or attributes.endswith("/")) and open_counts[tag]:
             closed = None
             while closed != tag:

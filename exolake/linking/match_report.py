@@ -7,7 +7,7 @@ from exolake.extract.planets import planet_extract
 from exolake.extract.supplement import supplement_ingest
 from exolake.linking.merge import with_match_key
 from exolake.operators.columns import union_all
-from exolake.operators.joins import join_summary
+from exolake.operators.joins import splittable_join
 from exolake.operators.keys import drop_null_keys
 from exolake.operators.one_edit import one_edit_pairs
 from exolake.storage.scratch import materialize
@@ -66,7 +66,7 @@ def suggest_matches(planets: DataFrame, supplement: DataFrame) -> DataFrame:
         "suggestions",
     )
     candidates = suggestions.groupBy("archive_key").agg(F.count("*").alias("candidates"))
-    return join_summary(suggestions, candidates, "archive_key")
+    return splittable_join(suggestions, candidates, "archive_key")
 
 
 def name_match_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,15 +7,18 @@ from exolake.extract.planets import planet_extract
 from exolake.extract.supplement import supplement_ingest
 from exolake.functions.names import match_key
 from exolake.operators.columns import new_columns, union_all
-from exolake.operators.joins import join_summary
-from exolake.operators.keys import distinct_keys, keep_first
+from exolake.operators.joins import splittable_join
+from exolake.operators.keys import distinct_keys, drop_null_keys, keep_first
 
 MERGE_ORDER = ("row_no", "line_no")
 
 
 def with_match_key(rows: DataFrame, name_column: str) -> DataFrame:
-    """Add the `match_key` of a name column. A null name has a null key, which matches nothing."""
-    return rows.withColumn("match_key", match_key(F.col(name_column)))
+    """Add the `match_key` of a name column. A null name gets a key that no real name can have.
+
+    Were the key nullable, Spark would compute it a second time for the null filter of a join.
+    """
+    return rows.withColumn("match_key", F.coalesce(match_key(F.col(name_column)), F.lit("no name")))
 
 
 def merge_supplement(planets: DataFrame, supplement: DataFrame) -> DataFrame:
@@ -25,7 +28,7 @@ def merge_supplement(planets: DataFrame, supplement: DataFrame) -> DataFrame:
     an anti join because Spark can split an inner join's hot key on either side.
     """
     rows, lines = _keyed_sides(planets, supplement)
-    unmatched = join_summary(rows, distinct_keys(lines, "match_key"), "match_key", "left_anti")
+    unmatched = splittable_join(rows, distinct_keys(lines, "match_key"), "match_key", "left_anti")
     merged = union_all([rows.join(lines, "match_key"), unmatched])
     return merged.select(*MERGE_ORDER, *merged.drop("match_key", *MERGE_ORDER).columns)
 
@@ -34,21 +37,23 @@ def merge_first_lines(planets: DataFrame, supplement: DataFrame) -> DataFrame:
     """Each planet row's first merged row, found without multiplying rows that share a key."""
     rows, lines = _keyed_sides(planets, supplement)
     first_lines = keep_first(lines, ["match_key"], ["line_no"])
-    return join_summary(rows, first_lines, "match_key").drop("match_key")
+    return splittable_join(rows, first_lines, "match_key").drop("match_key")
 
 
 def matched_lines(planets: DataFrame, supplement: DataFrame) -> DataFrame:
     """Each matched supplement line once, with the `row_no` of the first planet that it matches."""
     rows, lines = _keyed_sides(planets, supplement)
     first_rows = rows.groupBy("match_key").agg(F.min("row_no").alias("row_no"))
-    return join_summary(lines, first_rows, "match_key", "inner").drop("match_key")
+    return splittable_join(lines, first_rows, "match_key", "inner").drop("match_key")
 
 
-def with_merged_row_count(planets: DataFrame, supplement: DataFrame) -> DataFrame:
-    """Add `merged_rows`: how many rows the full merge makes of each planet row."""
-    rows, lines = _keyed_sides(planets, supplement)
-    counted = join_summary(rows, lines.groupBy("match_key").count(), "match_key")
-    return counted.select(*planets.columns, F.coalesce("count", F.lit(1)).alias("merged_rows"))
+def merge_sizes(planets: DataFrame, supplement: DataFrame) -> DataFrame:
+    """Per `pl_name`: its `planet_rows`, and the `merged_rows` that the full merge makes of them."""
+    names = planets.groupBy("pl_name").agg(F.count("*").alias("planet_rows"))
+    rows, lines = _keyed_sides(names, supplement)
+    counted = splittable_join(rows, lines.groupBy("match_key").count(), "match_key")
+    merged_rows = F.col("planet_rows") * F.coalesce("count", F.lit(1))
+    return counted.select(*names.columns, merged_rows.alias("merged_rows"))
 
 
 def supplement_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,5 +63,6 @@ def supplement_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _keyed_sides(planets: DataFrame, supplement: DataFrame) -> tuple[DataFrame, DataFrame]:
     attributes = new_columns(planets, supplement.drop("pl_name_local"))
-    lines = with_match_key(supplement, "pl_name_local").select("match_key", *attributes)
+    named = drop_null_keys(supplement, "pl_name_local")
+    lines = with_match_key(named, "pl_name_local").select("match_key", *attributes)
     return with_match_key(planets, "pl_name"), lines

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from exolake.operators.columns import union_all
 from exolake.operators.graphs import connected_components
-from exolake.operators.joins import join_summary
+from exolake.operators.joins import splittable_join
 from exolake.operators.keys import distinct_keys
 from exolake.sources.tables import read_table
 from exolake.storage.scratch import materialize
@@ -37,7 +37,7 @@ def group_names(measurements: DataFrame, archive_rows: DataFrame) -> DataFrame:
             F.count("pl_name").alias("group_planets"),
         )
     )
-    return join_summary(members, groups, "component").drop("component")
+    return splittable_join(members, groups, "component").drop("component")
 
 
 def system_name_groups(spark: SparkSession, data_dir: str) -> DataFrame:

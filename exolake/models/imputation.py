@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from exolake.models.estimator import Estimator, in_own_unit
@@ -70,11 +70,10 @@ def error_report(predictions: DataFrame) -> DataFrame:
 def estimate_intervals(estimator: Estimator, coverage: float = 0.9) -> DataFrame:
     """Held-out estimates with bounds that hold the true value in `coverage` of all cases.
 
-    The margins are quantiles of the errors that the same kind of model makes on unseen planets of
-    the other folds. An estimate that rests on little therefore gets a wide interval, and a planet's
-    own fold shapes neither its estimate nor its bounds.
+    The margins come from the errors that the same kind of model makes on unseen planets of the
+    other folds. An estimate that rests on little therefore gets a wide interval, and a planet's own
+    fold shapes neither its estimate nor its bounds.
     """
-    tail = (1 - coverage) / 2
     estimate = F.col("log_estimate")
     errors = (
         estimator.by_parameter(estimator.without_two_folds())
@@ -86,14 +85,11 @@ def estimate_intervals(estimator: Estimator, coverage: float = 0.9) -> DataFrame
     # One row per model and fold.
     margins = (
         errors.groupBy("model", "fold")
-        .agg(
-            F.count("*").alias("errors"),
-            F.percentile_approx("error", [tail, 1 - tail], 1000).alias("margins"),
-        )
+        .agg(F.count("*").alias("errors"), _narrowest_band("error", coverage).alias("band"))
         .where(F.col("errors") >= _MIN_ERRORS)
     )
-    below = F.least(F.coalesce(F.get("margins", 0), F.lit(-_DEFAULT_LOG_MARGIN)), F.lit(0.0))
-    above = F.greatest(F.coalesce(F.get("margins", 1), F.lit(_DEFAULT_LOG_MARGIN)), F.lit(0.0))
+    below = F.least(F.coalesce("band.low", F.lit(-_DEFAULT_LOG_MARGIN)), F.lit(0.0))
+    above = F.greatest(F.coalesce("band.high", F.lit(_DEFAULT_LOG_MARGIN)), F.lit(0.0))
     return (
         estimator.by_parameter(estimator.from_other_folds())
         .join(F.broadcast(margins), ["model", "fold"], "left")
@@ -141,5 +137,20 @@ def imputation_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimate_intervals(_stored_estimator(spark, data_dir))
 
 
+def _narrowest_band(column: str, coverage: float) -> Column:
+    """An aggregate: the `low` and `high` end of a short range that holds `coverage` of the values.
+
+    Planets come in families, so errors are lopsided and equal tails would waste width.
+    """
+    starts = [(1 - coverage) * tenth / 10 for tenth in range(1, 10)]
+    ends = F.percentile_approx(column, [*starts, *(start + coverage for start in starts)], 1000)
+    lows, highs = F.slice(ends, 1, len(starts)), F.slice(ends, len(starts) + 1, len(starts))
+
+    def band(low: Column, high: Column) -> Column:
+        return F.struct((high - low).alias("width"), low.alias("low"), high.alias("high"))
+
+    return F.array_min(F.zip_with(lows, highs, band))
+
+
 def _stored_estimator(spark: SparkSession, data_dir: str) -> Estimator:
     return train_estimator(*stored_tables(spark, data_dir, "planets", "stars"))

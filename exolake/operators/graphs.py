@@ -11,7 +11,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from exolake.operators.joins import join_summary
+from exolake.operators.joins import splittable_join
 from exolake.storage.scratch import materialize
 
 # A task collapses at most this many Arrow batches of links at a time, which bounds its memory.
@@ -62,13 +62,13 @@ def connected_components(links: DataFrame) -> DataFrame:
         lowest = F.min(F.struct("root_rank", "root"))["root"]
         merged_into = pieces.groupBy("node").agg(lowest.alias("component"))
         contractions.append(merged_into)
-        with_first_end = join_summary(pieces, merged_into.toDF("node", "a"), "node")
-        with_both_ends = join_summary(with_first_end, merged_into.toDF("root", "b"), "root")
+        with_first_end = splittable_join(pieces, merged_into.toDF("node", "a"), "node")
+        with_both_ends = splittable_join(with_first_end, merged_into.toDF("root", "b"), "root")
         links = with_both_ends.where(F.col("a") != F.col("b")).select("a", "b")
 
     components = contractions.pop()
     for earlier in reversed(contractions):
-        components = join_summary(earlier, components.toDF("component", "later"), "component")
+        components = splittable_join(earlier, components.toDF("component", "later"), "component")
         components = components.select("node", F.coalesce("later", "component").alias("component"))
     return components
 

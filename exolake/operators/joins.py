@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def join_summary(rows: DataFrame, summary: DataFrame, key: str, how: str = "left") -> DataFrame:
-    """Join `rows`, in which one key may dominate, to a table aggregated by that key.
+def splittable_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "left") -> DataFrame:
+    """Join `rows`, in which one key may dominate, to a table with one row per key.
 
-    Spark splits a skewed join only if both sides come straight from a shuffle. In a plain join the
-    aggregate would be finished inside the join's own stage, and the hot key's rows would all meet
-    in one task. Recomputing the key gives the aggregate a shuffle of its own. Spark still
-    broadcasts it instead where it measures it to be small.
+    Spark splits a skewed join only if both sides come straight from a shuffle and no later step
+    relies on that shuffle. So a plain join leaves a hot key in one task when `lookup` was just
+    aggregated by the key, or when the next step uses the same key. Recomputing the key on both ends
+    hides that coincidence from the planner. A `lookup` that proves small is still broadcast.
     """
-    return rows.join(summary.withColumn(key, F.greatest(key, key)), key, how)
+    same_key = F.greatest(key, key)
+    return rows.join(lookup.withColumn(key, same_key), key, how).withColumn(key, same_key)

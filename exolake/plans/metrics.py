@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from exolake.enrichment.planet_types import with_cached_types
 from exolake.functions.labels import UNKNOWN
-from exolake.linking.merge import with_merged_row_count
+from exolake.linking.merge import merge_sizes
 from exolake.operators.columns import union_all
 from exolake.plans.refresh import Refresh, Sources, Stages
 from exolake.storage.scratch import output_path
@@ -13,27 +13,28 @@ from exolake.storage.scratch import output_path
 
 def stage_counts(stages: Stages) -> DataFrame:
     """One `row_count` per `metric`: the rows read, merged, typed, prepared and dropped."""
-    is_known = F.col("planet_type") != UNKNOWN
-    planets = with_merged_row_count(stages.planets.select("pl_name"), stages.supplement)
+    one, is_known = F.lit(1), F.col("planet_type") != UNKNOWN
+    names = merge_sizes(stages.planets, stages.supplement)
     counted_tables = {
         "supplement_lines": stages.supplement,
         "averaged_stars": stages.averaged_stars,
         **stages.catalog.tables,
     }
-    counts = union_all(
+    # Each row adds to some of the metrics, and one aggregation sums them all.
+    tallies = union_all(
         [
-            with_cached_types(planets, stages.types.entries).agg(
-                F.count("*").alias("extracted_planets"),
-                F.sum("merged_rows").alias("merged_rows"),
-                F.sum(F.when(is_known, F.col("merged_rows"))).alias("rows_with_known_type"),
+            with_cached_types(names, stages.types.entries).select(
+                F.col("planet_rows").alias("extracted_planets"),
+                "merged_rows",
+                F.when(is_known, F.col("merged_rows")).alias("rows_with_known_type"),
             ),
-            stages.types.entries.where("is_new").agg(
-                F.count("*").alias("cache_misses"), F.count_if(is_known).alias("new_types_found")
+            stages.types.entries.where("is_new").select(
+                one.alias("cache_misses"), F.when(is_known, one).alias("new_types_found")
             ),
-            *(rows.agg(F.count("*").alias(name)) for name, rows in counted_tables.items()),
+            *(rows.select(one.alias(name)) for name, rows in counted_tables.items()),
         ]
     )
-    totals = counts.agg(*(F.sum(name).alias(name) for name in counts.columns)).fillna(0)
+    totals = tallies.agg(*(F.sum(name).alias(name) for name in tallies.columns)).fillna(0)
     dropped = {
         "dropped_star_rows": F.col("averaged_stars") - F.col("stars"),
         "dropped_planet_rows": F.col("extracted_planets") - F.col("planets"),

@@ -23,7 +23,7 @@ from exolake.sources.sites import PageSource, StoredCrawl
 from exolake.sources.tables import read_table, table_path
 from exolake.storage.scratch import output_path, scratch_path
 from exolake.warehouse.catalog import Catalog
-from exolake.warehouse.load import has_empty_input, merge_and_split, staged_sources
+from exolake.warehouse.load import catalog_from_sources, has_empty_input, stage_merge
 from exolake.warehouse.publishing import PublishReport, Warehouse, skip_load
 
 log = logging.getLogger(__name__)
@@ -124,16 +124,16 @@ class Refresh:
         supplement = stage_supplement(sources.supplement_cells)
         averaged = average_stars(sources.measurements)
         cache = TypeCache(self.spark, self.output_dir, sources.cache_seed)
-        types, untyped, lacks_supplement = concurrently(
+        types, staged, lacks_supplement = concurrently(
             self.spark,
             lambda: extend_cache(planets, cache, PageFetcher(sources.site, self.output_dir)),
-            lambda: merge_and_split(planets, supplement, averaged),
+            lambda: stage_merge(planets, supplement, averaged),
             supplement.isEmpty,
         )
         if lacks_supplement:
             log.warning("The supplement gave no lines; going on with the archive's data alone")
-        catalog = untyped._replace(planets=with_cached_types(untyped.planets, types.entries))
-        return Stages(planets, supplement, averaged, types, catalog)
+        typed = staged._replace(planets=with_cached_types(staged.planets, types.entries))
+        return Stages(planets, supplement, averaged, types, typed.catalog())
 
 
 def refresh_catalog(sources: Sources, output_dir: str, limit: int | None = None) -> RefreshReport:
@@ -173,4 +173,4 @@ def refresh_without_supplement(
 
 def refresh_to_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The discovery summary straight from the raw sources, without pages or a publication."""
-    return summarize_discoveries(merge_and_split(*staged_sources(spark, data_dir)))
+    return summarize_discoveries(catalog_from_sources(spark, data_dir))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from exolake.extract.supplement import NUMERIC_COLUMNS, read_supplement_cells
 from exolake.functions.cells import is_present, number_value
-from exolake.operators.joins import join_summary
+from exolake.operators.joins import splittable_join
 from exolake.operators.keys import distinct_keys
 from exolake.schemas import SUPPLEMENT_NAMES
 from exolake.sources.tables import read_table, table_path
@@ -23,7 +23,7 @@ def dropped_rows(archive_rows: DataFrame, measurements: DataFrame) -> DataFrame:
     )
     systems = distinct_keys(rows, "hostname").selectExpr("hostname AS sy_name", "true AS is_loaded")
     measured_hosts = (
-        join_summary(measurements.select("hostname", "sy_name").distinct(), systems, "sy_name")
+        splittable_join(measurements.select("hostname", "sy_name").distinct(), systems, "sy_name")
         .groupBy("hostname")
         .agg(F.count("is_loaded").alias("loaded_systems"))
     )
@@ -34,7 +34,8 @@ def dropped_rows(archive_rows: DataFrame, measurements: DataFrame) -> DataFrame:
         .when(F.isnull("loaded_systems"), "host_not_measured")
         .when(F.col("loaded_systems") == 0, "system_unknown")
     )
-    judged = join_summary(join_summary(rows, repeated_names, "pl_name"), measured_hosts, "hostname")
+    with_first_rows = splittable_join(rows, repeated_names, "pl_name")
+    judged = splittable_join(with_first_rows, measured_hosts, "hostname")
     return judged.select(*rows.columns, reason.alias("reason")).where(F.isnotnull("reason"))
 
 

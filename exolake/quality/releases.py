@@ -4,19 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from exolake.extract.planets import planet_extract
-from exolake.operators.keys import drop_null_keys, keep_first
 from exolake.schemas import PLANET_MEASURES
 from exolake.warehouse.catalog import conform_table, stored_table
+from exolake.warehouse.load import first_planet_rows
 
 COMPARED_COLUMNS = ("star_name", "discovery_year", *PLANET_MEASURES)
 
 
-def first_planet_rows(staged: DataFrame) -> DataFrame:
-    """The first row of each name in a staged extract, as the planets table would hold it."""
-    first_rows = keep_first(drop_null_keys(staged, "pl_name"), ["pl_name"], ["row_no"])
-    return conform_table("planets", first_rows.withColumnRenamed("star_name_api", "star_name"))
-
-
 def compare_planets(old: DataFrame, new: DataFrame) -> DataFrame:
     """Per name on either side: 'added', 'removed', 'same', or 'changed' and in which columns."""
     values = F.struct(*COMPARED_COLUMNS)
@@ -42,5 +36,5 @@ def compare_planets(old: DataFrame, new: DataFrame) -> DataFrame:
 
 def release_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the saved extract adds, removes and revises compared with the stored planets."""
-    new = first_planet_rows(planet_extract(spark, data_dir))
+    new = conform_table("planets", first_planet_rows(planet_extract(spark, data_dir), ["row_no"]))
     return compare_planets(stored_table(spark, data_dir, "planets"), new)

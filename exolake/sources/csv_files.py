@@ -1,6 +1,7 @@
 """Read and write headed UTF-8 CSV files without changing any cell."""
 
 import logging
+import re
 from collections.abc import Callable, Sequence
 
 from py4j.protocol import Py4JJavaError
@@ -28,6 +29,9 @@ _DIALECT = {
 }
 _IRREGULAR_LINE = "_irregular_line"
 
+# Spark's error conditions for a file that is not what it should be.
+_FILE_FAULT = re.compile(r"\[(?:FAILED_READ_FILE|CANNOT_READ_FILE|UNABLE_TO_INFER_SCHEMA).*")
+
 
 class MalformedCsvError(ValueError):
     """A CSV file has a line with an unclosed quote or with more fields than the header."""
@@ -83,9 +87,12 @@ def read_optional(
         if path and files.exists(spark, path):
             return read(spark, path, schema)
         reason = f"{path} does not exist" if path else "no file was named"
-    except (MissingColumnsError, MalformedCsvError, PySparkException) as error:
-        reason = str(error).splitlines()[0]
-    except Py4JJavaError as error:
-        reason = f"{path} is unreadable: {error.java_exception.toString().splitlines()[0]}"
+    except (MissingColumnsError, MalformedCsvError) as error:
+        reason = str(error)
+    except (PySparkException, Py4JJavaError) as error:
+        # A failure of the cluster says nothing about the file, and must not pass for an empty one.
+        if not (fault := _FILE_FAULT.search(str(error))):
+            raise
+        reason = f"{path} is unreadable: {fault[0]}"
     log.warning("Skipping the %s: %s", what, reason)
     return empty_table(spark, schema)

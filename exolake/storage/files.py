@@ -28,7 +28,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     file_system, location = _locate(spark, folder)
     if not file_system.exists(location):
         return []
-    return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
+    # The JVM returns '{<folder>/a,<folder>/b}' at once, which spares Python a call for each entry.
+    apache = spark._jvm.org.apache
+    paths = apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(location))
+    listing = apache.commons.lang3.ArrayUtils.toString(paths)
+    entries = listing.split(f"{paths[0].getParent()}/")[1:] if len(paths) else []
+    return sorted(entry[:-1] for entry in entries)
 
 
 def create_marker(spark: SparkSession, path: str) -> None:

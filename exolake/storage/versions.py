@@ -7,7 +7,7 @@ Nothing is overwritten or removed, so a job may stop at any point, and may read
 replaces. A folder takes one writer at a time.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from uuid import uuid4
@@ -82,14 +82,19 @@ class VersionedFolder:
         version.publish()
         return written
 
-    def read(self, **schemas: StructType) -> dict[str, DataFrame]:
-        """Each named table from the newest version that holds it; empty if none does."""
+    def locate(self, tables: Iterable[str]) -> dict[str, str]:
+        """The path of each table in the newest version that holds it, for those that any does."""
         newest_first = self.versions()[::-1]
-        tables = {}
-        for table, schema in schemas.items():
-            holder = next((version for version in newest_first if version.has(table)), None)
-            tables[table] = read_parts(self.spark, [holder.path(table)] if holder else [], schema)
-        return tables
+        holders = {table: next((v for v in newest_first if v.has(table)), None) for table in tables}
+        return {table: holder.path(table) for table, holder in holders.items() if holder}
+
+    def read(self, **schemas: StructType) -> dict[str, DataFrame]:
+        """The named tables as readers see them now. One that was never published is empty."""
+        paths = self.locate(schemas)
+        return {
+            table: read_parts(self.spark, [paths[table]] if table in paths else [], schema)
+            for table, schema in schemas.items()
+        }
 
 
 def read_parts(spark: SparkSession, paths: Sequence[str], schema: StructType) -> DataFrame:

@@ -16,6 +16,7 @@ from exolake.functions.names import visualization_url
 from exolake.operators.columns import conform
 from exolake.operators.constraints import key_usage
 from exolake.sources.tables import read_table
+from exolake.storage.versions import VersionedFolder, read_parts
 
 
 class Table(NamedTuple):
@@ -74,18 +75,28 @@ def conform_table(table: str, rows: DataFrame) -> DataFrame:
     return _with_generated_columns(table, conform(rows, TABLES[table].schema))
 
 
-def stored_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """One warehouse table of a data folder, which keeps it as `stored_<table>.parquet`."""
-    return _with_generated_columns(table, read_table(spark, data_dir, f"stored_{table}"))
+def stored_tables(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFrame]:
+    """Some warehouse tables of a folder, all as of the same moment.
+
+    A table that has been published in the folder takes the place of its `stored_<table>.parquet`.
+    So jobs also run on the output of a refresh, and edits can build on each other in one folder.
+    """
+    published = VersionedFolder(spark, data_dir).locate(tables)
+    return [
+        read_parts(spark, [published[table]], TABLES[table].schema)
+        if table in published
+        else _with_generated_columns(table, read_table(spark, data_dir, f"stored_{table}"))
+        for table in tables
+    ]
 
 
-def stored_tables(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFrame]:
-    """Several warehouse tables of a data folder."""
-    return [stored_table(spark, data_dir, table) for table in tables]
+def stored_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """One warehouse table of a folder."""
+    return stored_tables(spark, data_dir, table)[0]
 
 
 def stored_catalog(spark: SparkSession, data_dir: str) -> Catalog:
-    """All five warehouse tables of a data folder."""
+    """All five warehouse tables of a folder."""
     return Catalog(*stored_tables(spark, data_dir, *TABLES))
 
 

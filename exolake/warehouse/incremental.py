@@ -14,7 +14,7 @@ from exolake.warehouse.dimensions import (
     to_entries,
     to_lookup_tables,
 )
-from exolake.warehouse.load import merge_and_split, staged_sources
+from exolake.warehouse.load import catalog_from_sources
 from exolake.warehouse.publishing import Warehouse
 
 
@@ -43,7 +43,7 @@ def warehouse_incremental_load(
 ) -> DataFrame:
     """Publish the stored tables plus the saved sources' new rows, and list all planets."""
     stored = stored_catalog(spark, data_dir)
-    batch = merge_and_split(*staged_sources(spark, data_dir))
+    batch = catalog_from_sources(spark, data_dir)
     warehouse = Warehouse(spark, output_path(spark, output_dir))
     warehouse.publish(merge_catalogs(stored, batch), enforce=False)
     merged = warehouse.read()

@@ -8,6 +8,7 @@ The order of filtering and de-duplicating matters, and differs by table:
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from exolake.extract.stars import star_extract
 from exolake.extract.supplement import supplement_ingest
 from exolake.linking.merge import MERGE_ORDER, matched_lines, merge_first_lines
 from exolake.operators.columns import conform, require_columns, union_all
-from exolake.operators.joins import join_summary
+from exolake.operators.joins import splittable_join
 from exolake.operators.keys import distinct_keys, drop_null_keys, keep_first
 from exolake.session import concurrently
 from exolake.storage.scratch import materialize, output_path
@@ -55,6 +56,25 @@ _OUTLINE_NAMES = {
 }
 
 
+class StagedLoad(NamedTuple):
+    """A load's lookup entries, systems and stars, and its planet rows, still without ids."""
+
+    entries: DataFrame
+    systems: DataFrame
+    stars: DataFrame
+    planets: DataFrame
+
+    def catalog(self) -> Catalog:
+        """The five tables, without the planets whose host is not among the stars."""
+        hosted = splittable_join(self.planets, self.stars, "star_name", "left_semi")
+        return Catalog(
+            **to_lookup_tables(self.entries),
+            systems=self.systems,
+            stars=self.stars,
+            planets=conform_table("planets", encode_names(hosted, self.entries)),
+        )
+
+
 def build_systems(wide: DataFrame, order_by: Sequence[str] = MERGE_ORDER) -> DataFrame:
     """One system per host name, with the attributes of the host's first row, even if null."""
     rows = drop_null_keys(wide, HOST).select(HOST, *order_by, *_SYSTEM_ATTRIBUTES.names)
@@ -66,51 +86,49 @@ def build_stars(averaged: DataFrame, planet_rows: DataFrame) -> DataFrame:
     """The stars whose system is named like a planet's host, each under its smallest such system."""
     stars = drop_null_keys(conform_table("stars", averaged), "star_name")
     systems = distinct_keys(planet_rows, HOST).toDF("system_key")
-    in_system = join_summary(stars, systems, "system_key", "left_semi")
+    in_system = splittable_join(stars, systems, "system_key", "left_semi")
     return keep_first(in_system, ["star_name"], ["system_key"]).select(*schemas.STARS.names)
 
 
-def build_planets(
-    wide: DataFrame, stars: DataFrame, entries: DataFrame, order_by: Sequence[str] = MERGE_ORDER
-) -> DataFrame:
-    """The first row of each planet name, if its host is among `stars`, with ids for names."""
-    rows = drop_null_keys(wide, "pl_name").select(*order_by, *_PLANET_ATTRIBUTES.names)
-    first_rows = keep_first(rows, ["pl_name"], order_by).withColumnRenamed(HOST, "star_name")
-    hosted = first_rows.join(stars, "star_name", "left_semi")
-    return conform_table("planets", encode_names(hosted, entries))
+def first_planet_rows(wide: DataFrame, order_by: Sequence[str] = MERGE_ORDER) -> DataFrame:
+    """The first row of each planet name, with its host as `star_name`."""
+    rows = drop_null_keys(wide, "pl_name").drop(*_SYSTEM_ATTRIBUTES.names)
+    return keep_first(rows, ["pl_name"], order_by).withColumnRenamed(HOST, "star_name")
 
 
-def split_catalog(
+def stage_wide_table(
     wide: DataFrame, averaged: DataFrame, order_by: Sequence[str] = MERGE_ORDER
-) -> Catalog:
-    """The five tables from any wide planet table, whose rows take precedence by `order_by`.
+) -> StagedLoad:
+    """Stage any wide planet table, whose rows take precedence by `order_by`.
 
     Absent optional columns load as null, extra ones are ignored, and NaN becomes null.
     """
     require_columns(wide, ["pl_name", HOST, *order_by], "The wide planet table")
     require_columns(averaged, ["star_name", "system_key"], "The star table")
-    rows = _stage_wide(wide, order_by)
+    rows = _materialize_wide(wide, order_by)
     stars, entries = concurrently(
         wide.sparkSession,
         lambda: materialize(build_stars(averaged, rows), "stars"),
         lambda: number_entries(rows, order_by),
     )
-    return _assemble(rows, stars, entries, order_by)
+    systems, planets = build_systems(rows, order_by), first_planet_rows(rows, order_by)
+    return StagedLoad(entries, systems, stars, planets)
 
 
-def merge_and_split(planets: DataFrame, supplement: DataFrame, averaged: DataFrame) -> Catalog:
-    """What `split_catalog` makes of the merged planets and supplement, without the full merge.
+def stage_merge(planets: DataFrame, supplement: DataFrame, averaged: DataFrame) -> StagedLoad:
+    """What `stage_wide_table` makes of the merged planets and supplement, without the full merge.
 
     A key with m planet rows and n supplement lines merges into m * n rows. Only a planet row's
     first line and a line's first planet row can reach the tables, so m + n rows are enough.
     """
+    order = ["row_no"]
     rows, stars, entries = concurrently(
         planets.sparkSession,
-        lambda: _stage_wide(merge_first_lines(planets, supplement), ["row_no"]),
+        lambda: _materialize_wide(merge_first_lines(planets, supplement), order),
         lambda: materialize(build_stars(averaged, planets), "stars"),
         lambda: number_entries(matched_lines(planets, supplement)),
     )
-    return _assemble(rows, stars, entries, ["row_no"])
+    return StagedLoad(entries, build_systems(rows, order), stars, first_planet_rows(rows, order))
 
 
 def has_empty_input(planets: DataFrame, stars: DataFrame) -> bool:
@@ -127,7 +145,7 @@ def load_catalog(
     """Split, validate and publish a wide planet table. An empty input changes nothing."""
     if has_empty_input(wide, averaged):
         return skip_load("there are no planets or no stars")
-    return warehouse.publish(split_catalog(wide, averaged, order_by))
+    return warehouse.publish(stage_wide_table(wide, averaged, order_by).catalog())
 
 
 def outline(catalog: Catalog, tables: Sequence[str] = tuple(TABLES)) -> DataFrame:
@@ -148,6 +166,11 @@ def staged_sources(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     return [read(spark, data_dir) for read in (planet_extract, supplement_ingest, star_extract)]
 
 
+def catalog_from_sources(spark: SparkSession, data_dir: str) -> Catalog:
+    """The five tables that the raw sources of a data folder give, without planet types."""
+    return stage_merge(*staged_sources(spark, data_dir)).catalog()
+
+
 def systems_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The systems that a load of the saved sources builds."""
     planets, supplement = planet_extract(spark, data_dir), supplement_ingest(spark, data_dir)
@@ -161,7 +184,7 @@ def stars_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def planets_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The planets that a load of the saved sources builds, without their types."""
-    return merge_and_split(*staged_sources(spark, data_dir)).planets
+    return catalog_from_sources(spark, data_dir).planets
 
 
 def warehouse_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -171,22 +194,11 @@ def warehouse_load(spark: SparkSession, data_dir: str, output_dir: str | None =
     if has_empty_input(planets, averaged):
         skip_load("there are no planets or no stars")
     else:
-        warehouse.publish(merge_and_split(planets, supplement, averaged)).raise_if_rejected()
+        warehouse.publish(stage_merge(planets, supplement, averaged).catalog()).raise_if_rejected()
     return outline(warehouse.read())
 
 
-def _stage_wide(wide: DataFrame, order_by: Sequence[str]) -> DataFrame:
+def _materialize_wide(wide: DataFrame, order_by: Sequence[str]) -> DataFrame:
     ordering = wide.select(*order_by).schema
     schema = StructType([*ordering, *_PLANET_ATTRIBUTES, *_SYSTEM_ATTRIBUTES])
     return materialize(conform(wide, schema), "wide-planets")
-
-
-def _assemble(
-    rows: DataFrame, stars: DataFrame, entries: DataFrame, order_by: Sequence[str]
-) -> Catalog:
-    return Catalog(
-        **to_lookup_tables(entries),
-        systems=build_systems(rows, order_by),
-        stars=stars,
-        planets=build_planets(rows, stars, entries, order_by),
-    )

@@ -2,10 +2,13 @@
 
 from datetime import UTC, datetime, timedelta
 
+from exolake.schemas import ARCHIVE_NAMES
+
 NAN = float("nan")
 T0 = datetime(2024, 1, 31, 23, 30, tzinfo=UTC)
 HOUR, WEEK, MICRO = timedelta(hours=1), timedelta(days=7), timedelta(microseconds=1)
-HEADER = "hostname,pl_name,disc_year,pl_orbper,pl_orbsmax,pl_rade,pl_masse,pl_orbeccen,pl_eqt,pl_insol"
+HEADER = ",".join(ARCHIVE_NAMES)
+QUOTED_REPLY = f'{HEADER}\r\n"S","New b",2020.0,1,2,3,4,5,6,7\r\n \r\nS,"a,""b""",2020.5\r\n'
 
 
 def page(text: str) -> str:
@@ -57,7 +60,7 @@ ODD_TABLES = {
     ],
     "supplement_rows": [
         (1, "Unmatched z", "0.1", "Never", "Nowhere"),
-        (2, "ξ-KÖDRA\tc", " +.5e0 ", "Transit ", "New Dome", "N/A", "1,25", "<0.5", "1d", "inf", "5."),
+        (2, "ξ-KÖDRA\tc", " +.5e0 ", "Transit ", "Dome", "N/A", "1,25", "<0.5", "1d", "inf", "5."),
         (4, "veldra1b", "0.9", "Transit", None, "Heron", "10", "0.9", "1.5", "0.7", "2"),
         (5, "Veldra\u20091 b", "0.2", "Imaging", 'Dome, "Old"', "Anvil", "99"),
         (6, None, "0.3", "Nameless", "Nameless"),
@@ -100,8 +103,8 @@ ODD_TABLES = {
         (4, None, "<article><script>'<h1>no</h1>'</script></article><h1>no</h1>"),
     ],
     "archive_replies": [
-        (9, T0, 200, f'{HEADER}\r\n"S","New b",2020.0,1,2,3,4,5,6,7\r\n \r\nS,"a,""b""",2020.5\r\n'),
-        (9, T0, 200, f'{HEADER}\r\n"S","New b",2020.0,1,2,3,4,5,6,7\r\n \r\nS,"a,""b""",2020.5\r\n'),
+        (9, T0, 200, QUOTED_REPLY),
+        (9, T0, 200, QUOTED_REPLY),
         (1, T0, None, f"{HEADER}\nS,Timeout b"),
         (2, T0, 400, f"{HEADER}\nS,Error b"),
         (3, T0, 200, None),
@@ -161,8 +164,8 @@ ODD_TABLES = {
         ("O'Rogue", None),
     ],
     "stored_planets": [
-        ("Veldra-1 b", "Veldra-1", 7, 1, "terrestrial", 2010, 365.0, 0.8, 1.0, 1.0, 0.0, 255.0, 1.0, 0.9),
-        ("Veldra-1 c", "Veldra-1", 3, 1, "Unknown", None, None, 0.8, 0.0, 5.0, None, -1.0, None, 0.9),
+        ("Veldra-1 b", "Veldra-1", 7, 1, "terrestrial", 2010, 365, 0.8, 1, 1, 0, 255, 1, 0.9),
+        ("Veldra-1 c", "Veldra-1", 3, 1, "Unknown", None, None, 0.8, 0, 5, None, -1, None, 0.9),
         ("Veldra-1 d", "Veldra-1", 4, -2, None, -3, NAN, NAN, NAN, NAN, NAN, NAN, NAN, NAN),
         ("Veldra-1 e", "Veldra-1", None, None, "Gas Giant", 2020, 1.0, 2.5, 11.0, 300.0),
         ("Veldra-1 a", "Veldra-1", 99, 99, "gas giant", 2020),

@@ -5,9 +5,9 @@ WIDE = """row_no long, pl_name string, star_name_api string, detection_method_na
     planet_radius_earth_radii double, planet_mass_earth_masses double, esi double,
     distance_pc double, hz_conservative_inner_au double, hz_conservative_outer_au double"""
 PLANET_ROWS = [
-    (0, "Aster b", "Aster", "Transit", "North", "terrestrial", 2020, 0.1, 1, 1, 0.9, 10.5, 0.8, 1.5),
+    (0, "Aster b", "Aster", "Transit", "Top", "terrestrial", 2020, 0.1, 1, 1, 0.9, 10.5, 0.8, 1.5),
     (1, "Briar b", "Briar", "Imaging", "South", "gas giant", 2021, 1.5, 11, 300, 0.1, 50, 0.9, 1.8),
-    (2, "Aster c", "Aster", "Transit", "North", "Unknown", 2022, 0.05, 0.9, 0.8, 0.8, 10.5, 0.8, 1.5),
+    (2, "Aster c", "Aster", "Transit", "Top", "Unknown", 2022, 0.05, 0.9, 0.8, 0.8, 10.5, 0.8, 1.5),
 ]
 
 STARS = "star_name string, system_key string, st_teff long, st_lum double"

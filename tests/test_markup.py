@@ -81,7 +81,8 @@ FRAGMENTS = [
     '<section class="custom-field">',
     '<SPAN title="a > b">',
     "<span/>",
-    *["<p>", "</p>", "<b>", "</B >", "<br>", "<br/>", "<img src='/i.png'>", "</i>", "<!DOCTYPE html>"],
+    *["<p>", "</p>", "<b>", "</B >", "<br>", "<br/>", "<img src='/i.png'>", "</i>"],
+    "<!DOCTYPE html>",
     f"<!-- {FIELD}<span>hidden -->",
     "<script>var a = '<span>hidden</div>';</script>",
     "<STYLE>p > b {}</style>",

@@ -199,7 +199,8 @@ def test_odd_and_empty_tables_lose_no_row(spark, tmp_path, job, odd_rows):
 def test_the_networks_gradient_matches_its_loss():
     random = np.random.default_rng(8)
     numbers = np.where(random.random((40, 6)) < 0.2, np.nan, random.random((40, 6)))
-    rest = numbers, random.integers(17, size=40), random.random((40, 3)) < 0.4, PenaltyWeights(2, 3, 40)
+    hidden = random.random((40, 3)) < 0.4
+    rest = numbers, random.integers(17, size=40), hidden, PenaltyWeights(2, 3, 40)
     weights = network.initial_weights(6)
     _, gradient = network.loss_and_gradient(weights, *rest)
     for step in random.normal(0, 1e-7, (5, len(weights))):

@@ -17,7 +17,7 @@ from exolake.linking.merge import (
     merge_supplement,
     supplement_merge,
 )
-from exolake.operators.joins import join_summary
+from exolake.operators.joins import splittable_join
 from exolake.warehouse.load import build_stars
 from tests.support import final_plan, sample_folder
 
@@ -55,7 +55,7 @@ def splits_hot_key(result):
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_a_join_with_a_summary_splits_the_hot_key(spark, as_if_large, how):
     summary = keyed(spark, "m", "key", hot=False).groupBy("key").count()
-    assert splits_hot_key(join_summary(keyed(spark, "n", "key", hot=True), summary, "key", how))
+    assert splits_hot_key(splittable_join(keyed(spark, "n", "key", hot=True), summary, "key", how))
 
 
 @pytest.mark.parametrize(

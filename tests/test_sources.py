@@ -16,7 +16,7 @@ from exolake.extract.supplement import read_supplement_cells, stage_supplement
 from exolake.operators.columns import MissingColumnsError, union_all
 from exolake.schemas import SUPPLEMENT_NAMES, SUPPLEMENT_ROWS
 from exolake.sources.archive import TapService, http_lines, value_ranges
-from exolake.sources.csv_files import read_csv, write_csv
+from exolake.sources.csv_files import read_csv, read_optional, write_csv
 from exolake.sources.sites import LiveSite, http_get
 from tests.support import add_file, assert_same_table, rows_of, sample_folder, table
 
@@ -76,6 +76,14 @@ def test_an_unusable_supplement_warns_and_is_empty(spark, tmp_path, caplog, name
     assert reason in caplog.text
 
 
+def test_a_failure_of_the_cluster_is_not_taken_for_an_unusable_file(spark, tmp_path):
+    def failing_read(*_):
+        return spark.range(1).selectExpr("raise_error('executor lost')").collect()
+
+    with pytest.raises(Exception, match="executor lost"):
+        read_optional(spark, "supplement", str(tmp_path), SUPPLEMENT_ROWS, failing_read)
+
+
 def test_an_extract_without_names_stops_the_job(spark, tmp_path):
     add_file(tmp_path, "archive_planets", pa.table({"row_no": [1], "hostname": ["S"]}))
     with pytest.raises(MissingColumnsError, match="pl_name"):

@@ -32,7 +32,7 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
 
 
 def test_readers_see_each_table_from_its_newest_published_version(spark, tmp_path):
-    folder = VersionedFolder(spark, str(tmp_path))
+    folder = VersionedFolder(spark, str(tmp_path / "odd, name"))
     folder.publish(a=table(spark, NUMBERS, (1,)), b=table(spark, NUMBERS, (1,)))
     first = folder.read(a=NUMBERS)["a"]
     folder.publish(a=first.selectExpr("n + 1 AS n"))

@@ -5,15 +5,16 @@ from pyspark.sql import functions as F
 
 from exolake.analytics.planets import planet_lookup
 from exolake.analytics.sql import install_views
-from exolake.analytics.views import describe_planets, summarize_discoveries
+from exolake.analytics.views import describe_planets, planet_details, summarize_discoveries
 from exolake.curation.deletes import delete_rows
-from exolake.curation.renames import apply_renames
+from exolake.curation.renames import apply_renames, planet_rename
+from exolake.curation.updates import planet_update
 from exolake.linking.merge import merge_supplement
 from exolake.operators.columns import MissingColumnsError
 from exolake.schemas import CATALOG_EDITS
 from exolake.warehouse.catalog import TABLES, stored_catalog, violations
 from exolake.warehouse.incremental import merge_catalogs
-from exolake.warehouse.load import load_catalog, merge_and_split, split_catalog, staged_sources
+from exolake.warehouse.load import load_catalog, stage_merge, stage_wide_table, staged_sources
 from exolake.warehouse.publishing import Outcome, RejectedLoadError, Warehouse
 from tests.odd_rows import ODD_TABLES, edit
 from tests.small_catalog import PLANET_ROWS, STAR_ROWS, STARS, WIDE
@@ -91,7 +92,7 @@ def test_missing_values_and_absent_columns_load_as_null(spark, warehouse):
     assert tables["stars"] == [("Bare", "Bare", None, None, None, None)]
     assert tables["methods"] == tables["facilities"] == []
     with pytest.raises(MissingColumnsError, match="star_name_api"):
-        split_catalog(wide.drop("star_name_api"), stars, ["place"])
+        stage_wide_table(wide.drop("star_name_api"), stars, ["place"])
 
 
 def test_orphans_and_duplicates_are_dropped_in_each_tables_own_order(warehouse):
@@ -154,6 +155,14 @@ def test_the_address_follows_a_rename(spark, loaded):
     assert (renamed.old_name, renamed.planet_type) == ("Aster b", "terrestrial")
 
 
+def test_edits_published_in_the_data_folder_build_on_each_other(spark, tmp_path):
+    folder = data_folder(tmp_path, **ODD_TABLES)
+    planet_update(spark, folder, output_dir=folder)
+    planet_rename(spark, folder, output_dir=folder)
+    details = planet_details(spark, folder).where("pl_name = 'Fresh name'")
+    assert rows_of(details, "esi", "constellation") == [(0.25, "Heron")]
+
+
 def test_the_views_of_the_small_catalogue(loaded):
     columns = ["density_kgm3", "planet_order_in_system", "hz_status_from_csv", "distance_ly"]
     assert [row[1:] for row in rows_of(describe_planets(loaded.read()), "pl_name", *columns)] == [
@@ -162,7 +171,7 @@ def test_the_views_of_the_small_catalogue(loaded):
         nearly(1242.66, 1, "Conservative", 163.078),
     ]
     assert [tuple(row) for row in summarize_discoveries(loaded.read()).collect()] == [
-        nearly("Transit", "North", 2, 0.85, 0.075, 10.5),
+        nearly("Transit", "Top", 2, 0.85, 0.075, 10.5),
         nearly("Imaging", "South", 1, 0.1, 1.5, 50),
     ]
 
@@ -183,8 +192,8 @@ def test_a_lookup_matches_exactly(spark, tmp_path, star, planets):
 
 def test_the_short_cut_builds_the_same_tables_as_the_full_merge(spark, tmp_path):
     planets, supplement, stars = staged_sources(spark, data_folder(tmp_path, **ODD_TABLES))
-    expected = split_catalog(merge_supplement(planets, supplement), stars)
-    assert contents(merge_and_split(planets, supplement, stars)) == contents(expected)
+    expected = stage_wide_table(merge_supplement(planets, supplement), stars).catalog()
+    assert contents(stage_merge(planets, supplement, stars).catalog()) == contents(expected)
 
 
 def test_a_planets_own_column_wins_over_the_supplements(spark):
@@ -195,7 +204,7 @@ def test_a_planets_own_column_wins_over_the_supplements(spark):
 
 def test_merging_the_same_batch_again_changes_nothing(spark, tmp_path, warehouse):
     folder = data_folder(tmp_path, **ODD_TABLES)
-    batch = merge_and_split(*staged_sources(spark, folder))
+    batch = stage_merge(*staged_sources(spark, folder)).catalog()
     report = warehouse.publish(merge_catalogs(stored_catalog(spark, folder), batch), enforce=False)
     assert report.outcome is Outcome.PUBLISHED
     assert_same_table(report.violations, violations(stored_catalog(spark, folder)))

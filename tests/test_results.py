@@ -4,6 +4,7 @@ import importlib
 import inspect
 import re
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -34,12 +35,26 @@ def folders(tmp_path_factory) -> dict[str, str]:
     }
 
 
+@pytest.fixture(scope="module")
+def runs(spark, folders, request) -> Iterator[dict]:
+    """The results and plans of the selected cases. They are tiny, so several run at a time."""
+
+    def run(job, data):
+        result = job(spark.newSession(), folders[data])
+        return result.toArrow(), final_plan(result)
+
+    cases = [item.callspec.params for item in request.session.items if "runs" in item.fixturenames]
+    pool = ThreadPoolExecutor(max_workers=6)
+    yield {(case["job"], case["data"]): pool.submit(run, **case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("data", ["sample", "odd", "empty"])
 @pytest.mark.parametrize("job", JOBS)
-def test_job_matches_its_statement(spark, folders, job, data):
-    result = job(spark, folders[data])
+def test_job_matches_its_statement(runs, folders, job, data):
+    result, plan = runs[job, data].result()
     assert_same_table(result, run_sql(folders[data], statement(job.__name__)))
-    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin", final_plan(result))
+    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin", plan)
 
 
 def test_every_statement_belongs_to_a_job_or_is_used_by_one():

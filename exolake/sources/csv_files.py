@@ -48,15 +48,20 @@ def read_csv(
     """The named text columns of a CSV file or folder, plus `file_order` to sort its lines by.
 
     Columns are found by header name, short lines are filled with nulls, and `line_end` is detected
-    unless given. Quoted cells may hold line breaks, which makes a file the unit of parallelism:
-    deliver a large table as a folder of files with equal headers. The text is parsed only once.
+    unless given. The text is parsed only once. A file with line breaks inside quoted cells cannot
+    be split over tasks, so deliver such a table as a folder of files with equal headers.
     """
-    options = {**_DIALECT, "multiLine": True, "columnNameOfCorruptRecord": _IRREGULAR_LINE}
+    options = {
+        **_DIALECT,
+        "multiLine": _has_cells_across_lines(spark, path),
+        "columnNameOfCorruptRecord": _IRREGULAR_LINE,
+    }
     headed = spark.read.options(**options).csv(path, lineSep=line_end)
     require_columns(headed, columns, path)
     schema = schema_of(**dict.fromkeys([*headed.columns, _IRREGULAR_LINE], TEXT))
     lines = spark.read.options(**options).csv(path, schema, lineSep=line_end, enforceSchema=False)
-    file_order = F.struct("_metadata.file_path", F.monotonically_increasing_id().alias("place"))
+    place = F.monotonically_increasing_id().alias("place")
+    file_order = F.struct("_metadata.file_path", "_metadata.file_block_start", place)
     irregular = F.col(_IRREGULAR_LINE)
     broken = has_unclosed_quote(irregular) | (F.size(raw_fields(irregular)) > len(headed.columns))
     parsed = materialize(
@@ -96,3 +101,7 @@ def read_optional(
         reason = f"{path} is unreadable: {fault[0]}"
     log.warning("Skipping the %s: %s", what, reason)
     return empty_table(spark, schema)
+
+
+def _has_cells_across_lines(spark: SparkSession, path: str) -> bool:
+    return not spark.read.text(path).where(has_unclosed_quote(F.col("value"))).isEmpty()

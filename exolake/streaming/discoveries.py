@@ -16,7 +16,7 @@ from exolake.analytics.views import (
 from exolake.extract.replies import parse_replies, unusable_replies
 from exolake.functions.zones import calculated_zone_status, is_habitable
 from exolake.operators.keys import drop_null_keys, keep_first
-from exolake.schemas import DOUBLE, INT, LONG, PLANET_MEASURES, TEXT, schema_of
+from exolake.schemas import AXIS, DOUBLE, INT, LONG, PLANET_MEASURES, TEXT, schema_of
 from exolake.sources.tables import stream_table
 from exolake.storage.scratch import output_path
 from exolake.streaming.sinks import StreamTable, newest_per, start, start_merges
@@ -87,7 +87,9 @@ def start_discovery_summary(
     def totals(batch: DataFrame) -> DataFrame:
         return discovery_totals(catalog._replace(planets=batch))
 
-    return start_merges(planets, (discovery_totals_table(output_dir), totals), every=every)
+    # A batch handler gets all columns of the stream, so they are pruned beforehand.
+    needed = planets.select("star_name", "method_id", "facility_id", "esi", AXIS)
+    return start_merges(needed, (discovery_totals_table(output_dir), totals), every=every)
 
 
 def habitable_alerts(archive_rows: DataFrame, stars: DataFrame, planets: DataFrame) -> DataFrame:

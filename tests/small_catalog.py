@@ -4,13 +4,13 @@ WIDE = """row_no long, pl_name string, star_name_api string, detection_method_na
     facility_name string, planet_type string, discovery_year long, orbit_semi_major_axis_au double,
     planet_radius_earth_radii double, planet_mass_earth_masses double, esi double,
     distance_pc double, hz_conservative_inner_au double, hz_conservative_outer_au double"""
+
+# Radii and masses give once, an eighth and twice Earth's density.
 PLANET_ROWS = [
-    (0, "Aster b", "Aster", "Transit", "Top", "terrestrial", 2020, 0.1, 1, 1, 0.9, 10.5, 0.8, 1.5),
-    (1, "Briar b", "Briar", "Imaging", "South", "gas giant", 2021, 1.5, 11, 300, 0.1, 50, 0.9, 1.8),
-    (2, "Aster c", "Aster", "Transit", "Top", "Unknown", 2022, 0.05, 0.9, 0.8, 0.8, 10.5, 0.8, 1.5),
+    (0, "Aster b", "Aster", "Transit", "Top", "terrestrial", 2011, 3, 2, 8, 0.75, 100, 2, 4),
+    (1, "Briar b", "Briar", "Imaging", "South", "gas giant", 2004, 40, 8, 64, None, 1, 0.2, 0.4),
+    (2, "Aster c", "Aster", "Transit", "Top", "Unknown", 2016, 1, 1, 2, 0.25, 999, 0, 9),
 ]
 
 STARS = "star_name string, system_key string, st_teff long, st_lum double"
-STAR_ROWS = [
-    ("Aster", "Aster", 5800, 0), ("Briar", "Briar", 4500, -0.5), ("Aster B", "Aster", 5900, 0)
-]
+STAR_ROWS = [("Aster", "Aster", 7600, 1), ("Briar", "Briar", 3100, -2), ("Aster B", "Aster")]

@@ -23,8 +23,9 @@ from tests.support import add_file, assert_same_table, rows_of, sample_folder, t
 SUPPLEMENT_HEADER = ",".join(SUPPLEMENT_NAMES).upper()
 
 
-def test_csv_cells_survive_a_round_trip(spark, tmp_path):
-    cells = [" a ", '"', 'a"",b', "a\nb", "a\r\nb", "\r", "\\", '\\"', "#x", "\ufeffx", "\0", "ξ\t"]
+@pytest.mark.parametrize("line_breaks", [[], ["a\nb", "a\r\nb"], ["\r"]])
+def test_csv_cells_survive_a_round_trip(spark, tmp_path, line_breaks):
+    cells = [" a ", '"', 'a"",b', "\\", '\\"', "#x", "\ufeffx", "\0", "ξ\t", *line_breaks]
     rows = [(cell, str(number)) for number, cell in enumerate([*cells, "x" * 100_000])]
     write_csv(table(spark, "cell string, number string", *rows), str(tmp_path / "out"))
     read_back = read_csv(spark, str(tmp_path / "out"), ["cell", "number"], line_end="\n")
@@ -50,6 +51,15 @@ def test_the_supplement_reads_the_same_from_csv(spark, tmp_path, files, line_end
     )
 
 
+def test_a_large_file_is_split_over_tasks_and_keeps_its_order(spark, tmp_path, settings):
+    settings({"spark.sql.files.maxPartitionBytes": "4k"})
+    names = [f"planet {number}" for number in range(3000)]
+    (tmp_path / "large.csv").write_text("\n".join([SUPPLEMENT_HEADER, *names]), "utf-8-sig")
+    cells = read_supplement_cells(spark, str(tmp_path / "large.csv"))
+    assert rows_of(cells, "line_no", "p_name") == list(enumerate(names, start=1))
+    assert len(cells.inputFiles()) > 4
+
+
 def test_short_supplement_lines_are_filled_with_nulls(spark, tmp_path):
     (tmp_path / "short.csv").write_text(f'{SUPPLEMENT_HEADER}\n"A, b",0.5\n\nB c\n')
     cells = read_supplement_cells(spark, str(tmp_path / "short.csv"))

@@ -166,13 +166,13 @@ def test_edits_published_in_the_data_folder_build_on_each_other(spark, tmp_path)
 def test_the_views_of_the_small_catalogue(loaded):
     columns = ["density_kgm3", "planet_order_in_system", "hz_status_from_csv", "distance_ly"]
     assert [row[1:] for row in rows_of(describe_planets(loaded.read()), "pl_name", *columns)] == [
-        nearly(5513.26, 2, "Outside", 34.2464),
-        nearly(6050.22, 1, "Outside", 34.2464),
-        nearly(1242.66, 1, "Conservative", 163.078),
+        nearly(5513.26, 2, "Conservative", 326.156),
+        nearly(5513.26 * 2, 1, "Outside", 326.156),
+        nearly(5513.26 / 8, 1, "Outside", 3.26156),
     ]
     assert [tuple(row) for row in summarize_discoveries(loaded.read()).collect()] == [
-        nearly("Transit", "Top", 2, 0.85, 0.075, 10.5),
-        nearly("Imaging", "South", 1, 0.1, 1.5, 50),
+        nearly("Transit", "Top", 2, 0.5, 2.0, 100.0),
+        nearly("Imaging", "South", 1, None, 40.0, 1.0),
     ]
 
 

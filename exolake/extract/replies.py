@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from exolake.functions.csv_text import filled_lines, has_unclosed_quote, raw_fields, unquote
+from exolake.functions.csv_text import filled_lines, has_unclosed_quote, leading_fields, line_fields
 from exolake.functions.labels import is_answered
 from exolake.operators.columns import select_renamed
 from exolake.operators.csv_blocks import parse_blocks
@@ -67,21 +67,24 @@ def archive_reply_ingest(
 
 
 def _split_replies(replies: DataFrame) -> DataFrame:
-    """Each reply's `header` names, further `lines` and `outcome`."""
-    all_lines, header = F.col("all_lines"), F.col("header")
-    widest = F.array_max(F.transform(all_lines, lambda line: F.size(raw_fields(line))))
+    """Each reply's `header` names, the fields of its further `lines`, and its `outcome`."""
+    texts, header, lines = F.col("texts"), F.col("header"), F.col("lines")
+    parts = F.struct(
+        leading_fields(F.get(texts, 0)).alias("header"),
+        has_unclosed_quote(F.get(texts, 0)).alias("is_header_cut"),
+        F.transform(F.slice(texts, 2, F.array_size(texts)), line_fields).alias("lines"),
+    )
+    has_bad_line = F.exists(lines, lambda line: line.isNull() | (F.size(line) > F.size(header)))
     outcome = (
         F.when(~is_answered(F.col("http_status")), "failed")
         .when(header.isNull(), "blank")
         .when(~F.array_contains(header, "pl_name"), "no_name_column")
-        .when(F.exists(all_lines, has_unclosed_quote) | (widest > F.size(header)), "malformed")
+        .when(F.col("is_header_cut") | has_bad_line, "malformed")
         .otherwise(USABLE)
     )
-    further_lines = F.filter(all_lines, lambda _, index: index > 0)
-    parts = F.struct(header, further_lines.alias("lines"), outcome.alias("outcome"))
     return (
-        replies.withColumn("all_lines", filled_lines(F.col("csv_text")))
-        .withColumn("header", F.transform(raw_fields(F.get(all_lines, 0)), unquote))
+        replies.withColumn("texts", filled_lines(F.col("csv_text")))
         # Filters are not pushed through a generator, so one on the outcome splits no text again.
         .select("reply_id", "http_status", F.inline(F.array(parts)))
+        .withColumn("outcome", outcome)
     )

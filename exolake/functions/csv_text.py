@@ -11,24 +11,41 @@ _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_INSIDE_QUOTES}"|(?!"))[^,]*+'
 _QUOTED_FIELD = rf'(?s)\A"({_INSIDE_QUOTES})"(.*)'
 
+# A field, quoted or not, whose text has neither a comma nor a quote.
+_PLAIN_FIELD = r'(?:"[^",]*+"|[^",]*+)'
+
 
 def filled_lines(text: Column) -> Column:
     """The lines of a text, ended by LF or CRLF, without those of only white space."""
-    return F.filter(F.split(text, r"\r?\n"), lambda line: line.rlike(r"(?U)\S"))
+    lines = F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n")
+    return F.filter(lines, lambda line: line.rlike(r"(?U)\S"))
+
+
+def line_fields(line: Column) -> Column:
+    """The unquoted fields of a line, or null if it has an unclosed quote."""
+    # Most lines have only plain fields, and a simple split is several times faster for them.
+    simply_split = F.split(F.replace(line, F.lit('"')), ",")
+    return F.when(_consists_of(line, _PLAIN_FIELD), simply_split).when(
+        ~has_unclosed_quote(line), leading_fields(line)
+    )
+
+
+def leading_fields(line: Column) -> Column:
+    """The unquoted fields of a line up to its first unclosed quote, if it has one."""
+    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"\G({_FIELD}),"))
+    return F.transform(fields, _unquoted)
 
 
 def has_unclosed_quote(line: Column) -> Column:
     """Whether a field opens a quote that the line does not close."""
-    return ~line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
+    return ~_consists_of(line, _FIELD)
 
 
-def raw_fields(line: Column) -> Column:
-    """The fields of a line, still quoted, up to the first unclosed quote."""
-    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"\G({_FIELD}),"))
+def _consists_of(line: Column, field: str) -> Column:
+    return line.rlike(rf"\A{field}(?:,{field})*+\z")
 
 
-def unquote(field: Column) -> Column:
-    """A field's text without its enclosing quotes, and with doubled quotes as single ones."""
+def _unquoted(field: Column) -> Column:
     inside = F.replace(F.regexp_extract(field, _QUOTED_FIELD, 1), F.lit('""'), F.lit('"'))
     after = F.regexp_extract(field, _QUOTED_FIELD, 2)
     return F.when(field.startswith('"'), F.concat(inside, after)).otherwise(field)

@@ -47,6 +47,13 @@ def matched_lines(planets: DataFrame, supplement: DataFrame) -> DataFrame:
     return splittable_join(lines, first_rows, "match_key", "inner").drop("match_key")
 
 
+def lines_for(planets: DataFrame, supplement: DataFrame) -> DataFrame:
+    """The supplement lines that match any of the planets. For a few planets this is one scan."""
+    keys = with_match_key(drop_null_keys(planets, "pl_name"), "pl_name")
+    keyed = with_match_key(supplement, "pl_name_local")
+    return keyed.join(keys, "match_key", "left_semi").drop("match_key")
+
+
 def merge_sizes(planets: DataFrame, supplement: DataFrame) -> DataFrame:
     """Per `pl_name`: its `planet_rows`, and the `merged_rows` that the full merge makes of them."""
     names = planets.groupBy("pl_name").agg(F.count("*").alias("planet_rows"))

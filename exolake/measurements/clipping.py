@@ -3,12 +3,12 @@
 A pass discards all values farther from the mean of the kept ones than three standard deviations,
 and passes repeat until one discards nothing. Stars take one of two ways to the same result:
 
-* A star with a bounded number of values gets them in one array and is finished in one task.
-* A star with more is never gathered. Each of its passes is a distributed aggregation, and all that
-  goes from pass to pass is the range of values still kept.
+* A star with a bounded number of values gets them in one array and is finished in one task. For a
+  much-measured star, equal values are counted first, which nearly always brings it within bounds.
+* A star with too many different values is never gathered. Each of its passes is a distributed
+  aggregation, and all that goes from pass to pass is the range of values still kept.
 """
 
-from collections.abc import Iterator
 from itertools import count
 
 import numpy as np
@@ -35,13 +35,22 @@ def clipped_averages(measurements: DataFrame, max_gathered: int = 500_000) -> Da
     No task holds more than `max_gathered` values of one star.
     """
     values = measurements.select("hostname", "st_teff").dropna()
-    sizes = values.groupBy("hostname").count()
-    crowded = materialize(sizes.where(F.col("count") > max_gathered), "crowded-stars")
-    if crowded.isEmpty():
-        return _clip_in_tasks(values)
-    crowded_values = materialize(values.join(crowded, "hostname", "left_semi"), "crowded-values")
-    others = _clip_in_tasks(values.join(crowded, "hostname", "left_anti"))
-    return others.unionByName(_clip_by_aggregation(crowded_values))
+    busy = _stars_with_more_rows(values, max_gathered)
+    if busy.isEmpty():
+        return _clip_in_tasks(_gather_values(values))
+
+    busy_values = values.join(busy, "hostname", "left_semi")
+    tallies = materialize(busy_values.groupBy("hostname", "st_teff").count(), "value-counts")
+    crowded = _stars_with_more_rows(tallies, max_gathered)
+    gathered = [
+        _gather_values(values.join(busy, "hostname", "left_anti")),
+        _gather_tallies(tallies.join(crowded, "hostname", "left_anti")),
+    ]
+    results = [_clip_in_tasks(union_all(gathered))]
+    if not crowded.isEmpty():
+        crowded_values = materialize(values.join(crowded, "hostname", "left_semi"), "values")
+        results.append(_clip_by_aggregation(crowded_values))
+    return union_all(results)
 
 
 def star_clipped_averages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,32 +58,49 @@ def star_clipped_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     return clipped_averages(read_table(spark, data_dir, "host_measurements"))
 
 
-def _clip_in_tasks(values: DataFrame) -> DataFrame:
+def _stars_with_more_rows(rows: DataFrame, limit: int) -> DataFrame:
+    sizes = rows.groupBy("hostname").agg(F.count("*").alias("size"))
+    return materialize(sizes.where(F.col("size") > limit).select("hostname"), "large-stars")
+
+
+def _gather_values(values: DataFrame) -> DataFrame:
     gathered = values.groupBy("hostname").agg(F.collect_list("st_teff").alias("values"))
-    return gathered.mapInArrow(_clip_batches, CLIPPED)
+    return gathered.withColumn("copies", F.array_repeat(F.lit(1).cast(LONG), F.size("values")))
+
+
+def _gather_tallies(tallies: DataFrame) -> DataFrame:
+    pairs = F.collect_list(F.struct("st_teff", "count")).alias("pairs")
+    gathered = tallies.groupBy("hostname").agg(pairs)
+    return gathered.selectExpr("hostname", "pairs.st_teff AS values", "pairs.count AS copies")
+
+
+def _clip_in_tasks(gathered: DataFrame) -> DataFrame:
+    return gathered.mapInArrow(lambda batches: map(_clip_batch, batches), CLIPPED)
 
 
-def _clip_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _clip_batch(batch: pa.RecordBatch) -> pa.RecordBatch:
     """Clip all stars of a batch together. A star leaves the arrays once it has settled."""
-    for batch in batches:
-        stars = batch.num_rows
-        values = batch["values"].flatten().to_numpy()
-        sizes = batch["values"].value_lengths().to_numpy().astype(np.int64)
-        owners = np.repeat(np.arange(stars), sizes)
-        plain = np.bincount(owners, values, stars) / sizes
-        means, kept, passes = plain, sizes, np.zeros(stars, dtype=np.int32)
-        while len(values):
-            distances = np.abs(values - means[owners])
-            deviations = np.sqrt(np.bincount(owners, distances**2, stars) / np.maximum(kept - 1, 1))
-            outlying = distances > DEVIATIONS * deviations[owners] + TOLERANCE
-            losses = np.bincount(owners[outlying], minlength=stars)
-            unsettled = losses > 0
-            remaining = unsettled[owners] & ~outlying
-            values, owners = values[remaining], owners[remaining]
-            kept, passes = kept - losses, passes + unsettled
-            means = np.where(unsettled, np.bincount(owners, values, stars) / kept, means)
-        columns = [batch["hostname"], plain, means, kept, sizes - kept, passes]
-        yield pa.record_batch(columns, names=CLIPPED.names)
+    values, copies = (batch[name].flatten().to_numpy() for name in ("values", "copies"))
+    owners = np.repeat(np.arange(batch.num_rows), batch["values"].value_lengths())
+
+    def per_star(amounts: np.ndarray | int) -> np.ndarray:
+        return np.bincount(owners, amounts * copies, batch.num_rows)
+
+    sizes = per_star(1)
+    plain = per_star(values) / sizes
+    means, kept, passes = plain, sizes, np.zeros(batch.num_rows, dtype=np.int32)
+    while len(values):
+        distances = np.abs(values - means[owners])
+        deviations = np.sqrt(per_star(distances**2) / np.maximum(kept - 1, 1))
+        outlying = distances > DEVIATIONS * deviations[owners] + TOLERANCE
+        losses = per_star(outlying)
+        unsettled = losses > 0
+        remaining = unsettled[owners] & ~outlying
+        values, copies, owners = values[remaining], copies[remaining], owners[remaining]
+        kept, passes = kept - losses, passes + unsettled
+        means = np.where(unsettled, per_star(values) / kept, means)
+    counts = [kept.astype(np.int64), (sizes - kept).astype(np.int64), passes]
+    return pa.record_batch([batch["hostname"], plain, means, *counts], names=CLIPPED.names)
 
 
 def _clip_by_aggregation(values: DataFrame) -> DataFrame:

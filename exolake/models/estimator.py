@@ -59,7 +59,7 @@ class Estimator:
     def __init__(self, featured: DataFrame, parameters: Sequence[str], carry: Sequence[str] = ()):
         self.parameters = list(parameters)
         self._carried = ["pl_name", "fold", "method_id", *carry]
-        self._planets = materialize(self._prepare(featured), "estimator-inputs")
+        self._planets = self._prepare(featured)
         self._products = cross_products(
             self._planets.select(*_TASK_COLUMNS), partial(_observed_examples, self.parameters)
         )

@@ -1,33 +1,26 @@
 """Turn blocks of CSV lines, each with its own header, into typed rows."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from exolake.functions.cells import typed_value
-from exolake.functions.csv_text import raw_fields, unquote
 
 
 def parse_blocks(blocks: DataFrame, schema: StructType) -> DataFrame:
-    """One row per line of `blocks`, whose arrays `header` and `lines` hold names and CSV lines.
+    """One row per line of `blocks`, which have an array `header` and an array `lines` of fields.
 
     The result has the block's other columns, `line_no` (from 1 within the block) and the columns of
     `schema`. Fields bind by exact header name, to the first of equal names. Absent columns, fields
     missing from a short line and unreadable cells are null.
     """
     carried = [name for name in blocks.columns if name not in ("header", "lines")]
-
-    def wanted_cells(fields: Column) -> Column:
-        def cell(name: Column) -> Column:
-            return F.get(fields, F.array_position("header", name).cast("int") - 1)
-
-        return F.transform(F.transform(F.lit(schema.names), cell), unquote)
-
-    # Lines are split before they are exploded, so that later filters cannot repeat the split.
-    cells = F.transform(F.transform("lines", raw_fields), wanted_cells)
-    lines = blocks.select(*carried, F.posexplode(cells).alias("_index", "_cells"))
+    places = F.transform(F.lit(schema.names), lambda name: F.array_position("header", name) - 1)
+    lines = blocks.withColumn("_places", places.cast("array<int>")).select(
+        *carried, "_places", F.posexplode("lines").alias("_index", "_fields")
+    )
     values = [
-        typed_value(F.expr(f"_cells[{index}]"), field.dataType).alias(field.name)
+        typed_value(F.expr(f"get(_fields, _places[{index}])"), field.dataType).alias(field.name)
         for index, field in enumerate(schema)
     ]
     return lines.select(*carried, (F.col("_index") + 1).alias("line_no"), *values)

@@ -17,11 +17,12 @@ from exolake.enrichment.type_cache import TypeCache
 from exolake.extract.planets import request_planets, stage_planets
 from exolake.extract.stars import average_stars, request_measurements
 from exolake.extract.supplement import read_supplement_cells, stage_supplement
+from exolake.linking.merge import lines_for
 from exolake.session import concurrently
 from exolake.sources.archive import ArchiveService
 from exolake.sources.sites import PageSource, StoredCrawl
 from exolake.sources.tables import read_table, table_path
-from exolake.storage.scratch import output_path, scratch_path
+from exolake.storage.scratch import materialize, output_path, scratch_path
 from exolake.warehouse.catalog import Catalog
 from exolake.warehouse.load import catalog_from_sources, has_empty_input, stage_merge
 from exolake.warehouse.publishing import PublishReport, Warehouse, skip_load
@@ -123,11 +124,16 @@ class Refresh:
         planets = stage_planets(sources.archive_rows, limit)
         supplement = stage_supplement(sources.supplement_cells)
         averaged = average_stars(sources.measurements)
+        needed_lines = supplement
+        if limit and limit > 0:
+            # With the planets known to be few, the other sources are thinned out in their scans.
+            planets = materialize(planets, "limited-extract")
+            needed_lines = lines_for(planets, supplement)
         cache = TypeCache(self.spark, self.output_dir, sources.cache_seed)
         types, staged, lacks_supplement = concurrently(
             self.spark,
             lambda: extend_cache(planets, cache, PageFetcher(sources.site, self.output_dir)),
-            lambda: stage_merge(planets, supplement, averaged),
+            lambda: stage_merge(planets, needed_lines, averaged),
             supplement.isEmpty,
         )
         if lacks_supplement:

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from exolake.functions.csv_text import line_fields
 from exolake.operators.csv_blocks import parse_blocks
 from exolake.storage.scratch import materialize
 
@@ -144,7 +145,8 @@ def scan_ranges(
         RangeRequest(name, table, tuple(schema.names), condition, limit, timeout)
         for name, condition in ranges.items()
     ]
-    rows = parse_blocks(service.answer(spark, requests), schema).select(
+    blocks = service.answer(spark, requests).withColumn("lines", F.transform("lines", line_fields))
+    rows = parse_blocks(blocks, schema).select(
         "range_name", (F.col("rows_before") + F.col("line_no")).alias("row_no"), *schema.names
     )
     return rows.orderBy("row_no").limit(limit) if limit else rows

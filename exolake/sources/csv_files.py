@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from exolake.functions.csv_text import has_unclosed_quote, raw_fields
+from exolake.functions.csv_text import has_unclosed_quote, line_fields
 from exolake.operators.columns import MissingColumnsError, empty_table, require_columns
 from exolake.operators.ranking import with_position
 from exolake.schemas import TEXT, schema_of
@@ -63,7 +63,7 @@ def read_csv(
     place = F.monotonically_increasing_id().alias("place")
     file_order = F.struct("_metadata.file_path", "_metadata.file_block_start", place)
     irregular = F.col(_IRREGULAR_LINE)
-    broken = has_unclosed_quote(irregular) | (F.size(raw_fields(irregular)) > len(headed.columns))
+    broken = has_unclosed_quote(irregular) | (F.size(line_fields(irregular)) > len(headed.columns))
     parsed = materialize(
         lines.select(*columns, file_order.alias("file_order"), broken.alias("_broken")), "csv"
     )

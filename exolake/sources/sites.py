@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from exolake import __version__
 from exolake.functions.labels import NOT_FOUND_STATUS, is_answered
+from exolake.operators.joins import splittable_join
 from exolake.operators.keys import keep_last
 from exolake.operators.ranking import with_position
 from exolake.schemas import INT, TEXT, schema_of
@@ -29,6 +30,8 @@ CRAWL_SITE_URL = "https://catalog.example/"
 ANSWERS = schema_of(pl_name=TEXT, url=TEXT, http_status=INT, html=TEXT)
 FETCH_RECENCY = ("fetched_at", "fetch_id")
 
+_FEW_REQUESTS = 200_000
+
 type Answer = tuple[int | None, str | None]
 
 
@@ -41,15 +44,6 @@ class PageSource(Protocol):
         """Answer every row of `pl_name` and `url` once, in instalments of ANSWERS to be stored."""
 
 
-def latest_fetches(fetches: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The latest fetch of each `url` in `wanted`.
-
-    Where `wanted` is known to be small, Spark moves the join before the aggregation, and shuffles
-    only the wanted pages instead of the whole crawl.
-    """
-    return keep_last(fetches, ["url"], FETCH_RECENCY).join(wanted, "url", "left_semi")
-
-
 @dataclass(frozen=True)
 class StoredCrawl:
     """A crawl log that answers with the latest fetch of an address, or with 404 if it has none."""
@@ -58,9 +52,13 @@ class StoredCrawl:
     base_url: str = CRAWL_SITE_URL
 
     def fetch(self, requests: DataFrame) -> Iterator[DataFrame]:
-        """Answer all requests with one join, without pauses."""
+        """Answer all requests at once, without pauses."""
         body = F.when(is_answered(F.col("http_status")), F.col("html"))
-        latest = latest_fetches(self.fetches.withColumn("html", body), requests)
+        fetches = self.fetches.withColumn("html", body)
+        if requests.count() <= _FEW_REQUESTS:
+            # With a warm cache few pages are wanted, and the others need not be shuffled.
+            fetches = splittable_join(fetches, requests, "url", "left_semi")
+        latest = keep_last(fetches, ["url"], FETCH_RECENCY)
         status = F.when(F.isnull("fetch_id"), NOT_FOUND_STATUS).otherwise(F.col("http_status"))
         answers = requests.join(latest, "url", "left").withColumn("http_status", status)
         yield answers.select(*ANSWERS.names)

@@ -68,10 +68,9 @@ def test_csv_fields_survive_a_round_trip(spark):
     text = io.StringIO()
     csv.writer(text).writerows(records)
 
-    def fields(line):
-        return F.transform(csv_text.raw_fields(line), csv_text.unquote)
-
-    assert evaluate(spark, "line string", fields, text.getvalue().splitlines()) == records
+    lines = text.getvalue().splitlines()
+    for fields in (csv_text.line_fields, csv_text.leading_fields):
+        assert evaluate(spark, "line string", fields, lines) == records
 
 
 def test_only_a_leading_quote_opens_a_field(spark):

@@ -18,8 +18,10 @@ from exolake.linking.merge import (
     supplement_merge,
 )
 from exolake.operators.joins import splittable_join
+from exolake.sources.sites import StoredCrawl
+from exolake.sources.tables import read_table
 from exolake.warehouse.load import build_stars
-from tests.support import final_plan, sample_folder
+from tests.support import final_plan, sample_folder, table
 
 ROWS = 30_000
 
@@ -88,6 +90,13 @@ def test_a_hot_star_and_a_hot_system_are_split(spark, as_if_large):
     assert splits_hot_key(hosted) and final_plan(hosted).count("skew=true") == 2
 
 
+def test_a_few_page_requests_thin_out_the_crawl_before_its_shuffle(spark):
+    crawl = StoredCrawl(read_table(spark, sample_folder("sf0.001"), "catalog_pages"))
+    (answers,) = crawl.fetch(table(spark, "pl_name string, url string", ("A b", "a-b/")))
+    plan = final_plan(answers)
+    assert plan.index("partial_max_by") < plan.index("LeftSemi, BuildRight")
+
+
 def test_a_lookup_filters_in_the_scan(spark):
     plan = final_plan(planet_lookup(spark, sample_folder("sf0.001"), "Aster"))
     assert "EqualTo(star_name,Aster)" in plan

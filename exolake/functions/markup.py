@@ -109,8 +109,13 @@ def _has_class(attributes: str, wanted: str | None) -> bool:
     if wanted is None:
         return True
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
-    return wanted in unescape(values.get("class", "")).split()
+    return wanted in _decoded(values.get("class", "")).split()
 
 
 def _joined(pieces: list[str]) -> str:
-    return "".join(unescape(piece).strip() for piece in pieces).lower()
+    return "".join(_decoded(piece).strip() for piece in pieces).lower()
+
+
+def _decoded(text: str) -> str:
+    # Python refuses to read thousands of digits as a number, and nine are already out of range.
+    return unescape(re.sub(r"&#0*([0-9]{1,9})[0-9]*", r"&#\1", text)) if "&" in text else text

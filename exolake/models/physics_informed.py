@@ -23,7 +23,7 @@ from exolake.analytics.hosts import with_hosts
 from exolake.functions.physics import positive
 from exolake.models import features, network
 from exolake.models.consistency import EQUAL_WEIGHTS, PenaltyWeights
-from exolake.operators.least_squares import as_lists, as_matrix
+from exolake.operators.least_squares import MAX_TRAINING_TASKS, as_lists, as_matrix
 from exolake.schemas import SIMILARITY_INPUTS
 from exolake.storage.scratch import materialize
 from exolake.warehouse.catalog import stored_tables
@@ -39,7 +39,7 @@ def impute_jointly(
 ) -> DataFrame:
     """Every planet with a radius, a mass and a temperature, in the form of `fill_gaps`."""
     table = materialize(_network_inputs(hosted_planets), "network-inputs")
-    weights = train_network(table.select("numbers", "method"), penalties)
+    weights = train_network(table, penalties)
 
     @F.arrow_udf("array<double>")
     def estimate(numbers: pa.Array, methods: pa.Array) -> pa.Array:
@@ -51,11 +51,12 @@ def impute_jointly(
 
 def train_network(table: DataFrame, penalties: PenaltyWeights) -> np.ndarray:
     """The network's weights after a fixed number of passes over all rows."""
+    rows = table.select("numbers", "method").coalesce(MAX_TRAINING_TASKS)
     weights = network.initial_weights(len(_NUMBERS))
     mixed = Summarizer.mean(array_to_vector(F.col("weights")), F.col("rows"))
-    for seed, rate in enumerate(() if table.isEmpty() else _LEARNING_RATES):
+    for seed, rate in enumerate(() if rows.isEmpty() else _LEARNING_RATES):
         train = partial(_train_in_task, start=weights, rate=rate, penalties=penalties, seed=seed)
-        per_task = table.mapInArrow(train, "weights array<double>, rows long")
+        per_task = rows.mapInArrow(train, "weights array<double>, rows long")
         weights = per_task.agg(mixed).first()[0].toArray()
     return weights
 

@@ -16,6 +16,9 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Every task sends its own sums, so on a very large table each task takes several file splits.
+MAX_TRAINING_TASKS = 4096
+
 type Design = Callable[[pa.RecordBatch], Iterable[tuple[int, np.ndarray]]]
 
 
@@ -35,7 +38,8 @@ def cross_products(table: DataFrame, design: Design) -> dict[int, np.ndarray]:
             yield pa.record_batch({"group": [int(group)], "sums": [matrix.ravel()]})
 
     totals = (
-        table.mapInArrow(sum_in_task, "group long, sums array<double>")
+        table.coalesce(MAX_TRAINING_TASKS)
+        .mapInArrow(sum_in_task, "group long, sums array<double>")
         .groupBy("group")
         .agg(Summarizer.sum(array_to_vector(F.col("sums"))))
         .collect()

@@ -105,6 +105,8 @@ def test_one_pass_agrees_with_a_full_tree(html):
         (f"{FIELD}<span>ends with its parent</div> not here", "ends with its parent"),
         (f"{FIELD}<span>cut off wor", "cut off wor"),
         (f"{FIELD}<span>cut</sp", "cut"),
+        pytest.param(f"{FIELD}<span>&#{'0' * 5000}65;&#{'9' * 5000};", "a\ufffd", id="digits"),
+        (f"<p>{FIELD}<span>ends with an ancestor</p> not here", "ends with an ancestor"),
         (f'{FIELD}<span>cut<a title="x > y', "cut"),
         (f"{FIELD}<span>cut<!-- never closed </span>", "cut"),
         ('<div class="Custom-Field"><span>other class</span>', None),

@@ -12,7 +12,7 @@ from exolake.sources.tables import read_table
 from exolake.storage.scratch import output_path
 from exolake.warehouse.catalog import FOREIGN_KEYS, TABLES, Catalog, conform_table, stored_catalog
 from exolake.warehouse.dimensions import DIMENSIONS
-from exolake.warehouse.load import outline
+from exolake.warehouse.outline import outline
 from exolake.warehouse.publishing import Warehouse
 
 # Curators name lookup entries by their name, and all other rows by their primary key.

@@ -7,7 +7,7 @@ from exolake.enrichment.planet_types import with_cached_types
 from exolake.functions.labels import UNKNOWN
 from exolake.linking.merge import merge_sizes
 from exolake.operators.columns import union_all
-from exolake.plans.refresh import Refresh, Sources, Stages
+from exolake.plans.refresh import Sources, Stages, prepare_refresh
 from exolake.storage.scratch import output_path
 
 
@@ -44,5 +44,5 @@ def stage_counts(stages: Stages) -> DataFrame:
 
 def run_metrics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run a refresh of a data folder up to its publication, and count the rows of each stage."""
-    refresh = Refresh(spark, output_path(spark, output_dir))
-    return stage_counts(refresh.prepare(Sources.from_folder(spark, data_dir)))
+    sources = Sources.from_folder(spark, data_dir)
+    return stage_counts(prepare_refresh(sources, output_path(spark, output_dir)))

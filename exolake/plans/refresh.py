@@ -24,8 +24,8 @@ from exolake.sources.sites import PageSource, StoredCrawl
 from exolake.sources.tables import read_table, table_path
 from exolake.storage.scratch import materialize, output_path, scratch_path
 from exolake.warehouse.catalog import Catalog
-from exolake.warehouse.load import catalog_from_sources, has_empty_input, stage_merge
-from exolake.warehouse.publishing import PublishReport, Warehouse, skip_load
+from exolake.warehouse.load import catalog_from_sources, stage_merge
+from exolake.warehouse.publishing import SKIPPED, PublishReport, Warehouse, lacks_planets_or_stars
 
 log = logging.getLogger(__name__)
 
@@ -101,50 +101,43 @@ class RefreshReport:
     stages: Stages | None = None
 
 
-class Refresh:
-    """The refresh of one output folder."""
-
-    def __init__(self, spark: SparkSession, output_dir: str, warehouse: Warehouse | None = None):
-        self.spark = spark
-        self.output_dir = output_dir
-        self.warehouse = warehouse or Warehouse(spark, output_dir)
-
-    def run(self, sources: Sources, limit: int | None = None) -> RefreshReport:
-        """Replace the warehouse's tables, if there is input and the new tables are valid.
-
-        A positive `limit` extracts only that many planet rows.
-        """
-        if has_empty_input(sources.archive_rows, sources.measurements):
-            return RefreshReport(self.warehouse, skip_load("there are no planets or no stars"))
-        stages = self.prepare(sources, limit)
-        return RefreshReport(self.warehouse, self.warehouse.publish(stages.catalog), stages)
-
-    def prepare(self, sources: Sources, limit: int | None = None) -> Stages:
-        """Run every stage but the publication. Pages are fetched while the tables are built."""
-        planets = stage_planets(sources.archive_rows, limit)
-        supplement = stage_supplement(sources.supplement_cells)
-        averaged = average_stars(sources.measurements)
-        needed_lines = supplement
-        if limit and limit > 0:
-            # With the planets known to be few, the other sources are thinned out in their scans.
-            planets = materialize(planets, "limited-extract")
-            needed_lines = lines_for(planets, supplement)
-        cache = TypeCache(self.spark, self.output_dir, sources.cache_seed)
-        types, staged, lacks_supplement = concurrently(
-            self.spark,
-            lambda: extend_cache(planets, cache, PageFetcher(sources.site, self.output_dir)),
-            lambda: stage_merge(planets, needed_lines, averaged),
-            supplement.isEmpty,
-        )
-        if lacks_supplement:
-            log.warning("The supplement gave no lines; going on with the archive's data alone")
-        typed = staged._replace(planets=with_cached_types(staged.planets, types.entries))
-        return Stages(planets, supplement, averaged, types, typed.catalog())
-
-
-def refresh_catalog(sources: Sources, output_dir: str, limit: int | None = None) -> RefreshReport:
-    """Refresh the warehouse in `output_dir` from the sources, and report how that went."""
-    return Refresh(sources.archive_rows.sparkSession, output_dir).run(sources, limit)
+def refresh_catalog(
+    sources: Sources, output_dir: str, limit: int | None = None, warehouse: Warehouse | None = None
+) -> RefreshReport:
+    """Replace the warehouse's tables, if there is input and the new tables are valid.
+
+    A positive `limit` extracts only that many planet rows. The warehouse is the one in
+    `output_dir`, beside the type cache and the pages, unless another is given.
+    """
+    warehouse = warehouse or Warehouse(sources.archive_rows.sparkSession, output_dir)
+    if lacks_planets_or_stars(sources.archive_rows, sources.measurements):
+        return RefreshReport(warehouse, SKIPPED)
+    stages = prepare_refresh(sources, output_dir, limit)
+    return RefreshReport(warehouse, warehouse.publish(stages.catalog), stages)
+
+
+def prepare_refresh(sources: Sources, output_dir: str, limit: int | None = None) -> Stages:
+    """Run every stage but the publication. Pages are fetched while the tables are built."""
+    spark = sources.archive_rows.sparkSession
+    planets = stage_planets(sources.archive_rows, limit)
+    supplement = needed_lines = stage_supplement(sources.supplement_cells)
+    averaged = average_stars(sources.measurements)
+    if limit and limit > 0:
+        # With the planets known to be few, the other sources are thinned out in their scans.
+        planets = materialize(planets, "limited-extract")
+        needed_lines = lines_for(planets, supplement)
+
+    cache = TypeCache(spark, output_dir, sources.cache_seed)
+    types, staged, lacks_supplement = concurrently(
+        spark,
+        lambda: extend_cache(planets, cache, PageFetcher(sources.site, output_dir)),
+        lambda: stage_merge(planets, needed_lines, averaged),
+        supplement.isEmpty,
+    )
+    if lacks_supplement:
+        log.warning("The supplement gave no lines; going on with the archive's data alone")
+    typed = staged._replace(planets=with_cached_types(staged.planets, types.entries))
+    return Stages(planets, supplement, averaged, types, typed.catalog())
 
 
 def catalog_full_refresh(

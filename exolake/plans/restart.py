@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from exolake.enrichment.fetching import PageFetcher
 from exolake.operators.columns import union_all
-from exolake.plans.refresh import Refresh, Sources, refresh_catalog
+from exolake.plans.refresh import Sources, refresh_catalog
 from exolake.storage.scratch import output_path
 from exolake.storage.versions import Version
 from exolake.warehouse.publishing import Warehouse
@@ -20,7 +20,8 @@ class DrillStop(Exception):
 class StoppingWarehouse(Warehouse):
     """A warehouse whose loads stop after the lookup tables and systems are written."""
 
-    def _write_tables(self, version: Version, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    def write_tables(self, version: Version, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+        """Write three of the five tables, and stop."""
         version.write({name: tables[name] for name in ("methods", "facilities", "systems")})
         raise DrillStop
 
@@ -29,11 +30,11 @@ def refresh_restart(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Run the drill, and list the visible planets with the run that last requested their page."""
     sources, folder = Sources.from_folder(spark, data_dir), output_path(spark, output_dir)
 
-    stopped = Refresh(spark, folder, StoppingWarehouse(spark, folder))
-    visible_before = stopped.warehouse.folder.versions()
+    stopping = StoppingWarehouse(spark, folder)
+    visible_before = stopping.folder.versions()
     with suppress(DrillStop):
-        stopped.run(sources)
-    if stopped.warehouse.folder.versions() != visible_before:
+        refresh_catalog(sources, folder, warehouse=stopping)
+    if stopping.folder.versions() != visible_before:
         raise RuntimeError("The stopped run changed what readers see")
     requests_by_run = {1: PageFetcher(sources.site, folder).stored_answers(spark)}
 

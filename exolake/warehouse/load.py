@@ -11,7 +11,6 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from exolake import schemas
@@ -19,14 +18,16 @@ from exolake.extract.planets import planet_extract
 from exolake.extract.stars import star_extract
 from exolake.extract.supplement import supplement_ingest
 from exolake.linking.merge import MERGE_ORDER, matched_lines, merge_first_lines
-from exolake.operators.columns import conform, require_columns, union_all
+from exolake.operators.columns import conform, require_columns
 from exolake.operators.joins import splittable_join
 from exolake.operators.keys import distinct_keys, drop_null_keys, keep_first
 from exolake.session import concurrently
+from exolake.sources.tables import read_table
 from exolake.storage.scratch import materialize, output_path
-from exolake.warehouse.catalog import TABLES, Catalog, conform_table
+from exolake.warehouse.catalog import Catalog, conform_table
 from exolake.warehouse.dimensions import encode_names, number_entries, to_lookup_tables
-from exolake.warehouse.publishing import PublishReport, Warehouse, skip_load
+from exolake.warehouse.outline import outline
+from exolake.warehouse.publishing import SKIPPED, PublishReport, Warehouse, lacks_planets_or_stars
 
 HOST = "star_name_api"
 
@@ -40,20 +41,6 @@ _PLANET_ATTRIBUTES = schemas.schema_of(
     discovery_year=schemas.INT,
     **dict.fromkeys((*schemas.PLANET_MEASURES, "esi"), schemas.FLOAT),
 )
-_OUTLINE = schemas.schema_of(
-    table_name=schemas.TEXT,
-    row_key=schemas.TEXT,
-    parent_key=schemas.TEXT,
-    method_id=schemas.LONG,
-    facility_id=schemas.LONG,
-)
-_OUTLINE_NAMES = {
-    "methods": {"method_name": "row_key"},
-    "facilities": {"facility_name": "row_key"},
-    "systems": {"system_key": "row_key"},
-    "stars": {"star_name": "row_key", "system_key": "parent_key"},
-    "planets": {"pl_name": "row_key", "star_name": "parent_key"},
-}
 
 
 class StagedLoad(NamedTuple):
@@ -131,11 +118,6 @@ def stage_merge(planets: DataFrame, supplement: DataFrame, averaged: DataFrame)
     return StagedLoad(entries, build_systems(rows, order), stars, first_planet_rows(rows, order))
 
 
-def has_empty_input(planets: DataFrame, stars: DataFrame) -> bool:
-    """Whether a load lacks planets or stars, and so must not replace the warehouse's contents."""
-    return any(concurrently(planets.sparkSession, planets.isEmpty, stars.isEmpty))
-
-
 def load_catalog(
     warehouse: Warehouse,
     wide: DataFrame,
@@ -143,24 +125,11 @@ def load_catalog(
     order_by: Sequence[str] = MERGE_ORDER,
 ) -> PublishReport:
     """Split, validate and publish a wide planet table. An empty input changes nothing."""
-    if has_empty_input(wide, averaged):
-        return skip_load("there are no planets or no stars")
+    if lacks_planets_or_stars(wide, averaged):
+        return SKIPPED
     return warehouse.publish(stage_wide_table(wide, averaged, order_by).catalog())
 
 
-def outline(catalog: Catalog, tables: Sequence[str] = tuple(TABLES)) -> DataFrame:
-    """The names, parents and ids of all rows of the given tables, told apart by `table_name`."""
-    return union_all(
-        conform(
-            catalog.tables[table]
-            .withColumnsRenamed(_OUTLINE_NAMES[table])
-            .withColumn("table_name", F.lit(table)),
-            _OUTLINE,
-        )
-        for table in tables
-    )
-
-
 def staged_sources(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     """The staged planets, supplement and averaged stars of a data folder."""
     return [read(spark, data_dir) for read in (planet_extract, supplement_ingest, star_extract)]
@@ -190,11 +159,10 @@ def planets_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def warehouse_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the saved sources, without planet types, and outline the tables that readers see."""
     warehouse = Warehouse(spark, output_path(spark, output_dir))
-    planets, supplement, averaged = staged_sources(spark, data_dir)
-    if has_empty_input(planets, averaged):
-        skip_load("there are no planets or no stars")
-    else:
-        warehouse.publish(stage_merge(planets, supplement, averaged).catalog()).raise_if_rejected()
+    # The raw tables tell whether there is input without the measurements being averaged first.
+    raw = [read_table(spark, data_dir, name) for name in ("archive_planets", "host_measurements")]
+    if not lacks_planets_or_stars(*raw):
+        warehouse.publish(catalog_from_sources(spark, data_dir)).raise_if_rejected()
     return outline(warehouse.read())
 
 

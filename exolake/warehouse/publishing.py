@@ -41,6 +41,9 @@ class PublishReport:
             raise RejectedLoadError(f"{self.violation_count} violations, such as {examples}")
 
 
+SKIPPED = PublishReport(Outcome.SKIPPED)
+
+
 class Warehouse:
     """A folder of catalogue versions. Before the first publication it reads as empty tables."""
 
@@ -54,8 +57,8 @@ class Warehouse:
 
     def replace(self, catalog: Catalog) -> PublishReport:
         """Publish the tables, unless they have no planets or no stars or break a constraint."""
-        if any(concurrently(self.spark, catalog.planets.isEmpty, catalog.stars.isEmpty)):
-            return skip_load("it has no planets or no stars")
+        if lacks_planets_or_stars(catalog.planets, catalog.stars):
+            return SKIPPED
         return self.publish(catalog)
 
     def publish(self, catalog: Catalog, enforce: bool = True) -> PublishReport:
@@ -66,7 +69,7 @@ class Warehouse:
         """
         version = self.folder.draft()
         tables = {name: conform_table(name, rows) for name, rows in catalog.tables.items()}
-        written = Catalog(**self._write_tables(version, tables))
+        written = Catalog(**self.write_tables(version, tables))
         row_counts, violation_count = _audit(written)
         details = None
         if violation_count:
@@ -78,14 +81,17 @@ class Warehouse:
         log.info("Published version %d with %s", version.number, row_counts)
         return PublishReport(Outcome.PUBLISHED, row_counts, violation_count, details)
 
-    def _write_tables(self, version: Version, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    def write_tables(self, version: Version, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+        """Write a load's tables, which no reader sees yet."""
         return version.write(tables)
 
 
-def skip_load(reason: str) -> PublishReport:
-    """Warn that a load leaves the warehouse as it is, and report so."""
-    log.warning("Skipping the load: %s", reason)
-    return PublishReport(Outcome.SKIPPED)
+def lacks_planets_or_stars(planets: DataFrame, stars: DataFrame) -> bool:
+    """Whether a load is empty on either side and so must not replace anything. Warns if so."""
+    is_empty = any(concurrently(planets.sparkSession, planets.isEmpty, stars.isEmpty))
+    if is_empty:
+        log.warning("Skipping the load: there are no planets or no stars")
+    return is_empty
 
 
 def _audit(catalog: Catalog) -> tuple[dict[str, int], int]:

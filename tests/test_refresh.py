@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from exolake import cli
-from exolake.plans.refresh import Refresh, Sources, catalog_trial_refresh, refresh_catalog
+from exolake.plans.refresh import Sources, catalog_trial_refresh, refresh_catalog
 from exolake.plans.restart import DrillStop, StoppingWarehouse
 from exolake.sources.archive import TapService
 from exolake.sources.sites import LiveSite
@@ -65,7 +65,7 @@ def test_nothing_is_written_without_planets_or_stars(spark, tmp_path, output, em
 def test_a_stopped_refresh_shows_nothing_and_restarts_without_requests(spark, tmp_path, output):
     sources = odd_sources(spark, tmp_path)
     with pytest.raises(DrillStop):
-        Refresh(spark, str(output), StoppingWarehouse(spark, str(output))).run(sources)
+        refresh_catalog(sources, str(output), warehouse=StoppingWarehouse(spark, str(output)))
     assert list(output.glob("*/systems/*.parquet")) and not list(output.glob("*/planets"))
     assert all(rows.isEmpty() for rows in Warehouse(spark, str(output)).read())
 

@@ -56,10 +56,14 @@ class Warehouse:
         return Catalog(**self.folder.read(**{name: table.schema for name, table in TABLES.items()}))
 
     def replace(self, catalog: Catalog) -> PublishReport:
-        """Publish the tables, unless they have no planets or no stars or break a constraint."""
+        """Publish finished tables, unless they have no planets or no stars or break a constraint.
+
+        Their keys are audited before anything is copied, so a rejection costs no table writes.
+        """
         if lacks_planets_or_stars(catalog.planets, catalog.stars):
             return SKIPPED
-        return self.publish(catalog)
+        report = _audit(Catalog(**_conformed(catalog)), self.folder.draft(), enforce=True)
+        return report if report.outcome is Outcome.REJECTED else self.publish(catalog)
 
     def publish(self, catalog: Catalog, enforce: bool = True) -> PublishReport:
         """Write the tables as a new version, audit the files, and publish them if they pass.
@@ -68,18 +72,12 @@ class Warehouse:
         change to tables that already had violations.
         """
         version = self.folder.draft()
-        tables = {name: conform_table(name, rows) for name, rows in catalog.tables.items()}
-        written = Catalog(**self.write_tables(version, tables))
-        row_counts, violation_count = _audit(written)
-        details = None
-        if violation_count:
-            details = version.write({"violations": violations(written)})["violations"]
-            log.warning("%d violations, listed in %s", violation_count, version.path("violations"))
-            if enforce:
-                return PublishReport(Outcome.REJECTED, row_counts, violation_count, details)
-        version.publish()
-        log.info("Published version %d with %s", version.number, row_counts)
-        return PublishReport(Outcome.PUBLISHED, row_counts, violation_count, details)
+        written = Catalog(**self.write_tables(version, _conformed(catalog)))
+        report = _audit(written, version, enforce)
+        if report.outcome is Outcome.PUBLISHED:
+            version.publish()
+            log.info("Published version %d with %s", version.number, report.row_counts)
+        return report
 
     def write_tables(self, version: Version, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
         """Write a load's tables, which no reader sees yet."""
@@ -94,8 +92,19 @@ def lacks_planets_or_stars(planets: DataFrame, stars: DataFrame) -> bool:
     return is_empty
 
 
-def _audit(catalog: Catalog) -> tuple[dict[str, int], int]:
-    """The number of rows per table and the number of violations, from one query."""
+def _conformed(catalog: Catalog) -> dict[str, DataFrame]:
+    return {name: conform_table(name, rows) for name, rows in catalog.tables.items()}
+
+
+def _audit(catalog: Catalog, version: Version, enforce: bool) -> PublishReport:
+    """Count rows and violations in one query, and list any violations in the version's folder."""
     totals = key_audit(catalog).groupBy("table_name").sum("key_rows", "violations").collect()
-    row_counts = {table: rows for table, rows, _ in totals}
-    return {name: row_counts.get(name, 0) for name in TABLES}, sum(found for *_, found in totals)
+    counted = {table: rows for table, rows, _ in totals}
+    row_counts = {table: counted.get(table, 0) for table in TABLES}
+    found = sum(table_violations for *_, table_violations in totals)
+    if not found:
+        return PublishReport(Outcome.PUBLISHED, row_counts)
+    details = version.write({"violations": violations(catalog)})["violations"]
+    log.warning("%d violations, listed in %s", found, version.path("violations"))
+    outcome = Outcome.REJECTED if enforce else Outcome.PUBLISHED
+    return PublishReport(outcome, row_counts, found, details)

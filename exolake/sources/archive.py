@@ -8,6 +8,7 @@ import csv
 import io
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from http.client import HTTPException, IncompleteRead
 from itertools import batched, pairwise
 from typing import Protocol
@@ -38,6 +39,8 @@ ANSWER_BLOCKS = "range_name string, rows_before bigint, header array<string>, li
 _LINES_PER_BLOCK = 2000
 _ROW_NUMBERS_PER_RANGE = 2**40
 
+Transport = Callable[[str, float], Iterable[str]]
+
 
 class ArchiveRequestError(RuntimeError):
     """The service did not answer a request in full."""
@@ -81,34 +84,21 @@ class TapService:
     """A TAP endpoint, asked from the executors through `transport`."""
 
     url: str = PUBLIC_ARCHIVE_URL
-    transport: Callable[[str, float], Iterable[str]] = http_lines
+    transport: Transport = http_lines
 
     def answer(self, spark: SparkSession, requests: Sequence[RangeRequest]) -> DataFrame:
         """Send the requests and store the answers, so that later steps never ask again."""
+        blocks_of = partial(_answer_blocks, self.url, self.transport)
 
         def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for batch in batches:
                 for index in batch["id"]:
-                    yield from self._blocks(requests[index], index * _ROW_NUMBERS_PER_RANGE)
+                    yield from blocks_of(requests[index], index * _ROW_NUMBERS_PER_RANGE)
 
         tasks = spark.range(0, len(requests), numPartitions=max(len(requests), 1))
         # Rebalancing spreads a range that holds most of the rows over many files.
         return materialize(tasks.mapInPandas(ask, ANSWER_BLOCKS).hint("rebalance"), "answers")
 
-    def _blocks(self, request: RangeRequest, rows_before: int) -> Iterator[pd.DataFrame]:
-        address = f"{self.url}?{urlencode({'query': request.query, 'format': 'csv'})}"
-        try:
-            records = _records(self.transport(address, request.timeout))
-            header = next(csv.reader(records), None)
-            if header is not None and set(header).isdisjoint(request.columns):
-                raise ValueError("the answer has none of the requested columns")
-            for lines in batched(records, _LINES_PER_BLOCK):
-                yield pd.DataFrame([(request.range_name, rows_before, header, list(lines))])
-                rows_before += len(lines)
-        except (OSError, HTTPException, ValueError) as error:
-            message = f"The request for range '{request.range_name}' failed: {error!r}"
-            raise ArchiveRequestError(message) from error
-
 
 def value_ranges(column: str, starts: Sequence[int]) -> dict[str, str]:
     """Named conditions that cover all rows once, with a new range from each ascending start."""
@@ -152,6 +142,23 @@ def scan_ranges(
     return rows.orderBy("row_no").limit(limit) if limit else rows
 
 
+def _answer_blocks(
+    url: str, transport: Transport, request: RangeRequest, rows_before: int
+) -> Iterator[pd.DataFrame]:
+    address = f"{url}?{urlencode({'query': request.query, 'format': 'csv'})}"
+    try:
+        records = _records(transport(address, request.timeout))
+        header = next(csv.reader(records), None)
+        if header is not None and set(header).isdisjoint(request.columns):
+            raise ValueError("the answer has none of the requested columns")
+        for lines in batched(records, _LINES_PER_BLOCK):
+            yield pd.DataFrame([(request.range_name, rows_before, header, list(lines))])
+            rows_before += len(lines)
+    except (OSError, HTTPException, ValueError) as error:
+        message = f"The request for range '{request.range_name}' failed: {error!r}"
+        raise ArchiveRequestError(message) from error
+
+
 def _records(lines: Iterable[str]) -> Iterator[str]:
     """The non-blank CSV records in `lines`; a record goes on while one of its quotes is open."""
     pending: list[str] = []

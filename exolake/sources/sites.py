@@ -3,6 +3,7 @@
 import time
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from http.client import HTTPException
 from string import punctuation
 from typing import Protocol
@@ -32,7 +33,8 @@ FETCH_RECENCY = ("fetched_at", "fetch_id")
 
 _FEW_REQUESTS = 200_000
 
-type Answer = tuple[int | None, str | None]
+Answer = tuple[int | None, str | None]
+Transport = Callable[[str, float], Answer]
 
 
 class PageSource(Protocol):
@@ -90,32 +92,43 @@ class LiveSite:
     timeout: float = 15
     connections: int = 4
     instalment_size: int = 2000
-    transport: Callable[[str, float], Answer] = http_get
+    transport: Transport = http_get
 
     def fetch(self, requests: DataFrame) -> Iterator[DataFrame]:
         """Answer the requests, `instalment_size` at a time."""
         queue = materialize(with_position(requests, "turn", ["pl_name"]), "page-queue")
+        request = partial(_request_page, self.transport, self.timeout)
+        in_turns = partial(_request_in_turns, request, self.pause, self.connections)
         for first in range(1, queue.count() + 1, self.instalment_size):
             yield (
                 queue.where(F.col("turn").between(first, first + self.instalment_size - 1))
                 .repartitionByRange(self.connections, "turn")
                 .sortWithinPartitions("turn")
-                .mapInPandas(self._request_pages, ANSWERS)
+                .mapInPandas(in_turns, ANSWERS)
             )
 
-    def _request_pages(self, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        # Connections start one pause apart, so that they take turns.
-        time.sleep(self.pause * TaskContext.get().partitionId())
-        for batch in batches:
-            answers = [self._request_page(url) for url in batch["url"]]
-            yield batch[["pl_name", "url"]].assign(
-                http_status=pd.array([status for status, _ in answers], dtype="Int32"),
-                html=[body for _, body in answers],
-            )
 
-    def _request_page(self, url: str) -> Answer:
-        time.sleep(self.pause * self.connections)
-        try:
-            return self.transport(url, self.timeout)
-        except (OSError, HTTPException, LookupError, ValueError):
-            return None, None
+def _request_in_turns(
+    request: Callable[[str], Answer],
+    pause: float,
+    connections: int,
+    batches: Iterator[pd.DataFrame],
+) -> Iterator[pd.DataFrame]:
+    # Connections start one pause apart, so that they take turns.
+    time.sleep(pause * TaskContext.get().partitionId())
+    for batch in batches:
+        answers = []
+        for url in batch["url"]:
+            time.sleep(pause * connections)
+            answers.append(request(url))
+        yield batch[["pl_name", "url"]].assign(
+            http_status=pd.array([status for status, _ in answers], dtype="Int32"),
+            html=[body for _, body in answers],
+        )
+
+
+def _request_page(transport: Transport, timeout: float, url: str) -> Answer:
+    try:
+        return transport(url, timeout)
+    except (OSError, HTTPException, LookupError, ValueError):
+        return None, None

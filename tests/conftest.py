@@ -1,4 +1,6 @@
-"""The shared Spark session and data folders."""
+"""The shared Spark session."""
+
+from contextlib import chdir
 
 import pytest
 from pyspark.sql import SparkSession
@@ -7,22 +9,23 @@ from exolake.session import build_session
 
 pytest.register_assert_rewrite("tests.support")
 
+TEST_SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    # Not a whole hour from UTC, so that any dependence on the session's zone shows.
+    "spark.sql.session.timeZone": "Asia/Kolkata",
+    # These suit very many very small jobs.
+    "spark.driver.memory": "4g",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.ui.showConsoleProgress": "false",
+}
+
 
 @pytest.fixture(scope="session")
-def spark() -> SparkSession:
-    session = build_session(
-        "local[*]",
-        {
-            "spark.sql.shuffle.partitions": "8",
-            # Half an hour off from UTC, so that any dependence on the session's zone shows.
-            "spark.sql.session.timeZone": "Asia/Kolkata",
-            # These suit very many very small jobs.
-            "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
-            "spark.sql.codegen.cache.maxEntries": "5000",
-            "spark.ui.showConsoleProgress": "false",
-        },
-    )
+def spark(tmp_path_factory) -> SparkSession:
+    # Started outside the checkout, the workers cannot import the package, just as on a cluster.
+    with chdir(tmp_path_factory.mktemp("spark")):
+        session = build_session("local[*]", TEST_SETTINGS)
     session.sparkContext.setLogLevel("OFF")
     return session
 

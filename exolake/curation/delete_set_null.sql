@@ -24,6 +24,6 @@ SELECT 'planets' AS table_name, pl_name AS row_key,
        if('facilities/' || facility_id IN (FROM marks), NULL, facility_id) AS facility_id
 FROM stored_planets WHERE 'planets/' || pl_name NOT IN (FROM marks)
 UNION ALL
-SELECT 'stars', star_name, if('systems/' || system_key
-    IN (FROM marks), NULL, system_key), NULL, NULL
+SELECT 'stars', star_name,
+       if('systems/' || system_key IN (FROM marks), NULL, system_key), NULL, NULL
 FROM stored_stars WHERE 'stars/' || star_name NOT IN (FROM marks)

@@ -20,9 +20,10 @@ WITH RECURSIVE documents(source, id, html, outer_tag, outer_class, inner_tag) AS
                regexp_extract(token, '(?i)\sclass\s*=\s*("[^"]*"|''[^'']*''|[^\s>]*)', 1), '["''\s]'
            ), outer_class)) AS is_outer,
            if(regexp_matches(token, '(?i)^<[a-z/!?]'), NULL, token) AS piece
-    FROM (SELECT * EXCLUDE (tokens), generate_subscripts(tokens, 1) AS place, unnest(tokens)
-        AS token
-          FROM cut)
+    FROM (
+        SELECT * EXCLUDE (tokens), generate_subscripts(tokens, 1) AS place, unnest(tokens) AS token
+        FROM cut
+    )
 ), walk(source, id, place, stack, outer_depth, inner_depth, piece) AS (
     SELECT source, id, 0::BIGINT, []::VARCHAR[], NULL::BIGINT, NULL::BIGINT, NULL::VARCHAR FROM cut
     UNION ALL
@@ -32,8 +33,8 @@ WITH RECURSIVE documents(source, id, html, outer_tag, outer_class, inner_tag) AS
                 WHEN opens IN ('', 'script', 'style', 'br', 'hr', 'img', 'input', 'link', 'meta')
                 THEN stack
                 ELSE list_append(stack, opens) END,
-           CASE WHEN outer_depth <= len(stack) THEN outer_depth WHEN is_outer
-               THEN len(stack) + 1 END,
+           CASE WHEN outer_depth <= len(stack) THEN outer_depth
+                WHEN is_outer THEN len(stack) + 1 END,
            coalesce(inner_depth,
                     CASE WHEN outer_depth <= len(stack) AND opens = inner_tag
                         THEN len(stack) + 1 END),
@@ -45,9 +46,10 @@ WITH RECURSIVE documents(source, id, html, outer_tag, outer_class, inner_tag) AS
     SELECT source, id, place, array_to_string([
         CASE WHEN part ILIKE '&#x%' THEN chr(('0x' || part[4:-2])::INTEGER)
              WHEN part LIKE '&#%' THEN chr(part[3:-2]::INTEGER)
-             ELSE coalesce(MAP {'&amp': '&', '&lt': '<', '&gt': '>', '&quot': '"',
-                 '&nbsp': chr(160),
-                                '&copy': '©', '&middot': '·'}[rtrim(part, ';')], part) END
+             ELSE coalesce(MAP {
+                 '&amp': '&', '&lt': '<', '&gt': '>', '&quot': '"', '&nbsp': chr(160),
+                 '&copy': '©', '&middot': '·'
+             }[rtrim(part, ';')], part) END
         FOR part IN regexp_extract_all(piece, '(?is)&#x[0-9a-f]+;|&#[0-9]+;|&[a-z]+;?|.')
     ], '') AS piece
     FROM walk

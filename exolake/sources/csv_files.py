@@ -55,6 +55,8 @@ def read_csv(
         **_DIALECT,
         "multiLine": _has_cells_across_lines(spark, path),
         "columnNameOfCorruptRecord": _IRREGULAR_LINE,
+        # A parser that skips the unwanted columns would not notice a line with too many.
+        "columnPruning": False,
     }
     headed = spark.read.options(**options).csv(path, lineSep=line_end)
     require_columns(headed, columns, path)

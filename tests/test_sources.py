@@ -60,10 +60,11 @@ def test_a_large_file_is_split_over_tasks_and_keeps_its_order(spark, tmp_path, s
     assert len(cells.inputFiles()) > 4
 
 
-def test_short_supplement_lines_are_filled_with_nulls(spark, tmp_path):
-    (tmp_path / "short.csv").write_text(f'{SUPPLEMENT_HEADER}\n"A, b",0.5\n\nB c\n')
+@pytest.mark.parametrize("name", ["A, b", "A\nb"])
+def test_short_supplement_lines_are_filled_with_nulls(spark, tmp_path, name):
+    (tmp_path / "short.csv").write_text(f'{SUPPLEMENT_HEADER}\n"{name}",0.5\n\nB c\n')
     cells = read_supplement_cells(spark, str(tmp_path / "short.csv"))
-    assert rows_of(cells, "line_no", "p_name", "p_esi") == [(1, "A, b", "0.5"), (2, "B c", None)]
+    assert rows_of(cells, "line_no", "p_name", "p_esi") == [(1, name, "0.5"), (2, "B c", None)]
 
 
 @pytest.mark.parametrize(
@@ -73,6 +74,7 @@ def test_short_supplement_lines_are_filled_with_nulls(spark, tmp_path):
         ("empty.csv", "", "lacks the required columns: p_name, p_esi"),
         ("partial.csv", SUPPLEMENT_HEADER.replace("_MIN", ""), ": s_hz_con_min, s_hz_opt_min"),
         ("wide.csv", f"{SUPPLEMENT_HEADER}\n{'x,' * 11}x\n", "do not fit its header"),
+        ("noted.csv", f"{SUPPLEMENT_HEADER},NOTES\n{'x,' * 11}x\n", "do not fit its header"),
         ("cut.csv", f'{SUPPLEMENT_HEADER}\na,"b\n', "do not fit its header"),
         ("broken.parquet", "not a Parquet file", "broken.parquet"),
     ],

@@ -1,10 +1,14 @@
 """A join shape in which adaptive execution can split a hot key over many tasks."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def splittable_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "left") -> DataFrame:
+def splittable_join(
+    rows: DataFrame, lookup: DataFrame, key: str | Sequence[str], how: str = "left"
+) -> DataFrame:
     """Join `rows`, in which one key may dominate, to a table with one row per key.
 
     Spark splits a skewed join only if both sides come straight from a shuffle and no later step
@@ -12,5 +16,5 @@ def splittable_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "le
     aggregated by the key, or when the next step uses the same key. Recomputing the key on both ends
     hides that coincidence from the planner. A `lookup` that proves small is still broadcast.
     """
-    same_key = F.greatest(key, key)
-    return rows.join(lookup.withColumn(key, same_key), key, how).withColumn(key, same_key)
+    same_key = {name: F.greatest(name, name) for name in ([key] if isinstance(key, str) else key)}
+    return rows.join(lookup.withColumns(same_key), list(same_key), how).withColumns(same_key)

@@ -6,6 +6,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from exolake.session import session_settings
 from exolake.storage import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -47,3 +48,14 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     path = scratch_path(spark, label)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize_large(rows: DataFrame, label: str) -> DataFrame:
+    """Like `materialize`, and free the step's shuffle files as soon as the table is written.
+
+    Spark otherwise keeps them until a garbage collection, so that a job of several large steps
+    needs the disk space of all of them together.
+    """
+    cleanup = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+    with session_settings(rows.sparkSession, cleanup):
+        return materialize(rows, label)

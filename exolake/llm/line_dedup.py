@@ -42,6 +42,37 @@ def remove_repeated_lines(
     at least `min_run_lines` lines that occur twice or more, originals included; these may overlap.
     Null and empty texts have no lines and stay as they are. A text may lose all of its lines.
     """
+    removed = spans.or_no_spans(F.col("removed"))
+    n_lines = F.when(F.col("text") == "", 0).otherwise(F.size(F.split("text", "\n")))
+    return with_results(
+        _beside_repeats(docs, min_run_lines, min_line_chars),
+        {
+            "text": _remaining_text(),
+            "n_lines": n_lines.cast("long"),
+            "n_removed": spans.covered_length(removed),
+            "removed_lines": removed,
+            "repeated_runs": spans.or_no_spans(F.col("runs")),
+        },
+    )
+
+
+def drop_repeated_lines(
+    docs: DataFrame, min_run_lines: int = MIN_RUN_LINES, min_line_chars: int = MIN_LINE_CHARS
+) -> DataFrame:
+    """Change `text` as `remove_repeated_lines` does, and drop the rows that this leaves blank."""
+    found = _beside_repeats(docs, min_run_lines, min_line_chars).withColumn("text", _remaining_text())
+    untouched = F.size(spans.or_no_spans(F.col("removed"))) == 0
+    return with_results(found.where(untouched | F.col("text").rlike(r"\S")), {"text": F.col("text")})
+
+
+def _remaining_text() -> Column:
+    removed = F.col("removed")
+    kept = spans.evaluated_once(F.split("text", "\n"), lambda each: spans.outside_spans(each, removed))
+    return F.when(F.size(removed) > 0, F.array_join(kept, "\n")).otherwise(F.col("row.text"))
+
+
+def _beside_repeats(docs: DataFrame, min_run_lines: int, min_line_chars: int) -> DataFrame:
+    """The rows with the spans `runs` and `removed`, which may be null where there are none."""
     if min_run_lines < 1:
         raise ValueError("A run has at least one line")
     lines = materialize(_repeated_lines(docs, min_line_chars), "repeated-lines")
@@ -62,21 +93,7 @@ def remove_repeated_lines(
         .agg(F.max("repeat").alias("repeat"), F.max("copied").alias("copied"))
     )
     findings = _spans_per_document(lines.join(marks, "position", "left"))
-    found = beside_rows(docs, materialize(findings, "line-spans"))
-
-    removed = spans.or_no_spans(F.col("removed"))
-    all_lines = F.split("text", "\n")
-    kept = spans.evaluated_once(all_lines, lambda each: spans.outside_spans(each, F.col("removed")))
-    return with_results(
-        found,
-        {
-            "text": F.when(F.size(removed) > 0, F.array_join(kept, "\n")).otherwise(F.col("row.text")),
-            "n_lines": F.when(F.col("text") == "", 0).otherwise(F.size(all_lines)).cast("long"),
-            "n_removed": spans.covered_length(removed),
-            "removed_lines": removed,
-            "repeated_runs": spans.or_no_spans(F.col("runs")),
-        },
-    )
+    return beside_rows(docs, materialize(findings, "line-spans"))
 
 
 def _repeated_lines(docs: DataFrame, min_line_chars: int) -> DataFrame:

@@ -4,16 +4,46 @@ The folder holds `documents` (doc_id, text, ...), `labels` (doc_id, quality, tox
 (item_id, text).
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from exolake.llm.decontamination import find_contamination
 from exolake.llm.exact_dedup import mark_exact_duplicates
+from exolake.llm.language_model import score_pseudo_likelihood, train_language_model
 from exolake.llm.licenses import scan_licenses
 from exolake.llm.line_dedup import remove_repeated_lines
+from exolake.llm.near_dedup import find_near_duplicates
+from exolake.llm.packing import pack_pieces, tokenize_into_pieces
+from exolake.llm.quality import score_quality
+from exolake.llm.substring_dedup import remove_repeated_passages
+from exolake.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity_model
 from exolake.sources.tables import table_path
 
 
+class HeldOut(NamedTuple):
+    """The rows whose `label` is never learnt: those whose id's CRC-32 leaves this remainder."""
+
+    label: str
+    modulus: int
+    remainder: int
+
+    def applies(self) -> Column:
+        """Whether a row is held out; false for a null id, which has no label."""
+        checksum = F.crc32(F.col("doc_id").cast("string"))
+        return (checksum % self.modulus).eqNullSafe(self.remainder).alias("held_out")
+
+    def training_labels(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        """The (doc_id, label) of the other rows."""
+        labels = read(spark, data_dir, "labels").where(~self.applies())
+        return labels.select("doc_id", F.col(self.label).alias("label"))
+
+
+QUALITY_TEST = HeldOut("quality", 5, 0)
+TOXICITY_TEST = HeldOut("toxic", 3, 1)
+
+
 def read(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     """One table of a data folder, with all of its columns."""
     return spark.read.parquet(table_path(data_dir, name))
@@ -29,6 +59,45 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return remove_repeated_lines(read(spark, data_dir).select("doc_id", "text"))
 
 
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the passages that an earlier place already has."""
+    return remove_repeated_passages(read(spark, data_dir).select("doc_id", "text"))
+
+
+def near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its class of near copies, and whether it is the one that stays."""
+    return find_near_duplicates(read(spark, data_dir).select("doc_id", "text")).drop("text")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its quality score, learnt from the labels that are not held out."""
+    scored = score_quality(read(spark, data_dir), QUALITY_TEST.training_labels(spark, data_dir))
+    return scored.select("doc_id", QUALITY_TEST.applies(), "score", "predicted")
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """The network, trained on the folder's documents and the labels that are not held out."""
+    return train_toxicity_model(read(spark, data_dir), TOXICITY_TEST.training_labels(spark, data_dir))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its toxicity score."""
+    scored = score_toxicity(read(spark, data_dir), toxicity_model(spark, data_dir))
+    return scored.select("doc_id", TOXICITY_TEST.applies(), "score", "predicted")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its pseudo-likelihood under a model of the corpus itself."""
+    docs = read(spark, data_dir).select("doc_id", "text")
+    return score_pseudo_likelihood(docs, train_language_model(docs)).drop("text")
+
+
+def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per piece of a document: a checksum of its token ids, and its place in a sequence."""
+    pieces = tokenize_into_pieces(read(spark, data_dir))
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
 def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: how many of its words lie in benchmark passages, and of which items."""
     docs = read(spark, data_dir).select("doc_id", "text")

@@ -26,10 +26,10 @@ SHARD_WORDS = 1_000_000
 # Where each stage of training ends, in sixteenths of the corpus. The first ones are short, because
 # the tasks' weights drift apart fastest at the start.
 _STAGE_ENDS = (1, 4, 16)
-_RATE = 0.005
+_RATE = 0.02
 _OWN_SYMBOLS = 2000
 _UNKNOWN = window_network.SYMBOLS - 1
-_TRAINED = ("embeddings", "hidden", "output")
+_TRAINED = ("embeddings", "hidden", "classes", "members")
 
 
 @dataclass(frozen=True)
@@ -54,7 +54,7 @@ class Lexicon:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A lexicon and the network's weights. It takes 18 bytes per word and 100 kB besides."""
+    """A lexicon and the network's weights. It takes 18 bytes per word and 300 kB besides."""
 
     lexicon: Lexicon
     parameters: Parameters

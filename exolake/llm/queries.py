@@ -109,7 +109,6 @@ def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("item_ids").cast("long").alias("n_items"),
         F.sha2(_listed(item_names), 256).alias("items_sha256"),
         "contaminated",
-        "hit_spans",
     )
 
 

@@ -31,7 +31,7 @@ _STEPS_PER_SEARCH = 60
 _TRAINING_BATCH = 128
 _SCORING_BATCH = 1024
 # Some toxic labels have no visible cause. Their loss is bounded, so that they are not memorised.
-_UNEXPLAINED = 0.3
+UNEXPLAINED = 0.3
 
 
 @dataclass(frozen=True)
@@ -94,12 +94,12 @@ class ToxicityModel:
     def gradients(self, inputs: Inputs, windows: np.ndarray, toxic: np.ndarray) -> Parameters:
         """The gradients of the mean loss of the windows with these numbers.
 
-        The loss is -ln(1 - p) for a clean window and -ln(_UNEXPLAINED + p) for a toxic one.
+        The loss is -ln(1 - p) for a clean window and -ln(UNEXPLAINED + p) for a toxic one.
         """
         vectors, words = self._word_vectors(inputs), inputs.windows.values[windows].T
         run = recurrent.forward(self.parameters, vectors[words], words >= 0, training=True)
         chance = sigmoid(run.logits)
-        d_logits = chance * np.where(toxic, (chance - 1) / (_UNEXPLAINED + chance), 1) / len(toxic)
+        d_logits = chance * np.where(toxic, (chance - 1) / (UNEXPLAINED + chance), 1) / len(toxic)
         gradients, d_inputs = recurrent.backward(self.parameters, run, d_logits)
         d_vectors = sum_by_row(words[words > 0], d_inputs[words > 0].T, len(vectors))
         d_sums = np.split(d_vectors * (1 - vectors**2), 2, axis=1)

@@ -39,10 +39,11 @@ def sigmoid(values: np.ndarray) -> np.ndarray:
 
 
 def softmax(scores: np.ndarray) -> np.ndarray:
-    """Probabilities along the first axis."""
-    weights = np.exp(scores - scores.max(axis=0))
-    weights /= weights.sum(axis=0)
-    return weights
+    """Turn scores into probabilities along the first axis, in place."""
+    scores -= scores.max(axis=0)
+    np.exp(scores, out=scores)
+    scores *= 1 / scores.sum(axis=0)
+    return scores
 
 
 def sum_by_row(rows: np.ndarray, gradients: np.ndarray, size: int) -> np.ndarray:

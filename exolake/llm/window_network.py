@@ -1,15 +1,18 @@
 """A network that predicts a hidden symbol from the symbols on both sides of it.
 
-The neighbours' embeddings feed one hidden layer. The symbols are laid out in a square, and the
-output chooses first a row and then a column within it, which costs two small softmaxes in place of
-one large one (Li, Qin, Yang and Liu, NeurIPS 2016). Arrays have one column per prediction.
+The neighbours' embeddings feed one hidden layer. The output chooses first a class of symbols and then
+a member of that class, which costs two small softmaxes in place of a large one (Goodman, ICASSP
+2001). Arrays have one column per prediction.
 """
 
+from typing import NamedTuple
+
 import numpy as np
 
-from exolake.llm.text_arrays import Ragged
+from exolake.llm.text_arrays import Ragged, offsets_of
 from exolake.llm.training import Adam, Parameters, softmax, sum_by_row
 
+# There are this many classes, with as many members each.
 SIDE = 48
 SYMBOLS = SIDE * SIDE
 # The neighbours that are seen, and the symbol that stands for those beyond either end of the text.
@@ -17,10 +20,22 @@ NEIGHBOURS = np.array([-2, -1, 1, 2])
 EDGE = SYMBOLS
 _EMBEDDING = 8
 _UNITS = 24
-_BATCH = 2048
+_BATCH = 4000
 _MIN_STEPS = 50
 
 
+class _Pass(NamedTuple):
+    """A batch, put in the `order` of its symbols' classes. The last axis of the arrays follows it."""
+
+    order: np.ndarray
+    by_class: list[slice]
+    inputs: np.ndarray
+    hidden: np.ndarray
+    # The probabilities of the classes above those of the true class's members, and the true choices.
+    probabilities: np.ndarray
+    chosen: tuple[np.ndarray, np.ndarray]
+
+
 def initial_parameters(symbol_counts: np.ndarray) -> Parameters:
     """Weights under which the network predicts every symbol by its frequency alone."""
     random = np.random.default_rng(0)
@@ -29,9 +44,10 @@ def initial_parameters(symbol_counts: np.ndarray) -> Parameters:
     parameters = {
         "embeddings": random.normal(0, 0.1, (SYMBOLS + 1, _EMBEDDING)),
         "hidden": random.normal(0, inputs**-0.5, (_UNITS, inputs)),
-        "output": np.zeros((2 * SIDE, _UNITS)),
-        "row_bias": np.log(square.sum(axis=1, keepdims=True) / square.sum()),
-        "column_bias": np.log(square / square.sum(axis=1, keepdims=True)),
+        "classes": np.zeros((SIDE, _UNITS)),
+        "members": np.zeros((SIDE, SIDE, _UNITS)),
+        "class_bias": np.log(square.sum(axis=1, keepdims=True) / square.sum()),
+        "member_bias": np.log(square / square.sum(axis=1, keepdims=True))[..., None],
     }
     return {name: np.ascontiguousarray(values, np.float32) for name, values in parameters.items()}
 
@@ -49,22 +65,28 @@ def log_probabilities(parameters: Parameters, texts: Ragged) -> np.ndarray:
     around, result = contexts(texts), np.empty(len(texts.values))
     for start in range(0, len(result), _BATCH):
         batch = slice(start, start + _BATCH)
-        *_, probabilities, chosen = _forward(parameters, around[batch], texts.values[batch])
-        result[batch] = np.log(probabilities[chosen] + 1e-37).sum(axis=0)
+        run = _forward(parameters, around[batch], texts.values[batch])
+        result[start + run.order] = np.log(run.probabilities[run.chosen] + 1e-37).sum(axis=0)
     return result
 
 
 def gradients(parameters: Parameters, around: np.ndarray, symbols: np.ndarray) -> Parameters:
     """The gradients of the mean negative log-probability. The biases stay at the corpus counts."""
-    inputs, hidden, d_scores, chosen = _forward(parameters, around, symbols)
+    order, by_class, inputs, hidden, d_scores, chosen = _forward(parameters, around, symbols)
     d_scores[chosen] -= 1
-    d_hidden = parameters["output"].T @ d_scores * (1 - hidden**2) / len(symbols)
+    d_classes, d_members = np.split(d_scores, 2)
+    d_hidden = parameters["classes"].T @ d_classes
+    for weights, part in zip(parameters["members"], by_class, strict=True):
+        d_hidden[:, part] += weights.T @ d_members[:, part]
+    d_hidden *= (1 - hidden**2) / len(symbols)
     by_coordinate = parameters["hidden"].reshape(_UNITS, -1, _EMBEDDING).T.reshape(-1, _UNITS)
     d_inputs = (by_coordinate @ d_hidden).reshape(_EMBEDDING, -1)
+    averaging = hidden.T / len(symbols)
     return {
-        "embeddings": sum_by_row(around.T.astype(np.intp).ravel(), d_inputs, SYMBOLS + 1),
-        "hidden": d_hidden @ inputs,
-        "output": d_scores @ hidden.T / len(symbols),
+        "embeddings": sum_by_row(around[order].T.astype(np.intp).ravel(), d_inputs, SYMBOLS + 1),
+        "hidden": d_hidden @ inputs.T,
+        "classes": d_classes @ averaging,
+        "members": np.stack([d_members[:, part] @ averaging[part] for part in by_class]),
     }
 
 
@@ -78,12 +100,19 @@ def trained(parameters: Parameters, texts: Ragged, rate: float) -> Parameters:
     return optimiser.parameters
 
 
-def _forward(parameters: Parameters, around: np.ndarray, symbols: np.ndarray) -> tuple:
-    """The inputs, the hidden layer, both softmaxes stacked, and the index of the true choices."""
-    column, row = np.divmod(symbols.astype(np.intp), SIDE)
-    inputs = parameters["embeddings"].take(around, axis=0).reshape(len(symbols), -1)
-    hidden = np.tanh(parameters["hidden"] @ inputs.T)
-    scores = parameters["output"] @ hidden
-    scores[:SIDE] = softmax(scores[:SIDE] + parameters["row_bias"])
-    scores[SIDE:] = softmax(scores[SIDE:] + parameters["column_bias"].take(row, axis=0).T)
-    return inputs, hidden, scores, (np.stack([row, SIDE + column]), np.arange(len(symbols)))
+def _forward(parameters: Parameters, around: np.ndarray, symbols: np.ndarray) -> _Pass:
+    order = np.argsort(symbols % SIDE, kind="stable")
+    members, classes = np.divmod(symbols[order], SIDE)
+    ends = offsets_of(np.bincount(classes, minlength=SIDE)).tolist()
+    by_class = list(map(slice, ends[:-1], ends[1:]))
+    inputs = parameters["embeddings"].take(around[order], axis=0).reshape(len(symbols), -1).T
+    hidden = np.tanh(parameters["hidden"] @ inputs)
+    scores = np.empty((2 * SIDE, len(symbols)), hidden.dtype)
+    np.matmul(parameters["classes"], hidden, out=scores[:SIDE])
+    scores[:SIDE] += parameters["class_bias"]
+    for weights, bias, part in zip(parameters["members"], parameters["member_bias"], by_class):
+        scores[SIDE:, part] = weights @ hidden[:, part] + bias
+    for choice in np.split(scores, 2):
+        softmax(choice)
+    chosen = np.stack([classes, SIDE + members]), np.arange(len(symbols))
+    return _Pass(order, by_class, inputs, hidden, scores, chosen)

@@ -85,7 +85,7 @@ class _Search:
         self._add(sizes, 1)
 
     def completions(self) -> Iterator[Bin]:
-        """Each undominated bin around the largest size. Its sizes are out of stock until the next."""
+        """Each undominated bin around the largest size, out of stock until the next is taken."""
         largest = self.in_stock.bit_length() - 1
         room = self.capacity - largest
         self._add([largest], -1)
@@ -120,7 +120,9 @@ class _Search:
         self.steps_left -= room // 32
         return sums
 
-    def _selections(self, total: int, most: int, sums: int, failed: dict[int, int]) -> Iterator[Bin]:
+    def _selections(
+        self, total: int, most: int, sums: int, failed: dict[int, int]
+    ) -> Iterator[Bin]:
         """The selections with this total and no size above `most`, those with large sizes first."""
         if not total:
             yield ()

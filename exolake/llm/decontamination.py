@@ -101,7 +101,9 @@ def _hits(
     if fits:
         hits = probes.join(F.broadcast(windows), "hash").where(_joined(words) == F.col("window"))
     else:
-        hits = splittable_join(probes.withColumn("window", _joined(words)), windows, "window", "semi")
+        hits = splittable_join(
+            probes.withColumn("window", _joined(words)), windows, "window", "semi"
+        )
 
     start = F.col("base") + F.col("offset")
     hits = hits.select(*KEY, "window", start.alias("start"), (start + F.col("length")).alias("end"))
@@ -110,7 +112,9 @@ def _hits(
         F.sort_array(F.collect_list("start")).alias("starts"),
         F.sort_array(F.collect_list("end")).alias("ends"),
     )
-    covered = covered.select(*KEY, spans.merged_spans(F.col("starts"), F.col("ends")).alias("spans"))
+    covered = covered.select(
+        *KEY, spans.merged_spans(F.col("starts"), F.col("ends")).alias("spans")
+    )
     items = (
         splittable_join(hits.select(*KEY, "window").distinct(), item_windows, "window", "inner")
         .groupBy(*KEY)
@@ -139,7 +143,7 @@ def _item_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
 
 
 def _document_windows(docs: DataFrame, lengths: list[int]) -> DataFrame:
-    """A row per window: the `words` of its stretch, which begins at `base`, `offset` and `length`."""
+    """Per window: the `words` of its stretch, which begins at `base`, `offset` and `length`."""
     tokenized = keyed(docs).select(*KEY, words_of(ascii_lower(F.col("text"))).alias("all_words"))
     reach = _STRETCH_WORDS + max(lengths) - 1
     stretches = F.transform(

@@ -24,7 +24,7 @@ def whole_text() -> Column:
 
 
 def keyed(docs: DataFrame) -> DataFrame:
-    """The KEY columns, `text` without nulls, and all of the caller's columns in the struct `row`."""
+    """The KEY columns, `text` without nulls, and the caller's columns in the struct `row`."""
     doc_id = F.col("doc_id").cast("long")
     return docs.select(
         F.coalesce(doc_id, F.lit(2**63 - 1)).alias("id_key"),
@@ -37,8 +37,8 @@ def keyed(docs: DataFrame) -> DataFrame:
 def beside_rows(docs: DataFrame, findings: DataFrame, **measures: Column) -> DataFrame:
     """Left-join `findings`, which has at most one row per KEY, to `keyed(docs)`.
 
-    `measures` of the text are taken before the join, so the text crosses the shuffle once or, if the
-    caller drops it, not at all. A row that is repeated very often can be split over tasks.
+    `measures` of the text are taken before the join, so the text crosses the shuffle once or, if
+    the caller drops it, not at all. A row that is repeated very often can be split over tasks.
     """
     joined = splittable_join(keyed(docs).withColumns(measures).drop("text"), findings, KEY)
     return joined.withColumn("text", F.col("row.text")).withColumn("text", whole_text())
@@ -46,7 +46,9 @@ def beside_rows(docs: DataFrame, findings: DataFrame, **measures: Column) -> Dat
 
 def with_results(rows: DataFrame, results: Mapping[str, Column]) -> DataFrame:
     """The caller's columns from the struct `row`, and `results` in place of or after them."""
-    own = {name.lower(): F.col("row")[name].alias(name) for name in rows.schema["row"].dataType.names}
+    own = {
+        name.lower(): F.col("row")[name].alias(name) for name in rows.schema["row"].dataType.names
+    }
     return rows.select(*(own | {name: c.alias(name) for name, c in results.items()}).values())
 
 

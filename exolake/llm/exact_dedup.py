@@ -42,7 +42,9 @@ def mark_exact_duplicates(docs: DataFrame) -> DataFrame:
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """The rows that `mark_exact_duplicates` keeps, with all their columns unchanged."""
     rows = keyed(docs).select(
-        F.col("row.doc_id").cast("long").alias("id"), normalized(F.col("text")).alias("content"), "row"
+        F.col("row.doc_id").cast("long").alias("id"),
+        normalized(F.col("text")).alias("content"),
+        "row",
     )
     return with_results(_mark(rows, F.col("row")).where("kept"), {})
 

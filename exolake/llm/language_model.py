@@ -36,8 +36,8 @@ _TRAINED = ("embeddings", "hidden", "classes", "members")
 class Lexicon:
     """The network's symbol for each word, and the word's share of that symbol in the corpus.
 
-    The commonest words have a symbol each, the next ones share some, and all that are left share the
-    last one equally. The arrays' final entries, at index -1, are for these.
+    The commonest words have a symbol each, the next ones share some, and all that are left share
+    the last one equally. The arrays' final entries, at index -1, are for these.
     """
 
     words: pd.Index
@@ -106,7 +106,9 @@ def score_pseudo_likelihood(docs: DataFrame, model: LanguageModel) -> DataFrame:
     scored = keyed(docs).select("row", pseudo_likelihood(F.make_valid_utf8("text")).alias("sums"))
     words, total = F.col("sums.n_words"), F.col("sums.log_likelihood")
     perplexity = F.exp(F.try_divide(-total, words))
-    return with_results(scored, {"n_words": words, "log_likelihood": total, "perplexity": perplexity})
+    return with_results(
+        scored, {"n_words": words, "log_likelihood": total, "perplexity": perplexity}
+    )
 
 
 def count_lexicon(texts: DataFrame, max_words: int) -> Lexicon:
@@ -139,7 +141,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _train_stage(encoded: DataFrame, parameters: Parameters, shard_words: int) -> Parameters:
-    """Train on each shard from the same start, and average the results by their numbers of words."""
+    """Train on each shard from the same start, and average the results by the shards' sizes."""
     words = (encoded.agg(F.sum("bytes")).first()[0] or 0) // 2
     if not words:
         return parameters
@@ -148,7 +150,9 @@ def _train_stage(encoded: DataFrame, parameters: Parameters, shard_words: int) -
         texts = Ragged.from_arrow(shard.sort_by("hash")["symbols"], np.uint16)
         result = window_network.trained(parameters, texts, _RATE)
         values = np.concatenate([result[name].ravel() for name in _TRAINED], dtype=np.float64)
-        return pa.table({"index": np.arange(len(values)), "part": values * len(texts.values) / words})
+        return pa.table(
+            {"index": np.arange(len(values)), "part": values * len(texts.values) / words}
+        )
 
     averaged = (
         encoded.groupBy(F.pmod("hash", F.lit(-(-words // shard_words))).alias("shard"))
@@ -159,5 +163,6 @@ def _train_stage(encoded: DataFrame, parameters: Parameters, shard_words: int) -
     values = averaged.toArrow().sort_by("index")["value"].to_numpy()
     parts = np.split(values, np.cumsum([parameters[name].size for name in _TRAINED])[:-1])
     return parameters | {
-        name: part.reshape(parameters[name].shape) for name, part in zip(_TRAINED, parts, strict=True)
+        name: part.reshape(parameters[name].shape)
+        for name, part in zip(_TRAINED, parts, strict=True)
     }

@@ -75,7 +75,9 @@ def _template_words(
     spark: SparkSession, templates: Sequence[tuple[str, str]]
 ) -> list[tuple[str, list[str]]]:
     """Each template's label and distinct words, split by the same expression as the documents."""
-    table = _literal_table(spark, [{"label": a, "text": b} for a, b in templates], "label string, text string")
+    table = _literal_table(
+        spark, [{"label": a, "text": b} for a, b in templates], "label string, text string"
+    )
     words = F.array_distinct(words_of(ascii_lower(F.col("text"))))
     return [(label, words) for label, words in table.select("label", words).collect() if words]
 
@@ -129,7 +131,10 @@ def _frequency_ranks(blocks: DataFrame, vocabulary: list[str]) -> dict[str, int]
 
 
 def _containment_join(
-    blocks: DataFrame, word_sets: list[tuple[str, list[str]]], ranks: dict[str, int], threshold: float
+    blocks: DataFrame,
+    word_sets: list[tuple[str, list[str]]],
+    ranks: dict[str, int],
+    threshold: float,
 ) -> DataFrame:
     """The (row_number, block, label, containment) of all matches, possibly more than once."""
     prefixes = []
@@ -141,7 +146,9 @@ def _containment_join(
             for place, rank in enumerate(template[: len(template) - needed + 1])
         ]
     index = _literal_table(
-        blocks.sparkSession, prefixes, "rank int, label string, template array<int>, needed int, skipped int"
+        blocks.sparkSession,
+        prefixes,
+        "rank int, label string, template array<int>, needed int, skipped int",
     )
     fewest_needed = min((entry["needed"] for entry in prefixes), default=1)
     prefix_ranks = {entry["rank"] for entry in prefixes}
@@ -164,6 +171,6 @@ def _containment_join(
 
 
 def _literal_table(spark: SparkSession, rows: list[dict], schema: str) -> DataFrame:
-    """A small table that is built in the JVM, where `createDataFrame` would start Python workers."""
+    """A small table built in the JVM, where `createDataFrame` would start Python workers."""
     parsed = F.from_json(F.lit(json.dumps(rows)), ArrayType(StructType.fromDDL(schema)))
     return spark.range(1, numPartitions=1).select(F.inline(parsed))

@@ -38,9 +38,10 @@ def remove_repeated_lines(
     occurrence of every line stays. Lines end at line feeds and are compared without the white space
     around them. Blank lines neither count nor break a run, and go only from inside a deleted run.
 
-    `removed_lines` holds the deleted line numbers, from 0. `repeated_runs` holds the maximal runs of
-    at least `min_run_lines` lines that occur twice or more, originals included; these may overlap.
-    Null and empty texts have no lines and stay as they are. A text may lose all of its lines.
+    `removed_lines` holds the deleted line numbers, from 0. `repeated_runs` holds the maximal runs
+    of at least `min_run_lines` lines that occur twice or more, originals included; these may
+    overlap. Null and empty texts have no lines and stay as they are. A text may lose all of its
+    lines.
     """
     removed = spans.or_no_spans(F.col("removed"))
     n_lines = F.when(F.col("text") == "", 0).otherwise(F.size(F.split("text", "\n")))
@@ -60,14 +61,20 @@ def drop_repeated_lines(
     docs: DataFrame, min_run_lines: int = MIN_RUN_LINES, min_line_chars: int = MIN_LINE_CHARS
 ) -> DataFrame:
     """Change `text` as `remove_repeated_lines` does, and drop the rows that this leaves blank."""
-    found = _beside_repeats(docs, min_run_lines, min_line_chars).withColumn("text", _remaining_text())
+    found = _beside_repeats(docs, min_run_lines, min_line_chars).withColumn(
+        "text", _remaining_text()
+    )
     untouched = F.size(spans.or_no_spans(F.col("removed"))) == 0
-    return with_results(found.where(untouched | F.col("text").rlike(r"\S")), {"text": F.col("text")})
+    return with_results(
+        found.where(untouched | F.col("text").rlike(r"\S")), {"text": F.col("text")}
+    )
 
 
 def _remaining_text() -> Column:
     removed = F.col("removed")
-    kept = spans.evaluated_once(F.split("text", "\n"), lambda each: spans.outside_spans(each, removed))
+    kept = spans.evaluated_once(
+        F.split("text", "\n"), lambda each: spans.outside_spans(each, removed)
+    )
     return F.when(F.size(removed) > 0, F.array_join(kept, "\n")).otherwise(F.col("row.text"))
 
 
@@ -81,7 +88,9 @@ def _beside_repeats(docs: DataFrame, min_run_lines: int, min_line_chars: int) ->
 
     ranks = array.intervals(common_prefixes, min_run_lines)
     ranks = ranks.join(longest_repeats(common_prefixes), "rank")
-    starts = splittable_join(array.suffixes(), ranks.where(F.col("repeat") >= min_run_lines), "rank", "inner")
+    starts = splittable_join(
+        array.suffixes(), ranks.where(F.col("repeat") >= min_run_lines), "rank", "inner"
+    )
     starts = materialize(starts.select("position", "interval", "repeat"), "run-starts")
     copied_runs = all_but_first(starts, "interval", ["position"])
     copied_lines = all_but_first(lines.where("is_long"), "symbol", ["position"])
@@ -130,7 +139,9 @@ def _repeated_lines(docs: DataFrame, min_line_chars: int) -> DataFrame:
         .withColumn("rest", F.max("number").over(stretch) - F.col("number") + 1)
         .sortWithinPartitions(*KEY, "number")
         .withColumn("position", F.monotonically_increasing_id())
-        .selectExpr(*KEY, "line", "symbol", "is_long", "position", "position + rest AS end", "length")
+        .selectExpr(
+            *KEY, "line", "symbol", "is_long", "position", "position + rest AS end", "length"
+        )
     )
 
 
@@ -156,6 +167,11 @@ def _spans_per_document(marked: DataFrame) -> DataFrame:
             runs("repeat", is_maximal).alias("runs"),
             runs("copied", lambda *_: F.lit(True)).alias("copies"),
         )
-        .select(*KEY, "runs", F.col("copies.start").alias("starts"), F.sort_array("copies.end").alias("ends"))
+        .select(
+            *KEY,
+            "runs",
+            F.col("copies.start").alias("starts"),
+            F.sort_array("copies.end").alias("ends"),
+        )
         .select(*KEY, "runs", spans.merged_spans(F.col("starts"), F.col("ends")).alias("removed"))
     )

@@ -5,8 +5,8 @@
    much of its weight in shingles of its own can reach the threshold with no other, and stops here.
 3. Texts with an equal band are candidates. Each bucket is led by its most typical text, and the
    buckets of one leader make up a neighbourhood.
-4. A task verifies one tile of a neighbourhood by exact weighted Jaccard similarity, and returns only
-   a link per text. The leader is in every tile, so a large group of true copies takes linear work.
+4. A task verifies one tile of a neighbourhood by exact weighted Jaccard similarity, and returns one
+   link per text. The leader is in every tile, so a large group of true copies takes linear work.
    Texts that do not reach their leader are then compared with all other tiles, so no link is lost.
 5. The connected components of the links are the classes.
 """
@@ -27,7 +27,9 @@ from exolake.operators.graphs import connected_components
 from exolake.operators.joins import splittable_join
 from exolake.storage.scratch import materialize, materialize_large
 
-_SKETCHES = "digest string, total double, shared double, shingles binary, weights binary, bands array<long>"
+_SKETCHES = (
+    "digest string, total double, shared double, shingles binary, weights binary, bands array<long>"
+)
 _TILE_SHINGLES = 2**19
 # Allows for rounding, so that a similarity exactly at the threshold counts.
 _TOLERANCE = 1e-9
@@ -79,7 +81,9 @@ def _classes(docs: DataFrame, matching: Matching) -> DataFrame:
     )
     links = _verified_links(materialize_large(sketches, "sketches"), matching)
 
-    members = splittable_join(members, connected_components(links).toDF("digest", "group"), "digest")
+    members = splittable_join(
+        members, connected_components(links).toDF("digest", "group"), "digest"
+    )
     members = members.withColumn("group", F.coalesce("group", "digest")).drop("digest")
     members = materialize(members, "classes")
     classes = members.groupBy("group").agg(
@@ -101,7 +105,9 @@ def _sketch(block: pa.Table, vectors: Vectors, matching: Matching) -> pa.Table:
     sampler = Sampler.of(matching.bands * matching.samples_per_band)
     bands = [
         band_keys(sampler.sample(shingles.values[start:end], weights[start:end]), matching.bands)
-        for start, end in zip(shingles.offsets[:-1][can_match], shingles.offsets[1:][can_match], strict=True)
+        for start, end in zip(
+            shingles.offsets[:-1][can_match], shingles.offsets[1:][can_match], strict=True
+        )
     ]
     columns = {
         "digest": block["digest"],
@@ -123,11 +129,14 @@ def _verified_links(sketches: DataFrame, matching: Matching) -> DataFrame:
     def verify(rows: DataFrame, *tile: str) -> DataFrame:
         loaded = splittable_join(rows, sketches.drop("bands"), "digest", "inner")
         verified = loaded.groupBy("leader", *tile).applyInArrow(
-            lambda texts: _connect(texts, matching.threshold), "leader string, digest string, root string"
+            lambda texts: _connect(texts, matching.threshold),
+            "leader string, digest string, root string",
         )
         return materialize_large(verified, "verified")
 
-    within = tiled.where(~is_leader).unionByName(tiled.where(is_leader).withColumn("tile", every_tile))
+    within = tiled.where(~is_leader).unionByName(
+        tiled.where(is_leader).withColumn("tile", every_tile)
+    )
     rooted = verify(within.withColumns({"root": F.col("digest"), "probes": F.lit(True)}), "tile")
 
     split = tiled.where((F.col("tiles") > 1) & ~is_leader).join(rooted, ["leader", "digest"])
@@ -135,7 +144,9 @@ def _verified_links(sketches: DataFrame, matching: Matching) -> DataFrame:
     strays = split.where(F.col("root") != F.col("leader"))
     if not strays.isEmpty():
         parties = strays.groupBy("leader").agg(_tiles_needed(matching.tile_texts).alias("parties"))
-        visitors = splittable_join(strays, parties, "leader", "inner").withColumn("tile", every_tile)
+        visitors = splittable_join(strays, parties, "leader", "inner").withColumn(
+            "tile", every_tile
+        )
         visitors = visitors.withColumns(
             {"party": F.pmod(F.xxhash64("digest"), F.col("parties")), "probes": F.lit(True)}
         )
@@ -194,4 +205,6 @@ def _connect(texts: pa.Table, threshold: float) -> pa.Table:
             overlap = np.add.reduceat(common, shingles.offsets[:-1], dtype=np.float64)
             joined = np.append(roots[overlap >= needed], roots[row])
             roots[np.isin(roots, joined)] = joined.min()
-    return texts.select(["leader", "digest"]).append_column("root", pa.array(list(names)).take(roots))
+    return texts.select(["leader", "digest"]).append_column(
+        "root", pa.array(list(names)).take(roots)
+    )

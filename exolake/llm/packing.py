@@ -64,14 +64,18 @@ def pack_pieces(
     The pieces of a sequence lie without gaps from offset 0. Of pieces with equal lengths, any may
     take either place.
     """
-    numbered = rows.select(F.monotonically_increasing_id().alias("number"), F.struct("*").alias("row"))
+    numbered = rows.select(
+        F.monotonically_increasing_id().alias("number"), F.struct("*").alias("row")
+    )
     numbered = materialize_large(numbered, "pieces")
     lengths = numbered.select("number", "row.length")
     shards = -(-lengths.where(F.col("length") != capacity).count() // shard_pieces) or 1
     places = (
         lengths.where(~F.col("length").eqNullSafe(capacity))
         .groupBy(F.pmod(F.xxhash64("number"), F.lit(shards)).alias("shard"))
-        .applyInArrow(lambda shard: _place(shard, capacity), "number long, leader long, offset long")
+        .applyInArrow(
+            lambda shard: _place(shard, capacity), "number long, leader long, offset long"
+        )
     )
     # A sequence is numbered like its first piece, and a full piece is a sequence by itself.
     return with_results(
@@ -88,7 +92,9 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
         .agg(in_order.alias("pieces"))
         .select(
             "sequence_id",
-            F.aggregate("pieces.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
+            F.aggregate(
+                "pieces.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)
+            ).alias("ids"),
             F.col("pieces.doc_id").alias("doc_ids"),
             F.col("pieces.offset").alias("offsets"),
         )

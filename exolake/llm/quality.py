@@ -26,7 +26,10 @@ _QUANTILES = 2000
 # Bytes are counted in these groups, and all others in one more.
 _BYTE_GROUPS = [ascii_lowercase, ascii_uppercase, digits, " ", "\t\r", "\n", *punctuation]
 _GROUP_OF_BYTE = np.array(
-    [next((n for n, group in enumerate(_BYTE_GROUPS, 1) if chr(b) in group), 0) for b in range(256)],
+    [
+        next((n for n, group in enumerate(_BYTE_GROUPS, 1) if chr(b) in group), 0)
+        for b in range(256)
+    ],
     np.uint8,
 )
 _MEASURES = len(_BYTE_GROUPS) + 9
@@ -41,13 +44,15 @@ def score_quality(
     """Add `strength`, `score` (0 to 1) and `predicted` (1 from PASS_SCORE on, else 0).
 
     `labels` has `doc_id` and `label`. The model learns from pairs of a document labelled 1 and one
-    labelled 0, among at most `max_rows_per_label` of each. The cut is the `reject_share` quantile of
-    the strengths of all rows, to within 0.01% of the rows; by default it is the quantile that agrees
-    best with the training labels. The score is the strength on a logistic scale on which the cut
-    lies at PASS_SCORE, and rows that tie with the cut pass. Null and empty texts are scored as texts
-    without words. Unless both labels occur there is no preference, and every row scores 0.5.
+    labelled 0, among at most `max_rows_per_label` of each. The cut is the `reject_share` quantile
+    of the strengths of all rows, to within 0.01% of the rows; by default it is the quantile that
+    agrees best with the training labels. The score is the strength on a logistic scale on which the
+    cut lies at PASS_SCORE, and rows that tie with the cut pass. Null and empty texts are scored as
+    texts without words. Unless both labels occur there is no preference, and every row scores 0.5.
     """
-    measured = keyed(docs).select(*KEY, "row.doc_id", text_measures(F.col("text")).alias("measures"))
+    measured = keyed(docs).select(
+        *KEY, "row.doc_id", text_measures(F.col("text")).alias("measures")
+    )
     measured = materialize(measured, "measures")
     sample = labelled_sample(measured, labels, "measures", max_rows_per_label).toArrow()
     sample = sample.sort_by([("draw", "ascending"), ("label", "ascending")])

@@ -77,7 +77,9 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
     """The network, trained on the folder's documents and the labels that are not held out."""
-    return train_toxicity_model(read(spark, data_dir), TOXICITY_TEST.training_labels(spark, data_dir))
+    return train_toxicity_model(
+        read(spark, data_dir), TOXICITY_TEST.training_labels(spark, data_dir)
+    )
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -65,8 +65,10 @@ def forward(
     return Pass(logits, attention, votes, np.array(states), steps)
 
 
-def backward(parameters: Parameters, run: Pass, d_logits: np.ndarray) -> tuple[Parameters, np.ndarray]:
-    """The gradients of the parameters and of the inputs, given those of a training pass's logits."""
+def backward(
+    parameters: Parameters, run: Pass, d_logits: np.ndarray
+) -> tuple[Parameters, np.ndarray]:
+    """The gradients of the parameters and inputs, given those of a training pass's logits."""
     units = parameters["recurrent"].shape[-1]
     d_votes = run.attention * d_logits
     d_relevance = d_votes * (run.votes - (run.logits - parameters["bias"]))
@@ -74,7 +76,9 @@ def backward(parameters: Parameters, run: Pass, d_logits: np.ndarray) -> tuple[P
     d_readings = np.stack([d_aligned, d_aligned[::-1]], axis=1)
     d_states = parameters["readout"].mT @ d_readings
 
-    gradients = {name: np.zeros_like(parameters[name]) for name in ("input", "recurrent", "gate_bias")}
+    gradients = {
+        name: np.zeros_like(parameters[name]) for name in ("input", "recurrent", "gate_bias")
+    }
     gradients["readout"] = (d_readings @ run.states.mT).sum(axis=0)
     gradients["bias"] = d_logits.sum(keepdims=True)
     d_both, d_state = [], 0

@@ -1,8 +1,8 @@
 """Weigh the word shingles of every text by TF-IDF, with document frequencies of the whole corpus.
 
-A corpus has about as many different shingles as words, so a row for each would dwarf it. Instead the
-texts are dealt into blocks and the shingles into buckets, both of bounded size. A block sends each
-bucket one packed row of its counts, and gets back the totals of just the shingles that recur.
+A corpus has about as many different shingles as words, so a row for each would dwarf it. Instead
+the texts are dealt into blocks and the shingles into buckets, both of bounded size. A block sends
+each bucket one packed row of its counts, and gets back the totals of just the shingles that recur.
 
 Within its bucket a shingle is known by 32 bits. About one in 8,000 thus shares its count with
 another, which lowers its weight by a few percent. Texts are compared on all 64 bits.
@@ -55,7 +55,8 @@ def map_weighted_blocks(
     """Apply `describe` to each block of `texts` and its vectors. `texts` is read several times.
 
     `texts` has the column `words` from `word_hashes`. A text with fewer than `shingle_words` words
-    is one shingle. A weight is the count in the text times 1 + ln((1 + texts) / (1 + texts with it)).
+    is one shingle. A weight is the count in the text times 1 + ln((1 + texts) / (1 + texts with
+    it)).
     """
     total, size = texts.agg(F.count("*"), F.sum(F.length("words"))).first()
     parts = (size or 0) // (4 * block_words) + 1
@@ -75,8 +76,12 @@ def map_weighted_blocks(
         weights = occurrences * (1 + np.log((1 + total) / (1 + holders)))
         return describe(block, Vectors(shingles, weights.astype(np.float32), holders > 1))
 
-    blocks = texts.withColumn("block", F.pmod(F.xxhash64(*texts.columns), F.lit(parts))).groupBy("block")
-    totals = blocks.applyInArrow(count_block, _COUNTS).groupBy("bucket").applyInArrow(_add_up, _COUNTS)
+    blocks = texts.withColumn(
+        "block", F.pmod(F.xxhash64(*texts.columns), F.lit(parts))
+    ).groupBy("block")
+    totals = blocks.applyInArrow(count_block, _COUNTS).groupBy("bucket").applyInArrow(
+        _add_up, _COUNTS
+    )
     totals = materialize_large(totals, "shingle-counts")
     return blocks.cogroup(totals.groupBy("block")).applyInArrow(weigh_block, schema)
 

@@ -35,10 +35,10 @@ def remove_repeated_passages(docs: DataFrame, min_span_bytes: int = MIN_SPAN_BYT
     """Delete repeated passages from `text`, and add `removed_bytes` and `removed_spans`.
 
     A chunk is a copy if its digest occurs at an earlier place, in the order of document id and
-    byte. Adjacent copies go if together they have at least `min_span_bytes`, so common phrases stay.
-    So does a passage's first occurrence, and the partial chunk at either end of a later one. Spans
-    count the bytes of the UTF-8 text and never split a character. Null and empty texts stay as
-    they are.
+    byte. Adjacent copies go if together they have at least `min_span_bytes`, so common phrases
+    stay. So does a passage's first occurrence, and the partial chunk at either end of a later one.
+    Spans count the bytes of the UTF-8 text and never split a character. Null and empty texts stay
+    as they are.
     """
     chunked = keyed(docs).select(*KEY, chunks_of(F.col("text")).alias("chunks"))
     chunks = materialize_large(chunked, "chunks").select(*KEY, F.inline("chunks"))

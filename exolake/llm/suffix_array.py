@@ -21,7 +21,7 @@ from exolake.storage.scratch import materialize
 
 @dataclass(frozen=True)
 class SuffixArray:
-    """`levels[k]` ranks suffixes by their first 2^k symbols, in strings of at least half as many."""
+    """`levels[k]` ranks suffixes by their first 2^k symbols, in strings at least half as long."""
 
     levels: list[DataFrame]
     slice_ranks: int
@@ -35,7 +35,9 @@ class SuffixArray:
         leading_bits = F.shiftright("symbol", 64 - slice_ranks.bit_length())
         symbols = _with_total_before(strings.groupBy("symbol").count(), "symbol", leading_bits)
         ranked = splittable_join(strings, symbols, "symbol", "inner")
-        levels = [materialize(ranked.selectExpr("position", "end", "length", "before AS rank"), "ranks")]
+        levels = [
+            materialize(ranked.selectExpr("position", "end", "length", "before AS rank"), "ranks")
+        ]
         for level in range((longest or 0).bit_length()):
             levels.append(materialize(_doubled(levels[-1], 2**level, slice_ranks), "ranks"))
         return cls(levels, slice_ranks)
@@ -46,7 +48,7 @@ class SuffixArray:
         return union_all(finished).select("position", "end", "rank")
 
     def common_prefixes(self) -> DataFrame:
-        """Per distinct suffix: `rank`, `count`, `size`, and the `lcp` with the one sorted before."""
+        """Per distinct suffix: `rank`, `count`, `size`, and the `lcp` with the one before it."""
         size = F.col("end") - F.col("position")
         distinct = self.suffixes().groupBy("rank")
         distinct = distinct.agg(
@@ -60,7 +62,8 @@ class SuffixArray:
         # Most neighbours differ in their first symbol and need no closer look.
         pairs = _advanced(pairs, self.levels[0], 1).where(F.col("lcp") > 0)
         pairs = materialize(pairs, "neighbours")
-        # Each level settles one binary digit. A pair joins in at the highest digit that it can have.
+        # Each level settles one binary digit. A pair joins in at the highest digit that it can
+        # have.
         rest = F.col("limit") - 1
         highest = pairs.agg(F.max(rest)).first()[0] or 0
         descending = pairs.limit(0)

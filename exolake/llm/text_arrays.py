@@ -123,6 +123,8 @@ def hash_spans(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.
     """A 64-bit hash of each non-empty span of bytes."""
     limb_counts = (lengths + 7) >> 3
     spans, places = enumerate_rows(limb_counts)
-    limbs = packed_bytes(data, starts[spans] + 8 * places, np.minimum(lengths[spans] - 8 * places, 8))
+    limbs = packed_bytes(
+        data, starts[spans] + 8 * places, np.minimum(lengths[spans] - 8 * places, 8)
+    )
     scrambled = mix(mix(limbs) + places.astype(np.uint64) * GOLDEN)
     return np.add.reduceat(scrambled, offsets_of(limb_counts)[:-1]) + lengths.astype(np.uint64)

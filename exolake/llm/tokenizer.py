@@ -39,7 +39,7 @@ def load_encoder(definition: str) -> Callable[[str], np.ndarray]:
 
 
 def _quick_encoding(settings: dict) -> tiktoken.Encoding | None:
-    """The same vocabulary for tiktoken, if it is a byte-level BPE numbered in the order of merges."""
+    """The same vocabulary for tiktoken, if it is a byte-level BPE numbered in merge order."""
     model, splitter = settings["model"], settings["pre_tokenizer"] or {}
     extras = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
     plain = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
@@ -56,4 +56,6 @@ def _quick_encoding(settings: dict) -> tiktoken.Encoding | None:
         for token, number in model["vocab"].items()
         if number <= merged[-1]
     }
-    return tiktoken.Encoding("bpe", pat_str=_SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(
+        "bpe", pat_str=_SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )

@@ -122,7 +122,7 @@ class ToxicityModel:
             optimiser.rate *= 0.7
 
     def _word_vectors(self, inputs: Inputs) -> np.ndarray:
-        """Each word's own vector beside that of its characters. The first and last rows are zero."""
+        """Each word's vector beside that of its characters. The first and last rows are zero."""
         sums = [
             sum_by_row(word, self.parameters[table][row].T, inputs.known_words + 2)
             for table, (word, row) in inputs.lookups.items()

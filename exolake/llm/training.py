@@ -76,7 +76,9 @@ def _lowest_draws(rows: DataFrame, drawn_by: str, per_label: int) -> DataFrame:
     """Per label the rows with the lowest hashes. Only the hashes are gathered to find the limit."""
     drawn = materialize(rows.withColumn("draw", F.xxhash64(drawn_by)), "sample")
     lowest = union_all(
-        drawn.where(F.col("label") == label).select("label", "draw").orderBy("draw").limit(per_label)
+        drawn.where(F.col("label") == label).select(
+            "label", "draw"
+        ).orderBy("draw").limit(per_label)
         for label in (0, 1)
     )
     wanted = F.lit(False)

@@ -1,8 +1,8 @@
 """A network that predicts a hidden symbol from the symbols on both sides of it.
 
-The neighbours' embeddings feed one hidden layer. The output chooses first a class of symbols and then
-a member of that class, which costs two small softmaxes in place of a large one (Goodman, ICASSP
-2001). Arrays have one column per prediction.
+The neighbours' embeddings feed one hidden layer. The output chooses first a class of symbols and
+then a member of that class, which costs two small softmaxes in place of a large one (Goodman,
+ICASSP 2001). Arrays have one column per prediction.
 """
 
 from typing import NamedTuple
@@ -25,13 +25,14 @@ _MIN_STEPS = 50
 
 
 class _Pass(NamedTuple):
-    """A batch, put in the `order` of its symbols' classes. The last axis of the arrays follows it."""
+    """A batch in the `order` of its symbols' classes, which the arrays' columns follow."""
 
     order: np.ndarray
     by_class: list[slice]
     inputs: np.ndarray
     hidden: np.ndarray
-    # The probabilities of the classes above those of the true class's members, and the true choices.
+    # The probabilities of the classes above those of the true class's members, and the true
+    # choices.
     probabilities: np.ndarray
     chosen: tuple[np.ndarray, np.ndarray]
 

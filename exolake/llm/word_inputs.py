@@ -25,7 +25,7 @@ _PRIOR_COUNT = 10
 
 
 class Tokens(NamedTuple):
-    """Texts as numbers of distinct words, with the hash and the spaced spelling of each of those."""
+    """Texts as numbers of distinct words, with the hash and the spaced spelling of each word."""
 
     by_text: Ragged
     hashes: np.ndarray

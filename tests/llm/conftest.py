@@ -11,7 +11,7 @@ pytest.register_assert_rewrite("tests.llm.corpus")
 
 
 class WrittenTables(dict):
-    """The latest scratch table of each label, and the `plans` that made the tables of that label."""
+    """The latest scratch table of each label, and the `plans` behind all tables of that label."""
 
     def __init__(self):
         super().__init__()

@@ -27,7 +27,9 @@ def prose(seed: object, words: int = 80) -> str:
     """Invented words that share no passage with those of another seed."""
     choose = random.Random(str(seed))
     syllables = [first + second for first in "bdfklmnprst" for second in "aeiou"]
-    return " ".join("".join(choose.choices(syllables, k=choose.randint(1, 3))) for _ in range(words))
+    return " ".join(
+        "".join(choose.choices(syllables, k=choose.randint(1, 3))) for _ in range(words)
+    )
 
 
 def documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:

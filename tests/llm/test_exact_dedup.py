@@ -79,7 +79,9 @@ def test_texts_with_equal_hashes_are_still_told_apart(spark, monkeypatch):
     monkeypatch.setattr(exact_dedup.F, "xxhash64", lambda first, *_: F.length(first).cast("long"))
     rows = [(n, "x" * 40 + "abc"[n % 3]) for n in range(150)]
     marked = mark_exact_duplicates(documents(spark, rows))
-    assert rows_of(marked, "doc_id", "keep_id", "group_size") == [(n, n % 3, 50) for n in range(150)]
+    assert rows_of(marked, "doc_id", "keep_id", "group_size") == [
+        (n, n % 3, 50) for n in range(150)
+    ]
 
 
 def test_the_job_matches_its_statement(spark, written):

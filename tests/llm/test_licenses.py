@@ -14,7 +14,11 @@ from tests.support import rows_of, sample_folder
 # Made-up documents that quote licence wording.
 ROWS = [
     (1, "MIT-License. See the GNU general\npublic LICENSE, or the mit license"),
-    (2, "Permission is hereby granted, free of charge, to anybody\nobtaining a copy of this software and files"),
+    (
+        2,
+        "Permission is hereby granted, free of charge, to anybody\n"
+        "obtaining a copy of this software and files",
+    ),
     (3, "Licensed under CC BY-NC 4.0."),
     (3, "Licensed under CC BY-NC 4.0."),
     (4, "Submit license papers. All seats are reserved. Rights matter"),

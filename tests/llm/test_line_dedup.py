@@ -16,7 +16,9 @@ from tests.support import rows_of, sample_folder, table
 def brute_force(rows: list[tuple], run_lines: int, line_chars: int) -> list[tuple]:
     """The (doc_id, text, repeated_runs) of rows with distinct ids."""
     filled = {
-        doc_id: [(n, line) for n, raw in enumerate(text.split("\n")) if (line := raw.strip(" \t\r"))]
+        doc_id: [
+            (n, line) for n, raw in enumerate(text.split("\n")) if (line := raw.strip(" \t\r"))
+        ]
         for doc_id, text in rows
     }
     runs = Counter(
@@ -57,7 +59,9 @@ def test_suffixes_are_sorted_and_their_common_prefixes_are_exact(spark):
     suffix = {position: strings[position // 100][position % 100 :] for position, *_ in rows}
     in_order = sorted(suffix.values())
 
-    array = SuffixArray.build(table(spark, "position long, end long, length long, symbol long", *rows))
+    array = SuffixArray.build(
+        table(spark, "position long, end long, length long, symbol long", *rows)
+    )
     ranks = [(position, in_order.index(symbols)) for position, symbols in suffix.items()]
     assert rows_of(array.suffixes(), "position", "rank") == ranks
     assert rows_of(array.common_prefixes(), "rank", "lcp") == [

@@ -56,7 +56,9 @@ def test_without_a_preference_every_row_passes(spark, rows, known):
 
 def test_the_job_is_accurate_on_held_out_rows(spark):
     folder = sample_folder("sf0.01")
-    judged = queries.quality_scores(spark, folder).join(queries.read(spark, folder, "labels"), "doc_id")
+    judged = queries.quality_scores(spark, folder).join(
+        queries.read(spark, folder, "labels"), "doc_id"
+    )
     rows = judged.collect()
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 5 == 0) for row in rows)
     assert np.mean([row.predicted == row.quality for row in rows if row.held_out]) > 0.97

@@ -59,7 +59,9 @@ def test_every_planted_passage_of_fifty_words_is_caught(spark):
         for n in range(200)
         for copy in (0, 1)
     ]
-    removed = dict(rows_of(remove_repeated_passages(documents(spark, rows)), "doc_id", "removed_bytes"))
+    removed = dict(
+        rows_of(remove_repeated_passages(documents(spark, rows)), "doc_id", "removed_bytes")
+    )
     for n in range(200):
         assert removed[2 * n] == 0
         assert MIN_SPAN_BYTES <= removed[2 * n + 1] <= len(prose(n, 50)) + 8
@@ -69,7 +71,9 @@ def test_odd_rows(spark):
     passage, long = prose("passage").replace("a", "ä"), prose("long", 300_000)
     rows = [(1, passage), (1, passage), (None, passage), (2, None), (3, ""), (4, "hi"), (5, "hi")]
     result = remove_repeated_passages(documents(spark, [*rows, (6, long), (7, long)]))
-    assert rows_of(result, "doc_id", "text") == [(None, ""), *rows[:2], *rows[3:], (6, long), (7, "")]
+    assert rows_of(result, "doc_id", "text") == [
+        (None, ""), *rows[:2], *rows[3:], (6, long), (7, "")
+    ]
     assert_keeps_own_columns(result.first())
     assert remove_repeated_passages(documents(spark, [])).count() == 0
 

@@ -35,7 +35,9 @@ def model(spark) -> ToxicityModel:
 
 
 def test_the_gradients_are_those_of_the_loss(model):
-    texts, toxic = pa.array(["ba zugwaxba di", "ko zugwax", "ba di lu mo"]), np.array([1, 0, 1]) == 1
+    texts, toxic = pa.array(
+        ["ba zugwaxba di", "ko zugwax", "ba di lu mo"]
+    ), np.array([1, 0, 1]) == 1
     generator = np.random.default_rng(1)
     shaken = {name: generator.normal(0, 0.2, old.shape) for name, old in model.parameters.items()}
     other = ToxicityModel(model.vocabulary, shaken)
@@ -65,7 +67,9 @@ def test_odd_rows_and_unseen_spellings(spark, model):
     assert rows_of(scored, "doc_id", "predicted") == expected
     assert "Exchange" not in final_plan(scored)
     assert_keeps_own_columns(scored.first(), replaced=["Score"])
-    assert rows_of(drop_toxic(docs, model), "doc_id", "Score") == [(n, "own Score") for n in (1, 2, 4)]
+    assert rows_of(drop_toxic(docs, model), "doc_id", "Score") == [
+        (n, "own Score") for n in (1, 2, 4)
+    ]
 
 
 @pytest.mark.parametrize("known", [[], [(1, 0), (2, 0)]])
@@ -79,7 +83,9 @@ def test_without_both_labels_nothing_is_toxic(spark, known):
 def test_the_training_sample_is_bounded_and_ignores_unusable_labels(spark):
     docs = documents(spark, [*TRAINING, *((4, f"another text {n}") for n in range(100))])
     odd = labels(spark, [*LABELS[:12], (1, 1), (2, 0), (None, 1), (20, 7), (999, 1)])
-    assert rows_of(labelled_sample(docs, odd, "text", 10).groupBy("label").count()) == [(0, 8), (1, 10)]
+    assert rows_of(labelled_sample(docs, odd, "text", 10).groupBy("label").count()) == [
+        (0, 8), (1, 10)
+    ]
 
 
 def test_the_job_is_accurate_on_held_out_rows(spark):

@@ -3,8 +3,9 @@
     spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR
 
 Each stage takes (spark, docs, sf_dir), where the folder `sf_dir` holds the tables `documents`,
-`labels` and `benchmark`. All but the last return the columns of `docs`, whatever these are. An empty
-table passes through every stage, and null or empty texts end as one document of a single token.
+`labels` and `benchmark`. All but the last return the columns of `docs`, whatever these are. An
+empty table passes through every stage, and null or empty texts end as one document of a single
+token.
 """
 
 import sys
@@ -46,7 +47,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Per piece of every row: its place in a training sequence, its token `ids` and their CRC-32."""
+    """Per piece of every row: its place in a sequence, its token `ids` and their CRC-32."""
     packed = pack_pieces(tokenize_into_pieces(docs)).withColumn("ids_crc32", F.crc32("ids"))
     return packed.select(
         "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "ids"

@@ -1,52 +1,51 @@
 """Number rows in order without sorting a large group in one task.
 
-A sample shows which groups are too large and where to cut them into slices. Each slice is numbered
-by an ordinary window and shifted by the sizes of the slices before it. The sample only balances the
-work: the numbers are exact for any cuts, and a retried task puts every row in the same slice.
+Small groups are numbered by an ordinary window. The rows of large groups are cut into ranges,
+sorted and stored once with their places in those ranges; a row's number is then its place plus the
+sizes of the ranges before. Everything is read from that stored table, so a retried task changes no
+number.
 """
 
-from collections import Counter
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType
 
-MAX_SLICES = 8192
-_SLICES_PER_PARTITION = 4
-_MIN_SLICE_ROWS = 250
-_SAMPLED_ROWS_PER_SLICE = 20
+from exolake.operators.columns import quoted
+from exolake.storage.scratch import materialize
+
+LARGEST_WINDOW = 100_000
 
 
 def with_position(
-    rows: DataFrame, name: str, order_by: Sequence[str | Column], within: Sequence[str] = ()
+    rows: DataFrame,
+    name: str,
+    order_by: Sequence[str | Column],
+    within: Sequence[str] = (),
+    largest_window: int = LARGEST_WINDOW,
 ) -> DataFrame:
     """Add the bigint column `name`: each row's position, from 1, in its group or in the table.
 
-    `order_by` sorts ascending with nulls first and should leave no ties. `rows` is read several
-    times, so materialize it first if it is costly to compute.
+    `order_by` sorts ascending with nulls first and should leave no ties. A group with more than
+    `largest_window` rows counts as large. `rows` is read several times, so materialize it first if
+    it is costly to compute.
     """
-    keyed = rows.withColumns({"_group": _as_struct(within), "_order": _as_struct(order_by)})
-    cuts = _cuts_in_large_groups(keyed)
-    if not cuts:
-        whole_group = Window.partitionBy(*within).orderBy(*order_by)
-        return rows.withColumn(name, F.row_number().over(whole_group).cast("long"))
-
-    sliced = keyed.withColumn("_slice", _slice_number(keyed, cuts)).drop("_order")
-    earlier_slices = Window.partitionBy("_group").orderBy("_slice")
-    # At most two rows per cut, so no more than 2 * MAX_SLICES rows are broadcast.
-    offsets = (
-        sliced.where(F.isnotnull("_slice"))
-        .groupBy("_slice")
-        .agg(F.first("_group").alias("_group"), F.count("*").alias("size"))
-        .select("_slice", (F.sum("size").over(earlier_slices) - F.col("size")).alias("_offset"))
-    )
-    own_slice = Window.partitionBy(*within, "_slice").orderBy(*order_by)
-    return (
-        sliced.withColumn(name, F.row_number().over(own_slice))
-        .join(F.broadcast(offsets), "_slice", "left")
-        .select(*rows.columns, (F.col(name) + F.coalesce("_offset", F.lit(0))).alias(name))
-    )
+    by_window = F.row_number().over(Window.partitionBy(*within).orderBy(*order_by)).cast("long")
+    if rows.count() <= largest_window:
+        return rows.withColumn(name, by_window)
+    if not within:
+        return _number_in_ranges(rows, name, order_by, within)
+
+    sizes = rows.groupBy(*within).agg(F.count("*").alias("_size"))
+    large = sizes.where(F.col("_size") > largest_window).select(_group(within))
+    large = materialize(large, "large-groups")
+    if large.isEmpty():
+        return rows.withColumn(name, by_window)
+    is_large = F.struct(*within) == F.col("_group")
+    in_ranges = _number_in_ranges(rows.join(large, is_large, "left_semi"), name, order_by, within)
+    return rows.join(large, is_large, "left_anti").withColumn(
+        name, by_window
+    ).unionByName(in_ranges)
 
 
 def top_per_group(
@@ -64,46 +63,25 @@ def top_per_group(
     return rows.withColumn(name, rank).where(F.col(name) <= size)
 
 
-def _as_struct(columns: Sequence[str | Column]) -> Column:
-    parts = [F.col(part) if isinstance(part, str) else part for part in columns] or [F.lit(0)]
-    return F.struct(*(part.alias(f"part{index}") for index, part in enumerate(parts)))
-
-
-def _cuts_in_large_groups(keyed: DataFrame) -> list[Row]:
-    """At most MAX_SLICES evenly spaced sort keys, as JSON, of groups that span several slices."""
-    total = keyed.count()
-    partitions = int(keyed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    slices = min(total // _MIN_SLICE_ROWS, partitions * _SLICES_PER_PARTITION, MAX_SLICES)
-    if slices < 2:
-        return []
-    sample = keyed.select("_group", "_order").sample(slices * _SAMPLED_ROWS_PER_SLICE / total, 0)
-    in_order = F.sort_array(F.collect_list(F.struct("_group", "_order")))
-    spaced = F.filter(in_order, lambda _, index: index % _SAMPLED_ROWS_PER_SLICE == 0)
-    cuts = (
-        sample.agg(F.slice(spaced, 1, MAX_SLICES).alias("cuts"))
-        .select(F.explode("cuts").alias("cut"))
-        .select(F.to_json("cut._group").alias("group"), F.to_json("cut").alias("key"))
-        .collect()
+def _number_in_ranges(
+    rows: DataFrame, name: str, order_by: Sequence[str | Column], within: Sequence[str]
+) -> DataFrame:
+    in_order = rows.repartitionByRange(*within, *order_by).sortWithinPartitions(*within, *order_by)
+    places = {"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
+    stored = materialize(in_order.withColumns(places), "ranges").select("*", _group(within))
+
+    rows_before = F.sum("size").over(Window.partitionBy("_group").orderBy("_slice")) - F.col("size")
+    shifts = (
+        stored.groupBy("_group", "_slice")
+        .agg(F.count("*").alias("size"), F.min("_place").alias("first"))
+        .select("_group", "_slice", (rows_before + 1 - F.col("first")).alias("_shift"))
+    )
+    shifted = stored.join(materialize(shifts, "shifts"), ["_group", "_slice"])
+    return shifted.select(
+        *map(quoted, rows.columns), (F.col("_place") + F.col("_shift")).alias(name)
     )
-    cuts_per_group = Counter(cut.group for cut in cuts)
-    return [cut for cut in cuts if cuts_per_group[cut.group] > 1]
-
-
-def _slice_number(keyed: DataFrame, cuts: list[Row]) -> Column:
-    """A number that rises with each large group and each cut; null in groups that stay whole."""
-    key_type = keyed.select("_group", "_order").schema
-    large_groups = _sorted_literal({cut.group for cut in cuts}, key_type["_group"].dataType)
-    bounds = _sorted_literal({cut.key for cut in cuts}, key_type)
-    key = F.struct("_group", "_order")
-
-    def advance(reached: Column, step: Column) -> Column:
-        return F.when(F.get(bounds, reached + step - 1) <= key, reached + step).otherwise(reached)
-
-    # Halving steps make a binary search for the number of cuts that a row has reached.
-    steps = F.lit([2**power for power in reversed(range(len(cuts).bit_length()))])
-    group_number = F.array_position(large_groups, F.col("_group"))
-    return F.when(group_number > 0, group_number + F.aggregate(steps, F.lit(0), advance))
 
 
-def _sorted_literal(json_values: set[str], kind: DataType) -> Column:
-    return F.sort_array(F.from_json(F.lit(f"[{','.join(sorted(json_values))}]"), ArrayType(kind)))
+def _group(within: Sequence[str]) -> Column:
+    """The group as one value that is never null, so that null keys find each other in a join."""
+    return (F.struct(*within) if within else F.lit(0)).alias("_group")

@@ -65,12 +65,19 @@ def test_positions_are_exact_across_slices(spark, within):
         expected[name] = seen[star if within else None]
 
     planets = table(spark, "star string, axis float, name string", *rows).repartition(5)
-    numbered = with_position(planets, "place", ["axis", "name"], within)
+    numbered = with_position(planets, "place", ["axis", "name"], within, largest_window=250)
     assert {row.name: row.place for row in numbered.collect()} == expected
     assert "_slice" in final_plan(numbered)
     assert "SinglePartition" not in final_plan(numbered)
 
 
+def test_positions_stay_exact_when_the_input_comes_in_another_order_each_time(spark):
+    # The shuffle makes every new attempt see other rows per task, as a retry on a cluster may.
+    rows = spark.range(5000).repartition(7, F.expr("reflect('java.lang.System', 'nanoTime')"))
+    numbered = with_position(rows, "place", ["id"], largest_window=100)
+    assert rows_of(numbered) == rows_of(numbered.where("true")) == [(n, n + 1) for n in range(5000)]
+
+
 def test_top_lists_are_cut_before_the_shuffle(spark):
     rows = spark.range(1000).withColumn("parity", F.col("id") % 2)
     top = top_per_group(rows, "rank", 2, [F.desc("id")], ["parity"])

@@ -23,7 +23,7 @@ from exolake.storage.scratch import materialize
 from exolake.warehouse.catalog import stored_table
 
 # Below every real feature value, so that one split sets the missing ones apart.
-_MISSING = -100 * features.FEATURE_LIMIT
+_MISSING = -1e300
 
 
 def classify_by_other_folds(
@@ -79,10 +79,11 @@ def predict_types(planets: DataFrame) -> DataFrame:
     inputs = [
         F.coalesce("log_radius", features.radius_from_mass()),
         *features.PLANET_FEATURES,
-        *map(features.category_slot, features.CATEGORY_SLOTS),
+        *features.CATEGORY_FEATURES,
     ]
+    featured = features.with_category_features(features.with_planet_features(planets))
     classified = classify_by_other_folds(
-        features.with_planet_features(planets).withColumn("known_type", known),
+        featured.withColumn("known_type", known),
         inputs,
         "known_type",
         KNOWN_TYPES,

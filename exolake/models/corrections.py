@@ -3,14 +3,13 @@
 Typical finds are values in the wrong unit. The result is a list for curators; nothing is changed.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from exolake.analytics.hosts import with_hosts
 from exolake.functions.zones import calculated_zone_status, catalog_zone_status
 from exolake.models.estimator import Estimator, in_own_unit
 from exolake.models.features import ORBIT_LAWS, PARAMETERS, first_guesses, with_features
-from exolake.operators.keys import keep_last
 from exolake.schemas import ZONE_BOUNDS
 from exolake.storage.scratch import materialize
 from exolake.warehouse.catalog import stored_tables
@@ -33,9 +32,9 @@ def propose_corrections(
     * 'zone_verdicts': it is an axis that is off by over `zone_deviations`, and the published and
       the calculated zone verdict disagree on it but agree on the estimate.
 
-    One wrong value makes its partners look wrong too, so a planet gets at most one proposal for its
-    size and one for its orbit: the value that most `relations` contradict. With a single relation,
-    its partner may be the wrong one instead.
+    One wrong value makes its partners look wrong too. So the suspects among a planet's size
+    measures, and those among its orbit measures, have a `rank`: 1 is the value that most
+    `relations` contradict. With a single relation, its partner may be the wrong one instead.
     """
     outliers = materialize(_outliers(hosted_planets, min(deviations, zone_deviations)), "outliers")
     label, estimate, deviation = F.col("label"), F.col("log_estimate"), F.col("deviations")
@@ -60,8 +59,11 @@ def propose_corrections(
         evidence.alias("evidence"),
         F.col("parameter").isin(*ORBIT_LAWS).alias("concerns_orbit"),
     ).where(F.isnotnull("evidence") & (F.col("relations") > 0))
-    most_suspect = keep_last(suspects, ["pl_name", "concerns_orbit"], ["relations", "deviations"])
-    return most_suspect.drop("concerns_orbit")
+    rivals = Window.partitionBy("pl_name", "concerns_orbit")
+    rank = F.row_number().over(
+        rivals.orderBy(F.desc("relations"), F.desc("deviations"), "parameter")
+    )
+    return suspects.withColumn("rank", rank).drop("concerns_orbit")
 
 
 def inconsistent_value_correction(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,11 +2,11 @@
 
 Which measures a planet has decides how well a parameter can be guessed. So there is one ridge
 regression per parameter and per source of the guess, and each learns what the guess gets wrong
-from the planet's other measures, its star, its method, its facility and its year.
+from the planet's other measures, its star and its year. Its method and its facility add `offsets`.
 """
 
 from collections.abc import Callable, Iterator, Sequence
-from functools import cache, partial
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from exolake.functions.physics import positive
 from exolake.models import features
-from exolake.models.features import CATEGORY_SLOTS, FOLDS, PARAMETERS
+from exolake.models.features import CATEGORIES, FOLDS, PARAMETERS
+from exolake.models.offsets import offset, with_offsets
 from exolake.operators.least_squares import as_lists, as_matrix, cross_products, ridge_weights
 from exolake.storage.scratch import materialize
 
@@ -28,14 +29,23 @@ _DEFAULT_BENDS = (-1.5, -0.5, 0.0, 0.5, 1.5)
 _GUESS_SOURCES = 5
 
 _INPUTS = (*features.PLANET_FEATURES, *features.STAR_FEATURES)
-_METHOD_SLOTS, _FACILITY_SLOTS = (slots + 1 for slots in CATEGORY_SLOTS.values())
-_TASK_COLUMNS = ("fold", "inputs", "slots", "guesses")
+_TASK_COLUMNS = ("fold", "inputs", "guesses")
 
-# The level is almost free, the shape of the relation cheap, and a category has to earn its offset.
-_PENALTIES = np.repeat(
-    [0.001, 0.1, 10.0, 30.0],
-    [1, 1 + len(_DEFAULT_BENDS), 2 * len(_INPUTS), _METHOD_SLOTS + _FACILITY_SLOTS],
-)
+# The regression terms: the level, the guess and its bends, the inputs, and flags for missing
+# inputs.
+_GUESS_TERMS = 2 + len(_DEFAULT_BENDS)
+_TERMS = _GUESS_TERMS + 2 * len(_INPUTS)
+# The level is almost free, the shape of the relation cheap, and an input has to earn its weight.
+_PENALTIES = np.repeat([0.001, 0.1, 10.0], [1, _GUESS_TERMS - 1, 2 * len(_INPUTS)])
+
+# What each input tells about, for explanations.
+_SUBJECTS = {
+    "size": ("log_radius", "log_mass"),
+    "orbit": (*(f"log_{name}" for name in features.ORBIT_LAWS), "eccentricity"),
+    "star": features.STAR_FEATURES,
+    "year": ("era",),
+}
+CONTRIBUTIONS = (*_SUBJECTS, "method", "facility")
 
 
 class _Group(NamedTuple):
@@ -58,7 +68,7 @@ class Estimator:
 
     def __init__(self, featured: DataFrame, parameters: Sequence[str], carry: Sequence[str] = ()):
         self.parameters = list(parameters)
-        self._carried = ["pl_name", "fold", "method_id", *carry]
+        self._carried = ["pl_name", "fold", *CATEGORIES, *carry]
         self._planets = self._prepare(featured)
         self._products = cross_products(
             self._planets.select(*_TASK_COLUMNS), partial(_observed_examples, self.parameters)
@@ -76,6 +86,24 @@ class Estimator:
         """One estimate for each fold, learned without that fold and without the planet's own."""
         return self._estimate(lambda fold: [frozenset({fold, other}) for other in range(FOLDS)])
 
+    def explained(self) -> DataFrame:
+        """Like `from_all_folds`, with the estimate split into the parts named in CONTRIBUTIONS.
+
+        The level and the guess count for the subject of the parameter itself, since that subject's
+        other measures choose the model and make the guess.
+        """
+
+        def split(name: str, model: int) -> np.ndarray:
+            inputs = [*[f"log_{name}"] * _GUESS_TERMS, *_INPUTS, *_INPUTS]
+            belongs = np.column_stack([np.isin(inputs, own) for own in _SUBJECTS.values()])
+            return self._weights(model, frozenset())[:, None] * belongs
+
+        def parts(model: Column, by_subject: Column) -> Column:
+            return F.concat(by_subject, F.array(offset("method", model), offset("facility", model)))
+
+        residuals = self._residuals(self._fitted([frozenset()]), [frozenset()])
+        return self._with_estimates(with_offsets(self._applied(split), residuals), parts)
+
     def by_parameter(self, estimated: DataFrame) -> DataFrame:
         """One row per planet and `parameter`.
 
@@ -92,12 +120,10 @@ class Estimator:
         return estimated.selectExpr(*self._carried, *_INPUTS, unpivoted)
 
     def _prepare(self, featured: DataFrame) -> DataFrame:
-        method, facility = map(features.category_slot, CATEGORY_SLOTS)
         narrow = featured.select(
             *self._carried,
             *(positive(F.col(PARAMETERS[name][0])).alias(name) for name in self.parameters),
             *_INPUTS,
-            F.array(method, facility + _METHOD_SLOTS).alias("slots"),
         )
         guesses = [
             F.array(*features.first_guesses(name), features.rough_guess(name)).alias(name)
@@ -109,18 +135,63 @@ class Estimator:
 
     def _estimate(self, left_out: Callable[[int], list[frozenset[int]]]) -> DataFrame:
         """`left_out` gives, for a planet's fold, the folds that each estimate must not see."""
+        variants = list(dict.fromkeys(folds for fold in range(FOLDS) for folds in left_out(fold)))
+        by_fold = F.lit([list(map(variants.index, left_out(fold))) for fold in range(FOLDS)])
+
+        def own_estimates(model: Column, by_variant: Column) -> Column:
+            def estimate(variant: Column) -> Column:
+                fit = model * len(variants) + variant
+                return by_variant[variant] + offset("method", fit) + offset("facility", fit)
+
+            return F.transform(by_fold[F.col("fold")], estimate)
+
+        fitted = self._fitted(variants)
+        adjusted = with_offsets(fitted, self._residuals(fitted, variants))
+        return self._with_estimates(adjusted, own_estimates)
+
+    def _weights(self, model: int, without: frozenset[int]) -> np.ndarray:
+        """The weights of the terms in the guess plus its correction."""
+        groups = [model * FOLDS + fold for fold in range(FOLDS) if fold not in without]
+        correction = ridge_weights((self._products.get(group, 0) for group in groups), _PENALTIES)
+        return correction + (np.arange(_TERMS) == 1)
+
+    def _fitted(self, variants: list[frozenset[int]]) -> DataFrame:
+        """The planets with one estimate, before offsets, for each set of folds that is left out."""
+
+        def per_variant(_: str, model: int) -> np.ndarray:
+            return np.column_stack([self._weights(model, folds) for folds in variants])
+
+        return materialize(self._applied(per_variant), "fitted")
+
+    def _residuals(self, fitted: DataFrame, variants: list[frozenset[int]]) -> DataFrame:
+        """What each fit, a model under a variant, gets wrong on the planets it learned from."""
+        is_seen = F.lit([[fold not in folds for folds in variants] for fold in range(FOLDS)])
+        return (
+            self.by_parameter(fitted)
+            .where(F.isnotnull("label"))
+            .select("*", F.posexplode("estimates").alias("variant", "estimate"))
+            .where(is_seen[F.col("fold")][F.col("variant")])
+            .withColumn("fit", F.col("model") * len(variants) + F.col("variant"))
+            .withColumn("residual", F.col("label") - F.col("estimate"))
+        )
 
-        @cache
-        def fit(model: int, without: frozenset[int]) -> np.ndarray:
-            groups = [model * FOLDS + fold for fold in range(FOLDS) if fold not in without]
-            return ridge_weights((self._products.get(group, 0) for group in groups), _PENALTIES)
-
+    def _with_estimates(
+        self, rows: DataFrame, make: Callable[[Column, Column], Column]
+    ) -> DataFrame:
+        """Replace each parameter's estimates by `make(model, estimates)`."""
+        fits = []
+        for name in self.parameters:
+            model, estimates = F.col(f"fits.{name}.model"), F.col(f"fits.{name}.estimates")
+            fits.append(F.struct(model, make(model, estimates).alias("estimates")).alias(name))
+        return rows.withColumn("fits", F.struct(*fits))
+
+    def _applied(self, weights_of: Callable[[str, int], np.ndarray]) -> DataFrame:
+        """The planets with `fits`: their terms times the weights of their parameter and model."""
         names = self.parameters
         weights = {
-            model * FOLDS + fold: np.column_stack([fit(model, folds) for folds in left_out(fold)])
+            model: weights_of(name, model)
             for name in names
             for model in range(_first_model(name), _first_model(name) + _GUESS_SOURCES)
-            for fold in range(FOLDS)
         }
         fit_type = "struct<model: bigint, estimates: array<double>>"
 
@@ -143,7 +214,7 @@ def _first_model(parameter: str) -> int:
 
 
 def _groups(parameter: str, batch: pa.RecordBatch) -> Iterator[_Group]:
-    inputs, slots = as_matrix(batch["inputs"]).copy(), as_matrix(batch["slots"])
+    inputs = as_matrix(batch["inputs"]).copy()
     own_input = _INPUTS.index(f"log_{parameter}")
     labels = inputs[:, own_input].copy()
     inputs[:, own_input] = np.nan
@@ -154,10 +225,8 @@ def _groups(parameter: str, batch: pa.RecordBatch) -> Iterator[_Group]:
         rows = np.flatnonzero(numbers == number)
         shown, guess = inputs[rows], guesses[rows, sources[rows], None]
         bent = np.maximum(guess - _BENDS.get(parameter, _DEFAULT_BENDS), 0)
-        categories = np.zeros((len(rows), _METHOD_SLOTS + _FACILITY_SLOTS))
-        np.put_along_axis(categories, slots[rows], 1.0, axis=1)
         terms = [np.ones_like(guess), guess, bent, np.nan_to_num(shown), np.isnan(shown)]
-        yield _Group(number, rows, labels[rows, None], guess, np.hstack([*terms, categories]))
+        yield _Group(number, rows, labels[rows, None], guess, np.hstack(terms))
 
 
 def _observed_examples(
@@ -175,5 +244,5 @@ def _apply(weights: dict[int, np.ndarray], parameter: str, batch: pa.RecordBatch
     estimates = np.empty((batch.num_rows, next(iter(weights.values())).shape[1]))
     for group in _groups(parameter, batch):
         models[group.rows] = group.number // FOLDS
-        estimates[group.rows] = group.guesses + group.terms @ weights[group.number]
+        estimates[group.rows] = group.terms @ weights[group.number // FOLDS]
     return pa.StructArray.from_arrays([models, as_lists(estimates)], ["model", "estimates"])

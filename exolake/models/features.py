@@ -4,12 +4,14 @@ Parameters enter as base-10 logarithms relative to Earth. Earth is then 0 in eac
 relations between them are linear.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from exolake.functions import physics
+from exolake.operators.joins import splittable_join
 from exolake.schemas import (
     AXIS,
     ECCENTRICITY,
@@ -35,11 +37,17 @@ PARAMETERS = {
 PLANET_FEATURES = (*(f"log_{name}" for name in PARAMETERS), "eccentricity", "era")
 STAR_FEATURES = ("log_star_temperature", "log_luminosity", "star_age", "metallicity")
 
-# Ids share this many slots, and null has one more, so a model's size does not grow with the data.
-CATEGORY_SLOTS = {"method_id": 16, "facility_id": 64}
+CATEGORIES = ("method_id", "facility_id")
+CATEGORY_FEATURES = tuple(
+    f"{name}_by_{column}" for column in CATEGORIES for name in SIMILARITY_INPUTS
+)
+
+# What is learned about an id is shrunk as if it also had this many planets that tell nothing.
+PRIOR_PLANETS = 30
 
-# No feature or estimate goes beyond this many powers of ten, which keeps every result finite.
-FEATURE_LIMIT = 12.0
+# The warehouse's 32-bit measures span fewer powers of ten. Within these, derived values stay
+# finite.
+_REPRESENTABLE_POWERS = 46.0
 
 # The logarithm of each orbit parameter is a * log axis + b * log luminosity, with (a, b) from the
 # inverse-square law, Kepler's third law (for a star whose mass is the fourth root of its
@@ -68,7 +76,7 @@ def with_planet_features(planets: DataFrame) -> DataFrame:
             "fold": F.coalesce(F.pmod(year, F.lit(FOLDS)), F.lit(0)),
             **{f"log_{name}": log_ratio(*parameter) for name, parameter in PARAMETERS.items()},
             "eccentricity": F.when(F.col(ECCENTRICITY).between(0, 1), F.col(ECCENTRICITY) * 1.0),
-            "era": _within_limit((year - 2015.0) / 10),
+            "era": (year - 2015.0) / 10,
         }
     )
 
@@ -78,9 +86,9 @@ def with_star_features(hosted_planets: DataFrame) -> DataFrame:
     return hosted_planets.withColumns(
         {
             "log_star_temperature": log_ratio("st_teff", _SUN_TEMPERATURE_K),
-            "log_luminosity": _within_limit(F.col("st_lum")),
-            "star_age": _within_limit(F.col("st_age") / _SUN_AGE_GYR - 1),
-            "metallicity": _within_limit(F.col("st_met")),
+            "log_luminosity": _finite(F.col("st_lum")),
+            "star_age": _finite(F.col("st_age") / _SUN_AGE_GYR - 1),
+            "metallicity": _finite(F.col("st_met")),
         }
     )
 
@@ -91,14 +99,30 @@ def with_features(hosted_planets: DataFrame) -> DataFrame:
 
 
 def log_ratio(column: str, unit: float) -> Column:
-    """The logarithm of a column in multiples of `unit`; null unless positive and plausible."""
-    return _within_limit(F.log10(F.col(column) / unit))
+    """The logarithm of a column in multiples of `unit`; null unless positive and finite."""
+    return _finite(F.log10(F.col(column) / unit))
+
+
+def with_category_features(featured: DataFrame) -> DataFrame:
+    """Add CATEGORY_FEATURES: the typical parameters under the planet's method and facility."""
+    described = featured
+    for column in CATEGORIES:
+        means = [
+            (F.sum(f"log_{name}") / (F.count(f"log_{name}") + PRIOR_PLANETS)).alias(
+                f"{name}_by_{column}"
+            )
+            for name in SIMILARITY_INPUTS
+        ]
+        described = join_by_id(described, featured.groupBy(column).agg(*means))
+    return described
 
 
-def category_slot(id_column: str) -> Column:
-    """The slot of a method or facility id: 0 for null, else 1 up to its number of slots."""
-    slot = F.pmod(id_column, F.lit(CATEGORY_SLOTS[id_column])) + 1
-    return F.coalesce(slot, F.lit(0)).cast("int")
+def join_by_id(rows: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Left-join a table whose first column is a unique id, where null is an id like any other."""
+    column = lookup.columns[0]
+    key = {"_id": F.coalesce(column, F.lit(0)), "_is_null": F.isnull(column)}
+    joined = splittable_join(rows.withColumns(key), lookup.withColumns(key).drop(column), list(key))
+    return joined.drop(*key)
 
 
 def radius_from_mass() -> Column:
@@ -133,8 +157,8 @@ def rough_guess(parameter: str) -> Column:
 
 def from_log(log_value: Column, earth_value: Column | float) -> Column:
     """A logarithm relative to Earth as a positive, finite value in the parameter's own unit."""
-    bounded = F.least(F.greatest(log_value, F.lit(-FEATURE_LIMIT)), F.lit(FEATURE_LIMIT))
-    return F.pow(10.0, bounded) * earth_value
+    powers = F.lit(_REPRESENTABLE_POWERS)
+    return F.pow(10.0, F.least(F.greatest(log_value, -powers), powers)) * earth_value
 
 
 def fill_gaps(planets: DataFrame, log_estimates: Sequence[Column]) -> DataFrame:
@@ -172,5 +196,5 @@ def _orbit_guesses(parameter: str, luminosity: Column) -> list[Column]:
     return guesses
 
 
-def _within_limit(value: Column) -> Column:
-    return F.when(F.abs(value) <= FEATURE_LIMIT, value.cast("double"))
+def _finite(value: Column) -> Column:
+    return F.when(F.abs(value) < math.inf, value.cast("double"))

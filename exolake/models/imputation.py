@@ -1,11 +1,12 @@
 """Fill in missing radii, masses and temperatures, and tell how far the estimates can be trusted."""
 
 import logging
+import math
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from exolake.models.estimator import Estimator, in_own_unit
+from exolake.models.estimator import CONTRIBUTIONS, Estimator, in_own_unit
 from exolake.models.features import fill_gaps, with_features
 from exolake.schemas import SIMILARITY_INPUTS
 from exolake.storage.scratch import output_path
@@ -14,9 +15,8 @@ from exolake.warehouse.catalog import stored_tables
 
 log = logging.getLogger(__name__)
 
-# With fewer past errors than this, an interval is simply a factor of ten either way.
+# A model with fewer past errors than this borrows those of all models of its parameter.
 _MIN_ERRORS = 20
-_DEFAULT_LOG_MARGIN = 1.0
 
 
 def train_estimator(planets: DataFrame, stars: DataFrame) -> Estimator:
@@ -31,6 +31,27 @@ def complete_planets(estimator: Estimator) -> DataFrame:
     return fill_gaps(estimator.from_all_folds(), estimates)
 
 
+def explain_estimates(estimator: Estimator) -> DataFrame:
+    """Each estimate of `complete_planets`, and the parts that its base-10 logarithm is the sum of.
+
+    The `baseline` is Earth's value, and each `from_` column is what some inputs or their absence
+    add.
+    """
+    parts = {name: F.get("estimates", at) for at, name in enumerate(CONTRIBUTIONS)}
+    shown = ("size", "orbit", "star", "method", "facility", "year")
+    return (
+        estimator.by_parameter(estimator.explained())
+        .where(F.isnull("observed"))
+        .select(
+            "pl_name",
+            "parameter",
+            in_own_unit(sum(parts.values())).alias("estimate"),
+            F.log10("earth_value").alias("baseline"),
+            *(parts[name].alias(f"from_{name}") for name in shown),
+        )
+    )
+
+
 def held_out_predictions(estimator: Estimator) -> DataFrame:
     """Every observed value beside its estimate from the planets of the other folds."""
     predicted = in_own_unit(F.col("log_estimate")).alias("predicted")
@@ -72,27 +93,33 @@ def estimate_intervals(estimator: Estimator, coverage: float = 0.9) -> DataFrame
 
     The margins come from the errors that the same kind of model makes on unseen planets of the
     other folds. An estimate that rests on little therefore gets a wide interval, and a planet's own
-    fold shapes neither its estimate nor its bounds.
+    fold shapes neither its estimate nor its bounds. If the other folds never observed the
+    parameter, the bounds take in every value that the warehouse can store.
     """
     estimate = F.col("log_estimate")
     errors = (
         estimator.by_parameter(estimator.without_two_folds())
         .where(F.isnotnull("label"))
-        .selectExpr("model", "label", "fold AS own_fold", "posexplode(estimates) AS (fold, unseen)")
+        .withColumnRenamed("fold", "own_fold")
+        .select("*", F.posexplode("estimates").alias("fold", "unseen"))
         .where(F.col("fold") != F.col("own_fold"))
         .withColumn("error", F.col("label") - F.col("unseen"))
     )
-    # One row per model and fold.
+    # One row per parameter and fold. The band of all its models together is listed as model -1.
     margins = (
-        errors.groupBy("model", "fold")
+        errors.withColumn("model", F.explode(F.array("model", F.lit(-1))))
+        .groupBy("parameter", "fold", "model")
         .agg(F.count("*").alias("errors"), _narrowest_band("error", coverage).alias("band"))
-        .where(F.col("errors") >= _MIN_ERRORS)
+        .where((F.col("errors") >= _MIN_ERRORS) | (F.col("model") == -1))
+        .groupBy("parameter", "fold")
+        .agg(F.map_from_entries(F.collect_list(F.struct("model", "band"))).alias("bands"))
     )
-    below = F.least(F.coalesce("band.low", F.lit(-_DEFAULT_LOG_MARGIN)), F.lit(0.0))
-    above = F.greatest(F.coalesce("band.high", F.lit(_DEFAULT_LOG_MARGIN)), F.lit(0.0))
+    band = F.expr("coalesce(try_element_at(bands, model), try_element_at(bands, -1L))")
+    below = F.least(F.coalesce(band["low"], F.lit(-math.inf)), F.lit(0.0))
+    above = F.greatest(F.coalesce(band["high"], F.lit(math.inf)), F.lit(0.0))
     return (
         estimator.by_parameter(estimator.from_other_folds())
-        .join(F.broadcast(margins), ["model", "fold"], "left")
+        .join(F.broadcast(margins), ["parameter", "fold"], "left")
         .select(
             "pl_name",
             "parameter",
@@ -127,6 +154,11 @@ def imputation_cross_validation(
     return written.drop("method_id")
 
 
+def imputation_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each estimated radius, mass and temperature of a stored planet owes to which inputs."""
+    return explain_estimates(_stored_estimator(spark, data_dir))
+
+
 def imputation_error_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much better than the mean each parameter is estimated under each detection method."""
     return error_report(held_out_predictions(_stored_estimator(spark, data_dir)))

@@ -1,114 +1,74 @@
-"""The arithmetic of the physics-informed network, as one task applies it to its own rows.
+"""The arithmetic of the physics-informed network, as a task applies it to a batch of rows.
 
 A row of `numbers` starts with the logarithms of radius, mass and temperature and ends with the
-published Earth similarity index. NaN marks a missing value.
+published Earth similarity index. NaN marks a missing value. The hidden layer is random and fixed,
+and only the output weights are learned (Dwivedi and Srinivasan, Neurocomputing 391, 2020).
 """
 
-from collections.abc import Iterable
-
 import numpy as np
 
 from exolake.functions.physics import SIMILARITY_WEIGHTS
 from exolake.models.consistency import PenaltyWeights
-from exolake.models.features import CATEGORY_SLOTS
 
 OUTPUTS = 3
 
-_METHOD_SLOTS = CATEGORY_SLOTS["method_id"] + 1
-_UNITS = 32
+_UNITS = 40
+# Inputs enter almost unchanged up to this size, and by their logarithm far beyond it.
+_INPUT_SCALE = 20
 
 # The logarithms of radius, density, escape velocity and temperature from those of the outputs.
 _RELATIONS = np.array([[1, -3, -0.5, 0], [0, 1, 0.5, 0], [0, 0, 0, 1]])
 _EXPONENTS = np.array(list(SIMILARITY_WEIGHTS.values())) / len(SIMILARITY_WEIGHTS)
 
-_MIN_STEPS = 300
-_ROWS_PER_STEP = 128
-_HIDDEN_SHARE = 0.35
-
 
 def initial_weights(numbers: int) -> np.ndarray:
-    """Small random weights for rows of so many numbers, the same in every run."""
-    width = 2 * numbers + _METHOD_SLOTS
-    return np.random.default_rng(0).normal(0, 0.1, width * _UNITS + (_UNITS + width) * OUTPUTS)
+    """Weights that take every planet for Earth, for rows of so many numbers."""
+    return np.zeros((1 + _UNITS + 2 * numbers) * OUTPUTS)
 
 
-def predict(weights: np.ndarray, numbers: np.ndarray, methods: np.ndarray) -> np.ndarray:
+def predict(weights: np.ndarray, numbers: np.ndarray) -> np.ndarray:
     """The logarithms of radius, mass and temperature; meaningful where they are missing."""
-    return _forward(weights, _encode(numbers, methods))[-1]
+    return _last_layer(numbers) @ weights.reshape(-1, OUTPUTS)
 
 
-def loss_and_gradient(
-    weights: np.ndarray,
-    numbers: np.ndarray,
-    methods: np.ndarray,
-    hidden: np.ndarray,
-    penalties: PenaltyWeights,
-) -> tuple[float, np.ndarray]:
-    """The mean loss over some planets, whose `hidden` parameters the network must fill in."""
+def errors_and_slopes(
+    weights: np.ndarray, numbers: np.ndarray, hidden: np.ndarray, penalties: PenaltyWeights
+) -> tuple[np.ndarray, np.ndarray]:
+    """The errors whose squares sum to the loss, and their derivatives by the weights.
+
+    The network must fill in the `hidden` parameters. A planet has an error in each of those, in its
+    density, its escape velocity and its index, as far as there is an observation to compare with.
+    """
     truth = numbers[:, :OUTPUTS]
     shown = np.where(hidden, np.nan, truth)
-    inputs = _encode(np.hstack([shown, numbers[:, OUTPUTS:]]), methods)
-    layer, output_weights, outputs = _forward(weights, inputs)
-    completed = np.where(np.isnan(shown), outputs, truth)
+    layer = _last_layer(np.hstack([shown, numbers[:, OUTPUTS:]]))
+    completed = np.where(np.isnan(shown), layer @ weights.reshape(-1, OUTPUTS), truth)
 
     implied = completed @ _RELATIONS
-    closeness = 2 / (1 + 10 ** np.abs(implied))
+    closeness = 1 - np.tanh(np.abs(implied) * np.log(10) / 2)
     index = np.prod(closeness**_EXPONENTS, axis=1, keepdims=True)
-    # A comparison with a missing observation is NaN, and counts as no error.
-    data_error = np.nan_to_num(completed - truth)
-    relation_error = np.nan_to_num((completed - truth)[:, :2] @ _RELATIONS[:2])
-    index_error = np.nan_to_num(index - numbers[:, -1:])
-    relation_weights = np.array([0, penalties.density, penalties.escape, 0])
-    loss = (
-        np.sum(data_error**2)
-        + np.sum(relation_weights * relation_error**2)
-        + penalties.esi * np.sum(index_error**2)
-    )
-
     index_slope = -np.log(10) * index * _EXPONENTS * np.sign(implied) * (1 - closeness / 2)
-    by_implied = relation_weights * relation_error + penalties.esi * index_error * index_slope
-    by_output = 2 * np.isnan(shown) * (data_error + by_implied @ _RELATIONS.T)
-    by_unit = (by_output @ output_weights[:_UNITS].T) * (1 - layer[:, :_UNITS] ** 2)
-    gradient = np.concatenate([(inputs.T @ by_unit).ravel(), (layer.T @ by_output).ravel()])
-    return loss / len(numbers), gradient / len(numbers)
-
-
-def improve(
-    weights: np.ndarray,
-    batches: Iterable[tuple[np.ndarray, np.ndarray]],
-    rate: float,
-    penalties: PenaltyWeights,
-    seed: int,
-) -> tuple[np.ndarray, int]:
-    """The weights after Adam steps over batches of numbers and methods, and the rows seen.
-
-    Every row is used. Those of the first batch are repeated, so that little data still gives
-    enough steps.
-    """
-    random = np.random.default_rng(seed)
-    momentum, scale, step, rows = 0.0, 0.0, 0, 0
-    for numbers, methods in batches:
-        rows += len(numbers)
-        steps = max(_MIN_STEPS - step, -(-len(numbers) // _ROWS_PER_STEP))
-        for some in np.resize(random.permutation(len(numbers)), (steps, _ROWS_PER_STEP)):
-            hidden = random.random((_ROWS_PER_STEP, OUTPUTS)) < _HIDDEN_SHARE
-            _, slope = loss_and_gradient(weights, numbers[some], methods[some], hidden, penalties)
-            step += 1
-            momentum = 0.9 * momentum + 0.1 * slope
-            scale = 0.99 * scale + 0.01 * slope**2
-            unbiased = np.sqrt(1 - 0.99**step) / (1 - 0.9**step)
-            weights = weights - rate * unbiased * momentum / (np.sqrt(scale) + 1e-8)
-    return weights, rows
-
-
-def _encode(numbers: np.ndarray, methods: np.ndarray) -> np.ndarray:
-    """Values, flags for missing ones, and the method's slot, which also serves as the bias."""
-    return np.hstack([np.nan_to_num(numbers), np.isnan(numbers), np.eye(_METHOD_SLOTS)[methods]])
-
-
-def _forward(weights: np.ndarray, inputs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """One hidden layer, with the inputs passed on beside it for the relations that are linear."""
-    unit_weights, output_weights = np.split(weights, [inputs.shape[1] * _UNITS])
-    output_weights = output_weights.reshape(-1, OUTPUTS)
-    layer = np.hstack([np.tanh(inputs @ unit_weights.reshape(-1, _UNITS)), inputs])
-    return layer, output_weights, layer @ output_weights
+
+    off = completed - truth
+    errors = np.hstack([off, off[:, :2] @ _RELATIONS[:2, 1:3], index - numbers[:, -1:]])
+    by_output = np.empty((*errors.shape, OUTPUTS))
+    by_output[:, :-1] = np.vstack([np.eye(OUTPUTS), _RELATIONS[:, 1:3].T])
+    by_output[:, -1] = index_slope @ _RELATIONS.T
+    by_output *= np.isnan(shown)[:, None]
+
+    planet, kind = np.nonzero(~np.isnan(errors) & by_output.any(axis=2))
+    scale = np.sqrt([1, 1, 1, penalties.density, penalties.escape, penalties.esi])[kind]
+    slopes = (scale[:, None] * layer[planet])[:, :, None] * by_output[planet, kind, None]
+    return scale * errors[planet, kind], slopes.reshape(len(planet), len(weights))
+
+
+def _last_layer(numbers: np.ndarray) -> np.ndarray:
+    """A constant, the hidden units, and the inputs themselves for the relations that are linear."""
+    values = _INPUT_SCALE * np.arcsinh(np.nan_to_num(numbers) / _INPUT_SCALE)
+    inputs = np.hstack([np.ones((len(numbers), 1)), values, np.isnan(numbers)])
+    random = np.random.default_rng(0)
+    unit_weights = random.normal(0, 0.3, (inputs.shape[1], _UNITS))
+    # Half of the units see only the three parameters, to follow the bends between mass and radius.
+    unit_weights[: 1 + OUTPUTS, ::2] *= 4
+    unit_weights[1 + OUTPUTS :, ::2] = 0
+    return np.hstack([inputs, np.tanh(inputs @ unit_weights)])

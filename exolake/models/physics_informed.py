@@ -1,12 +1,12 @@
 """Estimate radius, mass and temperature jointly with a small physics-informed neural network.
 
-In training, known values are hidden at random and the network fills them in. Its loss is the
+In training, known values are hidden and the network fills them in. Its loss is the
 squared error of those values, plus penalties where the completed planet's density, escape velocity
 and Earth similarity index differ from the observed ones. The last penalty also teaches it about
 values that were never measured. All but the index is compared in logarithms.
 
-Training is by iterative parameter mixing (McDonald, Hall and Mann, NAACL 2010): in each pass every
-task improves the shared weights on its own rows, and Spark averages the results.
+Training takes a few Gauss-Newton steps, each from sums over all rows. Which values are hidden
+follows from the planet's name, so the result does not depend on how the table is stored.
 """
 
 from collections.abc import Iterator
@@ -14,8 +14,6 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,15 +21,22 @@ from exolake.analytics.hosts import with_hosts
 from exolake.functions.physics import positive
 from exolake.models import features, network
 from exolake.models.consistency import EQUAL_WEIGHTS, PenaltyWeights
-from exolake.operators.least_squares import MAX_TRAINING_TASKS, as_lists, as_matrix
+from exolake.operators.least_squares import as_lists, as_matrix, cross_products, ridge_weights
 from exolake.schemas import SIMILARITY_INPUTS
 from exolake.storage.scratch import materialize
 from exolake.warehouse.catalog import stored_tables
 
-_NUMBERS = (*features.PLANET_FEATURES, *features.STAR_FEATURES, "warmth", "log_zone", "index")
-
-# One pass over the data for each rate.
-_LEARNING_RATES = (0.01, 0.01, 0.005, 0.002, 0.0005)
+_NUMBERS = (
+    *features.PLANET_FEATURES,
+    *features.STAR_FEATURES,
+    *features.CATEGORY_FEATURES,
+    "warmth",
+    "log_zone",
+    "index",
+)
+_STEPS = 4
+_RIDGE = 1.0
+_ROWS_AT_ONCE = 2000
 
 
 def impute_jointly(
@@ -42,22 +47,20 @@ def impute_jointly(
     weights = train_network(table, penalties)
 
     @F.arrow_udf("array<double>")
-    def estimate(numbers: pa.Array, methods: pa.Array) -> pa.Array:
-        return as_lists(network.predict(weights, as_matrix(numbers), methods.to_numpy()))
+    def estimate(numbers: pa.Array) -> pa.Array:
+        return as_lists(network.predict(weights, as_matrix(numbers)))
 
-    estimated = table.withColumn("estimates", estimate("numbers", "method"))
+    estimated = table.withColumn("estimates", estimate("numbers"))
     return features.fill_gaps(estimated, [F.get("estimates", at) for at in range(network.OUTPUTS)])
 
 
 def train_network(table: DataFrame, penalties: PenaltyWeights) -> np.ndarray:
     """The network's weights after a fixed number of passes over all rows."""
-    rows = table.select("numbers", "method").coalesce(MAX_TRAINING_TASKS)
+    rows = table.select("numbers", F.xxhash64("pl_name").alias("draw"))
     weights = network.initial_weights(len(_NUMBERS))
-    mixed = Summarizer.mean(array_to_vector(F.col("weights")), F.col("rows"))
-    for seed, rate in enumerate(() if rows.isEmpty() else _LEARNING_RATES):
-        train = partial(_train_in_task, start=weights, rate=rate, penalties=penalties, seed=seed)
-        per_task = rows.mapInArrow(train, "weights array<double>, rows long")
-        weights = per_task.agg(mixed).first()[0].toArray()
+    for _ in range(_STEPS):
+        products = cross_products(rows, partial(_linearized, weights, penalties))
+        weights = ridge_weights(products.values(), np.full(len(weights), _RIDGE))
     return weights
 
 
@@ -75,25 +78,25 @@ def _network_inputs(hosted_planets: DataFrame) -> DataFrame:
         "index": F.when(F.col("esi").between(0, 1), F.col("esi")),
     }
     return (
-        features.with_features(hosted_planets)
+        features.with_category_features(features.with_features(hosted_planets))
         .withColumns(extras)
         .select(
             "pl_name",
             *(positive(F.col(column)).alias(name) for name, column in SIMILARITY_INPUTS.items()),
             F.array(*_NUMBERS).alias("numbers"),
-            features.category_slot("method_id").alias("method"),
         )
     )
 
 
-def _train_in_task(
-    batches: Iterator[pa.RecordBatch],
-    start: np.ndarray,
-    rate: float,
-    penalties: PenaltyWeights,
-    seed: int,
-) -> Iterator[pa.RecordBatch]:
-    arrays = ((as_matrix(batch["numbers"]), batch["method"].to_numpy()) for batch in batches)
-    weights, rows = network.improve(start, arrays, rate, penalties, seed)
-    if rows:
-        yield pa.record_batch({"weights": [weights], "rows": [rows]})
+def _linearized(
+    weights: np.ndarray, penalties: PenaltyWeights, batch: pa.RecordBatch
+) -> Iterator[tuple[int, np.ndarray]]:
+    """The regression for the next weights. Each parameter is hidden in turn, others at random."""
+    for start in range(0, len(batch), _ROWS_AT_ONCE):
+        rows = batch.slice(start, _ROWS_AT_ONCE)
+        draws = rows["draw"].to_numpy()[:, None] >> np.arange(0, 2 * network.OUTPUTS**2, 2) & 3
+        for parameter, own_draws in enumerate(np.hsplit(draws, network.OUTPUTS)):
+            hidden = (own_draws == 0) | (np.arange(network.OUTPUTS) == parameter)
+            numbers = as_matrix(rows["numbers"])
+            errors, slopes = network.errors_and_slopes(weights, numbers, hidden, penalties)
+            yield 0, np.column_stack([slopes, slopes @ weights - errors])

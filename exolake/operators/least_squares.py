@@ -50,7 +50,11 @@ def cross_products(table: DataFrame, design: Design) -> dict[int, np.ndarray]:
 def ridge_weights(products: Iterable[np.ndarray], penalties: np.ndarray) -> np.ndarray:
     """The ridge regression over all rows behind `products`. Without any, all weights are 0."""
     total = sum(products, np.zeros((len(penalties) + 1,) * 2))
-    return np.linalg.solve(total[:-1, :-1] + np.diag(penalties), total[:-1, -1])
+    system = total[:-1, :-1] + np.diag(penalties)
+    # Beside a huge input the penalty is lost in rounding, so the system is scaled and may be
+    # singular.
+    scale = np.sqrt(np.diag(system))
+    return np.linalg.lstsq(system / scale / scale[:, None], total[:-1, -1] / scale)[0] / scale
 
 
 def as_matrix(lists: pa.Array) -> np.ndarray:

@@ -14,6 +14,7 @@ from exolake.models.corrections import inconsistent_value_correction
 from exolake.models.imputation import (
     imputation_cross_validation,
     imputation_error_report,
+    imputation_explanations,
     imputation_intervals,
     impute_parameters,
 )
@@ -29,7 +30,7 @@ from exolake.schemas import (
     TEMPERATURE,
 )
 from tests.odd_rows import ODD_TABLES
-from tests.support import data_folder, sample_folder, table
+from tests.support import add_file, data_folder, sample_folder, table
 
 
 @pytest.fixture(scope="module")
@@ -98,6 +99,60 @@ def test_hidden_values_are_recovered_and_observed_ones_kept(spark, planets, fold
         assert result[name][paired].rank().corr(gappy[partner][paired].rank()) >= 0.7
 
 
+def test_each_of_many_facilities_gets_its_own_offset(spark, tmp_path):
+    radii = {1: 10.0, 65: 0.1, None: 4.0}
+    planets = [
+        {
+            "pl_name": f"{facility} {n}",
+            "facility_id": facility,
+            RADIUS: n and radii.get(facility, 1.0),
+        }
+        for facility in [None, *range(1, 201)]
+        for n in range(271 if facility in radii else 20)
+    ]
+    radius = by_name(impute_parameters(spark, data_folder(tmp_path, stored_planets=planets))).radius
+    found = [radius[f"{facility} 0"] for facility in (1, 65, None, 129)]
+    assert found == approx([10**0.9, 0.1**0.9, 4**0.9, 1], rel=0.1)
+
+
+def test_the_joint_estimates_do_not_depend_on_the_files(spark, sample, tmp_path):
+    parents = {
+        n: pq.read_table(f"{sample}/{n}.parquet") for n in ("stored_stars", "stored_systems")
+    }
+    folder, stored = data_folder(tmp_path, **parents), pq.read_table(
+        f"{sample}/stored_planets.parquet"
+    )
+    for start in range(8):
+        add_file(tmp_path, "stored_planets", stored.take(np.arange(start, len(stored), 8)))
+    one, eight = (by_name(physics_informed_imputer(spark, data)) for data in (sample, folder))
+    assert np.allclose(one[[*SIMILARITY_INPUTS]], eight[[*SIMILARITY_INPUTS]], rtol=1e-6, atol=0)
+
+
+def test_extreme_values_are_learned_and_few_errors_are_pooled(spark, tmp_path):
+    planets = [
+        {"pl_name": str(n), "discovery_year": n, MASS: 1e15, RADIUS: 2.0 if n > 2054 else None}
+        for n in range(2000, 2061)
+    ]
+    result = imputation_intervals(spark, data_folder(tmp_path, stored_planets=planets)).toPandas()
+    masses = result[result.parameter == "mass"]
+    assert masses.estimate.to_numpy() == approx(1e15, rel=0.05)
+    assert (masses.upper_bound / masses.lower_bound).max() < 1.1
+
+
+def test_explanations_add_up_to_the_estimates(spark, sample, planets):
+    explained = imputation_explanations(spark, sample).toPandas().set_index("pl_name")
+    completed = by_name(impute_parameters(spark, sample))
+    for name, rows in explained.groupby("parameter"):
+        parts = rows.filter(like="from_")
+        assert sorted(rows.index) == list(completed.index[completed[f"{name}_imputed"]])
+        assert np.allclose(rows.estimate, completed[name][rows.index])
+        assert np.allclose(np.log10(rows.estimate), rows.baseline + parts.sum(axis=1))
+        if partner := {"mass": RADIUS, "radius": MASS}.get(name):
+            parts = parts[planets[partner][parts.index] > 0]
+            assert parts.from_size.rank().corr(planets[partner][parts.index].rank()) >= 0.7
+        assert parts.std().idxmax() == ("from_size" if partner else "from_orbit")
+
+
 def test_cross_validation_beats_the_mean_and_reports_it(spark, sample, planets, tmp_path):
     result = imputation_cross_validation(spark, sample, str(tmp_path)).toPandas()
     report = pd.read_parquet(next(tmp_path.glob("*/error_report")))
@@ -165,6 +220,8 @@ def test_values_in_a_wrong_unit_are_found_and_corrected(spark, planets, folder_w
         altered.loc[names, column] *= factor
     proposals = inconsistent_value_correction(spark, folder_with(altered)).toPandas()
 
+    assert proposals["rank"].max() > 1
+    proposals = proposals[proposals["rank"] == 1]
     assert len(proposals) < 0.03 * len(planets)
     for parameter, (column, _, names) in faults.items():
         found = proposals[proposals.pl_name.isin(names) & (proposals.parameter == parameter)]
@@ -179,6 +236,7 @@ def test_values_in_a_wrong_unit_are_found_and_corrected(spark, planets, folder_w
         (physics_informed_imputer, 10),
         (imputation_cross_validation, 7),
         (imputation_intervals, 30),
+        (imputation_explanations, 23),
         (imputation_error_report, 7),
         (planet_type_classifier, 10),
         (hz_status_classifier, 10),
@@ -196,16 +254,15 @@ def test_odd_and_empty_tables_lose_no_row(spark, tmp_path, job, odd_rows):
     assert np.isfinite(filled.select_dtypes("number")).all().all()
 
 
-def test_the_networks_gradient_matches_its_loss():
+def test_the_networks_slopes_match_its_errors():
     random = np.random.default_rng(8)
     numbers = np.where(random.random((40, 6)) < 0.2, np.nan, random.random((40, 6)))
-    hidden = random.random((40, 3)) < 0.4
-    rest = numbers, random.integers(17, size=40), hidden, PenaltyWeights(2, 3, 40)
-    weights = network.initial_weights(6)
-    _, gradient = network.loss_and_gradient(weights, *rest)
+    rest = numbers, random.random((40, 3)) < 0.4, PenaltyWeights(2, 3, 40)
+    weights = random.normal(0, 0.1, len(network.initial_weights(6)))
+    _, slopes = network.errors_and_slopes(weights, *rest)
     for step in random.normal(0, 1e-7, (5, len(weights))):
-        ahead, behind = (network.loss_and_gradient(weights + s, *rest)[0] for s in (step, -step))
-        assert (ahead - behind) / 2 == approx(gradient @ step, rel=1e-5)
+        ahead, behind = (network.errors_and_slopes(weights + s, *rest)[0] for s in (step, -step))
+        assert (ahead - behind) / 2 == approx(slopes @ step, rel=1e-5, abs=1e-14)
 
 
 def test_the_consistency_loss_weighs_its_penalties(spark):

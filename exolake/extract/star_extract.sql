@@ -1,5 +1,6 @@
 -- The mean of each measure per system and star.
 -- uses: measurement_values
-SELECT sy_name AS system_key, hostname AS star_name, avg(COLUMNS('^st_.*')) AS '\0'
+SELECT sy_name AS system_key, hostname AS star_name,
+       avg(COLUMNS(['st_teff', 'st_lum', 'st_age', 'st_met'])) AS '\0'
 FROM measurement_values
 GROUP BY sy_name, hostname

@@ -8,7 +8,10 @@ WITH typed AS (
                AS facility,
            if(s_constellation_eng IN (FROM missing_markers), NULL, s_constellation_eng) AS sky_area,
            TRY_CAST(regexp_extract(
-               COLUMNS('^(?:p_esi|s_distance|s_hz_.*)$'),
+               COLUMNS([
+                   'p_esi', 's_distance', 's_hz_con_min', 's_hz_con_max', 's_hz_opt_min',
+                   's_hz_opt_max'
+               ]),
                '^ *([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?) *$', 1
            ) AS DOUBLE) AS '\0'
     FROM supplement_rows

@@ -2,14 +2,22 @@
 -- uses: planet_extract, current_planets
 WITH new_side AS (
     SELECT pl_name, [star_name_api, discovery_year::VARCHAR] || [
-        (measure::FLOAT + 0)::VARCHAR FOR measure IN [*COLUMNS('^(orbit|.*_earth_|equilibrium)')]
+        (measure::FLOAT + 0)::VARCHAR FOR measure IN [*COLUMNS([
+            'orbital_period_days', 'orbit_semi_major_axis_au', 'planet_radius_earth_radii',
+            'planet_mass_earth_masses', 'orbit_eccentricity', 'equilibrium_temperature_k',
+            'insolation_flux_earth_flux'
+        ])]
     ] AS new_cells
     FROM planet_extract
     WHERE pl_name IS NOT NULL
     QUALIFY row_no = min(row_no) OVER (PARTITION BY pl_name)
 ), old_side AS (
     SELECT pl_name, [star_name, discovery_year::VARCHAR] || [
-        (measure + 0)::VARCHAR FOR measure IN [*COLUMNS('^(orbit|.*_earth_|equilibrium)')]
+        (measure + 0)::VARCHAR FOR measure IN [*COLUMNS([
+            'orbital_period_days', 'orbit_semi_major_axis_au', 'planet_radius_earth_radii',
+            'planet_mass_earth_masses', 'orbit_eccentricity', 'equilibrium_temperature_k',
+            'insolation_flux_earth_flux'
+        ])]
     ] AS old_cells
     FROM current_planets
 ), compared AS (

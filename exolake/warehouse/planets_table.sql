@@ -7,7 +7,11 @@ WITH first_rows AS (
 )
 SELECT pl_name, star_name_api AS star_name, m.entry_id AS method_id, f.entry_id AS facility_id,
        NULL::VARCHAR AS planet_type, discovery_year,
-       COLUMNS('^(?:orbit.*|.*_earth_.*|equilibrium_temperature_k|esi)$')::FLOAT AS '\0',
+       COLUMNS([
+           'orbital_period_days', 'orbit_semi_major_axis_au', 'planet_radius_earth_radii',
+           'planet_mass_earth_masses', 'orbit_eccentricity', 'equilibrium_temperature_k',
+           'insolation_flux_earth_flux', 'esi'
+       ])::FLOAT AS '\0',
        'https://eyes.nasa.gov/apps/exo/#/planet/' || replace(pl_name, ' ', '_') AS visualization_url
 FROM first_rows
 LEFT JOIN dimension_build m ON m.dimension = 'method' AND m.entry_name = detection_method_name

@@ -9,12 +9,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from exolake.analytics.sql import install_functions, install_views
+from exolake.enrichment.fetching import PageFetcher
+from exolake.enrichment.recovery import forget_failures
+from exolake.enrichment.type_cache import TypeCache
 from exolake.plans.metrics import stage_counts
 from exolake.plans.refresh import Sources, refresh_catalog
 from exolake.session import build_session
 from exolake.sources.archive import PUBLIC_ARCHIVE_URL, TapService
 from exolake.sources.sites import PUBLIC_SITE_URL, LiveSite
-from exolake.warehouse.database import DEFAULT_BATCH_SIZE, Database, export_catalog
+from exolake.warehouse.database import DEFAULT_BATCH_SIZE, Database, export_catalog, log_export
 from exolake.warehouse.publishing import Outcome, Warehouse
 
 
@@ -34,6 +37,9 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> int:
         sources = Sources.from_services(
             spark, archive, site, options.supplement, options.cache, options.limit
         )
+    if options.refetch_failed:
+        cache = TypeCache(spark, options.warehouse, sources.cache_seed)
+        forget_failures(cache, PageFetcher(sources.site, options.warehouse))
     report = refresh_catalog(sources, options.warehouse, options.limit)
     publication = report.publication
     print(f"{publication.outcome}: {publication.row_counts}")
@@ -50,7 +56,7 @@ def _export(spark: SparkSession, options: argparse.Namespace) -> int:
     if not warehouse.folder.versions():
         print(f"Nothing is published in {options.warehouse}; the database keeps its tables")
         return 1
-    export_catalog(warehouse.read(), database, options.batch_size)
+    log_export(export_catalog(warehouse.read(), database, options.batch_size))
     return 0
 
 
@@ -94,6 +100,7 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("--supplement", help="the habitability CSV file")
     refresh.add_argument("--cache", help="a type cache CSV file to start from")
     refresh.add_argument("--limit", type=int, help="extract only this many planet rows")
+    refresh.add_argument("--refetch-failed", action="store_true", help="ask for failed pages again")
     refresh.add_argument("--metrics", action="store_true", help="count the rows of every stage")
 
     export = commands.add_parser("export", help="copy the warehouse into a relational database")

@@ -11,14 +11,18 @@ from exolake.enrichment.type_cache import TypeCache
 from exolake.functions.cells import is_present
 from exolake.functions.labels import fetch_outcome, is_answered
 from exolake.functions.names import page_url
+from exolake.operators.columns import union_all
+from exolake.operators.keys import keep_last
 from exolake.operators.ranking import with_position
 from exolake.sources.sites import ANSWERS, CRAWL_SITE_URL, PageSource, StoredCrawl
 from exolake.sources.tables import read_table
 from exolake.storage.scratch import materialize, output_path
-from exolake.storage.versions import VersionedFolder, read_parts
+from exolake.storage.versions import Version, VersionedFolder, read_parts
 
 log = logging.getLogger(__name__)
 
+_REQUEST = ["pl_name", "url"]
+
 
 class FetchResult(NamedTuple):
     """The answers for all wanted names, and those among them that had to be requested."""
@@ -31,7 +35,8 @@ class FetchResult(NamedTuple):
 class PageFetcher:
     """Requests pages from `site` and stores each answer before anything reads it.
 
-    Neither a later Spark action nor a restarted job therefore requests a stored page again.
+    Neither a later Spark action nor a restarted job therefore requests a stored page again. That
+    holds until the run is marked as finished; the next run starts without any answers.
     """
 
     site: PageSource
@@ -42,33 +47,50 @@ class PageFetcher:
         """The fetcher of an output folder, answered by the crawl log of a data folder."""
         return cls(StoredCrawl(read_table(spark, data_dir, "catalog_pages")), output_dir)
 
-    def stored_answers(self, spark: SparkSession) -> DataFrame:
-        """All answers that have been stored so far."""
-        parts = [version.path("answers") for version in self._store(spark).versions()]
-        return read_parts(spark, parts, ANSWERS)
-
     def fetch(self, names: DataFrame) -> FetchResult:
         """One answer for each of the distinct `pl_name` values, failures included."""
         spark = names.sparkSession
-        stored = self.stored_answers(spark)
-        unanswered = names.join(stored, "pl_name", "left_anti")
-        requests = materialize(with_page_url(unanswered, self.site.base_url), "page-requests")
-
-        new_parts = []
-        for instalment in () if requests.isEmpty() else self.site.fetch(requests):
-            version = self._store(spark).draft()
+        store = self._store(spark, self._finished_runs(spark) + 1)
+        earlier = store.versions()
+        stored, wanted = _answers_in(spark, earlier), with_page_url(names, self.site.base_url)
+        requests = materialize(wanted.join(stored, _REQUEST, "left_anti"), "page-requests")
+
+        added = []
+        instalments = () if requests.isEmpty() else self.site.fetch(requests)
+        for number, instalment in enumerate(instalments, len(earlier) + 1):
+            version = store.draft(number)
             version.write({"answers": instalment})
             version.publish()
-            new_parts.append(version.path("answers"))
-            log.info("Stored instalment %d of page answers", len(new_parts))
+            added.append(version)
+            log.info("Stored instalment %d of page answers", number)
 
-        requested = read_parts(spark, new_parts, ANSWERS)
-        reused = stored.join(names, "pl_name", "left_semi")
+        requested = _answers_in(spark, added)
+        reused = stored.join(wanted, _REQUEST, "left_semi")
         return FetchResult(requested.unionByName(reused), requested)
 
-    def _store(self, spark: SparkSession) -> VersionedFolder:
+    def finish_run(self, spark: SparkSession) -> None:
+        """Stop the answers stored so far from standing in for later requests."""
+        run = self._finished_runs(spark) + 1
+        if self._store(spark, run).versions():
+            self._runs(spark).draft(run).publish()
+
+    def last_answers(self, spark: SparkSession) -> DataFrame:
+        """For every name ever requested, the latest `run` that asked and the status it got."""
+        runs = [
+            _answers_in(spark, self._store(spark, run).versions()).withColumn("run", F.lit(run))
+            for run in range(1, self._finished_runs(spark) + 2)
+        ]
+        return keep_last(union_all(runs).drop("html"), ["pl_name"], ["run"])
+
+    def _runs(self, spark: SparkSession) -> VersionedFolder:
         return VersionedFolder(spark, f"{self.output_dir}/pages")
 
+    def _finished_runs(self, spark: SparkSession) -> int:
+        return len(self._runs(spark).versions())
+
+    def _store(self, spark: SparkSession, run: int) -> VersionedFolder:
+        return VersionedFolder(spark, f"{self.output_dir}/pages/run-{run}")
+
 
 def cache_misses(planets: DataFrame, cached: DataFrame) -> DataFrame:
     """The distinct planet names without a cache entry. An entry of 'Unknown' counts as one."""
@@ -108,3 +130,7 @@ def page_fetch(spark: SparkSession, data_dir: str, output_dir: str | None = None
         fetch_outcome(status).alias("outcome"),
         F.when(is_answered(status), F.col("html")).alias("html"),
     )
+
+
+def _answers_in(spark: SparkSession, instalments: list[Version]) -> DataFrame:
+    return read_parts(spark, [version.path("answers") for version in instalments], ANSWERS)

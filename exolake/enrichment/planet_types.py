@@ -37,15 +37,16 @@ def extend_cache(
     A failed page is cached as 'Unknown', and no entry is ever evicted. The cache only saves work,
     so a failure to write it is a warning.
     """
-    cached = cache.read()
+    cached = materialize(cache.read(), "cached-types")
     answers, requested = fetcher.fetch(cache_misses(planets, cached))
     found = classify_pages(answers, selector).select(*ENTRIES.names, F.lit(True).alias("is_new"))
-    entries = materialize(cached.withColumn("is_new", F.lit(False)).unionByName(found), "types")
+    entries = cached.withColumn("is_new", F.lit(False)).unionByName(materialize(found, "new-types"))
     if not answers.isEmpty():
         try:
             cache.save(entries)
         except (Py4JJavaError, PySparkException, OSError) as error:
             log.warning("The type cache could not be saved: %s", str(error).splitlines()[:2])
+    fetcher.finish_run(planets.sparkSession)
     return ExtendedCache(entries, requested)
 
 

@@ -5,19 +5,15 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from exolake.enrichment.pages import classify_pages
 from exolake.functions.cells import is_present, text_value
-from exolake.functions.labels import UNKNOWN, is_answered
-from exolake.functions.names import page_url
+from exolake.functions.labels import UNKNOWN
 from exolake.operators.columns import empty_table
 from exolake.operators.keys import keep_last
 from exolake.schemas import TEXT, TYPE_CACHE, schema_of
-from exolake.sources.csv_files import read_csv, read_optional, write_csv
-from exolake.sources.sites import CRAWL_SITE_URL, FETCH_RECENCY
-from exolake.sources.tables import read_table, table_path
-from exolake.storage.scratch import materialize, output_path
+from exolake.sources.csv_files import read_optional, write_csv
+from exolake.sources.tables import table_path
+from exolake.storage.scratch import output_path
 from exolake.storage.versions import VersionedFolder
 
 ENTRIES = schema_of(pl_name=TEXT, planet_type=TEXT)
@@ -50,7 +46,7 @@ class TypeCache:
         """One entry per name. An absent or malformed cache counts as empty."""
         if versions := self.folder.versions():
             newest = versions[-1].path(_TABLE)
-            return read_optional(self.spark, "type cache", newest, ENTRIES, _read_saved_entries)
+            return read_optional(self.spark, "type cache", newest, ENTRIES)
         if self.seed_path is None:
             return empty_table(self.spark, ENTRIES)
         return compact_lines(read_optional(self.spark, "type cache", self.seed_path, TYPE_CACHE))
@@ -69,20 +65,6 @@ def compact_lines(lines: DataFrame) -> DataFrame:
     return latest.select("pl_name", planet_type.alias("planet_type"))
 
 
-def retry_unknown(
-    entries: DataFrame, fetches: DataFrame, base_url: str = CRAWL_SITE_URL
-) -> DataFrame:
-    """Give 'Unknown' entries the type on the latest answered fetch of their page, if any."""
-    old = entries.selectExpr("pl_name", "planet_type AS old_type")
-    is_unknown = F.col("old_type") == UNKNOWN
-    answered = keep_last(fetches.where(is_answered(F.col("http_status"))), ["url"], FETCH_RECENCY)
-    addressed = old.where(is_unknown).withColumn("url", page_url(F.col("pl_name"), base_url))
-    retried = classify_pages(addressed.join(answered, "url", "left"))
-    kept = old.where(~is_unknown).withColumn("planet_type", F.col("old_type"))
-    changed = F.col("planet_type") != F.col("old_type")
-    return kept.unionByName(retried.select(*kept.columns)).withColumn("changed", changed)
-
-
 def type_cache_compact(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -90,18 +72,3 @@ def type_cache_compact(
     cache = TypeCache.seeded_from(spark, data_dir, output_path(spark, output_dir))
     cache.save(cache.read())
     return cache.read()
-
-
-def type_cache_retry(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Repair the entries that a failed fetch left as 'Unknown', and save the cache."""
-    cache = TypeCache.seeded_from(spark, data_dir, output_path(spark, output_dir))
-    fetches = read_table(spark, data_dir, "catalog_pages")
-    repaired = materialize(retry_unknown(cache.read(), fetches), "retried-types")
-    cache.save(repaired)
-    return repaired
-
-
-def _read_saved_entries(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    return read_csv(spark, path, schema.names, line_end="\n").select(*schema.names)

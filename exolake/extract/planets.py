@@ -6,7 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from exolake.operators.columns import conform, require_columns, select_renamed
 from exolake.schemas import ARCHIVE_NAMES, ARCHIVE_PLANETS, PLANET_ANSWER
-from exolake.sources.archive import PLANET_TABLE, ArchiveService, scan_ranges, value_ranges
+from exolake.sources.archive import (
+    PLANET_TABLE,
+    ArchiveService,
+    Selection,
+    scan_ranges,
+    value_ranges,
+)
 from exolake.sources.tables import read_table
 
 DISCOVERY_YEAR_RANGES = value_ranges("disc_year", [2010, 2015, 2020])
@@ -29,7 +35,8 @@ def request_planets(
     limit: int | None = None,
 ) -> DataFrame:
     """Pull the archive's planet table, one request per range, ready for `stage_planets`."""
-    return scan_ranges(spark, service, PLANET_TABLE, PLANET_ANSWER, ranges, limit)
+    planets = Selection(PLANET_TABLE, PLANET_ANSWER, required=("hostname", "pl_name"))
+    return scan_ranges(spark, service, planets, ranges, limit)
 
 
 def planet_extract(spark: SparkSession, data_dir: str, limit: int | None = None) -> DataFrame:

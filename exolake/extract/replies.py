@@ -9,7 +9,7 @@ from exolake.operators.columns import select_renamed
 from exolake.operators.csv_blocks import parse_blocks
 from exolake.schemas import ARCHIVE_NAMES, PLANET_ANSWER
 from exolake.sources.tables import read_table
-from exolake.storage.scratch import output_path
+from exolake.storage.scratch import materialize, output_path
 from exolake.storage.versions import VersionedFolder
 
 USABLE = "ok"
@@ -45,8 +45,7 @@ def unusable_replies(replies: DataFrame) -> DataFrame:
 def parse_replies(replies: DataFrame) -> DataFrame:
     """One staged planet row per line of each usable reply, with `reply_id` and `line_no`."""
     usable = _split_replies(replies.dropDuplicates(["reply_id"])).where(F.col("outcome") == USABLE)
-    lines = parse_blocks(usable.select("reply_id", "header", "lines"), PLANET_ANSWER)
-    return select_renamed(lines, ARCHIVE_NAMES, keep=["reply_id", "line_no"])
+    return _staged(parse_blocks(usable.select("reply_id", "header", "lines"), PLANET_ANSWER))
 
 
 def archive_reply_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,14 +57,24 @@ def archive_reply_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Stage the planets of the saved replies and set the unusable replies aside."""
-    replies = read_table(spark, data_dir, "archive_replies")
-    staging = VersionedFolder(spark, output_path(spark, output_dir))
-    written = staging.publish(
-        staged_planets=parse_replies(replies), unusable_replies=unusable_replies(replies)
+    replies = _split_replies(read_table(spark, data_dir, "archive_replies"))
+    # An unusable reply becomes a single empty line, so that one pass over the text feeds both
+    # tables.
+    is_usable = F.col("outcome") == USABLE
+    lines = F.when(is_usable, F.col("lines")).otherwise(F.array(F.lit(None))).alias("lines")
+    parsed = parse_blocks(replies.select("reply_id", "outcome", "header", lines), PLANET_ANSWER)
+    parsed = materialize(parsed.distinct(), "reply-lines")
+    written = VersionedFolder(spark, output_path(spark, output_dir)).publish(
+        staged_planets=_staged(parsed.where(is_usable)),
+        unusable_replies=parsed.where(~is_usable).selectExpr("reply_id", "outcome AS reason"),
     )
     return written["staged_planets"]
 
 
+def _staged(lines: DataFrame) -> DataFrame:
+    return select_renamed(lines, ARCHIVE_NAMES, keep=["reply_id", "line_no"])
+
+
 def _split_replies(replies: DataFrame) -> DataFrame:
     """Each reply's `header` names, the fields of its further `lines`, and its `outcome`."""
     texts, header, lines = F.col("texts"), F.col("header"), F.col("lines")

@@ -2,22 +2,36 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from exolake.operators.columns import conform, require_columns
-from exolake.schemas import MEASUREMENT_ANSWER, STAR_MEASURES
+from exolake.schemas import DOUBLE, LONG, MEASUREMENT_ANSWER, STAR_MEASURES, TEXT, schema_of
 from exolake.sources.archive import (
     MEASUREMENT_TABLE,
     MEASUREMENT_TIMEOUT,
     ArchiveService,
+    Selection,
     scan_ranges,
     value_ranges,
 )
 from exolake.sources.tables import read_table
 
-# Measurements have no year to split by, so they are requested by the star's temperature.
+# Two ways to split the measurements. The first needs no column beyond those that are averaged.
 TEMPERATURE_RANGES = value_ranges("st_teff", [4000, 5000, 5500, 6000])
+RELEASE_RANGES = {
+    "none": "released_at IS NULL",
+    "to_2024": "released_at < '2025-01-01T00:00:00Z'",
+    "from_2025": "released_at >= '2025-01-01T00:00:00Z'",
+}
+
+_SUMS = {f"{measure}_sum": f"SUM({measure})" for measure in STAR_MEASURES}
+_COUNTS = {"measurements": "COUNT(*)"} | {
+    f"{name}_count": f"COUNT({name})" for name in STAR_MEASURES
+}
+_TOTALS = schema_of(
+    sy_name=TEXT, hostname=TEXT, **dict.fromkeys(_SUMS, DOUBLE), **dict.fromkeys(_COUNTS, LONG)
+)
 
 
 def average_stars(measurements: DataFrame, *other_aggregates: Column) -> DataFrame:
@@ -26,22 +40,33 @@ def average_stars(measurements: DataFrame, *other_aggregates: Column) -> DataFra
     Luminosity is averaged as published, in log units. Works on batches and on streams.
     """
     require_columns(measurements, ["sy_name", "hostname"], "The star measurements")
-    return (
-        conform(measurements, MEASUREMENT_ANSWER)
-        .groupBy(F.col("sy_name").alias("system_key"), F.col("hostname").alias("star_name"))
-        .agg(*other_aggregates, *(F.avg(measure).alias(measure) for measure in STAR_MEASURES))
-    )
+    means = [F.avg(measure).alias(measure) for measure in STAR_MEASURES]
+    return _per_star(conform(measurements, MEASUREMENT_ANSWER)).agg(*other_aggregates, *means)
 
 
-def request_measurements(
+def request_star_averages(
     spark: SparkSession, service: ArchiveService, ranges: Mapping[str, str] = TEMPERATURE_RANGES
 ) -> DataFrame:
-    """Pull the archive's star measurements, one request per range, ready for `average_stars`."""
-    return scan_ranges(
-        spark, service, MEASUREMENT_TABLE, MEASUREMENT_ANSWER, ranges, timeout=MEASUREMENT_TIMEOUT
+    """What `average_stars` gives, with `answered_lines` and `measurements`, from the archive.
+
+    The service sums and counts each range, so single measurements are never downloaded.
+    """
+    selection = Selection(MEASUREMENT_TABLE, _TOTALS, _TOTALS.names, _SUMS | _COUNTS)
+    totals = scan_ranges(spark, service, selection, ranges, timeout=MEASUREMENT_TIMEOUT)
+    means = {
+        name: F.try_divide(F.sum(f"{name}_sum"), F.sum(f"{name}_count")) for name in STAR_MEASURES
+    }
+    return _per_star(totals).agg(
+        F.count("*").alias("answered_lines"),
+        F.sum("measurements").alias("measurements"),
+        *(mean.alias(name) for name, mean in means.items()),
     )
 
 
 def star_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """One averaged row per system and star of the saved measurements."""
     return average_stars(read_table(spark, data_dir, "host_measurements"))
+
+
+def _per_star(rows: DataFrame) -> GroupedData:
+    return rows.groupBy(F.col("sy_name").alias("system_key"), F.col("hostname").alias("star_name"))

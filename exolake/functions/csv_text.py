@@ -4,6 +4,9 @@
 header and must be audited line by line, so they are split with these expressions instead.
 """
 
+import re
+from collections.abc import Iterable, Iterator
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -41,6 +44,21 @@ def has_unclosed_quote(line: Column) -> Column:
     return ~_consists_of(line, _FIELD)
 
 
+def records_of(lines: Iterable[str]) -> Iterator[str]:
+    """The non-blank records in a stream of lines with their line ends, by the same quoting rule."""
+    is_closed = re.compile(rf"{_FIELD}(?:,{_FIELD})*+").fullmatch
+    pending: list[str] = []
+    for line in lines:
+        closes = is_closed(f'"{line}' if pending else line)
+        pending.append(line)
+        if closes:
+            record, pending = "".join(pending).rstrip("\r\n"), []
+            if record.strip():
+                yield record
+    if pending:
+        raise ValueError("the text ends inside a quoted field")
+
+
 def _consists_of(line: Column, field: str) -> Column:
     return line.rlike(rf"\A{field}(?:,{field})*+\z")
 

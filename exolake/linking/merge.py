@@ -1,5 +1,7 @@
 """Attach supplement lines to planet rows whose names agree but for case, spacing and hyphens."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,10 +35,27 @@ def merge_supplement(planets: DataFrame, supplement: DataFrame) -> DataFrame:
     return merged.select(*MERGE_ORDER, *merged.drop("match_key", *MERGE_ORDER).columns)
 
 
-def merge_first_lines(planets: DataFrame, supplement: DataFrame) -> DataFrame:
-    """Each planet row's first merged row, found without multiplying rows that share a key."""
+def merge_first_lines(
+    planets: DataFrame, supplement: DataFrame, mentioning: Sequence[str] = ()
+) -> DataFrame:
+    """Each planet row's first merged row, found without multiplying rows that share a key.
+
+    For columns of lookup names in `mentioning`, the array `mentions` lists each combination that
+    any of the row's lines has, with the first `line_no` that has it.
+    """
     rows, lines = _keyed_sides(planets, supplement)
-    first_lines = keep_first(lines, ["match_key"], ["line_no"])
+    if not mentioning:
+        first_lines = keep_first(lines, ["match_key"], ["line_no"])
+    else:
+        first_lines = (
+            keep_first(lines, ["match_key", *mentioning], ["line_no"])
+            .groupBy("match_key")
+            .agg(
+                F.min_by(F.struct(*lines.drop("match_key").columns), "line_no").alias("line"),
+                F.collect_list(F.struct("line_no", *mentioning)).alias("mentions"),
+            )
+            .select("match_key", "line.*", "mentions")
+        )
     return splittable_join(rows, first_lines, "match_key").drop("match_key")
 
 

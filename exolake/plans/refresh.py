@@ -5,6 +5,7 @@ the publication of a complete version, so a run that stops anywhere can simply b
 """
 
 import logging
+from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import Self
 
@@ -14,18 +15,26 @@ from exolake.analytics.views import summarize_discoveries
 from exolake.enrichment.fetching import PageFetcher
 from exolake.enrichment.planet_types import ExtendedCache, extend_cache, with_cached_types
 from exolake.enrichment.type_cache import TypeCache
-from exolake.extract.planets import request_planets, stage_planets
-from exolake.extract.stars import average_stars, request_measurements
+from exolake.extract.planets import DISCOVERY_YEAR_RANGES, request_planets, stage_planets
+from exolake.extract.stars import TEMPERATURE_RANGES, average_stars, request_star_averages
 from exolake.extract.supplement import read_supplement_cells, stage_supplement
 from exolake.linking.merge import lines_for
+from exolake.schemas import AXIS, ZONE_BOUNDS
 from exolake.session import concurrently
 from exolake.sources.archive import ArchiveService
 from exolake.sources.sites import PageSource, StoredCrawl
 from exolake.sources.tables import read_table, table_path
 from exolake.storage.scratch import materialize, output_path, scratch_path
 from exolake.warehouse.catalog import Catalog
-from exolake.warehouse.load import catalog_from_sources, stage_merge
-from exolake.warehouse.publishing import SKIPPED, PublishReport, Warehouse, lacks_planets_or_stars
+from exolake.warehouse.load import HOST, stage_merge, staged_sources
+from exolake.warehouse.publishing import (
+    SKIPPED,
+    PublishReport,
+    ReportHandler,
+    Warehouse,
+    lacks_planets_or_stars,
+    log_report,
+)
 
 log = logging.getLogger(__name__)
 
@@ -34,13 +43,17 @@ TRIAL_LIMIT = 100
 
 @dataclass(frozen=True)
 class Sources:
-    """The raw inputs of a refresh. `cache_seed` is a type cache file to start from."""
+    """The raw inputs of a refresh. `cache_seed` is a type cache file to start from.
+
+    With `is_averaged`, `measurements` already has one averaged row per system and star.
+    """
 
     archive_rows: DataFrame
     measurements: DataFrame
     supplement_cells: DataFrame
     site: PageSource
     cache_seed: str | None = None
+    is_averaged: bool = False
 
     @classmethod
     def from_folder(
@@ -70,15 +83,17 @@ class Sources:
         supplement_path: str | None = None,
         cache_seed: str | None = None,
         limit: int | None = None,
+        planet_ranges: Mapping[str, str] = DISCOVERY_YEAR_RANGES,
+        star_ranges: Mapping[str, str] = TEMPERATURE_RANGES,
     ) -> Self:
-        """Fresh extracts from the archive's query service, with pages from `site`."""
-        archive_rows, measurements = concurrently(
+        """Fresh extracts from the archive, one task per range, with pages from `site`."""
+        archive_rows, stars = concurrently(
             spark,
-            lambda: request_planets(spark, archive, limit=limit),
-            lambda: request_measurements(spark, archive),
+            lambda: request_planets(spark, archive, planet_ranges, limit),
+            lambda: request_star_averages(spark, archive, star_ranges),
         )
         supplement_cells = read_supplement_cells(spark, supplement_path)
-        return cls(archive_rows, measurements, supplement_cells, site, cache_seed)
+        return cls(archive_rows, stars, supplement_cells, site, cache_seed, is_averaged=True)
 
 
 @dataclass(frozen=True)
@@ -100,6 +115,10 @@ class RefreshReport:
     publication: PublishReport
     stages: Stages | None = None
 
+    def published(self, on_report: ReportHandler = log_report) -> Catalog:
+        """The tables that this refresh published; see `Warehouse.result_of`."""
+        return self.warehouse.result_of(self.publication, on_report)
+
 
 def refresh_catalog(
     sources: Sources, output_dir: str, limit: int | None = None, warehouse: Warehouse | None = None
@@ -121,7 +140,7 @@ def prepare_refresh(sources: Sources, output_dir: str, limit: int | None = None)
     spark = sources.archive_rows.sparkSession
     planets = stage_planets(sources.archive_rows, limit)
     supplement = needed_lines = stage_supplement(sources.supplement_cells)
-    averaged = average_stars(sources.measurements)
+    averaged = sources.measurements if sources.is_averaged else average_stars(sources.measurements)
     if limit and limit > 0:
         # With the planets known to be few, the other sources are thinned out in their scans.
         planets = materialize(planets, "limited-extract")
@@ -141,11 +160,14 @@ def prepare_refresh(sources: Sources, output_dir: str, limit: int | None = None)
 
 
 def catalog_full_refresh(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    on_report: ReportHandler = log_report,
 ) -> DataFrame:
-    """Refresh the warehouse from a data folder, and return the planets that readers see."""
+    """Refresh the warehouse from a data folder, and return the planets that this published."""
     report = refresh_catalog(Sources.from_folder(spark, data_dir), output_path(spark, output_dir))
-    return report.warehouse.read().planets
+    return report.published(on_report).planets
 
 
 def catalog_trial_refresh(
@@ -153,23 +175,34 @@ def catalog_trial_refresh(
     data_dir: str,
     output_dir: str | None = None,
     limit: int | None = TRIAL_LIMIT,
+    on_report: ReportHandler = log_report,
 ) -> DataFrame:
     """Try the sources and the output folder on the first planet rows, before a full refresh."""
     sources = Sources.from_folder(spark, data_dir)
-    catalog = refresh_catalog(sources, output_path(spark, output_dir), limit).warehouse.read()
+    catalog = refresh_catalog(sources, output_path(spark, output_dir), limit).published(on_report)
     return catalog.planets.join(catalog.stars, "star_name").select(
         "pl_name", "star_name", "system_key", "method_id", "facility_id", "planet_type"
     )
 
 
 def refresh_without_supplement(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    on_report: ReportHandler = log_report,
 ) -> DataFrame:
     """Refresh the warehouse as on a day when the supplement file has not been delivered."""
     sources = Sources.from_folder(spark, data_dir, scratch_path(spark, "absent-supplement"))
-    return refresh_catalog(sources, output_path(spark, output_dir)).warehouse.read().planets
+    return refresh_catalog(sources, output_path(spark, output_dir)).published(on_report).planets
 
 
 def refresh_to_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The discovery summary straight from the raw sources, without pages or a publication."""
-    return summarize_discoveries(catalog_from_sources(spark, data_dir))
+    planets, supplement, stars = staged_sources(spark, data_dir)
+    # The staging tables are written, so what the summary does not need is left out beforehand.
+    staged = stage_merge(
+        planets.select("row_no", "pl_name", HOST, AXIS),
+        supplement.drop("constellation_en", *ZONE_BOUNDS),
+        stars.select("system_key", "star_name"),
+    )
+    return summarize_discoveries(staged.catalog())

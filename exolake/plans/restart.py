@@ -3,14 +3,12 @@
 from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from exolake.enrichment.fetching import PageFetcher
-from exolake.operators.columns import union_all
 from exolake.plans.refresh import Sources, refresh_catalog
 from exolake.storage.scratch import output_path
 from exolake.storage.versions import Version
-from exolake.warehouse.publishing import Warehouse
+from exolake.warehouse.publishing import ReportHandler, Warehouse, log_report
 
 
 class DrillStop(Exception):
@@ -26,8 +24,13 @@ class StoppingWarehouse(Warehouse):
         raise DrillStop
 
 
-def refresh_restart(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Run the drill, and list the visible planets with the run that last requested their page."""
+def refresh_restart(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    on_report: ReportHandler = log_report,
+) -> DataFrame:
+    """Run the drill, and list its planets with the folder's run that last requested their page."""
     sources, folder = Sources.from_folder(spark, data_dir), output_path(spark, output_dir)
 
     stopping = StoppingWarehouse(spark, folder)
@@ -36,18 +39,9 @@ def refresh_restart(spark: SparkSession, data_dir: str, output_dir: str | None =
         refresh_catalog(sources, folder, warehouse=stopping)
     if stopping.folder.versions() != visible_before:
         raise RuntimeError("The stopped run changed what readers see")
-    requests_by_run = {1: PageFetcher(sources.site, folder).stored_answers(spark)}
 
-    restarted = refresh_catalog(sources, folder)
-    if restarted.stages:
-        requests_by_run[2] = restarted.stages.types.requested
-
-    requests = union_all(
-        pages.select("pl_name", F.lit(run).alias("run")) for run, pages in requests_by_run.items()
-    )
-    last_requests = requests.groupBy("pl_name").agg(F.max("run").alias("fetched_in_run"))
-    return (
-        restarted.warehouse.read()
-        .planets.select("pl_name", "star_name", "method_id", "facility_id", "planet_type")
-        .join(last_requests, "pl_name", "left")
+    planets = refresh_catalog(sources, folder).published(on_report).planets
+    requests = PageFetcher(sources.site, folder).last_answers(spark)
+    return planets.select("pl_name", "star_name", "method_id", "facility_id", "planet_type").join(
+        requests.selectExpr("pl_name", "run AS fetched_in_run"), "pl_name", "left"
     )

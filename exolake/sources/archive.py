@@ -7,8 +7,7 @@ passed on in blocks of lines, so no answer is ever held whole. Choose more range
 import csv
 import io
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from dataclasses import dataclass
-from functools import partial
+from dataclasses import dataclass, field
 from http.client import HTTPException, IncompleteRead
 from itertools import batched, pairwise
 from typing import Protocol
@@ -20,7 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from exolake.functions.csv_text import line_fields
+from exolake.functions.csv_text import line_fields, records_of
+from exolake.operators.columns import MissingColumnsError
 from exolake.operators.csv_blocks import parse_blocks
 from exolake.storage.scratch import materialize
 
@@ -46,13 +46,26 @@ class ArchiveRequestError(RuntimeError):
     """The service did not answer a request in full."""
 
 
+@dataclass(frozen=True)
+class Selection:
+    """What is asked of a table: the columns of `schema`, of which an answer needs the `required`.
+
+    Columns that have an expression in `aggregates` are computed by the service, per group of the
+    other columns.
+    """
+
+    table: str
+    schema: StructType
+    required: Sequence[str]
+    aggregates: Mapping[str, str] = field(default_factory=dict)
+
+
 @dataclass(frozen=True)
 class RangeRequest:
-    """One request: some columns of the rows that meet an SQL condition."""
+    """One request: a selection from the rows that meet an SQL condition."""
 
     range_name: str
-    table: str
-    columns: tuple[str, ...]
+    selection: Selection
     condition: str
     limit: int | None
     timeout: float
@@ -60,8 +73,12 @@ class RangeRequest:
     @property
     def query(self) -> str:
         """The request in ADQL, the service's SQL dialect."""
+        aggregates = self.selection.aggregates
+        plain = [name for name in self.selection.schema.names if name not in aggregates]
+        columns = ", ".join([*plain, *(f"{value} AS {name}" for name, value in aggregates.items())])
         top = f"TOP {self.limit} " if self.limit else ""
-        return f"SELECT {top}{', '.join(self.columns)} FROM {self.table} WHERE {self.condition}"
+        query = f"SELECT {top}{columns} FROM {self.selection.table} WHERE {self.condition}"
+        return f"{query} GROUP BY {', '.join(plain)}" if aggregates else query
 
 
 class ArchiveService(Protocol):
@@ -88,12 +105,12 @@ class TapService:
 
     def answer(self, spark: SparkSession, requests: Sequence[RangeRequest]) -> DataFrame:
         """Send the requests and store the answers, so that later steps never ask again."""
-        blocks_of = partial(_answer_blocks, self.url, self.transport)
+        url, transport = self.url, self.transport
 
         def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for batch in batches:
                 for index in batch["id"]:
-                    yield from blocks_of(requests[index], index * _ROW_NUMBERS_PER_RANGE)
+                    yield from answer_blocks(url, transport, requests[index], index)
 
         tasks = spark.range(0, len(requests), numPartitions=max(len(requests), 1))
         # Rebalancing spreads a range that holds most of the rows over many files.
@@ -118,8 +135,7 @@ def value_ranges(column: str, starts: Sequence[int]) -> dict[str, str]:
 def scan_ranges(
     spark: SparkSession,
     service: ArchiveService,
-    table: str,
-    schema: StructType,
+    selection: Selection,
     ranges: Mapping[str, str],
     limit: int | None = None,
     timeout: float | None = None,
@@ -127,48 +143,35 @@ def scan_ranges(
     """The columns of `schema` from all ranges, with `range_name` and the answer order `row_no`.
 
     A positive `limit` is sent with every request and then applied to the whole. A blank answer
-    gives no rows, while a failed request fails the job.
+    gives no rows. A failed request fails the job, and so does an answer without a required column.
     """
     limit = limit if limit and limit > 0 else None
     timeout = timeout or (LIMITED_TIMEOUT if limit else FULL_TIMEOUT)
     requests = [
-        RangeRequest(name, table, tuple(schema.names), condition, limit, timeout)
+        RangeRequest(name, selection, condition, limit, timeout)
         for name, condition in ranges.items()
     ]
     blocks = service.answer(spark, requests).withColumn("lines", F.transform("lines", line_fields))
-    rows = parse_blocks(blocks, schema).select(
-        "range_name", (F.col("rows_before") + F.col("line_no")).alias("row_no"), *schema.names
-    )
+    row_no = (F.col("rows_before") + F.col("line_no")).alias("row_no")
+    rows = parse_blocks(blocks, selection.schema)
+    rows = rows.select("range_name", row_no, *selection.schema.names)
     return rows.orderBy("row_no").limit(limit) if limit else rows
 
 
-def _answer_blocks(
-    url: str, transport: Transport, request: RangeRequest, rows_before: int
+def answer_blocks(
+    url: str, transport: Transport, request: RangeRequest, number: int
 ) -> Iterator[pd.DataFrame]:
+    """Send one request and cut its answer into ANSWER_BLOCKS, which sort by `number`."""
     address = f"{url}?{urlencode({'query': request.query, 'format': 'csv'})}"
+    rows_before = number * _ROW_NUMBERS_PER_RANGE
     try:
-        records = _records(transport(address, request.timeout))
-        header = next(csv.reader(records), None)
-        if header is not None and set(header).isdisjoint(request.columns):
-            raise ValueError("the answer has none of the requested columns")
+        records = records_of(transport(address, request.timeout))
+        header = next(csv.reader(records), request.selection.required)
+        if missing := [name for name in request.selection.required if name not in header]:
+            raise MissingColumnsError("The answer", missing)
         for lines in batched(records, _LINES_PER_BLOCK):
             yield pd.DataFrame([(request.range_name, rows_before, header, list(lines))])
             rows_before += len(lines)
-    except (OSError, HTTPException, ValueError) as error:
+    except (OSError, HTTPException, ValueError, csv.Error) as error:
         message = f"The request for range '{request.range_name}' failed: {error!r}"
         raise ArchiveRequestError(message) from error
-
-
-def _records(lines: Iterable[str]) -> Iterator[str]:
-    """The non-blank CSV records in `lines`; a record goes on while one of its quotes is open."""
-    pending: list[str] = []
-    quotes = 0
-    for line in lines:
-        pending.append(line)
-        quotes += line.count('"')
-        if quotes % 2 == 0:
-            record, pending = "".join(pending).rstrip("\r\n"), []
-            if record.strip():
-                yield record
-    if pending:
-        raise ValueError("the answer ends inside a quoted field")

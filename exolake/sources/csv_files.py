@@ -1,19 +1,24 @@
-"""Read and write headed UTF-8 CSV files without changing any cell."""
+"""Read and write headed UTF-8 CSV files without changing any cell.
+
+Spark's own reader gives a file with line breaks inside cells to a single task, and lets an unclosed
+quote swallow the rest of it. Here every split of a file is read as plain lines. A split cannot know
+whether it begins inside a quoted cell, so it is traced for both cases; one summary row per split
+then settles which case holds. Only the records that span lines are shuffled again, to be stitched.
+"""
 
 import logging
 import re
 from collections.abc import Callable, Sequence
+from itertools import groupby
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from exolake.functions.csv_text import has_unclosed_quote, line_fields
-from exolake.operators.columns import MissingColumnsError, empty_table, require_columns
-from exolake.operators.ranking import with_position
-from exolake.schemas import TEXT, schema_of
+from exolake.operators.columns import MissingColumnsError, empty_table
 from exolake.sources.tables import read_parquet
 from exolake.storage import files
 from exolake.storage.scratch import materialize
@@ -27,14 +32,14 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-_IRREGULAR_LINE = "_irregular_line"
+_SPLIT = ["file", "start"]
 
 # Spark's error conditions for a file that is not what it should be.
 _FILE_FAULT = re.compile(r"\[(?:FAILED_READ_FILE|CANNOT_READ_FILE|UNABLE_TO_INFER_SCHEMA).*")
 
 
 class MalformedCsvError(ValueError):
-    """A CSV file has a line with an unclosed quote or with more fields than the header."""
+    """A CSV file ends inside a quoted cell, or has a line with more fields than the header."""
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -42,44 +47,34 @@ def write_csv(rows: DataFrame, path: str) -> None:
     rows.write.options(**_DIALECT, quoteAll=True, lineSep="\n").csv(path)
 
 
-def read_csv(
-    spark: SparkSession, path: str, columns: Sequence[str], line_end: str | None = None
-) -> DataFrame:
-    """The named text columns of a CSV file or folder, plus `file_order` to sort its lines by.
+def read_csv(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
+    """The named text columns of a CSV file or folder, and `line_no` to number its rows from 1.
 
-    Columns are found by header name, short lines are filled with nulls, and `line_end` is detected
-    unless given. The text is parsed only once. A file with line breaks inside quoted cells cannot
-    be split over tasks, so deliver such a table as a folder of files with equal headers.
+    Lines end in LF or CRLF. Columns are found by each file's header, in any case. Blank lines are
+    skipped and short ones filled with nulls.
     """
-    options = {
-        **_DIALECT,
-        "multiLine": _has_cells_across_lines(spark, path),
-        "columnNameOfCorruptRecord": _IRREGULAR_LINE,
-        # A parser that skips the unwanted columns would not notice a line with too many.
-        "columnPruning": False,
-    }
-    headed = spark.read.options(**options).csv(path, lineSep=line_end)
-    require_columns(headed, columns, path)
-    schema = schema_of(**dict.fromkeys([*headed.columns, _IRREGULAR_LINE], TEXT))
-    lines = spark.read.options(**options).csv(path, schema, lineSep=line_end, enforceSchema=False)
-    place = F.monotonically_increasing_id().alias("place")
-    file_order = F.struct("_metadata.file_path", "_metadata.file_block_start", place)
-    irregular = F.col(_IRREGULAR_LINE)
-    broken = has_unclosed_quote(irregular) | (F.size(line_fields(irregular)) > len(headed.columns))
-    parsed = materialize(
-        lines.select(*columns, file_order.alias("file_order"), broken.alias("_broken")), "csv"
-    )
-    if not parsed.where("_broken").isEmpty():
+    records = materialize(_records(_traced_lines(spark, path)), "csv")
+    names = F.transform("fields", lambda name: F.lower(name)).alias("header")
+    headers = records.where("is_header").select("file", names)
+    for (header,) in headers.select("header").distinct().collect() or [([],)]:
+        if any("\r" in name for name in header):
+            raise MalformedCsvError(f"{path} has lines that end in neither LF nor CRLF")
+        if missing := [name for name in columns if name.lower() not in header]:
+            raise MissingColumnsError(path, missing)
+
+    rows = records.where("NOT is_header").join(materialize(headers, "csv-headers"), "file")
+    if not rows.where(F.size("fields") > F.size("header")).isEmpty():
         raise MalformedCsvError(f"{path} has lines that do not fit its header")
-    return parsed.drop("_broken")
+    places = {name: F.array_position("header", name.lower()).cast("int") - 1 for name in columns}
+    return rows.select("line_no", *(F.get("fields", at).alias(name) for name, at in places.items()))
 
 
 def read_numbered_lines(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Text cells with their `line_no`, from CSV or, for a `.parquet` path, from a saved copy."""
+    """The text cells of `schema`, from CSV or, for a `.parquet` path, from a saved copy."""
     if path.rstrip("/").endswith(".parquet"):
         return read_parquet(spark, path, schema, required=schema.names)
     cells = read_csv(spark, path, [name for name in schema.names if name != "line_no"])
-    return with_position(cells, "line_no", ["file_order"]).select(*schema.names)
+    return cells.select(*schema.names)
 
 
 def read_optional(
@@ -105,5 +100,74 @@ def read_optional(
     return empty_table(spark, schema)
 
 
-def _has_cells_across_lines(spark: SparkSession, path: str) -> bool:
-    return not spark.read.text(path).where(has_unclosed_quote(F.col("value"))).isEmpty()
+def _traced_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Every line with two `traces`: if its split begins outside a quoted cell, and if inside.
+
+    A trace tells whether the line `continues` a record, whether it leaves a quote `open`, and how
+    many `records` have begun in the split so far.
+    """
+    text = F.col("value")
+    lines = spark.read.text(path, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("start"),
+        F.monotonically_increasing_id().alias("place"),
+        text,
+        text.rlike(r"\S").alias("is_filled"),
+        has_unclosed_quote(text).cast("int").alias("opens"),
+        has_unclosed_quote(F.concat(F.lit('"'), text)).cast("int").alias("stays_open"),
+    )
+    in_split = Window.partitionBy(*_SPLIT).orderBy("place")
+    # A line keeps the state, flips it, or sets it whatever it was. Only flips follow the last
+    # setter.
+    opens, stays_open, flips = map(F.col, ("opens", "stays_open", "flips"))
+    last_set = F.last(F.when(opens == stays_open, opens + flips), ignorenulls=True).over(in_split)
+    lines = lines.withColumn("flips", F.count_if(opens > stays_open).over(in_split))
+    lines = lines.withColumn("last_set", last_set)
+    traces = []
+    for inside in (0, 1):
+        is_open = (F.coalesce("last_set", F.lit(inside)) + flips) % 2 == 1
+        continues = f"continues_{inside}"
+        lines = lines.withColumn(continues, F.lag(is_open, 1, bool(inside)).over(in_split))
+        begun = F.count_if(F.col("is_filled") & ~F.col(continues)).over(in_split)
+        trace = F.col(continues).alias("continues"), is_open.alias("open"), begun.alias("records")
+        traces.append(F.struct(*trace))
+    traced = lines.select(*_SPLIT, "place", text, "is_filled", F.array(*traces).alias("traces"))
+    return materialize(traced, "csv-lines")
+
+
+def _split_starts(lines: DataFrame) -> DataFrame:
+    """Per split: which trace holds, the earlier records of its file, and earlier files' rows.
+
+    This gathers one row per split, of which Spark itself keeps a list to plan the scan.
+    """
+    ends = lines.groupBy(*_SPLIT).agg(F.max_by("traces", "place")).collect()
+    starts, earlier_rows = [], 0
+    for file, splits in groupby(sorted(ends), key=lambda split: split.file):
+        inside, records = 0, 0
+        for _, start, traces in splits:
+            starts.append((file, start, inside, records, earlier_rows))
+            inside, records = int(traces[inside].open), records + traces[inside].records
+        if inside:
+            raise MalformedCsvError(f"{file} ends inside a quoted cell")
+        earlier_rows += max(records - 1, 0)
+    schema = "file string, start long, inside int, earlier_records long, earlier_rows long"
+    return materialize(lines.sparkSession.createDataFrame(starts, schema).coalesce(1), "csv-splits")
+
+
+def _records(lines: DataFrame) -> DataFrame:
+    """The `file`, `is_header`, `line_no` and `fields` of every record."""
+    trace = F.get("traces", "inside")
+    in_file = F.col("earlier_records") + trace["records"]
+    lines = lines.join(_split_starts(lines), _SPLIT).withColumns(
+        {
+            "is_header": in_file == 1,
+            "line_no": F.col("earlier_rows") + in_file - 1,
+            "is_part": trace["continues"] | trace["open"],
+        }
+    )
+    record = ["file", "is_header", "line_no"]
+    parts = F.sort_array(F.collect_list(F.struct("start", "place", "value")))["value"]
+    stitched = lines.where("is_part").groupBy(*record).agg(F.array_join(parts, "\n"))
+    texts = lines.where("is_filled AND NOT is_part").select(*record, "value").union(stitched)
+    texts = texts.withColumn("value", F.rtrim("value", F.lit("\r")))
+    return texts.select(*record, line_fields(F.col("value")).alias("fields"))

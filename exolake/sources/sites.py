@@ -31,8 +31,6 @@ CRAWL_SITE_URL = "https://catalog.example/"
 ANSWERS = schema_of(pl_name=TEXT, url=TEXT, http_status=INT, html=TEXT)
 FETCH_RECENCY = ("fetched_at", "fetch_id")
 
-_FEW_REQUESTS = 200_000
-
 Answer = tuple[int | None, str | None]
 Transport = Callable[[str, float], Answer]
 
@@ -54,16 +52,18 @@ class StoredCrawl:
     base_url: str = CRAWL_SITE_URL
 
     def fetch(self, requests: DataFrame) -> Iterator[DataFrame]:
-        """Answer all requests at once, without pauses."""
-        body = F.when(is_answered(F.col("http_status")), F.col("html"))
-        fetches = self.fetches.withColumn("html", body)
-        if requests.count() <= _FEW_REQUESTS:
-            # With a warm cache few pages are wanted, and the others need not be shuffled.
-            fetches = splittable_join(fetches, requests, "url", "left_semi")
-        latest = keep_last(fetches, ["url"], FETCH_RECENCY)
+        """Answer all requests at once. The latest fetch is chosen without reading any body."""
+        wanted = splittable_join(self.fetches, requests, "url", "left_semi")
+        latest = keep_last(wanted.drop("html"), ["url"], FETCH_RECENCY)
+        fetch = ["url", "fetch_id"]
+        bodies = wanted.where(is_answered(F.col("http_status"))).select(*fetch, "html")
         status = F.when(F.isnull("fetch_id"), NOT_FOUND_STATUS).otherwise(F.col("http_status"))
-        answers = requests.join(latest, "url", "left").withColumn("http_status", status)
-        yield answers.select(*ANSWERS.names)
+        yield (
+            requests.join(latest, "url", "left")
+            .join(bodies.dropDuplicates(fetch), fetch, "left")
+            .withColumn("http_status", status)
+            .select(*ANSWERS.names)
+        )
 
 
 def http_get(url: str, timeout: float) -> Answer:

@@ -10,6 +10,8 @@ from exolake import schemas
 from exolake.operators.columns import nan_to_null, require_columns
 from exolake.storage import files
 
+FILES_PER_BATCH = 1000
+
 
 class InputTable(NamedTuple):
     """A declared schema, and the columns that must not be left to read as null."""
@@ -54,12 +56,19 @@ def read_parquet(
 
 
 def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1000
+    spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """An input table as a stream of the files that it has and that are added to it."""
-    path = table_path(data_dir, name)
+    schema = INPUT_TABLES[name].schema
+    return stream_parquet(spark, table_path(data_dir, name), schema, files_per_batch)
+
+
+def stream_parquet(
+    spark: SparkSession, path: str, schema: StructType, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
+    """A Parquet file or folder as a stream, with NaN as null."""
     if files.is_file(spark, path):
         # The file source takes a folder or a pattern; this pattern matches just the one file.
         path = f"{path[:-1]}[{path[-1]}]"
-    reader = spark.readStream.schema(INPUT_TABLES[name].schema)
-    return nan_to_null(reader.option("maxFilesPerTrigger", files_per_batch).parquet(path))
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    return nan_to_null(reader.parquet(path))

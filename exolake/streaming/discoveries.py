@@ -16,11 +16,12 @@ from exolake.analytics.views import (
 from exolake.extract.replies import parse_replies, unusable_replies
 from exolake.functions.zones import calculated_zone_status, is_habitable
 from exolake.operators.keys import drop_null_keys, keep_first
-from exolake.schemas import AXIS, DOUBLE, INT, LONG, PLANET_MEASURES, TEXT, schema_of
-from exolake.sources.tables import stream_table
+from exolake.schemas import AXIS, DOUBLE, INT, LONG, PLANET_MEASURES, PLANETS, TEXT, schema_of
+from exolake.sources.tables import stream_parquet, stream_table, table_path
 from exolake.storage.scratch import output_path
+from exolake.storage.versions import VersionedFolder
 from exolake.streaming.sinks import StreamTable, newest_per, start, start_merges
-from exolake.warehouse.catalog import Catalog, stored_catalog, stored_table, stored_tables
+from exolake.warehouse.catalog import TABLES, Catalog, stored_table, stored_tables, tables_as_of
 
 ALERTS = schema_of(row_no=LONG, pl_name=TEXT, hostname=TEXT, hz_status=TEXT, is_new=BooleanType())
 
@@ -137,10 +138,20 @@ def stream_reply_ingest(
 def stream_discovery_summary(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Catch up with the files of the planets table, and return the discovery summary."""
+    """Catch up with the files of the planets table, and return the discovery summary.
+
+    All five tables are taken as of one moment. A publication replaces tables, so the totals start
+    afresh after it.
+    """
     folder = output_path(spark, output_dir)
-    planets = stream_table(spark, data_dir, "stored_planets")
-    start_discovery_summary(planets, stored_catalog(spark, data_dir), folder).awaitTermination()
+    published = VersionedFolder(spark, data_dir).locate(TABLES)
+    if published:
+        folder = f"{folder}/as-of-{max(path.split('/')[-2] for path in published.values())}"
+    path = published.get("planets", table_path(data_dir, "stored_planets"))
+    catalog = Catalog(*tables_as_of(spark, data_dir, published, TABLES))
+    start_discovery_summary(
+        stream_parquet(spark, path, PLANETS), catalog, folder
+    ).awaitTermination()
     return summary_from_totals(discovery_totals_table(folder).read(spark))
 
 

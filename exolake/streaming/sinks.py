@@ -5,7 +5,7 @@ scale. Each batch therefore publishes only its own changes, and readers combine
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,6 +34,8 @@ class StreamTable:
     schema: StructType
     combine: Transform
     fold_every: int = 32
+    # The parts that the next batch will find, so that a running stream lists the folder only once.
+    _parts_before: dict[int, list[str]] = field(default_factory=dict, init=False, compare=False)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The table as of the last complete batch."""
@@ -46,14 +48,17 @@ class StreamTable:
         spark = changes.sparkSession
         stamp = F.lit(batch_id).cast(LONG).alias("batch_id")
         rows = changes.select(*self.schema.names, stamp)
-        earlier = self._parts(spark, before=batch_id)
+        earlier = self._parts_before.pop(batch_id, None) or self._parts(spark, before=batch_id)
         is_whole = len(earlier) >= self.fold_every
         if is_whole:
             everything = self._read_parts(spark, earlier).unionByName(rows)
             rows = self.combine(everything).select(*self.schema.names, stamp)
         version = VersionedFolder(spark, self.folder).draft(batch_id)
-        version.write({"whole" if is_whole else "changes": rows})
+        table, kept = ("whole", []) if is_whole else ("changes", earlier)
+        version.write({table: rows})
         version.publish()
+        self._parts_before.clear()
+        self._parts_before[batch_id + 1] = [*kept, version.path(table)]
 
     def _parts(self, spark: SparkSession, before: int | None = None) -> list[str]:
         """One folder per batch, back to the last batch that wrote the table whole."""

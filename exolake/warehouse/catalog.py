@@ -4,7 +4,8 @@
                                     *--1 facilities
 """
 
-from typing import NamedTuple
+from collections.abc import Iterable, Mapping
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from pyspark.sql.types import StructType
 from exolake import schemas
 from exolake.functions.labels import is_invalid_type
 from exolake.functions.names import visualization_url
-from exolake.operators.columns import conform
+from exolake.operators.columns import conform, empty_table
 from exolake.operators.constraints import key_usage
 from exolake.sources.tables import read_table
 from exolake.storage.versions import VersionedFolder, read_parts
@@ -64,6 +65,11 @@ class Catalog(NamedTuple):
     stars: DataFrame
     planets: DataFrame
 
+    @classmethod
+    def empty(cls, spark: SparkSession) -> Self:
+        """The five tables without any rows."""
+        return cls(*(empty_table(spark, table.schema) for table in TABLES.values()))
+
     @property
     def tables(self) -> dict[str, DataFrame]:
         """The tables by name, parents first."""
@@ -81,7 +87,13 @@ def stored_tables(spark: SparkSession, data_dir: str, *tables: str) -> list[Data
     A table that has been published in the folder takes the place of its `stored_<table>.parquet`.
     So jobs also run on the output of a refresh, and edits can build on each other in one folder.
     """
-    published = VersionedFolder(spark, data_dir).locate(tables)
+    return tables_as_of(spark, data_dir, VersionedFolder(spark, data_dir).locate(tables), tables)
+
+
+def tables_as_of(
+    spark: SparkSession, data_dir: str, published: Mapping[str, str], tables: Iterable[str]
+) -> list[DataFrame]:
+    """The tables at their `published` paths, and those without one from their stored files."""
     return [
         read_parts(spark, [published[table]], TABLES[table].schema)
         if table in published

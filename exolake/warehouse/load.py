@@ -8,16 +8,17 @@ The order of filtering and de-duplicating matters, and differs by table:
 """
 
 from collections.abc import Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from exolake import schemas
-from exolake.extract.planets import planet_extract
-from exolake.extract.stars import star_extract
+from exolake.extract.planets import planet_extract, stage_planets
+from exolake.extract.stars import average_stars, star_extract
 from exolake.extract.supplement import supplement_ingest
-from exolake.linking.merge import MERGE_ORDER, matched_lines, merge_first_lines
+from exolake.linking.merge import MERGE_ORDER, merge_first_lines
 from exolake.operators.columns import conform, require_columns
 from exolake.operators.joins import splittable_join
 from exolake.operators.keys import distinct_keys, drop_null_keys, keep_first
@@ -25,9 +26,16 @@ from exolake.session import concurrently
 from exolake.sources.tables import read_table
 from exolake.storage.scratch import materialize, output_path
 from exolake.warehouse.catalog import Catalog, conform_table
-from exolake.warehouse.dimensions import encode_names, number_entries, to_lookup_tables
+from exolake.warehouse.dimensions import DIMENSIONS, encode_names, number_entries, to_lookup_tables
 from exolake.warehouse.outline import outline
-from exolake.warehouse.publishing import SKIPPED, PublishReport, Warehouse, lacks_planets_or_stars
+from exolake.warehouse.publishing import (
+    SKIPPED,
+    PublishReport,
+    ReportHandler,
+    Warehouse,
+    lacks_planets_or_stars,
+    log_report,
+)
 
 HOST = "star_name_api"
 
@@ -92,7 +100,7 @@ def stage_wide_table(
     """
     require_columns(wide, ["pl_name", HOST, *order_by], "The wide planet table")
     require_columns(averaged, ["star_name", "system_key"], "The star table")
-    rows = _materialize_wide(wide, order_by)
+    rows = materialize(_conform_wide(wide, order_by), "wide-planets")
     stars, entries = concurrently(
         wide.sparkSession,
         lambda: materialize(build_stars(averaged, rows), "stars"),
@@ -106,15 +114,17 @@ def stage_merge(planets: DataFrame, supplement: DataFrame, averaged: DataFrame)
     """What `stage_wide_table` makes of the merged planets and supplement, without the full merge.
 
     A key with m planet rows and n supplement lines merges into m * n rows. Only a planet row's
-    first line and a line's first planet row can reach the tables, so m + n rows are enough.
+    first line and the lookup names on its lines can reach the tables, so m rows are enough. Each
+    side is keyed and shuffled once.
     """
-    order = ["row_no"]
-    rows, stars, entries = concurrently(
+    order, names = ["row_no"], [dimension.source_column for dimension in DIMENSIONS.values()]
+    merged, stars = concurrently(
         planets.sparkSession,
-        lambda: _materialize_wide(merge_first_lines(planets, supplement), order),
+        lambda: materialize(merge_first_lines(planets, supplement, names), "wide-planets"),
         lambda: materialize(build_stars(averaged, planets), "stars"),
-        lambda: number_entries(matched_lines(planets, supplement)),
     )
+    entries = number_entries(merged.selectExpr("row_no", "inline(mentions)"))
+    rows = _conform_wide(merged, order)
     return StagedLoad(entries, build_systems(rows, order), stars, first_planet_rows(rows, order))
 
 
@@ -132,7 +142,8 @@ def load_catalog(
 
 def staged_sources(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     """The staged planets, supplement and averaged stars of a data folder."""
-    return [read(spark, data_dir) for read in (planet_extract, supplement_ingest, star_extract)]
+    readers = planet_extract, supplement_ingest, star_extract
+    return concurrently(spark, *(partial(read, spark, data_dir) for read in readers))
 
 
 def catalog_from_sources(spark: SparkSession, data_dir: str) -> Catalog:
@@ -156,17 +167,28 @@ def planets_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog_from_sources(spark, data_dir).planets
 
 
-def warehouse_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load the saved sources, without planet types, and outline the tables that readers see."""
+def warehouse_load(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    on_report: ReportHandler = log_report,
+) -> DataFrame:
+    """Load the saved sources, without planet types, and outline the tables that this published."""
     warehouse = Warehouse(spark, output_path(spark, output_dir))
     # The raw tables tell whether there is input without the measurements being averaged first.
-    raw = [read_table(spark, data_dir, name) for name in ("archive_planets", "host_measurements")]
-    if not lacks_planets_or_stars(*raw):
-        warehouse.publish(catalog_from_sources(spark, data_dir)).raise_if_rejected()
-    return outline(warehouse.read())
+    archive_rows, measurements, supplement = concurrently(
+        spark,
+        lambda: read_table(spark, data_dir, "archive_planets"),
+        lambda: read_table(spark, data_dir, "host_measurements"),
+        lambda: supplement_ingest(spark, data_dir),
+    )
+    report = SKIPPED
+    if not lacks_planets_or_stars(archive_rows, measurements):
+        staged = stage_merge(stage_planets(archive_rows), supplement, average_stars(measurements))
+        report = warehouse.publish(staged.catalog())
+    return outline(warehouse.result_of(report, on_report))
 
 
-def _materialize_wide(wide: DataFrame, order_by: Sequence[str]) -> DataFrame:
+def _conform_wide(wide: DataFrame, order_by: Sequence[str]) -> DataFrame:
     ordering = wide.select(*order_by).schema
-    schema = StructType([*ordering, *_PLANET_ATTRIBUTES, *_SYSTEM_ATTRIBUTES])
-    return materialize(conform(wide, schema), "wide-planets")
+    return conform(wide, StructType([*ordering, *_PLANET_ATTRIBUTES, *_SYSTEM_ATTRIBUTES]))

@@ -1,6 +1,7 @@
 """Write, audit, publish: readers see the five tables change together or not at all."""
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass, field
 from enum import StrEnum
 
@@ -43,6 +44,15 @@ class PublishReport:
 
 SKIPPED = PublishReport(Outcome.SKIPPED)
 
+type ReportHandler = Callable[[PublishReport], None]
+
+
+def log_report(report: PublishReport) -> None:
+    """The default way for a job to report its load: a warning unless it was published."""
+    level = logging.INFO if report.outcome is Outcome.PUBLISHED else logging.WARNING
+    details = report.outcome, report.violation_count, report.row_counts
+    log.log(level, "The load was %s, with %d violations in %s", *details)
+
 
 class Warehouse:
     """A folder of catalogue versions. Before the first publication it reads as empty tables."""
@@ -55,6 +65,15 @@ class Warehouse:
         """The tables as they are now. Later publications do not change the result."""
         return Catalog(**self.folder.read(**{name: table.schema for name, table in TABLES.items()}))
 
+    def result_of(self, report: PublishReport, on_report: ReportHandler = log_report) -> Catalog:
+        """Pass on the report of the load that just ended, and return the tables that it published.
+
+        After a skipped or rejected load these are empty, whatever the folder held before.
+        """
+        on_report(report)
+        is_published = report.outcome is Outcome.PUBLISHED
+        return self.read() if is_published else Catalog.empty(self.spark)
+
     def replace(self, catalog: Catalog) -> PublishReport:
         """Publish finished tables, unless they have no planets or no stars or break a constraint.
 

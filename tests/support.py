@@ -27,6 +27,8 @@ INPUT_SCHEMAS = {name: table.schema for name, table in INPUT_TABLES.items()} | {
 
 def sample_folder(scale: str) -> str:
     """One of the sample data folders, such as 'sf0.01'."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 

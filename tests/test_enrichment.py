@@ -1,11 +1,14 @@
 """The type cache, page fetching and facility descriptions. The pages are made up for the test."""
 
+from dataclasses import replace
+
 import pytest
 
 from exolake.enrichment.facilities import describe_facilities, facility_enrichment
 from exolake.enrichment.fetching import PageFetcher
 from exolake.enrichment.planet_types import add_planet_types, extend_cache
-from exolake.enrichment.type_cache import ENTRIES, TypeCache, type_cache_retry
+from exolake.enrichment.recovery import forget_failures, type_cache_retry
+from exolake.enrichment.type_cache import ENTRIES, TypeCache
 from exolake.schemas import CATALOG_PAGES, FACILITIES
 from exolake.sources.sites import LiveSite, StoredCrawl
 from tests.odd_rows import ODD_TABLES, T0, page, url
@@ -33,7 +36,15 @@ def test_the_last_line_of_a_cache_file_wins(spark, tmp_path):
     assert rows_of(cache.read()) == [(" a", "terrestrial"), ("a", "Unknown"), ("b", "ice giant")]
 
 
-@pytest.mark.parametrize("content", ["", "name,type\na,b\n", "pl_name,planet_type\na,b\nc,d,e\n"])
+@pytest.mark.parametrize(
+    "content",
+    [
+        "",
+        "name,type\na,b\n",
+        "pl_name,planet_type\na,b\nc,d,e\n",
+        'pl_name,planet_type\na,b\nc,"cut\ne,f\n',
+    ],
+)
 def test_a_malformed_cache_counts_as_empty(spark, tmp_path, content):
     assert rows_of(seeded_cache(spark, tmp_path, content).read()) == []
 
@@ -99,6 +110,45 @@ def test_a_restarted_fetch_requests_only_what_is_not_stored(spark, tmp_path):
     assert [html for *_, html in rows_of(answers)] == ["first run"] * 2 + ["second run"] * 2
 
 
+def site_answering(**statuses):
+    """A site that gives each address its status, by default 200, and a gas giant's page."""
+    body = page("a gas giant")
+    return LiveSite("", 0, transport=lambda address, _: (statuses.get(address[:-1], 200), body))
+
+
+def test_a_timeout_is_requested_again_once_the_cache_is_lost(spark, tmp_path):
+    for number, (site, found) in enumerate(
+        [(site_answering(a=None), "Unknown"), (site_answering(), "gas giant")]
+    ):
+        cache = TypeCache(spark, str(tmp_path / f"cache-{number}"))
+        extended = extend_cache(names(spark, "a"), cache, PageFetcher(site, str(tmp_path)))
+        assert rows_of(extended.entries) == [("a", found, True)]
+
+
+def test_an_unfinished_runs_answer_stands_only_for_the_same_address(spark, tmp_path):
+    PageFetcher(site_answering(), str(tmp_path)).fetch(names(spark, "a"))
+    moved = PageFetcher(replace(site_answering(), base_url="new/"), str(tmp_path))
+    assert rows_of(moved.fetch(names(spark, "a")).answers, "url") == [("new/a/",)]
+
+
+def test_only_failed_names_are_forgotten_and_requested_anew(spark, tmp_path):
+    cache = seeded_cache(spark, tmp_path, "pl_name,planet_type\nold,Unknown\n")
+    planets = names(spark, "a", "b", "c", "d", "old")
+    outage = PageFetcher(site_answering(a=None, b=503, c=404), str(tmp_path))
+    extend_cache(planets, cache, outage)
+    assert rows_of(forget_failures(cache, outage)) == [("a",), ("b",)]
+    recovered = extend_cache(planets, cache, PageFetcher(site_answering(), str(tmp_path)))
+    assert rows_of(recovered.requested, "pl_name") == [("a",), ("b",)]
+    assert rows_of(cache.read().where("planet_type = 'Unknown'"), "pl_name") == [("c",), ("old",)]
+
+
+def test_unknown_entries_are_retried_at_a_live_site(spark, tmp_path):
+    entries = [(1, "a", "Unknown"), (2, "b", "Unknown"), (3, "c", "terrestrial")]
+    folder = data_folder(tmp_path, type_cache=entries)
+    retried = type_cache_retry(spark, folder, site=site_answering(b=500))
+    assert rows_of(retried, "planet_type") == [("Unknown",), ("gas giant",), ("terrestrial",)]
+
+
 def test_facilities_are_described_by_their_name(spark):
     expected = [
         (1, "Mount Özrel Orbital Telescope", "space telescope", "space", "Mount Özrel"),

@@ -1,17 +1,27 @@
 """The refresh from end to end, also through the command line. All input is made up for the test."""
 
+from shutil import copytree
 from urllib.parse import unquote_plus
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PythonException
 
 from exolake import cli
-from exolake.plans.refresh import Sources, catalog_trial_refresh, refresh_catalog
-from exolake.plans.restart import DrillStop, StoppingWarehouse
+from exolake.plans.refresh import (
+    Sources,
+    catalog_full_refresh,
+    catalog_trial_refresh,
+    refresh_catalog,
+    refresh_without_supplement,
+)
+from exolake.plans.restart import DrillStop, StoppingWarehouse, refresh_restart
+from exolake.schemas import STAR_MEASURES
 from exolake.sources.archive import TapService
 from exolake.sources.sites import LiveSite
 from exolake.statements import with_used_statements
 from exolake.warehouse.database import embedded_database, read_catalog
+from exolake.warehouse.load import warehouse_load
 from exolake.warehouse.publishing import Outcome, Warehouse
 from tests.odd_rows import ODD_TABLES, page
 from tests.support import assert_same_table, data_folder, rows_of, run_sql, sample_folder
@@ -34,6 +44,35 @@ def command(spark, monkeypatch):
     return lambda *arguments: cli.main(list(map(str, arguments)))
 
 
+@pytest.fixture(scope="module")
+def loaded(spark, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("loaded")
+    warehouse_load(spark, data_folder(folder / "data", **ODD_TABLES), str(folder / "output"))
+    return folder / "output"
+
+
+@pytest.fixture
+def earlier_planets(spark, loaded, output):
+    """The planets of a version that the output folder already holds."""
+    copytree(loaded, output)
+    planets = rows_of(Warehouse(spark, str(output)).read().planets)
+    assert planets
+    return planets
+
+
+def one_planet_archive(planet_header="hostname,pl_name", star_header="hostname,sy_name"):
+    totals = ",".join(f"{name}_sum,{name}_count" for name in STAR_MEASURES)
+    answers = {
+        "disc_year IS NULL": [f"{planet_header}\n", "Aster,Aster b\n"],
+        "st_teff IS NULL": [f"{star_header},measurements,{totals}\n", "Aster,Aster,1\n"],
+    }
+
+    def archive(url, timeout):
+        return next((lines for test, lines in answers.items() if test in unquote_plus(url)), [])
+
+    return TapService("archive", archive)
+
+
 def odd_sources(spark, tmp_path, **changes):
     return Sources.from_folder(spark, data_folder(tmp_path / "data", **ODD_TABLES | changes))
 
@@ -81,16 +120,8 @@ def test_a_stopped_refresh_shows_nothing_and_restarts_without_requests(spark, tm
 
 def test_a_refresh_from_services_goes_on_without_a_supplement(spark, output, caplog):
     giant_page = page("a gas giant")
-
-    def archive(url, timeout):
-        answers = {
-            "disc_year IS NULL": ["hostname,pl_name\n", "Aster,Aster b\n"],
-            "st_teff IS NULL": ["hostname,sy_name\n", "Aster,Aster\n"],
-        }
-        return next((lines for test, lines in answers.items() if test in unquote_plus(url)), [])
-
     site = LiveSite("site/", pause=0, transport=lambda url, timeout: (200, giant_page))
-    sources = Sources.from_services(spark, TapService("archive", archive), site, f"{output}.csv")
+    sources = Sources.from_services(spark, one_planet_archive(), site, f"{output}.csv")
     catalog = refresh_catalog(sources, str(output)).warehouse.read()
 
     assert rows_of(catalog.planets, "pl_name", "planet_type", "esi") == [
@@ -101,6 +132,50 @@ def test_a_refresh_from_services_goes_on_without_a_supplement(spark, output, cap
     assert "Skipping the supplement" in caplog.text
 
 
+@pytest.mark.parametrize(
+    ("headers", "missing"),
+    [
+        ({"planet_header": "hostname,planet"}, "pl_name"),
+        ({"planet_header": "host,pl_name"}, "hostname"),
+        ({"star_header": "hostname,system"}, "sy_name"),
+    ],
+)
+def test_an_answer_without_a_name_column_leaves_the_warehouse(
+    spark, output, earlier_planets, headers, missing
+):
+    ranges = {
+        "planet_ranges": {"all": "disc_year IS NULL"}, "star_ranges": {"all": "st_teff IS NULL"}
+    }
+    with pytest.raises(PythonException, match=f"lacks the required columns: {missing}"):
+        sources = Sources.from_services(spark, one_planet_archive(**headers), LiveSite(), **ranges)
+        refresh_catalog(sources, str(output))
+    assert rows_of(Warehouse(spark, str(output)).read().planets) == earlier_planets
+
+
+REFRESHES = [
+    catalog_full_refresh, catalog_trial_refresh, refresh_without_supplement, refresh_restart
+]
+
+
+@pytest.mark.parametrize(
+    ("job", "change", "outcome"),
+    [
+        *((job, {"archive_planets": []}, Outcome.SKIPPED) for job in [*REFRESHES, warehouse_load]),
+        *(
+            (job, {"type_cache": [(1, "Slow b", "ice giant")]}, Outcome.REJECTED)
+            for job in REFRESHES
+        ),
+    ],
+)
+def test_a_refused_load_returns_no_rows_and_is_reported(
+    spark, tmp_path, output, earlier_planets, job, change, outcome
+):
+    data, reports = data_folder(tmp_path / "data", **ODD_TABLES | change), []
+    assert job(spark, data, str(output), on_report=reports.append).collect() == []
+    assert [report.outcome for report in reports] == [outcome]
+    assert rows_of(Warehouse(spark, str(output)).read().planets) == earlier_planets
+
+
 def test_the_command_line_refreshes_queries_and_exports(spark, tmp_path, output, command, capsys):
     data = data_folder(tmp_path / "data", **ODD_TABLES)
     assert command("refresh", output, "--data-dir", data, "--metrics") == 0

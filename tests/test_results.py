@@ -16,7 +16,8 @@ from tests.support import assert_same_table, data_folder, final_plan, run_sql, s
 
 
 def stated_jobs() -> Iterator[Callable]:
-    for path in sorted(Path(exolake.__file__).parent.glob("*/[a-z]*.py")):
+    packages = {path.parent for path in Path(exolake.__file__).parent.glob("*/*.sql")}
+    for path in sorted(path for package in packages for path in package.glob("[a-z]*.py")):
         module = importlib.import_module(f"exolake.{path.parent.name}.{path.stem}")
         for name, job in inspect.getmembers(module, inspect.isfunction):
             if job.__module__ == module.__name__ and (path.parent / f"{name}.sql").exists():

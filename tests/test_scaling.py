@@ -95,6 +95,8 @@ def test_a_few_page_requests_thin_out_the_crawl_before_its_shuffle(spark):
     (answers,) = crawl.fetch(table(spark, "pl_name string, url string", ("A b", "a-b/")))
     plan = final_plan(answers)
     assert plan.index("partial_max_by") < plan.index("LeftSemi, BuildRight")
+    assert plan.index("partial_first(html") < plan.rindex("LeftSemi, BuildRight")
+    assert not any("html" in line for line in plan.splitlines() if "max_by" in line)
 
 
 def test_a_lookup_filters_in_the_scan(spark):

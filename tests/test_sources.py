@@ -1,6 +1,7 @@
 """CSV files, the archive's service and the web site. All answers are made up for the test."""
 
 import csv
+import random
 import time
 from itertools import pairwise
 from urllib.parse import parse_qs, urlsplit
@@ -11,16 +12,21 @@ import pytest
 from pyspark.errors import PythonException
 
 from exolake.extract.planets import planet_extract, request_planets, stage_planets
-from exolake.extract.stars import average_stars, request_measurements
+from exolake.extract.stars import request_star_averages
 from exolake.extract.supplement import read_supplement_cells, stage_supplement
 from exolake.operators.columns import MissingColumnsError, union_all
-from exolake.schemas import SUPPLEMENT_NAMES, SUPPLEMENT_ROWS
+from exolake.schemas import STAR_MEASURES, SUPPLEMENT_NAMES, SUPPLEMENT_ROWS
 from exolake.sources.archive import TapService, http_lines, value_ranges
 from exolake.sources.csv_files import read_csv, read_optional, write_csv
 from exolake.sources.sites import LiveSite, http_get
 from tests.support import add_file, assert_same_table, rows_of, sample_folder, table
 
 SUPPLEMENT_HEADER = ",".join(SUPPLEMENT_NAMES).upper()
+TASK_SIZES = (
+    "spark.sql.files.maxPartitionBytes",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize",
+)
 
 
 @pytest.mark.parametrize("line_breaks", [[], ["a\nb", "a\r\nb"], ["\r"]])
@@ -28,7 +34,7 @@ def test_csv_cells_survive_a_round_trip(spark, tmp_path, line_breaks):
     cells = [" a ", '"', 'a"",b', "\\", '\\"', "#x", "\ufeffx", "\0", "ξ\t", *line_breaks]
     rows = [(cell, str(number)) for number, cell in enumerate([*cells, "x" * 100_000])]
     write_csv(table(spark, "cell string, number string", *rows), str(tmp_path / "out"))
-    read_back = read_csv(spark, str(tmp_path / "out"), ["cell", "number"], line_end="\n")
+    read_back = read_csv(spark, str(tmp_path / "out"), ["cell", "number"])
     assert rows_of(read_back, "cell", "number") == sorted(rows)
 
 
@@ -52,7 +58,7 @@ def test_the_supplement_reads_the_same_from_csv(spark, tmp_path, files, line_end
 
 
 def test_a_large_file_is_split_over_tasks_and_keeps_its_order(spark, tmp_path, settings):
-    settings({"spark.sql.files.maxPartitionBytes": "4k"})
+    settings(dict.fromkeys(TASK_SIZES, "4k"))
     names = [f"planet {number}" for number in range(3000)]
     (tmp_path / "large.csv").write_text("\n".join([SUPPLEMENT_HEADER, *names]), "utf-8-sig")
     cells = read_supplement_cells(spark, str(tmp_path / "large.csv"))
@@ -60,6 +66,22 @@ def test_a_large_file_is_split_over_tasks_and_keeps_its_order(spark, tmp_path, s
     assert len(cells.inputFiles()) > 4
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_cells_across_lines_and_splits_are_stitched(spark, tmp_path, settings, line_end):
+    settings(dict.fromkeys(TASK_SIZES, "2k"))
+    choose = random.Random(0)
+    pieces = ["a", " ", ",", '"', "\n", "\n\n", "\r\n", ',"', "é"]
+    rows = [
+        ["".join(choose.choices(pieces, k=choose.randrange(7))) for _ in "ab"] for _ in range(2000)
+    ]
+    rows[900][1] = "a line, of a long note\n" * 500
+    with (tmp_path / "notes.csv").open("w", newline="", encoding="utf-8") as file:
+        csv.writer(file, lineterminator=line_end).writerows([["name", "notes"], *rows])
+    cells = read_csv(spark, str(tmp_path / "notes.csv"), ["name", "notes"])
+    assert rows_of(cells) == [(number, *row) for number, row in enumerate(rows, start=1)]
+    assert len(cells.inputFiles()) > 10
+
+
 @pytest.mark.parametrize("name", ["A, b", "A\nb"])
 def test_short_supplement_lines_are_filled_with_nulls(spark, tmp_path, name):
     (tmp_path / "short.csv").write_text(f'{SUPPLEMENT_HEADER}\n"{name}",0.5\n\nB c\n')
@@ -75,7 +97,10 @@ def test_short_supplement_lines_are_filled_with_nulls(spark, tmp_path, name):
         ("partial.csv", SUPPLEMENT_HEADER.replace("_MIN", ""), ": s_hz_con_min, s_hz_opt_min"),
         ("wide.csv", f"{SUPPLEMENT_HEADER}\n{'x,' * 11}x\n", "do not fit its header"),
         ("noted.csv", f"{SUPPLEMENT_HEADER},NOTES\n{'x,' * 11}x\n", "do not fit its header"),
-        ("cut.csv", f'{SUPPLEMENT_HEADER}\na,"b\n', "do not fit its header"),
+        ("cut.csv", f'{SUPPLEMENT_HEADER}\na,"b\n', "ends inside a quoted cell"),
+        ("open.csv", f'{SUPPLEMENT_HEADER},NOTES\n{"x," * 10}"cut\na\nb\n', "inside a quoted cell"),
+        ("ended.csv", f'{SUPPLEMENT_HEADER}\na\n{"x," * 9}"1.', "ends inside a quoted cell"),
+        ("returns.csv", f"{SUPPLEMENT_HEADER},NOTES\ra\rb\r", "neither LF nor CRLF"),
         ("broken.parquet", "not a Parquet file", "broken.parquet"),
     ],
 )
@@ -115,7 +140,7 @@ def service(log_folder, answers):
         (query,) = parse_qs(urlsplit(url).query)["query"]
         with open(f"{log_folder}/requests", "a") as requests:
             requests.write(f"{timeout} {query}\n")
-        answer = answers.get(query.partition(" WHERE ")[2], " \n")
+        answer = answers.get(query.partition(" WHERE ")[2].partition(" GROUP BY ")[0], " \n")
         if isinstance(answer, Exception):
             raise answer
         return answer.splitlines(keepends=True)
@@ -127,7 +152,7 @@ def test_each_range_is_requested_once_and_read_by_header(spark, tmp_path):
     many = "".join(f"p{number},2015.0\n" for number in range(2500))
     answers = {
         "disc_year IS NULL": 'pl_rade,other,pl_name,hostname\r\nNaN,x,"two\n""lines""",NA\r\n',
-        "disc_year >= 2010": f"pl_name,disc_year\n{many}",
+        "disc_year >= 2010": f"pl_name,disc_year,hostname\n{many}",
     }
     planets = request_planets(spark, service(tmp_path, answers), value_ranges("disc_year", [2010]))
     in_order = planets.orderBy("row_no").select("range_name", "pl_name", "disc_year", "hostname")
@@ -142,23 +167,36 @@ def test_each_range_is_requested_once_and_read_by_header(spark, tmp_path):
 
 
 def test_a_limit_is_sent_and_shortens_the_timeout(spark, tmp_path):
-    answers = {"a": "pl_name\na1\n", "b": "pl_name\nb1\nb2\n"}
+    answers = {"a": "pl_name,hostname\na1\n", "b": "pl_name,hostname\nb1\nb2\n"}
     planets = request_planets(spark, service(tmp_path, answers), {"a": "a", "b": "b"}, limit=2)
     assert rows_of(planets, "pl_name") == [("a1",), ("b1",)]
     assert (tmp_path / "requests").read_text().count("60 SELECT TOP 2 hostname") == 2
 
 
-def test_requested_measurements_are_averaged(spark, tmp_path):
+def test_stray_quotes_do_not_merge_lines(spark, tmp_path):
+    names = ["a", 'A 5" b', "c", 'B 7" b', "e"]
+    answer = "".join(f"{name},hostname\n" for name in ["pl_name", *names])
+    planets = request_planets(spark, service(tmp_path, {"x": answer}), {"all": "x"})
+    assert [name for _, name in rows_of(planets, "row_no", "pl_name")] == names
+
+
+def test_stars_are_averaged_from_the_sums_and_counts_of_all_ranges(spark, tmp_path):
+    totals = ",".join(f"{name}_sum,{name}_count" for name in STAR_MEASURES)
+    header = f"sy_name,hostname,measurements,{totals}"
     answers = {
-        "st_teff < 4000": "sy_name,hostname,st_teff\nX,X A,3000\n",
-        "st_teff >= 6000": "sy_name,hostname,st_teff\nX,X A,7000\n",
+        "st_teff < 4000": f"{header}\nX,X A,4,9000,3,,0\n",
+        "st_teff >= 6000": f"{header}\nX,X A,1,7000,1,,0\n",
     }
-    stars = average_stars(request_measurements(spark, service(tmp_path, answers)))
-    assert rows_of(stars) == [("X", "X A", 5000.0, None, None, None)]
-    assert (tmp_path / "requests").read_text().startswith("120 SELECT")
+    stars = request_star_averages(spark, service(tmp_path, answers))
+    assert rows_of(stars) == [("X", "X A", 2, 5, 4000.0, None, None, None)]
+    request = (tmp_path / "requests").read_text().splitlines()[0]
+    assert request.startswith("120 SELECT sy_name, hostname, SUM(st_teff) AS st_teff_sum")
+    assert request.endswith("GROUP BY sy_name, hostname")
 
 
-@pytest.mark.parametrize("answer", [TimeoutError(), 'pl_name\n"cut off', "<error>busy</error>\n"])
+@pytest.mark.parametrize(
+    "answer", [TimeoutError(), 'hostname,pl_name\na,"cut off', "<error>busy</error>\n"]
+)
 def test_a_failed_request_is_not_passed_off_as_empty(spark, tmp_path, answer):
     with pytest.raises(PythonException, match="The request for range 'recent' failed"):
         request_planets(spark, service(tmp_path, {"x": answer}), {"recent": "x"})

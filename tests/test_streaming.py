@@ -6,9 +6,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from exolake.analytics.views import discovery_summary
+from exolake.curation.deletes import delete_set_null
 from exolake.schemas import LONG, TEXT, schema_of
 from exolake.sources.tables import stream_table
 from exolake.statements import statement, with_used_statements
+from exolake.storage import files
 from exolake.streaming import crawl, discoveries, edits, measurements
 from exolake.streaming.sinks import StreamTable, newest_per
 from tests.odd_rows import ODD_TABLES
@@ -111,3 +114,22 @@ def test_repeated_and_folded_batches_count_once(spark, tmp_path, combine, amount
         amounts.merge(table(spark, AMOUNTS, (None, batch_id), (f"k{batch_id}", 1)), batch_id)
     assert rows_of(amounts.read(spark)) == [(None, amount), *((f"k{n}", 1) for n in range(5))]
     assert all("/whole/" in path for path in amounts.read(spark).inputFiles())
+
+
+def test_the_streamed_summary_follows_a_published_delete(spark, tmp_path):
+    folder, output = data_folder(tmp_path / "data", **ODD_TABLES), str(tmp_path / "output")
+    before = rows_of(discoveries.stream_discovery_summary(spark, folder, output))
+    delete_set_null(spark, folder, folder)
+    after = discoveries.stream_discovery_summary(spark, folder, output)
+    assert_same_table(after, discovery_summary(spark, folder))
+    assert rows_of(after) != before
+
+
+def test_a_running_stream_lists_its_versions_only_once(spark, tmp_path, monkeypatch):
+    listed, list_names = [], files.list_names
+    monkeypatch.setattr(files, "list_names", lambda *both: listed.append(both) or list_names(*both))
+    amounts = StreamTable(str(tmp_path), AMOUNTS, newest_per("key"), fold_every=2)
+    for batch in range(5):
+        amounts.merge(table(spark, AMOUNTS, ("ab"[batch % 2], batch)), batch)
+    assert len(listed) == 1
+    assert rows_of(amounts.read(spark)) == [("a", 4), ("b", 3)]

@@ -170,7 +170,7 @@ def _spans_per_document(marked: DataFrame) -> DataFrame:
         .select(
             *KEY,
             "runs",
-            F.col("copies.start").alias("starts"),
+            F.sort_array("copies.start").alias("starts"),
             F.sort_array("copies.end").alias("ends"),
         )
         .select(*KEY, "runs", spans.merged_spans(F.col("starts"), F.col("ends")).alias("removed"))

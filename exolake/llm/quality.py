@@ -68,7 +68,7 @@ def score_quality(
     else:
         rated, score = measured.select(*KEY, F.lit(0.0).alias("strength")), F.lit(0.5)
     return with_results(
-        beside_rows(docs, rated.distinct()),
+        beside_rows(docs, rated.groupBy(*KEY).agg(F.max("strength").alias("strength"))),
         {
             "strength": F.col("strength"),
             "score": F.least(score, F.lit(1.0)),

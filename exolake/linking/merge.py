@@ -1,7 +1,5 @@
 """Attach supplement lines to planet rows whose names agree but for case, spacing and hyphens."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,8 +16,11 @@ MERGE_ORDER = ("row_no", "line_no")
 def with_match_key(rows: DataFrame, name_column: str) -> DataFrame:
     """Add the `match_key` of a name column. A null name gets a key that no real name can have.
 
-    Were the key nullable, Spark would compute it a second time for the null filter of a join.
+    Were the key nullable, Spark would compute it a second time for the null filter of a join. Rows
+    that were stored with their key keep it.
     """
+    if "match_key" in rows.columns:
+        return rows
     return rows.withColumn("match_key", F.coalesce(match_key(F.col(name_column)), F.lit("no name")))
 
 
@@ -35,27 +36,10 @@ def merge_supplement(planets: DataFrame, supplement: DataFrame) -> DataFrame:
     return merged.select(*MERGE_ORDER, *merged.drop("match_key", *MERGE_ORDER).columns)
 
 
-def merge_first_lines(
-    planets: DataFrame, supplement: DataFrame, mentioning: Sequence[str] = ()
-) -> DataFrame:
-    """Each planet row's first merged row, found without multiplying rows that share a key.
-
-    For columns of lookup names in `mentioning`, the array `mentions` lists each combination that
-    any of the row's lines has, with the first `line_no` that has it.
-    """
+def merge_first_lines(planets: DataFrame, supplement: DataFrame) -> DataFrame:
+    """Each planet row's first merged row, found without multiplying rows that share a key."""
     rows, lines = _keyed_sides(planets, supplement)
-    if not mentioning:
-        first_lines = keep_first(lines, ["match_key"], ["line_no"])
-    else:
-        first_lines = (
-            keep_first(lines, ["match_key", *mentioning], ["line_no"])
-            .groupBy("match_key")
-            .agg(
-                F.min_by(F.struct(*lines.drop("match_key").columns), "line_no").alias("line"),
-                F.collect_list(F.struct("line_no", *mentioning)).alias("mentions"),
-            )
-            .select("match_key", "line.*", "mentions")
-        )
+    first_lines = keep_first(lines, ["match_key"], ["line_no"])
     return splittable_join(rows, first_lines, "match_key").drop("match_key")
 
 
@@ -88,7 +72,7 @@ def supplement_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _keyed_sides(planets: DataFrame, supplement: DataFrame) -> tuple[DataFrame, DataFrame]:
-    attributes = new_columns(planets, supplement.drop("pl_name_local"))
+    attributes = new_columns(planets, supplement.drop("pl_name_local", "match_key"))
     named = drop_null_keys(supplement, "pl_name_local")
     lines = with_match_key(named, "pl_name_local").select("match_key", *attributes)
     return with_match_key(planets, "pl_name"), lines

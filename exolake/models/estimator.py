@@ -31,8 +31,7 @@ _GUESS_SOURCES = 5
 _INPUTS = (*features.PLANET_FEATURES, *features.STAR_FEATURES)
 _TASK_COLUMNS = ("fold", "inputs", "guesses")
 
-# The regression terms: the level, the guess and its bends, the inputs, and flags for missing
-# inputs.
+# The regression terms: the level, the guess, its bends, the inputs, and flags for missing inputs.
 _GUESS_TERMS = 2 + len(_DEFAULT_BENDS)
 _TERMS = _GUESS_TERMS + 2 * len(_INPUTS)
 # The level is almost free, the shape of the relation cheap, and an input has to earn its weight.

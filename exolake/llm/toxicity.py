@@ -25,11 +25,13 @@ TOXIC_SCORE = 0.7
 MAX_ROWS_PER_LABEL = 2000
 MAX_BYTES_PER_LABEL = 6_000_000
 _VECTOR_SIZE = 6
+# A word has many n-grams. At full weight, their steps would add up and saturate its vector.
+_TABLE_WEIGHTS = {"words": 1.0, "grams": 0.2}
 _UNITS = 12
 _SEARCHES = 4
 _STEPS_PER_SEARCH = 60
 _TRAINING_BATCH = 128
-_SCORING_BATCH = 1024
+_SCORING_BATCH = 1000
 # Some toxic labels have no visible cause. Their loss is bounded, so that they are not memorised.
 UNEXPLAINED = 0.3
 
@@ -50,7 +52,7 @@ class ToxicityModel:
         parameters = recurrent.initial_parameters(2 * _VECTOR_SIZE, _UNITS, random)
         for name, log_odds in vocabulary._asdict().items():
             parameters[name] = random.standard_normal((len(log_odds), _VECTOR_SIZE), "f4") / 100
-            parameters[name][:, 0] = log_odds / 20
+            parameters[name][:, 0] = log_odds / 10
         model = cls(vocabulary, parameters)
         if toxic.any() and not toxic.all():
             model._train(vocabulary.inputs(tokens), toxic, random)
@@ -104,13 +106,14 @@ class ToxicityModel:
         d_vectors = sum_by_row(words[words > 0], d_inputs[words > 0].T, len(vectors))
         d_sums = np.split(d_vectors * (1 - vectors**2), 2, axis=1)
         for (table, (word, row)), d_sum in zip(inputs.lookups.items(), d_sums, strict=True):
-            gradients[table] = sum_by_row(row, d_sum[word].T, len(self.parameters[table]))
+            d_rows = _TABLE_WEIGHTS[table] * d_sum[word].T
+            gradients[table] = sum_by_row(row, d_rows, len(self.parameters[table]))
         return gradients
 
     def _train(self, inputs: Inputs, toxic: np.ndarray, random: np.random.Generator) -> None:
         windows, offsets = inputs.windows
         sides = np.flatnonzero(toxic), np.flatnonzero(~toxic)
-        optimiser = Adam(self.parameters, rate=0.01)
+        optimiser = Adam(self.parameters, rate=0.02)
         log_odds = self._word_vectors(inputs)[:, ::_VECTOR_SIZE].sum(axis=1)
         first_guess = Ragged(log_odds[windows].sum(axis=1), offsets)
         for search in range(_SEARCHES):
@@ -119,12 +122,13 @@ class ToxicityModel:
             for _ in range(_STEPS_PER_SEARCH):
                 batch = np.hstack([random.choice(side, _TRAINING_BATCH // 2) for side in sides])
                 optimiser.step(self.gradients(inputs, worst[batch], toxic[batch]))
-            optimiser.rate *= 0.7
+            optimiser.rate /= 2
 
     def _word_vectors(self, inputs: Inputs) -> np.ndarray:
         """Each word's vector beside that of its characters. The first and last rows are zero."""
+        size = inputs.known_words + 2
         sums = [
-            sum_by_row(word, self.parameters[table][row].T, inputs.known_words + 2)
+            _TABLE_WEIGHTS[table] * sum_by_row(word, self.parameters[table][row].T, size)
             for table, (word, row) in inputs.lookups.items()
         ]
         return np.tanh(np.hstack(sums))

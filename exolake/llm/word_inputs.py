@@ -11,10 +11,10 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 
-from exolake.llm.text_arrays import Ragged, Words, enumerate_rows, offsets_of, packed_bytes
+from exolake.llm.text_arrays import Ragged, Words, enumerate_rows, mix, offsets_of, packed_bytes
 
-WINDOW_WORDS = 64
-WINDOW_STRIDE = 48
+WINDOW_WORDS = 128
+WINDOW_STRIDE = 96
 # In bytes, of a word with a space on either side.
 _GRAM_SIZES = (3, 4, 5, 6, 7, 8)
 _COMMON_WORDS = 100
@@ -72,9 +72,13 @@ class Vocabulary(NamedTuple):
 
     @classmethod
     def learn(cls, tokens: Tokens, positive: np.ndarray) -> "Vocabulary":
-        """The commonest words, and the words and n-grams that are overrepresented in positives."""
+        """The commonest words, and the words and n-grams that are overrepresented in positives.
+
+        Near copies count once, or every rare word of a much-copied toxic text would look telling.
+        """
         distinct = len(tokens.hashes)
         pairs = pd.unique(tokens.by_text.owners() * distinct + tokens.by_text.values)
+        pairs = pairs[~_near_copies(tokens)[pairs // max(distinct, 1)]]
         text, word = np.divmod(pairs, max(distinct, 1))
         counts = np.bincount(positive[text] * distinct + word, minlength=2 * distinct)
         counts = counts.reshape(2, distinct)
@@ -115,6 +119,16 @@ def cover_with_windows(texts: Ragged) -> Ragged:
     return Ragged(np.append(texts.values, np.int32(-1))[places], offsets_of(counts))
 
 
+def _near_copies(tokens: Tokens) -> np.ndarray:
+    """Whether each text shares its lowest or its highest word-triple hash with an earlier text."""
+    extremes = []
+    for words in tokens.by_text.rows():
+        hashes = tokens.hashes[words]
+        triples = mix(mix(mix(hashes) + np.roll(hashes, 1)) + np.roll(hashes, 2)).view(np.int64)
+        extremes.append((triples.min(), triples.max()) if len(words) else (0, 0))
+    return pd.DataFrame(extremes).apply(pd.Series.duplicated).any(axis=1).to_numpy()
+
+
 def _look_up(known: pd.Series, parts: Iterable[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
     """Of (word, key) pairs, the words whose key is known above the rows of those keys."""
     found = []
@@ -126,7 +140,7 @@ def _look_up(known: pd.Series, parts: Iterable[tuple[np.ndarray, np.ndarray]]) -
 
 def _telling(keys: np.ndarray, counts: np.ndarray, shares: np.ndarray) -> pd.Series:
     """The keys that pass a G-test, from their counts in negatives and positives."""
-    expected = counts.sum(axis=0) * shares
+    expected = np.maximum(counts.sum(axis=0), 1) * shares
     significance = (counts * np.log(np.maximum(counts, 1) / expected)).sum(axis=0)
     negative, positive = np.log(counts / shares + _PRIOR_COUNT)
     significance[positive - negative < 1] = 0

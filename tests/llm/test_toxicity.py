@@ -14,7 +14,7 @@ from exolake.llm.toxicity import (
     train_toxicity_model,
 )
 from exolake.llm.training import labelled_sample
-from exolake.llm.word_inputs import WINDOW_WORDS, Tokens, cover_with_windows
+from exolake.llm.word_inputs import WINDOW_WORDS, Tokens, Vocabulary, cover_with_windows
 from tests.llm.corpus import assert_gradients, assert_keeps_own_columns, documents, labels, prose
 from tests.support import final_plan, rows_of, sample_folder
 
@@ -58,6 +58,17 @@ def test_windows_overlap_and_cover_every_word(length):
     assert (windows[1:, 0] < windows[:-1, -1]).all()
 
 
+def test_the_rare_words_of_a_much_copied_toxic_text_are_not_telling():
+    copies = [f"{rude(5000)} innocent {prose(n, 1)}" for n in range(30)]
+    texts = pa.array([*(text for _, text in TRAINING), *copies])
+    toxic = np.array([label for _, label in LABELS] + [1] * len(copies)) == 1
+    vocabulary = Vocabulary.learn(Tokens.of(texts), toxic)
+    known = [
+        vocabulary.inputs(Tokens.of(pa.array([w]))).known_words for w in ("innocent", "zugwax")
+    ]
+    assert known == [0, 1]
+
+
 def test_odd_rows_and_unseen_spellings(spark, model):
     long = prose("long", 100_000)
     rows = [(1, None), (2, ""), (None, rude(1001)), (3, "ZUGWAXQQ!"), (3, "ZUGWAXQQ!"), (4, long)]

@@ -75,9 +75,8 @@ def _template_words(
     spark: SparkSession, templates: Sequence[tuple[str, str]]
 ) -> list[tuple[str, list[str]]]:
     """Each template's label and distinct words, split by the same expression as the documents."""
-    table = _literal_table(
-        spark, [{"label": a, "text": b} for a, b in templates], "label string, text string"
-    )
+    rows = [{"label": label, "text": text} for label, text in templates]
+    table = _literal_table(spark, rows, "label string, text string")
     words = F.array_distinct(words_of(ascii_lower(F.col("text"))))
     return [(label, words) for label, words in table.select("label", words).collect() if words]
 

@@ -81,9 +81,8 @@ def _classes(docs: DataFrame, matching: Matching) -> DataFrame:
     )
     links = _verified_links(materialize_large(sketches, "sketches"), matching)
 
-    members = splittable_join(
-        members, connected_components(links).toDF("digest", "group"), "digest"
-    )
+    groups = connected_components(links).toDF("digest", "group")
+    members = splittable_join(members, groups, "digest")
     members = members.withColumn("group", F.coalesce("group", "digest")).drop("digest")
     members = materialize(members, "classes")
     classes = members.groupBy("group").agg(
@@ -103,12 +102,9 @@ def _sketch(block: pa.Table, vectors: Vectors, matching: Matching) -> pa.Table:
     total, shared_weight = shingles.sums(weights), shingles.sums(weights * shared)
     can_match = (total > 0) & (shared_weight >= (matching.threshold - _TOLERANCE) * total)
     sampler = Sampler.of(matching.bands * matching.samples_per_band)
-    bands = [
-        band_keys(sampler.sample(shingles.values[start:end], weights[start:end]), matching.bands)
-        for start, end in zip(
-            shingles.offsets[:-1][can_match], shingles.offsets[1:][can_match], strict=True
-        )
-    ]
+    rows = [slice(*shingles.offsets[text : text + 2]) for text in np.flatnonzero(can_match)]
+    samples = (sampler.sample(shingles.values[row], weights[row]) for row in rows)
+    bands = [band_keys(sample, matching.bands) for sample in samples]
     columns = {
         "digest": block["digest"],
         "total": total,
@@ -124,7 +120,6 @@ def _verified_links(sketches: DataFrame, matching: Matching) -> DataFrame:
     """Links (a, b) between digests that connect the same texts as all matching candidates do."""
     tiled = materialize(_tiled_neighbourhoods(sketches, matching.tile_texts), "neighbourhoods")
     is_leader = F.col("digest") == F.col("leader")
-    every_tile = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
 
     def verify(rows: DataFrame, *tile: str) -> DataFrame:
         loaded = splittable_join(rows, sketches.drop("bands"), "digest", "inner")
@@ -134,26 +129,15 @@ def _verified_links(sketches: DataFrame, matching: Matching) -> DataFrame:
         )
         return materialize_large(verified, "verified")
 
-    within = tiled.where(~is_leader).unionByName(
-        tiled.where(is_leader).withColumn("tile", every_tile)
-    )
+    leaders = tiled.where(is_leader).withColumn("tile", _every_one_of("tiles"))
+    within = tiled.where(~is_leader).unionByName(leaders)
     rooted = verify(within.withColumns({"root": F.col("digest"), "probes": F.lit(True)}), "tile")
 
     split = tiled.where((F.col("tiles") > 1) & ~is_leader).join(rooted, ["leader", "digest"])
     split = materialize(split, "split-neighbourhoods")
     strays = split.where(F.col("root") != F.col("leader"))
     if not strays.isEmpty():
-        parties = strays.groupBy("leader").agg(_tiles_needed(matching.tile_texts).alias("parties"))
-        visitors = splittable_join(strays, parties, "leader", "inner").withColumn(
-            "tile", every_tile
-        )
-        visitors = visitors.withColumns(
-            {"party": F.pmod(F.xxhash64("digest"), F.col("parties")), "probes": F.lit(True)}
-        )
-        every_party = F.explode(F.sequence(F.lit(0), F.col("parties") - 1))
-        hosts = splittable_join(split, parties, "leader", "inner").withColumn("party", every_party)
-        visits = visitors.unionByName(hosts.withColumn("probes", F.lit(False)))
-        rooted = rooted.union(verify(visits, "tile", "party"))
+        rooted = rooted.union(verify(_visits(strays, split, matching.tile_texts), "tile", "party"))
     return rooted.where(F.col("digest") != F.col("root")).selectExpr("digest AS a", "root AS b")
 
 
@@ -175,6 +159,23 @@ def _tiled_neighbourhoods(sketches: DataFrame, tile_texts: int) -> DataFrame:
     return splittable_join(led, tiles, "leader", "inner").withColumn("tile", tile)
 
 
+def _visits(strays: DataFrame, members: DataFrame, tile_texts: int) -> DataFrame:
+    """Deal a leader's strays into parties, and let each `party` probe each `tile` of members."""
+    parties = strays.groupBy("leader").agg(_tiles_needed(tile_texts).alias("parties"))
+    visitors = (
+        splittable_join(strays, parties, "leader", "inner")
+        .withColumn("party", F.pmod(F.xxhash64("digest"), F.col("parties")))
+        .withColumn("tile", _every_one_of("tiles"))
+    )
+    hosts = splittable_join(members, parties, "leader", "inner")
+    hosts = hosts.withColumn("party", _every_one_of("parties")).withColumn("probes", F.lit(False))
+    return visitors.withColumn("probes", F.lit(True)).unionByName(hosts)
+
+
+def _every_one_of(count: str) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+
+
 def _tiles_needed(tile_texts: int) -> Column:
     return F.ceil(F.greatest(F.count("*") / tile_texts, F.sum("size") / _TILE_SHINGLES))
 

@@ -25,13 +25,9 @@ _QUANTILES = 2000
 
 # Bytes are counted in these groups, and all others in one more.
 _BYTE_GROUPS = [ascii_lowercase, ascii_uppercase, digits, " ", "\t\r", "\n", *punctuation]
-_GROUP_OF_BYTE = np.array(
-    [
-        next((n for n, group in enumerate(_BYTE_GROUPS, 1) if chr(b) in group), 0)
-        for b in range(256)
-    ],
-    np.uint8,
-)
+_GROUPS = {ord(member): n for n, group in enumerate(_BYTE_GROUPS, 1) for member in group}
+_GROUP_OF_BYTE = np.uint8([_GROUPS.get(byte, 0) for byte in range(256)])
+# The shares of the byte groups, seven traits of the words, and the shortness of the text.
 _MEASURES = len(_BYTE_GROUPS) + 9
 
 
@@ -50,10 +46,8 @@ def score_quality(
     cut lies at PASS_SCORE, and rows that tie with the cut pass. Null and empty texts are scored as
     texts without words. Unless both labels occur there is no preference, and every row scores 0.5.
     """
-    measured = keyed(docs).select(
-        *KEY, "row.doc_id", text_measures(F.col("text")).alias("measures")
-    )
-    measured = materialize(measured, "measures")
+    measured = keyed(docs).withColumn("measures", text_measures(F.col("text")))
+    measured = materialize(measured.select(*KEY, "row.doc_id", "measures"), "measures")
     sample = labelled_sample(measured, labels, "measures", max_rows_per_label).toArrow()
     sample = sample.sort_by([("draw", "ascending"), ("label", "ascending")])
     measures = sample["measures"].combine_chunks().flatten().to_numpy().reshape(-1, _MEASURES)

@@ -61,20 +61,15 @@ def drop_repeated_lines(
     docs: DataFrame, min_run_lines: int = MIN_RUN_LINES, min_line_chars: int = MIN_LINE_CHARS
 ) -> DataFrame:
     """Change `text` as `remove_repeated_lines` does, and drop the rows that this leaves blank."""
-    found = _beside_repeats(docs, min_run_lines, min_line_chars).withColumn(
-        "text", _remaining_text()
-    )
-    untouched = F.size(spans.or_no_spans(F.col("removed"))) == 0
-    return with_results(
-        found.where(untouched | F.col("text").rlike(r"\S")), {"text": F.col("text")}
-    )
+    found = _beside_repeats(docs, min_run_lines, min_line_chars)
+    text, removed = F.col("text"), spans.or_no_spans(F.col("removed"))
+    stays = (F.size(removed) == 0) | text.rlike(r"\S")
+    return with_results(found.withColumn("text", _remaining_text()).where(stays), {"text": text})
 
 
 def _remaining_text() -> Column:
-    removed = F.col("removed")
-    kept = spans.evaluated_once(
-        F.split("text", "\n"), lambda each: spans.outside_spans(each, removed)
-    )
+    lines, removed = F.split("text", "\n"), F.col("removed")
+    kept = spans.evaluated_once(lines, lambda each: spans.outside_spans(each, removed))
     return F.when(F.size(removed) > 0, F.array_join(kept, "\n")).otherwise(F.col("row.text"))
 
 

@@ -10,14 +10,20 @@ splits. Strings that are fully sorted can thus leave the passes, which soon beco
 
 from dataclasses import dataclass
 from math import isqrt
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from exolake.operators.columns import union_all
 from exolake.operators.joins import splittable_join
+from exolake.session import shuffle_partitions
 from exolake.storage.scratch import materialize
 
+_SUFFIX = ("position", "end", "length", "symbol")
+# Common prefixes are measured on every third level, one octal digit at a time.
+_DIGIT_BITS = 3
+
 
 @dataclass(frozen=True)
 class SuffixArray:
@@ -27,52 +33,45 @@ class SuffixArray:
     slice_ranks: int
 
     @classmethod
-    def build(cls, strings: DataFrame) -> "SuffixArray":
+    def build(cls, strings: DataFrame) -> Self:
         """Sort all suffixes of `strings`, whose symbols are hashes. It is read several times."""
         total, longest = strings.agg(F.count("*"), F.max("length")).first()
         # With slices of this size, neither a slice nor the list of all slices is long.
         slice_ranks = isqrt(total) + 1
-        leading_bits = F.shiftright("symbol", 64 - slice_ranks.bit_length())
-        symbols = _with_total_before(strings.groupBy("symbol").count(), "symbol", leading_bits)
-        ranked = splittable_join(strings, symbols, "symbol", "inner")
-        levels = [
-            materialize(ranked.selectExpr("position", "end", "length", "before AS rank"), "ranks")
-        ]
+        task_share = total / shuffle_partitions(strings.sparkSession)
+        levels = [materialize(_by_first_symbol(strings, slice_ranks), "ranks")]
         for level in range((longest or 0).bit_length()):
-            levels.append(materialize(_doubled(levels[-1], 2**level, slice_ranks), "ranks"))
+            unfinished = levels[-1].where(F.col("length") >= 2**level)
+            second = F.coalesce(_rank_ahead(2**level), F.lit(-1))
+            halves = unfinished.drop("count").withColumn("second", second)
+            if unfinished.where(F.col("count") > task_share).isEmpty():
+                doubled = _refined_whole(halves)
+            else:
+                doubled = _refined_in_slices(halves, slice_ranks)
+            levels.append(materialize(doubled, "ranks"))
         return cls(levels, slice_ranks)
 
     def suffixes(self) -> DataFrame:
-        """The `position`, `end` and final `rank` of all suffixes. Equal suffixes share a rank."""
+        """All suffixes with their final `rank`, which equal suffixes share."""
         finished = (rows.where(F.col("length") < 2**k) for k, rows in enumerate(self.levels))
-        return union_all(finished).select("position", "end", "rank")
+        return union_all(finished).drop("count")
 
     def common_prefixes(self) -> DataFrame:
         """Per distinct suffix: `rank`, `count`, `size`, and the `lcp` with the one before it."""
-        size = F.col("end") - F.col("position")
-        distinct = self.suffixes().groupBy("rank")
-        distinct = distinct.agg(
-            F.count("*").alias("count"), F.min("position").alias("own"), F.min(size).alias("size")
-        )
+        size = (F.col("end") - F.col("position")).alias("size")
+        distinct = self.suffixes().groupBy("rank", "symbol", size)
+        distinct = distinct.agg(F.count("*").alias("count"), F.min("position").alias("own"))
         distinct = materialize(distinct, "suffixes")
-        before = distinct.selectExpr("rank + count AS rank", "own AS other", "size AS other_size")
-        pairs = distinct.join(before, "rank").selectExpr(
-            "rank", "own", "other", "least(size, other_size) AS limit", "0L AS lcp"
+        before = distinct.selectExpr(
+            "rank + count AS rank", "symbol", "own AS other", "size AS rest"
         )
         # Most neighbours differ in their first symbol and need no closer look.
-        pairs = _advanced(pairs, self.levels[0], 1).where(F.col("lcp") > 0)
-        pairs = materialize(pairs, "neighbours")
-        # Each level settles one binary digit. A pair joins in at the highest digit that it can
-        # have.
-        rest = F.col("limit") - 1
-        highest = pairs.agg(F.max(rest)).first()[0] or 0
-        descending = pairs.limit(0)
-        for k in reversed(range(highest.bit_length())):
-            joining = pairs.where(rest.between(2**k, 2 ** (k + 1) - 1))
-            descending = _advanced(descending.unionByName(joining), self.levels[k], 2**k)
-        lengths = descending.unionByName(pairs.where(rest == 0)).select("rank", "lcp")
-        result = distinct.join(lengths, "rank", "left").fillna({"lcp": 0}).drop("own")
-        return materialize(result, "common-prefixes")
+        pairs = distinct.join(before, ["rank", "symbol"])
+        pairs = pairs.selectExpr("rank", "own", "other", "least(size, rest) AS limit", "0L AS lcp")
+        for level in reversed(range(0, len(self.levels) - 1, _DIGIT_BITS)):
+            pairs = materialize(_advanced(pairs, self.levels[level], 2**level), "neighbours")
+        result = distinct.select("rank", "count", "size").join(pairs["rank", "lcp"], "rank", "left")
+        return materialize(result.fillna({"lcp": 0}), "common-prefixes")
 
     def intervals(self, common_prefixes: DataFrame, depth: int) -> DataFrame:
         """The `interval` of each `rank`: the same for suffixes that share `depth` symbols.
@@ -82,7 +81,7 @@ class SuffixArray:
         opens = (F.col("lcp") < depth).cast("long").alias("count")
         rows = common_prefixes.where(F.col("size") >= depth).select("rank", opens)
         numbered = _with_total_before(rows, "rank", F.expr(f"rank div {self.slice_ranks}"))
-        return numbered.selectExpr("rank", "before + count AS interval")
+        return materialize(numbered.selectExpr("rank", "before + count AS interval"), "intervals")
 
 
 def longest_repeats(common_prefixes: DataFrame) -> DataFrame:
@@ -95,27 +94,46 @@ def longest_repeats(common_prefixes: DataFrame) -> DataFrame:
     )
 
 
-def _doubled(ranked: DataFrame, sorted_symbols: int, slice_ranks: int) -> DataFrame:
-    """Refine each rank by that of the suffix `sorted_symbols` further on, or -1 past the end."""
-    string = Window.partitionBy("end").orderBy("position")
-    halves = ranked.where(F.col("length") >= sorted_symbols).withColumn(
-        "second", F.coalesce(F.lead("rank", sorted_symbols).over(string), F.lit(-1))
-    )
+def _by_first_symbol(strings: DataFrame, slice_ranks: int) -> DataFrame:
+    leading_bits = F.shiftright("symbol", 64 - slice_ranks.bit_length())
+    symbols = _with_total_before(strings.groupBy("symbol").count(), "symbol", leading_bits)
+    ranked = splittable_join(strings, symbols, "symbol", "inner")
+    return ranked.selectExpr(*_SUFFIX, "before AS rank", "count")
+
+
+def _refined_whole(halves: DataFrame) -> DataFrame:
+    """Split each group by the rank of its `second` half. No group may overload a task."""
+    before = F.rank().over(Window.partitionBy("rank").orderBy("second")) - 1
+    count = F.count("*").over(Window.partitionBy("rank", "second"))
+    return halves.select(*_SUFFIX, (F.col("rank") + before).alias("rank"), count.alias("count"))
+
+
+def _refined_in_slices(halves: DataFrame, slice_ranks: int) -> DataFrame:
+    """The same as `_refined_whole`, for groups of any size."""
     groups = halves.groupBy("rank", "second").count()
     groups = _with_total_before(groups, "second", F.expr(f"second div {slice_ranks}"), "rank")
     refined = splittable_join(halves, groups, ["rank", "second"], "inner")
-    return refined.selectExpr("position", "end", "length", "rank + before AS rank")
+    return refined.selectExpr(*_SUFFIX, "rank + before AS rank", "count")
 
 
 def _advanced(pairs: DataFrame, ranked: DataFrame, step: int) -> DataFrame:
-    """Add `step` to the `lcp` of the pairs whose next `step` symbols have the same rank."""
-    columns = pairs.columns
+    """Raise each pair's `lcp` by as many of the next blocks of `step` symbols as rank the same."""
+    ahead = F.array(*(_rank_ahead(block * step) for block in range(2**_DIGIT_BITS - 1)))
+    blocks = ranked.select("position", ahead)
+    has_room = F.col("lcp") + step <= F.col("limit")
+    compared = pairs.where(has_room)
     for side in ("own", "other"):
-        ranks = ranked.selectExpr("position", f"rank AS {side}_rank")
-        pairs = pairs.withColumn("position", F.col(side) + F.col("lcp"))
-        pairs = pairs.join(ranks, "position", "left")
-    agree = (F.col("lcp") + step <= F.col("limit")) & (F.col("own_rank") == F.col("other_rank"))
-    return pairs.withColumn("lcp", F.col("lcp") + F.when(agree, step).otherwise(0)).select(*columns)
+        compared = compared.withColumn("position", F.col(side) + F.col("lcp"))
+        compared = compared.join(blocks.toDF("position", f"{side}_ranks"), "position")
+    # The suffixes differ, so a block that runs past the end of either cannot agree.
+    agree = F.zip_with("own_ranks", "other_ranks", lambda a, b: F.coalesce(a == b, F.lit(False)))
+    agreeing = F.array_position(F.array_append(agree, False), False) - 1
+    advanced = compared.withColumn("lcp", F.col("lcp") + step * agreeing)
+    return pairs.where(~has_room).union(advanced.select(*pairs.columns))
+
+
+def _rank_ahead(symbols: int) -> Column:
+    return F.lead("rank", symbols).over(Window.partitionBy("end").orderBy("position"))
 
 
 def _with_total_before(rows: DataFrame, order_by: str, slice_of: Column, *within: str) -> DataFrame:

@@ -50,7 +50,9 @@ def test_suffixes_are_sorted_and_their_common_prefixes_are_exact(spark):
     choose = random.Random(0)
     symbols = [-(2**63), -5, 7, 2**63 - 1]
     strings = [choose.choices(symbols, [1, 9, 1, 1], k=choose.randint(1, 16)) for _ in range(40)]
-    strings += [strings[0], [-5] * 16, [-5] * 15 + [7]]
+    strings += [
+        strings[0], [-5] * 64, [-5] * 63 + [7], [7] * 8 + [-5] * 71, [7] * 8 + [-5] * 70 + [7]
+    ]
     rows = [
         (100 * number + at, 100 * number + len(string), len(string), symbol)
         for number, string in enumerate(strings)

@@ -7,7 +7,7 @@ in total, and a branch ends as soon as it would waste more.
 
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import accumulate
+from itertools import accumulate, compress
 
 Bin = tuple[int, ...]
 
@@ -113,10 +113,11 @@ class _Search:
 
     def _attainable(self, room: int) -> int:
         sums, everything = 1, (2 << room) - 1
-        for size, count in enumerate(self.counts[1 : room + 1], 1):
-            if count:
-                for _ in range(min(count, room // size)):
-                    sums |= sums << size & everything
+        for size in compress(range(room + 1), self.counts):
+            if sums >> size == everything >> size:
+                break
+            for _ in range(min(self.counts[size], room // size)):
+                sums |= sums << size & everything
         self.steps_left -= room // 32
         return sums
 

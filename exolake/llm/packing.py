@@ -25,6 +25,7 @@ SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 0
 SHARD_PIECES = 50_000
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
+_BYTES_AT_ONCE = 2**24
 
 
 def tokenize_into_pieces(
@@ -44,12 +45,11 @@ def tokenize_into_pieces(
     definition = docs.sparkSession.sparkContext.broadcast(path.read_text("utf-8"))
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end = load_encoder(definition.value), np.array([end_id], TOKEN)
+        encode = load_encoder(definition.value)
         for batch in batches:
             done = 0
-            for texts in pieces(batch["text"]):
-                ids = [np.concatenate([encode(text), end]) for text in texts.to_pylist()]
-                yield _cut(batch["doc_id"][done : done + len(texts)], ids, capacity)
+            for texts in pieces(batch["text"], _BYTES_AT_ONCE):
+                yield _cut(batch["doc_id"][done:], encode(texts), capacity, end_id)
                 done += len(texts)
 
     texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8(whole_text()).alias("text"))
@@ -101,8 +101,9 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     )
 
 
-def _cut(doc_ids: pa.Array, ids: list[np.ndarray], capacity: int) -> pa.RecordBatch:
-    more, rest = np.divmod(np.array([len(document) for document in ids]) - 1, capacity)
+def _cut(doc_ids: pa.Array, tokens: Ragged, capacity: int, end_id: int) -> pa.RecordBatch:
+    ids = np.insert(tokens.values, tokens.offsets[1:], end_id).astype(TOKEN, copy=False)
+    more, rest = np.divmod(tokens.lengths.astype(np.int64), capacity)
     document, piece = enumerate_rows(more + 1)
     end = rest[document] + 1 + piece * capacity
     length = np.minimum(end, capacity)
@@ -111,7 +112,7 @@ def _cut(doc_ids: pa.Array, ids: list[np.ndarray], capacity: int) -> pa.RecordBa
         "piece": piece.astype(np.int32),
         "start": end - length,
         "length": length,
-        "ids": Ragged(np.concatenate(ids), offsets_of(length)).to_arrow(),
+        "ids": Ragged(ids, offsets_of(length)).to_arrow(),
     }
     return pa.record_batch(columns)
 

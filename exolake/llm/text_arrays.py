@@ -81,10 +81,10 @@ class Words(NamedTuple):
         return cls(data, starts, lengths, hashes)
 
 
-def pieces(texts: pa.Array) -> Iterator[pa.Array]:
-    """Consecutive slices of about a megabyte. A longer text stays whole."""
+def pieces(texts: pa.Array, size: int = _PIECE_BYTES) -> Iterator[pa.Array]:
+    """Consecutive slices of about `size` bytes. A longer text stays whole."""
     offsets = Ragged.from_arrow(texts).offsets
-    cuts = [0, *(np.flatnonzero(np.diff(offsets[:-1] // _PIECE_BYTES)) + 1), len(texts)]
+    cuts = [0, *(np.flatnonzero(np.diff(offsets[:-1] // size)) + 1), len(texts)]
     for start, end in zip(cuts[:-1], cuts[1:], strict=True):
         yield texts[start:end]
 

@@ -1,43 +1,83 @@
 """Token ids as a `tokenizers` vocabulary file defines them."""
 
 import json
-import re
 from collections.abc import Callable
+from functools import partial
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from tokenizers import Tokenizer
 
+from exolake.llm.text_arrays import Ragged, piecewise
+
 TOKEN = np.dtype("<u4")
 
 # How byte-level BPE splits a text before it merges.
 _SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Outside the Latin, Greek, Cyrillic and punctuation blocks, Unicode versions differ on letters.
-_OTHER_SCRIPT = re.compile(r"[^\x00-\u052f\u1e00-\u206f]")
-_MAX_QUICK_CHARACTERS = 200_000
+_OTHER_SCRIPT = r"[^\x00-\x{52F}\x{1E00}-\x{206F}]"
+_MAX_QUICK_BYTES = 1000
+_SEPARATOR = chr(0xFFFF)
 
 
-def load_encoder(definition: str) -> Callable[[str], np.ndarray]:
-    """A function that gives the ids of a text, from the JSON of a `tokenizers` file.
+def load_encoder(definition: str) -> Callable[[pa.Array], Ragged]:
+    """A function that gives the ids of some texts, from the JSON of a `tokenizers` file.
 
-    No special tokens are added. For a plain byte-level BPE, ordinary texts go through tiktoken with
+    No special tokens are added. A plain byte-level BPE never merges across the space before a word,
+    so each distinct word of the texts is encoded only once. Ordinary words go through tiktoken with
     the same merges, which gives the same ids in a quarter of the time.
     """
     tokenizer, settings = Tokenizer.from_str(definition), json.loads(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
     quick = _quick_encoding(settings)
-    added = [token["content"] for token in settings["added_tokens"]]
+    added = [rf"\Q{token['content']}\E" for token in settings["added_tokens"]]
+
+    def encode_each(texts: pa.Array) -> pa.ListArray:
+        encodings = tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
+        return pa.array([encoding.ids for encoding in encodings], pa.list_(pa.uint32()))
+
+    def encode_words(words: pa.Array) -> pa.ListArray:
+        unusual = np.array(pc.match_substring_regex(words, "|".join([_OTHER_SCRIPT, *added])))
+        unusual |= Ragged.from_arrow(words).lengths > _MAX_QUICK_BYTES
+        ordinary = piecewise(partial(_encode_joined, quick), words.filter(~unusual))
+        both = pa.concat_arrays([ordinary, piecewise(encode_each, words.filter(unusual))])
+        return both.take(np.argsort(np.argsort(unusual, kind="stable"), kind="stable"))
 
-    def encode(text: str) -> np.ndarray:
-        ordinary = len(text) <= _MAX_QUICK_CHARACTERS and not _OTHER_SCRIPT.search(text)
-        if quick and ordinary and not any(token in text for token in added):
-            return quick.encode_to_numpy(text, disallowed_special=()).astype(TOKEN)
-        return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, TOKEN)
+    def encode(texts: pa.Array) -> Ragged:
+        if quick is None:
+            ids = piecewise(encode_each, texts)
+            return Ragged(ids.values.to_numpy(), ids.offsets.to_numpy())
+        data, offsets = Ragged.from_arrow(texts)
+        starts = _word_starts(data, offsets)
+        words = Ragged(data, starts).to_arrow().view(pa.string()).dictionary_encode()
+        ids = encode_words(words.dictionary).take(words.indices)
+        return Ragged(ids.values.to_numpy(), ids.offsets.to_numpy()[starts.searchsorted(offsets)])
 
     return encode
 
 
+def _word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The ends of the texts, and every space that has a visible ASCII character beside it."""
+    visible = (data > ord(" ")) & (data <= ord("~"))
+    starts = np.zeros(len(data) + 1, bool)
+    starts[1:-2] = (data[1:-1] == ord(" ")) & (visible[:-2] | visible[2:])
+    starts[offsets] = True
+    return np.flatnonzero(starts)
+
+
+def _encode_joined(quick: tiktoken.Encoding, words: pa.Array) -> pa.ListArray:
+    """The ids of each word, from a single call."""
+    ids = quick.encode_to_numpy(
+        _SEPARATOR.join(["", *words.to_pylist(), ""]), allowed_special="all"
+    )
+    separators = np.flatnonzero(ids == quick.max_token_value)
+    offsets = (separators - np.arange(len(separators))).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, np.delete(ids, separators))
+
+
 def _quick_encoding(settings: dict) -> tiktoken.Encoding | None:
     """The same vocabulary for tiktoken, if it is a byte-level BPE numbered in merge order."""
     model, splitter = settings["model"], settings["pre_tokenizer"] or {}
@@ -45,6 +85,8 @@ def _quick_encoding(settings: dict) -> tiktoken.Encoding | None:
     plain = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
     if settings["normalizer"] or any(map(model.get, extras)) or plain.items() - splitter.items():
         return None
+    if any(t["lstrip"] or t["rstrip"] or " " in t["content"] for t in settings["added_tokens"]):
+        return None
     merged = [model["vocab"]["".join(pair).replace(" ", "")] for pair in model.get("merges", [])]
     if not merged or merged != list(range(256, 256 + len(merged))):
         return None
@@ -57,5 +99,8 @@ def _quick_encoding(settings: dict) -> tiktoken.Encoding | None:
         if number <= merged[-1]
     }
     return tiktoken.Encoding(
-        "bpe", pat_str=_SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+        "bpe",
+        pat_str=_SPLIT_PATTERN,
+        mergeable_ranks=ranks,
+        special_tokens={_SEPARATOR: len(ranks)},
     )

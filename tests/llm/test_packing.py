@@ -7,6 +7,7 @@ from itertools import accumulate, chain
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -70,17 +71,26 @@ def test_a_large_shard_is_packed_tighter_than_by_best_fit():
     assert (len(best_fit(sizes, 1000)), len(complete_bins(sizes, 1000))) == (1100, 900)
 
 
+QUICK_TEXTS = st.lists(
+    st.text(st.characters(max_codepoint=0x52F))
+    | st.text(st.characters(min_codepoint=0x1E00, max_codepoint=0x206F), max_size=3)
+    | st.text(" \n\t\x1c\x85\xa0'sdl1")
+    | st.just("<|endoftext|>")
+).map("".join)
+
+
 @settings(deadline=None, max_examples=500)
-@given(
-    st.lists(
-        st.text(st.characters(max_codepoint=0x52F))
-        | st.text(st.characters(min_codepoint=0x1E00, max_codepoint=0x206F), max_size=3)
-        | st.text(" \n\t\x1c\x85'sdl1")
-    ).map("".join)
-    | st.text()
-)
-def test_the_quick_encoder_gives_the_same_ids(tokenizer, encode, text):
-    assert encode(text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+@given(st.lists(QUICK_TEXTS | st.text(), min_size=1, max_size=3))
+def test_the_quick_encoder_gives_the_same_ids(tokenizer, encode, texts):
+    expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert [ids.tolist() for ids in encode(pa.array(texts)).rows()] == expected
+
+
+def test_another_kind_of_vocabulary_is_used_as_it_is():
+    other = Tokenizer.from_file(str(Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")))
+    texts = ["Two  Words", "", prose(1)]
+    found = load_encoder(other.to_str())(pa.array(texts)).rows()
+    assert list(map(list, found)) == [other.encode(t, add_special_tokens=False).ids for t in texts]
 
 
 def test_odd_rows_survive_a_round_trip(spark, tokenizer):

@@ -9,8 +9,8 @@ from exolake.operators.columns import select_renamed
 from exolake.operators.csv_blocks import parse_blocks
 from exolake.schemas import ARCHIVE_NAMES, PLANET_ANSWER
 from exolake.sources.tables import read_table
-from exolake.storage.scratch import materialize, output_path
-from exolake.storage.versions import VersionedFolder
+from exolake.storage.scratch import output_path
+from exolake.storage.versions import VersionedFolder, read_parts
 
 USABLE = "ok"
 
@@ -56,23 +56,24 @@ def archive_reply_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def archive_reply_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Stage the planets of the saved replies and set the unusable replies aside."""
+    """Stage the planets of the saved replies and set the unusable replies aside.
+
+    The written table has a folder per `outcome`. An unusable reply is one empty line in its own.
+    """
     replies = _split_replies(read_table(spark, data_dir, "archive_replies"))
-    # An unusable reply becomes a single empty line, so that one pass over the text feeds both
-    # tables.
     is_usable = F.col("outcome") == USABLE
     lines = F.when(is_usable, F.col("lines")).otherwise(F.array(F.lit(None))).alias("lines")
     parsed = parse_blocks(replies.select("reply_id", "outcome", "header", lines), PLANET_ANSWER)
-    parsed = materialize(parsed.distinct(), "reply-lines")
-    written = VersionedFolder(spark, output_path(spark, output_dir)).publish(
-        staged_planets=_staged(parsed.where(is_usable)),
-        unusable_replies=parsed.where(~is_usable).selectExpr("reply_id", "outcome AS reason"),
-    )
-    return written["staged_planets"]
+    staged = _staged(parsed, "outcome").distinct()
+    version = VersionedFolder(spark, output_path(spark, output_dir)).draft()
+    path = version.path("staged_planets")
+    staged.write.partitionBy("outcome").parquet(path)
+    version.publish()
+    return read_parts(spark, [path], staged.schema).where(is_usable).drop("outcome")
 
 
-def _staged(lines: DataFrame) -> DataFrame:
-    return select_renamed(lines, ARCHIVE_NAMES, keep=["reply_id", "line_no"])
+def _staged(lines: DataFrame, *carried: str) -> DataFrame:
+    return select_renamed(lines, ARCHIVE_NAMES, keep=["reply_id", "line_no", *carried])
 
 
 def _split_replies(replies: DataFrame) -> DataFrame:

@@ -160,7 +160,7 @@ class Estimator:
         def per_variant(_: str, model: int) -> np.ndarray:
             return np.column_stack([self._weights(model, folds) for folds in variants])
 
-        return materialize(self._applied(per_variant), "fitted")
+        return self._applied(per_variant)
 
     def _residuals(self, fitted: DataFrame, variants: list[frozenset[int]]) -> DataFrame:
         """What each fit, a model under a variant, gets wrong on the planets it learned from."""

@@ -4,10 +4,11 @@ An offset is the mean of the residuals with that id, shrunk towards zero so that
 it. Methods take their share first and facilities explain the rest. Null counts as an id.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from exolake.models.features import PRIOR_PLANETS, join_by_id
+from exolake.storage.scratch import materialize
 
 
 def with_offsets(planets: DataFrame, residuals: DataFrame) -> DataFrame:
@@ -18,24 +19,26 @@ def with_offsets(planets: DataFrame, residuals: DataFrame) -> DataFrame:
     cells = residuals.groupBy("method_id", "facility_id", "fit").agg(
         F.sum("residual").alias("total"), F.count("*").alias("planets")
     )
-    methods = _offsets(cells, "method_id", F.col("total")).toDF("method_id", "method_offsets")
-    rest = F.col("total") - F.col("planets") * offset("method", F.col("fit"))
-    facilities = _offsets(join_by_id(cells, methods), "facility_id", rest)
-    return join_by_id(
-        join_by_id(planets, methods), facilities.toDF("facility_id", "facility_offsets")
+    method = Window.partitionBy("method_id", "fit")
+    by_method = F.sum("total").over(method) / (F.sum("planets").over(method) + PRIOR_PLANETS)
+    both = "stack(2, 'method', method_id, total, 'facility', facility_id, rest) (kind, id, share)"
+    offsets = (
+        cells.withColumn("rest", F.col("total") - F.col("planets") * by_method)
+        .selectExpr("fit", "planets", both)
+        .repartition("kind", "id")
+        .groupBy("kind", "id", "fit")
+        .agg((F.sum("share") / (F.sum("planets") + PRIOR_PLANETS)).alias("offset"))
+        .groupBy("kind", "id")
+        .agg(F.map_from_entries(F.collect_list(F.struct("fit", "offset"))).alias("offsets"))
     )
+    # Stored, the table has a known size, so the planets are not shuffled unless it is large.
+    offsets = materialize(offsets, "offsets")
+    for kind in ("method", "facility"):
+        own = offsets.where(F.col("kind") == kind).drop("kind")
+        planets = join_by_id(planets, own.toDF(f"{kind}_id", f"{kind}_offsets"))
+    return planets
 
 
 def offset(category: str, fit: Column) -> Column:
     """The offset of a row's 'method' or 'facility' in a fit; 0 for an id that the fit never saw."""
     return F.coalesce(F.try_element_at(f"{category}_offsets", fit), F.lit(0.0))
-
-
-def _offsets(cells: DataFrame, id_column: str, total: Column) -> DataFrame:
-    shrunk_mean = F.sum(total) / (F.sum("planets") + PRIOR_PLANETS)
-    return (
-        cells.groupBy(id_column, "fit")
-        .agg(shrunk_mean.alias("offset"))
-        .groupBy(id_column)
-        .agg(F.map_from_entries(F.collect_list(F.struct("fit", "offset"))))
-    )

@@ -18,7 +18,7 @@ from exolake import schemas
 from exolake.extract.planets import planet_extract, stage_planets
 from exolake.extract.stars import average_stars, star_extract
 from exolake.extract.supplement import supplement_ingest
-from exolake.linking.merge import MERGE_ORDER, matched_lines, merge_first_lines, with_match_key
+from exolake.linking.merge import MERGE_ORDER, matched_lines, merge_first_lines
 from exolake.operators.columns import conform, require_columns
 from exolake.operators.joins import splittable_join
 from exolake.operators.keys import distinct_keys, drop_null_keys, keep_first
@@ -114,20 +114,15 @@ def stage_merge(planets: DataFrame, supplement: DataFrame, averaged: DataFrame)
     """What `stage_wide_table` makes of the merged planets and supplement, without the full merge.
 
     A key with m planet rows and n supplement lines merges into m * n rows. Only a planet row's
-    first line and a line's first planet row can reach the tables, so m + n rows are enough. Each
-    side is parsed and keyed once.
+    first line and a line's first planet row can reach the tables, so m + n rows are enough. The
+    lookup entries and the stars read only name columns again, which costs less than storing them.
     """
-    spark, order = planets.sparkSession, ["row_no"]
-    keyed_planets, keyed_lines, stars = concurrently(
-        spark,
-        lambda: materialize(with_match_key(planets, "pl_name"), "keyed-planets"),
-        lambda: materialize(with_match_key(supplement, "pl_name_local"), "keyed-lines"),
+    order = ["row_no"]
+    merged, stars, entries = concurrently(
+        planets.sparkSession,
+        lambda: materialize(merge_first_lines(planets, supplement), "wide-planets"),
         lambda: materialize(build_stars(averaged, planets), "stars"),
-    )
-    merged, entries = concurrently(
-        spark,
-        lambda: materialize(merge_first_lines(keyed_planets, keyed_lines), "wide-planets"),
-        lambda: number_entries(matched_lines(keyed_planets, keyed_lines)),
+        lambda: number_entries(matched_lines(planets, supplement)),
     )
     rows = _conform_wide(merged, order)
     return StagedLoad(entries, build_systems(rows, order), stars, first_planet_rows(rows, order))

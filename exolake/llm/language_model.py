@@ -6,7 +6,7 @@ tasks train on shards of it side by side, and Spark averages their weights after
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import pairwise
 
 import numpy as np
@@ -16,11 +16,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from exolake.llm import window_network
-from exolake.llm.documents import keyed, whole_text, with_results
+from exolake.llm.documents import KEY, beside_rows, keyed, whole_text, with_results
 from exolake.llm.text_arrays import Ragged, Words, pieces, piecewise
 from exolake.llm.training import Parameters
+from exolake.operators.joins import splittable_join
 from exolake.storage.scratch import materialize_large
 
+# At most so many words are sent to the tasks. The counts of the others are joined in Spark.
 MAX_VOCABULARY = 250_000
 SHARD_WORDS = 1_000_000
 # Where each stage of training ends, in sixteenths of the corpus. The first ones are short, because
@@ -37,35 +39,40 @@ class Lexicon:
     """The network's symbol for each word, and the word's share of that symbol in the corpus.
 
     The commonest words have a symbol each, the next ones share some, and all that are left share
-    the last one equally. The arrays' final entries, at index -1, are for these.
+    the last one, each by its count. The arrays' final entries, at index -1, are for such a word
+    that was seen once or never. The table `tail` has the (word, count) of those seen more often.
     """
 
     words: pd.Index
     symbols: np.ndarray
     log_shares: np.ndarray
     symbol_counts: np.ndarray
+    tail: DataFrame | None
+
+    def head(self) -> "Lexicon":
+        """The bounded part that can be sent to tasks: all but the table `tail`."""
+        return replace(self, tail=None)
 
     def encode(self, texts: pa.Array) -> tuple[Ragged, np.ndarray]:
-        """The symbols of the texts' words, and the logarithm of each word's share of its symbol."""
-        hashes, offsets = Words.of(texts).hashes
-        ranks = self.words.get_indexer(hashes)
-        return Ragged(self.symbols[ranks], offsets), self.log_shares[ranks]
+        """`look_up` for the words of the texts."""
+        return self.look_up(Words.of(texts).hashes)
+
+    def look_up(self, hashes: Ragged) -> tuple[Ragged, np.ndarray]:
+        """The words' symbols and their log shares of these, with a count of 1 for tail words."""
+        ranks = self.words.get_indexer(hashes.values)
+        return Ragged(self.symbols[ranks], hashes.offsets), self.log_shares[ranks]
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A lexicon and the network's weights. It takes 18 bytes per word and 300 kB besides."""
+    """A lexicon and the network's weights. Tasks get 18 bytes per head word and 300 kB besides.
+
+    The lexicon's tail is a scratch table, which lasts until the application ends.
+    """
 
     lexicon: Lexicon
     parameters: Parameters
 
-    def score(self, texts: pa.Array) -> pa.Array:
-        """The (n_words, log_likelihood) of each text."""
-        symbols, log_shares = self.lexicon.encode(texts)
-        each = window_network.log_probabilities(self.parameters, symbols) + log_shares
-        fields = [symbols.lengths, symbols.sums(each)]
-        return pa.StructArray.from_arrays(fields, ["n_words", "log_likelihood"])
-
 
 def train_language_model(
     docs: DataFrame, max_vocabulary: int = MAX_VOCABULARY, shard_words: int = SHARD_WORDS
@@ -76,10 +83,11 @@ def train_language_model(
     """
     texts = docs.select(F.make_valid_utf8(whole_text()).alias("text"))
     lexicon = count_lexicon(texts, max_vocabulary)
+    head = lexicon.head()
 
     @F.arrow_udf("binary")
     def symbols_of(batch: pa.Array) -> pa.Array:
-        return piecewise(lambda piece: lexicon.encode(piece)[0].to_arrow(), batch)
+        return piecewise(lambda piece: head.encode(piece)[0].to_arrow(), batch)
 
     encoded = texts.select(symbols_of("text").alias("symbols")).distinct()
     encoded = encoded.withColumns({"hash": F.xxhash64("symbols"), "bytes": F.length("symbols")})
@@ -98,13 +106,22 @@ def score_pseudo_likelihood(docs: DataFrame, model: LanguageModel) -> DataFrame:
     Lower perplexity means more like the training corpus. A text without words, null included, has a
     log-likelihood of 0 and a null perplexity.
     """
+    head, parameters = model.lexicon.head(), model.parameters
 
-    @F.arrow_udf("struct<n_words:long,log_likelihood:double>")
+    @F.arrow_udf("struct<n_words:long,head_sum:double,tail:array<struct<word:long,uses:long>>>")
     def pseudo_likelihood(texts: pa.Array) -> pa.Array:
-        return piecewise(model.score, texts)
-
-    scored = keyed(docs).select("row", pseudo_likelihood(F.make_valid_utf8("text")).alias("sums"))
-    words, total = F.col("sums.n_words"), F.col("sums.log_likelihood")
+        return piecewise(lambda piece: _score_by_head(head, parameters, piece), texts)
+
+    sums = keyed(docs).select(*KEY, pseudo_likelihood(F.make_valid_utf8("text")).alias("sums"))
+    sums = materialize_large(sums.select(*KEY, "sums.*").dropDuplicates(list(KEY)), "head-sums")
+    # Each use of a tail word was scored with a count of 1, and so lacks the logarithm of its count.
+    tail_sums = (
+        splittable_join(sums.select(*KEY, F.inline("tail")), model.lexicon.tail, "word", "inner")
+        .groupBy(*KEY)
+        .agg(F.sum(F.col("uses") * F.log("count")).alias("tail_sum"))
+    )
+    scored = beside_rows(docs, sums.drop("tail").join(tail_sums, list(KEY), "left"))
+    words, total = F.col("n_words"), F.col("head_sum") + F.coalesce("tail_sum", F.lit(0.0))
     perplexity = F.exp(F.try_divide(-total, words))
     return with_results(
         scored, {"n_words": words, "log_likelihood": total, "perplexity": perplexity}
@@ -112,14 +129,15 @@ def score_pseudo_likelihood(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def count_lexicon(texts: DataFrame, max_words: int) -> Lexicon:
-    """Count every word of the column `text`, and keep at most `max_words` that are repeated."""
+    """Count every word of the column `text`, with at most `max_words` of them in the head."""
     counts = texts.mapInArrow(_count_words, "word long, count long")
     counts = materialize_large(counts.groupBy("word").agg(F.sum("count").alias("count")), "words")
     # N words can have no more than sqrt(2N) different counts.
     spectrum = counts.groupBy("count").agg(F.count("*").alias("words")).toPandas()
     spectrum = spectrum.sort_values("count", ascending=False)
     rare = spectrum[(spectrum["words"].cumsum() > max_words) | (spectrum["count"] == 1)]
-    known = counts.where(F.col("count") > int(max(rare["count"], default=0))).toArrow()
+    in_head = F.col("count") > int(max(rare["count"], default=0))
+    known = counts.where(in_head).toArrow()
     known = known.sort_by([("count", "descending"), ("word", "ascending")])
 
     ranks = np.arange(len(known))
@@ -128,9 +146,32 @@ def count_lexicon(texts: DataFrame, max_words: int) -> Lexicon:
     amounts = np.append(known["count"].to_numpy(), 1 + rare["count"] @ rare["words"])
     symbol_counts = np.bincount(symbols, amounts.astype(np.float64), window_network.SYMBOLS)
     log_shares = np.log(amounts.astype(np.float64) / symbol_counts[symbols])
-    log_shares[-1] = -np.log1p(rare["words"].sum())
+    log_shares[-1] = -np.log(symbol_counts[_UNKNOWN])
     words = pd.Index(known["word"].to_numpy().view(np.uint64))
-    return Lexicon(words, symbols.astype(np.uint16), log_shares, symbol_counts)
+    tail = counts.where(~in_head & (F.col("count") > 1))
+    return Lexicon(words, symbols.astype(np.uint16), log_shares, symbol_counts, tail)
+
+
+def _score_by_head(head: Lexicon, parameters: Parameters, texts: pa.Array) -> pa.Array:
+    """Per text: its length, its log-likelihood by the head alone, and its words outside that."""
+    hashes = Words.of(texts).hashes
+    symbols, log_shares = head.look_up(hashes)
+    each = window_network.log_probabilities(parameters, symbols) + log_shares
+    tail = _uses_per_text(hashes.where(symbols.values == _UNKNOWN))
+    fields = [symbols.lengths, symbols.sums(each), tail]
+    return pa.StructArray.from_arrays(fields, ["n_words", "head_sum", "tail"])
+
+
+def _uses_per_text(hashes: Ragged) -> pa.Array:
+    """Per text, a list of (word, uses) with each of its words once."""
+    owners = hashes.owners()
+    words = hashes.values[np.lexsort((hashes.values, owners))].view(np.int64)
+    is_first = np.ones(len(words), bool)
+    is_first[1:] = (words[1:] != words[:-1]) | (owners[1:] != owners[:-1])
+    distinct = Ragged(words, hashes.offsets).where(is_first)
+    uses = np.diff(np.flatnonzero(is_first), append=len(words))
+    entries = pa.StructArray.from_arrays([distinct.values, uses], ["word", "uses"])
+    return pa.ListArray.from_arrays(distinct.offsets.astype(np.int32), entries)
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -2,6 +2,7 @@
 
 import math
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,7 @@ from exolake.llm.language_model import (
     train_language_model,
 )
 from exolake.llm.text_arrays import Ragged
-from tests.llm.corpus import assert_gradients, assert_keeps_own_columns, documents
+from tests.llm.corpus import assert_gradients, assert_keeps_own_columns, documents, prose
 from tests.support import rows_of, sample_folder
 
 
@@ -27,6 +28,14 @@ def paired(seed: int, pairs: int = 60) -> str:
 TRAINING = [(n, paired(n)) for n in range(400)]
 
 
+def untrained_scores(spark, corpus: list[str], max_words: int, texts: list[str]) -> list[float]:
+    """The log-likelihoods of the texts by the word counts of the corpus alone."""
+    lexicon = count_lexicon(documents(spark, enumerate(corpus)).select("text"), max_words)
+    untrained = LanguageModel(lexicon, window_network.initial_parameters(lexicon.symbol_counts))
+    scored = score_pseudo_likelihood(documents(spark, enumerate(texts)), untrained)
+    return [score for _, score in rows_of(scored, "doc_id", "log_likelihood")]
+
+
 @pytest.fixture(scope="module")
 def model(spark) -> LanguageModel:
     return train_language_model(documents(spark, TRAINING), shard_words=10_000)
@@ -56,11 +65,20 @@ def test_unseen_words_are_predicted_from_the_left_and_from_the_right(model):
 
 def test_an_untrained_network_gives_the_frequencies_of_all_rows(spark):
     texts = ["a a a b", "a a a b", "b c c d e"]
-    lexicon = count_lexicon(documents(spark, enumerate(texts)).select("text"), max_words=2)
-    untrained = LanguageModel(lexicon, window_network.initial_parameters(lexicon.symbol_counts))
-    found = np.exp(untrained.score(pa.array(["A", "b", "c", "new"])).field("log_likelihood"))
-    # The three rare words and one that was never seen share a count of 5.
-    assert found / found[0] == pytest.approx([1, 3 / 6, 5 / 4 / 6, 5 / 4 / 6], rel=0.01)
+    found = np.exp(untrained_scores(spark, texts, 2, ["A", "b", "c", "d", "e", "new"]))
+    # A word that was never seen counts as seen once.
+    assert found / found[0] == pytest.approx([1, 3 / 6, 2 / 6, 1 / 6, 1 / 6, 1 / 6], rel=0.01)
+
+
+@pytest.mark.parametrize("max_words", [0, 30, 10_000])
+def test_every_word_scores_by_its_own_count_whatever_the_size_of_the_head(spark, max_words):
+    texts = [prose(n % 25, 400) for n in range(30)]
+    counts = Counter(" ".join(texts).split())
+    expected = [
+        sum(math.log(counts[word] / (counts.total() + 1)) for word in text.split())
+        for text in texts
+    ]
+    assert untrained_scores(spark, texts, max_words, texts) == pytest.approx(expected, rel=1e-4)
 
 
 def test_the_model_does_not_depend_on_the_partitions(spark, model):

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from exolake.llm import spans
 from exolake.llm.documents import (
     KEY,
+    WORD,
     all_but_first,
     beside_rows,
     keyed,
@@ -25,18 +26,25 @@ from exolake.storage.scratch import materialize
 
 MIN_RUN_LINES = 2
 MIN_LINE_CHARS = 40
+# Fewer documents than this can share a short line by chance.
+MIN_DOCUMENTS = 5
 
 
 def remove_repeated_lines(
-    docs: DataFrame, min_run_lines: int = MIN_RUN_LINES, min_line_chars: int = MIN_LINE_CHARS
+    docs: DataFrame,
+    min_run_lines: int = MIN_RUN_LINES,
+    min_line_chars: int = MIN_LINE_CHARS,
+    min_documents: int = MIN_DOCUMENTS,
 ) -> DataFrame:
     """Delete repeated lines from `text`, and add `n_lines`, `n_removed` and two lists of spans.
 
     A line goes if it lies in a run of at least `min_run_lines` lines that also begins at an earlier
     place, in the order of document id and line. A line of `min_line_chars` characters counts as
-    such a run by itself, while a short one like `}` survives outside longer repeats. The first
-    occurrence of every line stays. Lines end at line feeds and are compared without the white space
-    around them. Blank lines neither count nor break a run, and go only from inside a deleted run.
+    such a run by itself, and so does a line of any length that has a word and is in at least
+    `min_documents` documents. Other short lines, like `}`, survive outside longer repeats. The
+    first occurrence of every line stays. Lines end at line feeds and are compared without the white
+    space around them. Blank lines neither count nor break a run, and go only from inside a deleted
+    run.
 
     `removed_lines` holds the deleted line numbers, from 0. `repeated_runs` holds the maximal runs
     of at least `min_run_lines` lines that occur twice or more, originals included; these may
@@ -46,7 +54,7 @@ def remove_repeated_lines(
     removed = spans.or_no_spans(F.col("removed"))
     n_lines = F.when(F.col("text") == "", 0).otherwise(F.size(F.split("text", "\n")))
     return with_results(
-        _beside_repeats(docs, min_run_lines, min_line_chars),
+        _beside_repeats(docs, min_run_lines, min_line_chars, min_documents),
         {
             "text": _remaining_text(),
             "n_lines": n_lines.cast("long"),
@@ -58,10 +66,13 @@ def remove_repeated_lines(
 
 
 def drop_repeated_lines(
-    docs: DataFrame, min_run_lines: int = MIN_RUN_LINES, min_line_chars: int = MIN_LINE_CHARS
+    docs: DataFrame,
+    min_run_lines: int = MIN_RUN_LINES,
+    min_line_chars: int = MIN_LINE_CHARS,
+    min_documents: int = MIN_DOCUMENTS,
 ) -> DataFrame:
     """Change `text` as `remove_repeated_lines` does, and drop the rows that this leaves blank."""
-    found = _beside_repeats(docs, min_run_lines, min_line_chars)
+    found = _beside_repeats(docs, min_run_lines, min_line_chars, min_documents)
     text, removed = F.col("text"), spans.or_no_spans(F.col("removed"))
     stays = (F.size(removed) == 0) | text.rlike(r"\S")
     return with_results(found.withColumn("text", _remaining_text()).where(stays), {"text": text})
@@ -73,7 +84,9 @@ def _remaining_text() -> Column:
     return F.when(F.size(removed) > 0, F.array_join(kept, "\n")).otherwise(F.col("row.text"))
 
 
-def _beside_repeats(docs: DataFrame, min_run_lines: int, min_line_chars: int) -> DataFrame:
+def _beside_repeats(
+    docs: DataFrame, min_run_lines: int, min_line_chars: int, min_documents: int
+) -> DataFrame:
     """The rows with the spans `runs` and `removed`, which may be null where there are none."""
     if min_run_lines < 1:
         raise ValueError("A run has at least one line")
@@ -88,7 +101,7 @@ def _beside_repeats(docs: DataFrame, min_run_lines: int, min_line_chars: int) ->
     )
     starts = materialize(starts.select("position", "interval", "repeat"), "run-starts")
     copied_runs = all_but_first(starts, "interval", ["position"])
-    copied_lines = all_but_first(lines.where("is_long"), "symbol", ["position"])
+    copied_lines = _copied_lines(lines, min_documents)
     marks = (
         starts.select("position", "repeat", F.lit(0).alias("copied"))
         .union(copied_runs.select("position", F.lit(0), F.lit(min_run_lines)))
@@ -100,6 +113,19 @@ def _beside_repeats(docs: DataFrame, min_run_lines: int, min_line_chars: int) ->
     return beside_rows(docs, materialize(findings, "line-spans"))
 
 
+def _copied_lines(lines: DataFrame, min_documents: int) -> DataFrame:
+    """The later copies of the lines that count as a run by themselves."""
+    candidates = lines.where(F.col("is_long") | F.col("has_word"))
+    originals = (
+        candidates.groupBy("symbol", "is_long")
+        .agg(F.min("position").alias("original"), F.count_distinct(*KEY).alias("documents"))
+        .where(F.col("is_long") | (F.col("documents") >= min_documents))
+        .select("symbol", "original")
+    )
+    joined = splittable_join(candidates, originals, "symbol", "inner")
+    return joined.where(F.col("position") != F.col("original"))
+
+
 def _repeated_lines(docs: DataFrame, min_line_chars: int) -> DataFrame:
     """The lines that occur more than once, as strings for the suffix array, in corpus order."""
     trimmed = F.transform(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(" \t\r")))
@@ -111,6 +137,7 @@ def _repeated_lines(docs: DataFrame, min_line_chars: int) -> DataFrame:
                 number.alias("line"),
                 F.xxhash64(line).alias("symbol"),
                 (F.substring(line, max(min_line_chars, 1), 1) != "").alias("is_long"),
+                line.rlike(WORD).alias("has_word"),
             ),
         ),
     )
@@ -134,9 +161,8 @@ def _repeated_lines(docs: DataFrame, min_line_chars: int) -> DataFrame:
         .withColumn("rest", F.max("number").over(stretch) - F.col("number") + 1)
         .sortWithinPartitions(*KEY, "number")
         .withColumn("position", F.monotonically_increasing_id())
-        .selectExpr(
-            *KEY, "line", "symbol", "is_long", "position", "position + rest AS end", "length"
-        )
+        .withColumn("end", F.col("position") + F.col("rest"))
+        .select(*KEY, "line", "symbol", "is_long", "has_word", "position", "end", "length")
     )
 
 

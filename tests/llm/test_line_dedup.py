@@ -7,13 +7,19 @@ from os.path import commonprefix
 import pytest
 
 from exolake.llm import queries
-from exolake.llm.line_dedup import MIN_LINE_CHARS, MIN_RUN_LINES, remove_repeated_lines
+from exolake.llm.line_dedup import (
+    MIN_DOCUMENTS,
+    MIN_LINE_CHARS,
+    MIN_RUN_LINES,
+    drop_repeated_lines,
+    remove_repeated_lines,
+)
 from exolake.llm.suffix_array import SuffixArray
 from tests.llm.corpus import assert_keeps_own_columns, documents, prose
 from tests.support import rows_of, sample_folder, table
 
 
-def brute_force(rows: list[tuple], run_lines: int, line_chars: int) -> list[tuple]:
+def brute_force(rows: list[tuple], run_lines: int, line_chars: int, sharers: int) -> list[tuple]:
     """The (doc_id, text, repeated_runs) of rows with distinct ids."""
     filled = {
         doc_id: [
@@ -27,6 +33,13 @@ def brute_force(rows: list[tuple], run_lines: int, line_chars: int) -> list[tupl
         for end in range(len(lines) + 1)
         for start in range(end)
     )
+    shared = Counter(line for lines in filled.values() for line in {line for _, line in lines})
+    alone = {
+        line
+        for line, count in shared.items()
+        if len(line) >= line_chars
+        or (count >= sharers and any(char.isalnum() or not char.isascii() for char in line))
+    }
     seen, result = set(), []
     for doc_id, text in sorted(rows):
         lines, removed, maximal = filled[doc_id], set(), []
@@ -34,7 +47,7 @@ def brute_force(rows: list[tuple], run_lines: int, line_chars: int) -> list[tupl
             reach = None
             for size, (last, _) in enumerate(lines[start:], 1):
                 run = tuple(line for _, line in lines[start : start + size])
-                if run in seen and (size >= run_lines or size == 1 and len(line) >= line_chars):
+                if run in seen and (size >= run_lines or size == 1 and line in alone):
                     removed.update(range(first, last + 1))
                 if runs[run] > 1 and size >= run_lines:
                     reach = last + 1
@@ -100,15 +113,27 @@ def test_odd_rows_by_hand(spark):
     assert_keeps_own_columns(result.first())
 
 
-def test_random_texts_with_a_dominant_line_match_brute_force(spark):
+@pytest.mark.parametrize("deduplicate", [remove_repeated_lines, drop_repeated_lines])
+def test_a_short_line_goes_if_it_has_a_word_and_many_documents_share_it(spark, deduplicate):
+    # These pages are made up for the test.
+    common = [(n, f"a{n}\nShare this\nb{n}\n}}\nc{n}") for n in range(5)]
+    rare = [(n, f"a{n}\nYes.\nb{n}\nYes.") for n in [5, 6, 7, 8, 8]]
+    cleaned = [(n, f"a{n}\nb{n}\n}}\nc{n}") for n in range(1, 5)]
+    result = deduplicate(documents(spark, common + rare))
+    assert rows_of(result, "doc_id", "text") == [common[0], *cleaned, *rare]
+
+
+# No line is in 151 of the 150 texts, so there the runs alone decide about the short lines.
+@pytest.mark.parametrize("sharers", [MIN_DOCUMENTS, 151])
+def test_random_texts_with_a_dominant_line_match_brute_force(spark, sharers):
     choose = random.Random(1)
     lines, weights = ["hot", "b", "c", "", "long line"], [6, 3, 2, 1, 1]
     rows = [
         (number, "\n".join(choose.choices([*lines, f"u{number}"], [*weights, 1], k=number % 14)))
         for number in range(150)
     ]
-    result = remove_repeated_lines(documents(spark, rows).repartition(3), 5, 6)
-    assert rows_of(result, "doc_id", "text", "repeated_runs") == brute_force(rows, 5, 6)
+    result = remove_repeated_lines(documents(spark, rows).repartition(3), 5, 6, sharers)
+    assert rows_of(result, "doc_id", "text", "repeated_runs") == brute_force(rows, 5, 6, sharers)
 
 
 @pytest.mark.parametrize("rows", [[], [(1, "nothing\nrepeats")]])
@@ -120,5 +145,5 @@ def test_the_job_matches_brute_force(spark, written):
     folder = sample_folder("sf0.001")
     rows = rows_of(queries.read(spark, folder), "doc_id", "text")
     result = rows_of(queries.line_dedup(spark, folder), "doc_id", "text", "repeated_runs")
-    assert result == brute_force(rows, MIN_RUN_LINES, MIN_LINE_CHARS)
+    assert result == brute_force(rows, MIN_RUN_LINES, MIN_LINE_CHARS, MIN_DOCUMENTS)
     assert not written.used_python()

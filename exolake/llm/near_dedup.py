@@ -2,13 +2,17 @@
 
 1. Identical texts are reduced to one, so that their copies neither cost work nor lower any weight.
 2. Each text is weighed (`shingle_weights`) and sampled (`weighted_sampling`). A text that has too
-   much of its weight in shingles of its own can reach the threshold with no other, and stops here.
+   many shingles of its own can reach the threshold with no other, and stops here.
 3. Texts with an equal band are candidates. Each bucket is led by its most typical text, and the
    buckets of one leader make up a neighbourhood.
 4. A task verifies one tile of a neighbourhood by exact weighted Jaccard similarity, and returns one
    link per text. The leader is in every tile, so a large group of true copies takes linear work.
    Texts that do not reach their leader are then compared with all other tiles, so no link is lost.
 5. The connected components of the links are the classes.
+
+Near copies lower the IDF of what they share and not that of their edits, so by TF-IDF alone they
+look less alike the more there are. A text is therefore also sampled with its highest IDFs levelled,
+and candidates are also verified by their shingle counts, which no other text can change.
 """
 
 from dataclasses import dataclass
@@ -20,15 +24,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from exolake.llm.documents import KEY, beside_rows, keyed, with_results
-from exolake.llm.shingle_weights import Vectors, map_weighted_blocks, word_hashes
+from exolake.llm.shingle_weights import Vectors, levelled, map_weighted_blocks, word_hashes
 from exolake.llm.text_arrays import Ragged
 from exolake.llm.weighted_sampling import Sampler, band_keys
 from exolake.operators.graphs import connected_components
 from exolake.operators.joins import splittable_join
 from exolake.storage.scratch import materialize, materialize_large
 
+_MEASURES = ("weights", "counts")
 _SKETCHES = (
-    "digest string, total double, shared double, shingles binary, weights binary, bands array<long>"
+    "digest string, shingles binary, weights binary, total_weights double, shared_weights double, "
+    "counts binary, total_counts double, shared_counts double, bands array<long>"
 )
 _TILE_SHINGLES = 2**19
 # Allows for rounding, so that a similarity exactly at the threshold counts.
@@ -37,8 +43,9 @@ _TOLERANCE = 1e-9
 
 @dataclass(frozen=True)
 class Matching:
-    """What counts as a near copy. The default bands miss 1 in 20,000 pairs at the threshold.
+    """What counts as a near copy.
 
+    The default bands miss 1 in 20,000 pairs whose sampled weights are just at the threshold.
     `block_words` and `tile_texts` only set the size of a task's work.
     """
 
@@ -53,9 +60,10 @@ class Matching:
 def find_near_duplicates(docs: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """Add `class_id` (the smallest id in the class), `class_size` in rows, and `kept`.
 
-    A class is connected by pairs whose similarity reaches the threshold. Case and punctuation are
-    ignored. A text without words matches only identical texts, and null is identical to empty. One
-    document of a class is kept: that with the smallest id and, among such, the smallest text hash.
+    A class is connected by pairs whose similarity reaches the threshold, by TF-IDF weights or by
+    shingle counts. Case and punctuation are ignored. A text without words matches only identical
+    texts, and null is identical to empty. One document of a class is kept: that with the smallest
+    id and, among such, the smallest text hash.
     """
     found = beside_rows(docs, _classes(docs, matching))
     return with_results(found, {name: F.col(name) for name in ("class_id", "class_size", "kept")})
@@ -98,27 +106,33 @@ def _classes(docs: DataFrame, matching: Matching) -> DataFrame:
 
 def _sketch(block: pa.Table, vectors: Vectors, matching: Matching) -> pa.Table:
     """The bands of the texts that can match, and the shared part of their vectors."""
-    shingles, weights, shared = vectors
-    total, shared_weight = shingles.sums(weights), shingles.sums(weights * shared)
-    can_match = (total > 0) & (shared_weight >= (matching.threshold - _TOLERANCE) * total)
+    shingles, weights, counts, shared = vectors
+    columns = {"digest": block["digest"], "shingles": shingles.where(shared).to_arrow()}
+    can_match = np.zeros(len(block), bool)
+    for measure, amounts in zip(_MEASURES, (weights, counts), strict=True):
+        total, shared_amount = shingles.sums(amounts), shingles.sums(amounts * shared)
+        can_match |= (total > 0) & (shared_amount >= (matching.threshold - _TOLERANCE) * total)
+        columns |= {
+            measure: Ragged(amounts, shingles.offsets).where(shared).to_arrow(),
+            f"total_{measure}": total,
+            f"shared_{measure}": shared_amount,
+        }
     sampler = Sampler.of(matching.bands * matching.samples_per_band)
-    rows = [slice(*shingles.offsets[text : text + 2]) for text in np.flatnonzero(can_match)]
-    samples = (sampler.sample(shingles.values[row], weights[row]) for row in rows)
-    bands = [band_keys(sample, matching.bands) for sample in samples]
-    columns = {
-        "digest": block["digest"],
-        "total": total,
-        "shared": shared_weight,
-        "shingles": shingles.where(shared).to_arrow(),
-        "weights": Ragged(weights, shingles.offsets).where(shared).to_arrow(),
-    }
+
+    def bands_of(text: int) -> np.ndarray:
+        row = slice(*shingles.offsets[text : text + 2])
+        weightings = weights[row], levelled(weights[row], counts[row])
+        samples = (sampler.sample(shingles.values[row], weighting) for weighting in weightings)
+        return np.unique([band_keys(sample, matching.bands) for sample in samples])
+
+    bands = [bands_of(text) for text in np.flatnonzero(can_match)]
     table = pa.table(columns).filter(can_match)
     return table.append_column("bands", pa.array(bands, pa.list_(pa.int64())))
 
 
 def _verified_links(sketches: DataFrame, matching: Matching) -> DataFrame:
     """Links (a, b) between digests that connect the same texts as all matching candidates do."""
-    tiled = materialize(_tiled_neighbourhoods(sketches, matching.tile_texts), "neighbourhoods")
+    tiled = materialize(_tiled_neighbourhoods(sketches, matching), "neighbourhoods")
     is_leader = F.col("digest") == F.col("leader")
 
     def verify(rows: DataFrame, *tile: str) -> DataFrame:
@@ -141,20 +155,32 @@ def _verified_links(sketches: DataFrame, matching: Matching) -> DataFrame:
     return rooted.where(F.col("digest") != F.col("root")).selectExpr("digest AS a", "root AS b")
 
 
-def _tiled_neighbourhoods(sketches: DataFrame, tile_texts: int) -> DataFrame:
-    """The `digest` and `size` of each `leader`'s candidates, itself included, in one of `tiles`."""
+def _tiled_neighbourhoods(sketches: DataFrame, matching: Matching) -> DataFrame:
+    """The `digest` and `size` of each `leader`'s candidates, itself included, in one of `tiles`.
+
+    The text with the lowest mean IDF leads: in a group of copies, that is the least edited one.
+    A text leaves a bucket if it shares too little to match even the smallest text there.
+    """
     entries = sketches.select(
         "digest",
         (F.length("shingles") / 8).alias("size"),
-        (F.col("shared") / F.col("total")).alias("typical"),
+        (F.col("total_counts") / F.col("total_weights")).alias("typical"),
+        *(f"{part}_{measure}" for part in ("total", "shared") for measure in _MEASURES),
         F.explode("bands").alias("band"),
     )
     buckets = entries.groupBy("band").agg(
-        F.max(F.struct("typical", "digest"))["digest"].alias("leader"), F.count("*").alias("texts")
+        F.max(F.struct("typical", "digest"))["digest"].alias("leader"),
+        F.count("*").alias("texts"),
+        *(F.min(f"total_{measure}").alias(f"least_{measure}") for measure in _MEASURES),
+    )
+    best_shares = (
+        F.col(f"shared_{measure}") / (F.col(f"total_{measure}") + F.col(f"least_{measure}"))
+        for measure in _MEASURES
     )
     led = splittable_join(entries, buckets.where(F.col("texts") > 1), "band", "inner")
+    led = led.where(F.greatest(*best_shares) >= _needed_share(matching.threshold))
     led = materialize(led.select("leader", "digest", "size").distinct(), "candidates")
-    tiles = led.groupBy("leader").agg(_tiles_needed(tile_texts).alias("tiles"))
+    tiles = led.groupBy("leader").agg(_tiles_needed(matching.tile_texts).alias("tiles"))
     tile = F.pmod(F.xxhash64("digest"), F.col("tiles"))
     return splittable_join(led, tiles, "leader", "inner").withColumn("tile", tile)
 
@@ -180,32 +206,36 @@ def _tiles_needed(tile_texts: int) -> Column:
     return F.ceil(F.greatest(F.count("*") / tile_texts, F.sum("size") / _TILE_SHINGLES))
 
 
+def _needed_share(threshold: float) -> float:
+    """Similarity t means an overlap of t / (1 + t) times the sum of both totals."""
+    return threshold / (1 + threshold) - _TOLERANCE
+
+
 def _connect(texts: pa.Table, threshold: float) -> pa.Table:
     """Compare the rows that probe with all rows, and give each connected set one `root`.
 
     Rows that come with the same root are known to be connected. The leader is preferred as root.
     """
     shingles = Ragged.from_arrow(texts["shingles"], np.uint64)
-    weights = Ragged.from_arrow(texts["weights"], np.float32).values
     numbers, distinct = pd.factorize(shingles.values)
-    total, shared = texts["total"].to_numpy(), texts["shared"].to_numpy()
     leader, given = texts["leader"][0].as_py(), texts["root"].to_pylist()
     names = {name: n for n, name in enumerate(dict.fromkeys([leader, *sorted(given)]))}
     roots = np.array([names[name] for name in given])
-    # Similarity t means an overlap of t / (1 + t) times the sum of both totals.
-    needed_share = threshold / (1 + threshold) - _TOLERANCE
-    own_weights = np.zeros(len(distinct), np.float32)
-    for row in np.flatnonzero(texts["probes"].to_numpy()):
-        needed = needed_share * (total + total[row])
-        possible = (roots != roots[row]) & (np.minimum(shared, shared[row]) >= needed)
-        if possible.any():
-            own = slice(*shingles.offsets[row : row + 2])
-            own_weights[numbers[own]] = weights[own]
-            common = np.minimum(own_weights[numbers], weights)
-            own_weights[numbers[own]] = 0
-            overlap = np.add.reduceat(common, shingles.offsets[:-1], dtype=np.float64)
-            joined = np.append(roots[overlap >= needed], roots[row])
-            roots[np.isin(roots, joined)] = joined.min()
+    own_amounts = np.zeros(len(distinct), np.float32)
+    for measure in _MEASURES:
+        amounts = Ragged.from_arrow(texts[measure], np.float32).values
+        total, shared = texts[f"total_{measure}"].to_numpy(), texts[f"shared_{measure}"].to_numpy()
+        for row in np.flatnonzero(texts["probes"].to_numpy()):
+            needed = _needed_share(threshold) * (total + total[row])
+            possible = (roots != roots[row]) & (np.minimum(shared, shared[row]) >= needed)
+            if possible.any():
+                own = slice(*shingles.offsets[row : row + 2])
+                own_amounts[numbers[own]] = amounts[own]
+                common = np.minimum(own_amounts[numbers], amounts)
+                own_amounts[numbers[own]] = 0
+                overlap = np.add.reduceat(common, shingles.offsets[:-1], dtype=np.float64)
+                joined = np.append(roots[overlap >= needed], roots[row])
+                roots[np.isin(roots, joined)] = joined.min()
     return texts.select(["leader", "digest"]).append_column(
         "root", pa.array(list(names)).take(roots)
     )

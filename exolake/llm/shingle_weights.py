@@ -24,10 +24,11 @@ _COUNTS = "block long, bucket long, keys binary, counts binary"
 
 
 class Vectors(NamedTuple):
-    """Per text its distinct `shingles`; per shingle its weight, and whether another text has it."""
+    """Per text its distinct `shingles`; per shingle its weight, its count and if it is shared."""
 
     shingles: Ragged
     weights: np.ndarray
+    counts: np.ndarray
     shared: np.ndarray
 
 
@@ -74,7 +75,8 @@ def map_weighted_blocks(
         recurring = pd.Index(totals["bucket"].to_numpy()[keys.owners()] << 32 | keys.values)
         holders = np.append(counts, 1)[recurring.get_indexer(_slots(shingles.values, parts))]
         weights = occurrences * (1 + np.log((1 + total) / (1 + holders)))
-        return describe(block, Vectors(shingles, weights.astype(np.float32), holders > 1))
+        vectors = Vectors(shingles, np.float32(weights), np.float32(occurrences), holders > 1)
+        return describe(block, vectors)
 
     blocks = texts.withColumn(
         "block", F.pmod(F.xxhash64(*texts.columns), F.lit(parts))
@@ -86,6 +88,11 @@ def map_weighted_blocks(
     return blocks.cogroup(totals.groupBy("block")).applyInArrow(weigh_block, schema)
 
 
+def levelled(weights: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """One text's weights with no IDF above its median, so that edits weigh like the rest of it."""
+    return np.minimum(weights, counts * np.median(weights / counts))
+
+
 def _shingles(block: pa.Table, size: int) -> tuple[Ragged, np.ndarray]:
     """Each text's distinct shingle hashes, and how often it has each."""
     found = []

@@ -28,15 +28,18 @@ def brute_force(rows: list[tuple]) -> list[tuple]:
     for text, shingles in counts.items():
         for shingle in shingles:
             holders[shingle].append(text)
-    totals, overlaps = Counter(), Counter()
+    totals, overlaps, common = Counter(), Counter(), Counter()
     for shingle, texts in holders.items():
         idf = 1 + math.log((1 + len(counts)) / (1 + len(texts)))
         totals.update({text: idf * counts[text][shingle] for text in texts})
         for a, b in combinations(texts, 2):
             overlaps[a, b] += idf * min(counts[a][shingle], counts[b][shingle])
+            common[a, b] += min(counts[a][shingle], counts[b][shingle])
     classes = {text: {text} for text in counts}
     for (a, b), overlap in overlaps.items():
-        if overlap / (totals[a] + totals[b] - overlap) >= 0.8:
+        by_weights = overlap / (totals[a] + totals[b] - overlap)
+        by_counts = common[a, b] / (counts[a].total() + counts[b].total() - common[a, b])
+        if max(by_weights, by_counts) >= 0.8:
             merged = classes[a] | classes[b]
             classes.update(dict.fromkeys(merged, merged))
     first = dict(sorted(((text, doc_id) for doc_id, text in rows), reverse=True))
@@ -76,6 +79,27 @@ def test_a_large_group_is_tiled_and_loses_no_link(spark, written):
     assert max(row["count"] for row in tiles.collect()) < 30
 
 
+@pytest.mark.parametrize("copies", [1, 30, 600])
+def test_near_copies_are_found_however_many_there_are(spark, copies):
+    texts = [prose("original", 200)]
+    for copy in range(copies):
+        # Four new words change at most 20 of 196 shingles, which leaves a similarity over 0.81.
+        words = texts[0].split()
+        for place in random.Random(copy).sample(range(200), 4):
+            words[place] = f"edit{copy}"
+        texts.append(" ".join(words))
+    rows = list(enumerate([*texts, *map(prose, range(100))]))
+    found = find_near_duplicates(documents(spark, rows))
+    assert rows_of(found, "doc_id", "class_id") == [(n, n if n > copies else 0) for n, _ in rows]
+
+
+def test_a_common_passage_neither_joins_texts_nor_hides_a_copy(spark):
+    footer = prose("footer", 200)
+    rows = [(n, f"{prose(n, 190)} {footer}") for n in range(200)]
+    found = find_near_duplicates(documents(spark, [*rows, (200, prose(0, 190))]))
+    assert rows_of(found, "doc_id", "class_id") == [*((n, n) for n in range(200)), (200, 0)]
+
+
 def test_odd_rows(spark):
     text, long = prose(1), prose("long", 200_000)
     rows = [

@@ -2,6 +2,7 @@
 
 import math
 import os
+import re
 from collections.abc import Iterable, Mapping
 from contextlib import redirect_stdout
 from io import StringIO
@@ -77,6 +78,17 @@ def final_plan(result: DataFrame) -> str:
     return printed.getvalue().partition("== Initial Plan ==")[0]
 
 
+def shuffled_columns(result: DataFrame) -> list[list[str]]:
+    """Run the query, and list the names of the columns that each of its shuffles carried."""
+    result.collect()
+    with redirect_stdout(StringIO()) as printed:
+        result.explain("formatted")
+    tree, _, details = printed.getvalue().partition("== Initial Plan ==")
+    inputs = dict(re.findall(r"\((\d+)\) Exchange\nInput (.*)", details))
+    shuffles = re.findall(r" Exchange \((\d+)\)", tree)
+    return [re.findall(r"([\w()]+)#\d+", inputs[node]) for node in shuffles]
+
+
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """The result of DuckDB SQL over the tables of a data folder."""
     with duckdb.connect() as connection:

@@ -7,10 +7,10 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from exolake.analytics.sql import install_functions
+from exolake.analytics.sql import install_functions, sql_routines
 from exolake.functions import cells, csv_text, labels, names, physics, zones
 from exolake.schemas import INT, PLANETS
-from tests.support import nearly, table
+from tests.support import data_folder, nearly, rows_of, table
 
 NAN = float("nan")
 
@@ -197,3 +197,24 @@ def test_sql_counts_nothing_for_a_null_or_unused_id(spark, sql_function):
     counts = [sql_function(f"get_{name}_planet_count")("id") for name in ("method", "facility")]
     counted = table(spark, "id long", (1,), (5,), (None,)).select("id", *counts)
     assert set(map(tuple, counted.collect())) == {(1, 2, 0), (5, 0, 1), (None, 0, 0)}
+
+
+def test_sql_routines_keep_rows_with_null_and_repeated_keys(spark, tmp_path):
+    twice = ("twice", "S", 1, 5, None, None, 2.0)
+    folder = data_folder(
+        tmp_path,
+        stored_planets=[
+            (None, "S", 1, None, None, None, 1.0), twice, twice, ("", ""), ("lost", "X"), ("rogue",)
+        ],
+        stored_stars=[("S", "S", 5800.0), ("", None, 3000.0), ("", "S", NAN), (None, "S", 9000.0)],
+        stored_systems=[("S", None, 10.0), (None, None, 20.0)],
+    )
+    columns = "pl_name planet_order_in_system spectral_class distance_ly method_planet_count"
+    assert rows_of(sql_routines(spark.newSession(), folder), *columns.split()) == [
+        nearly(None, None, "G", 32.6156, 3),
+        nearly("", 1, "M", None, 0),
+        nearly("", 1, "Unknown", 32.6156, 0),
+        nearly("lost", 1, "Unknown", None, 0),
+        nearly("rogue", None, "Unknown", None, 0),
+        *[nearly("twice", 3, "G", 32.6156, 3)] * 2,
+    ]

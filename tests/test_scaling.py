@@ -18,10 +18,11 @@ from exolake.linking.merge import (
     supplement_merge,
 )
 from exolake.operators.joins import splittable_join
+from exolake.schemas import AXIS
 from exolake.sources.sites import StoredCrawl
 from exolake.sources.tables import read_table
 from exolake.warehouse.load import build_stars
-from tests.support import final_plan, sample_folder, table
+from tests.support import final_plan, sample_folder, shuffled_columns, table
 
 ROWS = 30_000
 
@@ -90,6 +91,15 @@ def test_a_hot_star_and_a_hot_system_are_split(spark, as_if_large):
     assert splits_hot_key(hosted) and final_plan(hosted).count("skew=true") == 2
 
 
+def test_sql_routines_never_shuffle_planets_with_their_hosts(spark, as_if_large, settings):
+    # Only the counts per method and facility prove small enough to broadcast.
+    settings({"spark.sql.adaptive.autoBroadcastJoinThreshold": "8k"})
+    shuffles = shuffled_columns(sql_routines(spark, sample_folder("sf0.01")))
+    own = {"pl_name", "star_name", "method_id", "facility_id", AXIS, "density_kgm3"}
+    planet_shuffles = [set(columns) for columns in shuffles if "pl_name" in columns]
+    assert sorted(planet_shuffles, key=len)[-2:] == [own, own | {"planet_order_in_system"}]
+
+
 def test_a_few_page_requests_thin_out_the_crawl_before_its_shuffle(spark):
     crawl = StoredCrawl(read_table(spark, sample_folder("sf0.001"), "catalog_pages"))
     (answers,) = crawl.fetch(table(spark, "pl_name string, url string", ("A b", "a-b/")))

systems_table: merge only what a system keeps

Symptom: systems_table shuffled 51 MB for 18 MB of input (159,130 systems).
Evidence: Every planet row was merged before one per host was chosen, so 246,413 merged rows were shuffled again by host (13 MB). The supplement's first exchange (19 MB) also carried similarity, method and facility, which no system has.
Fix: Cut both sides down before the merge. Given a supplement, build_systems picks each host's first planet row and merges only that row, with only the system's columns. A hot name is still split, and no broadcast is added.
Effect: at 1 GB of input CPU 275 -> 226 s, shuffle 0.53 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 126 -> 80 MB; at 6 GB of input CPU 574 -> 510 s, shuffle 3.17 -> 2.00 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.64 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 369 -> 268 MB; with hot keys, at 1 GB of input CPU 264 -> 207 s, shuffle 0.53 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 126 -> 80 MB.

@@ -70,10 +70,20 @@ class StagedLoad(NamedTuple):
         )
 
 
-def build_systems(wide: DataFrame, order_by: Sequence[str] = MERGE_ORDER) -> DataFrame:
-    """One system per host name, with the attributes of the host's first row, even if null."""
-    rows = drop_null_keys(wide, HOST).select(HOST, *order_by, *_SYSTEM_ATTRIBUTES.names)
+def build_systems(
+    wide: DataFrame, order_by: Sequence[str] = MERGE_ORDER, supplement: DataFrame | None = None
+) -> DataFrame:
+    """One system per host name, with the attributes of the host's first row, even if null.
+
+    Planet rows that are not merged yet take the attributes from `supplement`. Only each host's
+    first row is merged, and only with the columns of a system, so that no others are shuffled.
+    """
+    needed = _SYSTEM_ATTRIBUTES.names if supplement is None else ["pl_name"]
+    rows = drop_null_keys(wide, HOST).select(HOST, *order_by, *needed)
     first_rows = keep_first(rows, [HOST], order_by)
+    if supplement is not None:
+        lines = supplement.select("line_no", "pl_name_local", *_SYSTEM_ATTRIBUTES.names)
+        first_rows = merge_first_lines(first_rows, lines)
     return conform_table("systems", first_rows.withColumnRenamed(HOST, "system_key"))
 
 
@@ -154,7 +164,7 @@ def catalog_from_sources(spark: SparkSession, data_dir: str) -> Catalog:
 def systems_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The systems that a load of the saved sources builds."""
     planets, supplement = planet_extract(spark, data_dir), supplement_ingest(spark, data_dir)
-    return build_systems(merge_first_lines(planets, supplement), ["row_no"])
+    return build_systems(planets, ["row_no"], supplement)
 
 
 def stars_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,10 +18,10 @@ from exolake.linking.merge import (
     supplement_merge,
 )
 from exolake.operators.joins import splittable_join
-from exolake.schemas import AXIS
+from exolake.schemas import AXIS, SYSTEMS
 from exolake.sources.sites import StoredCrawl
 from exolake.sources.tables import read_table
-from exolake.warehouse.load import build_stars
+from exolake.warehouse.load import build_stars, build_systems, systems_table
 from tests.support import final_plan, sample_folder, shuffled_columns, table
 
 ROWS = 30_000
@@ -91,6 +91,25 @@ def test_a_hot_star_and_a_hot_system_are_split(spark, as_if_large):
     assert splits_hot_key(hosted) and final_plan(hosted).count("skew=true") == 2
 
 
+def test_systems_merge_only_the_rows_and_columns_that_they_keep(spark, as_if_large):
+    systems = systems_table(spark, sample_folder("sf0.001"))
+    assert ["star_name_api", "match_key"] in shuffled_columns(systems)
+    after_merge, _, before_merge = final_plan(systems).partition("SortMergeJoin")
+    assert "Exchange" not in after_merge
+    assert not re.search("p_esi|p_detection|p_discovery_facility", before_merge)
+
+
+def test_systems_split_a_planet_name_that_many_hosts_share(spark, as_if_large, settings):
+    # As in a large table, several tasks choose the hosts' first rows.
+    settings({"spark.sql.adaptive.coalescePartitions.minPartitionSize": "8k"})
+    planets = keyed(spark, "row_no", "pl_name", hot=True)
+    planets = planets.withColumn("star_name_api", F.col("row_no").cast("string"))
+    lines = keyed(spark, "line_no", "pl_name_local", hot=True)
+    lines = lines.withColumns(dict.fromkeys(SYSTEMS[1:].names, F.col("line_no")))
+    systems = build_systems(planets, ["row_no"], lines)
+    assert splits_hot_key(systems) and systems.count() == ROWS
+
+
 def test_sql_routines_never_shuffle_planets_with_their_hosts(spark, as_if_large, settings):
     # Only the counts per method and facility prove small enough to broadcast.
     settings({"spark.sql.adaptive.autoBroadcastJoinThreshold": "8k"})

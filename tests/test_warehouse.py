@@ -14,7 +14,13 @@ from exolake.operators.columns import MissingColumnsError
 from exolake.schemas import CATALOG_EDITS
 from exolake.warehouse.catalog import TABLES, stored_catalog, violations
 from exolake.warehouse.incremental import merge_catalogs
-from exolake.warehouse.load import load_catalog, stage_merge, stage_wide_table, staged_sources
+from exolake.warehouse.load import (
+    load_catalog,
+    stage_merge,
+    stage_wide_table,
+    staged_sources,
+    systems_table,
+)
 from exolake.warehouse.publishing import Outcome, RejectedLoadError, Warehouse
 from tests.odd_rows import ODD_TABLES, edit
 from tests.small_catalog import PLANET_ROWS, STAR_ROWS, STARS, WIDE
@@ -95,6 +101,33 @@ def test_missing_values_and_absent_columns_load_as_null(spark, warehouse):
         stage_wide_table(wide.drop("star_name_api"), stars, ["place"])
 
 
+def test_a_system_takes_its_hosts_first_row_and_that_rows_first_line(spark, tmp_path):
+    planets = [
+        (4, "Aster", "Aster c"),
+        *[(3, "Aster", "Aster b")] * 2,
+        (5, "", "ASTER-B"),
+        (6, "Nameless", None),
+        (7, "Nameless", "Aster b"),
+        (None, "Unmatched", "Unmatched b"),
+        (8, "Unmatched", "Aster b"),
+        (1, None, "Aster b"),
+    ]
+    lines = [
+        (1, None, None, None, None, "Anvil", "1"),
+        (2, "Aster c", None, None, None, "Anvil", "2"),
+        (4, "Aster b", None, None, None, "Anvil", "4"),
+        *[(3, "asterb", None, None, None, None, "3.5")] * 2,
+    ]
+    folder = data_folder(tmp_path, archive_planets=planets, supplement_rows=lines)
+    systems = systems_table(spark, folder)
+    assert rows_of(systems, "system_key", "constellation_en", "distance_pc") == [
+        ("", None, 3.5),
+        ("Aster", None, 3.5),
+        ("Nameless", None, None),
+        ("Unmatched", None, None),
+    ]
+
+
 def test_orphans_and_duplicates_are_dropped_in_each_tables_own_order(warehouse):
     planets = [
         (1, "Lost b", "Orphan", "Timing"),

@@ -16,23 +16,33 @@ _SKETCH_PRECISION = 14
 
 
 def measurement_spread(measurements: DataFrame) -> DataFrame:
-    """Per star and measure with values: their number, mean, range and standard deviation."""
+    """Per star and measure with values: their number, mean, range and standard deviation.
+
+    Every task shuffles its totals for each star that it saw, so these are kept small: `avg` would
+    carry a second count, and totals of one kind compress better side by side.
+    """
+    aggregates = {"count": F.count, "sum": F.sum, "min": F.min, "max": F.max, "std": F.stddev_samp}
+    totals = [
+        aggregate(measure).alias(f"{measure}_{kind}")
+        for kind, aggregate in aggregates.items()
+        for measure in STAR_MEASURES
+    ]
     summaries = [
         F.struct(
             F.lit(measure).alias("measure"),
-            F.count(measure).alias("measurements"),
-            F.avg(measure).alias("mean_value"),
-            F.min(measure).alias("min_value"),
-            F.max(measure).alias("max_value"),
-            F.stddev_samp(measure).alias("std_dev"),
+            F.col(f"{measure}_count").alias("measurements"),
+            F.try_divide(f"{measure}_sum", f"{measure}_count").alias("mean_value"),
+            F.col(f"{measure}_min").alias("min_value"),
+            F.col(f"{measure}_max").alias("max_value"),
+            F.col(f"{measure}_std").alias("std_dev"),
         )
         for measure in STAR_MEASURES
     ]
     return (
         drop_null_keys(measurements, "hostname")
         .groupBy("hostname")
-        .agg(F.array(*summaries).alias("summaries"))
-        .select("hostname", F.inline("summaries"))
+        .agg(*totals)
+        .select("hostname", F.inline(F.array(*summaries)))
         .where(F.col("measurements") > 0)
     )
 

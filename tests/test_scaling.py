@@ -17,8 +17,9 @@ from exolake.linking.merge import (
     merge_supplement,
     supplement_merge,
 )
+from exolake.measurements.summaries import star_measurement_spread
 from exolake.operators.joins import splittable_join
-from exolake.schemas import AXIS, SYSTEMS
+from exolake.schemas import AXIS, STAR_MEASURES, SYSTEMS
 from exolake.sources.sites import StoredCrawl
 from exolake.sources.tables import read_table
 from exolake.warehouse.load import build_stars, build_systems, systems_table
@@ -119,6 +120,11 @@ def test_sql_routines_never_shuffle_planets_with_their_hosts(spark, as_if_large,
     assert sorted(planet_shuffles, key=len)[-2:] == [own, own | {"planet_order_in_system"}]
 
 
+def test_the_spread_shuffles_totals_once_and_no_count_twice(spark):
+    (columns,) = shuffled_columns(star_measurement_spread(spark, sample_folder("sf0.001")))
+    assert columns.count("count") == columns.count("sum") == len(STAR_MEASURES)
+
+
 def test_a_few_page_requests_thin_out_the_crawl_before_its_shuffle(spark):
     crawl = StoredCrawl(read_table(spark, sample_folder("sf0.001"), "catalog_pages"))
     (answers,) = crawl.fetch(table(spark, "pl_name string, url string", ("A b", "a-b/")))

@@ -15,6 +15,8 @@ from exolake.operators.columns import quoted
 from exolake.storage.scratch import materialize
 
 LARGEST_WINDOW = 100_000
+# The average bucket is far below the limit, so that small groups rarely fill one by themselves.
+_BUCKETS_PER_WINDOW = 100
 
 
 def with_position(
@@ -31,17 +33,22 @@ def with_position(
     it is costly to compute.
     """
     by_window = F.row_number().over(Window.partitionBy(*within).orderBy(*order_by)).cast("long")
-    if rows.count() <= largest_window:
+    total = rows.count()
+    if total <= largest_window:
         return rows.withColumn(name, by_window)
     if not within:
         return _number_in_ranges(rows, name, order_by, within)
 
-    sizes = rows.groupBy(*within).agg(F.count("*").alias("_size"))
-    large = sizes.where(F.col("_size") > largest_window).select(_group(within))
+    # Counting each group would shuffle every key, so groups are counted in hash buckets. Small
+    # groups in a large bucket are cut into ranges too, which gives them the same numbers.
+    buckets = total * _BUCKETS_PER_WINDOW // max(largest_window, 1)
+    bucket = F.pmod(F.xxhash64(*within), F.lit(buckets))
+    sizes = rows.groupBy(bucket.alias("_bucket")).agg(F.count("*").alias("_size"))
+    large = sizes.where(F.col("_size") > largest_window).select("_bucket")
     large = materialize(large, "large-groups")
     if large.isEmpty():
         return rows.withColumn(name, by_window)
-    is_large = F.struct(*within) == F.col("_group")
+    is_large = bucket == F.col("_bucket")
     in_ranges = _number_in_ranges(rows.join(large, is_large, "left_semi"), name, order_by, within)
     return rows.join(large, is_large, "left_anti").withColumn(
         name, by_window

@@ -6,6 +6,7 @@ from itertools import pairwise, product
 
 import numpy as np
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from exolake.operators.columns import MissingColumnsError, conform, require_columns
@@ -15,7 +16,8 @@ from exolake.operators.least_squares import as_matrix, cross_products, ridge_wei
 from exolake.operators.one_edit import one_edit_pairs
 from exolake.operators.ranking import top_per_group, with_position
 from exolake.schemas import FLOAT, INT, TEXT, schema_of
-from tests.support import final_plan, rows_of, table
+from exolake.storage.scratch import materialize
+from tests.support import final_plan, rows_of, shuffled_columns, table
 
 
 def test_every_missing_column_is_named(spark):
@@ -71,6 +73,26 @@ def test_positions_are_exact_across_slices(spark, within):
     assert "SinglePartition" not in final_plan(numbered)
 
 
+def test_large_groups_are_found_without_shuffling_their_keys(spark, monkeypatch):
+    stored = {}
+
+    def record(rows, label):
+        stored[label] = rows
+        return materialize(rows, label)
+
+    monkeypatch.setattr("exolake.operators.ranking.materialize", record)
+    stars = [None, "", *(f"hot{n}" for n in range(20))] * 101 + [f"s{n}" for n in range(2000)] * 2
+    planets = table(spark, "number int, star string", *enumerate(stars))
+    numbered = with_position(planets, "place", ["number"], ["star"], largest_window=100)
+    by_window = F.row_number().over(Window.partitionBy("star").orderBy("number"))
+    assert rows_of(numbered) == rows_of(planets.withColumn("place", by_window))
+    (counted_by,) = shuffled_columns(stored["large-groups"])
+    assert "star" not in counted_by
+    # A few small groups share a bucket with a large one.
+    in_ranges = {star for (star,) in rows_of(stored["ranges"], "star")}
+    assert set(stars[:22]) < in_ranges and len(in_ranges) < 50
+
+
 def test_positions_stay_exact_when_the_input_comes_in_another_order_each_time(spark):
     # The shuffle makes every new attempt see other rows per task, as a retry on a cluster may.
     rows = spark.range(5000).repartition(7, F.expr("reflect('java.lang.System', 'nanoTime')"))
